@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DATE_FORM = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-TIME_FORM = DATE_FORM + r"T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+TIME_FORM = DATE_FORM + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 NUMBER_FORM = r"-?[0-9]{1,12}([.][0-9]{1,9})?"
 
 
@@ -25,10 +25,8 @@ def strict_date(text: Column) -> Column:
 
 
 def utc_time(text: Column) -> Column:
-    """Text in `TIME_FORM` as a UTC time. A cast would be slower and use the session's zone."""
-    days = F.unix_date(text.try_cast("date")).cast("bigint")
-    hours, minutes, seconds = (text.substr(at, 2).try_cast("int") for at in (12, 15, 18))
-    return F.timestamp_seconds(((days * 24 + hours) * 60 + minutes) * 60 + seconds)
+    """A time without a zone, read as UTC. A plain cast would use the session's zone."""
+    return F.timestamp_seconds(F.unix_timestamp(text.try_cast("timestamp_ntz")))
 
 
 def strict_time(text: Column) -> Column:

@@ -5,8 +5,9 @@ finished by starting it again.
 """
 
 from collections.abc import Callable
+from concurrent.futures import Future
 from datetime import date, datetime
-from functools import cache, partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from recallyard.schemas import (
     REPAIR_FEED,
     TABLES,
 )
-from recallyard.session import side_by_side
+from recallyard.session import in_background, side_by_side
 from recallyard.settings import DEFAULT_MARKS, Provenance
 from recallyard.sources.warehouse import Warehouse
 
@@ -86,7 +87,7 @@ def repair_cycle(
         mark = marks.current_marks(warehouse)[REPAIR_FEED.name]
         delivery = screen_changes(marks.waiting_records(warehouse, REPAIR_FEED))
         fact_before = warehouse.read(REPAIR_FACT)
-        repairs.register_orders(warehouse, run, delivery.rows)
+        repairs.register_delivery(warehouse, run, delivery)
         counts = repairs.load_changes(warehouse, run, delivery, mark)
         touched = repairs.touched_pairs(warehouse, fact_before, delivery.accepted)
         enrolments.sync_completions(warehouse, run, touched)
@@ -99,6 +100,11 @@ def repair_cycle(
     return run_logged(warehouse, "repair_cycle", now, job, Provenance.REPAIR_CHANGES)
 
 
+def _last_start(extract: DataFrame) -> datetime | None:
+    (micros,) = extract.select(F.unix_micros(utc_midnight(F.max("ownership_start_date")))).first()
+    return None if micros is None else from_micros(micros)
+
+
 def full_run(warehouse: Warehouse, now: datetime) -> dict[str, Counts]:
     """Run every load in dependency order, each with its own entry in the batch log.
 
@@ -106,41 +112,42 @@ def full_run(warehouse: Warehouse, now: datetime) -> dict[str, Counts]:
     """
     warehouse.create(FEEDS, TABLES)
     mark = marks.current_marks(warehouse)
-    file_mark = mark["dealer_files"].date()
+    ownership_mark, file_mark = mark["ownership_extract"].date(), mark["dealer_files"].date()
+    export_mark, change_mark = mark["enrolment_feed"].date(), mark["repair_feed"]
     extract = warehouse.read(OWNERSHIP_EXTRACT)
 
-    # Each input is read once, by the first job that needs it, so that a failure is logged there.
-    records = cache(lambda: dealers.screen_new_files(warehouse.landing(DEALER_FEED).read(), file_mark))
-    staged = cache(lambda: _staged_since(warehouse, file_mark))
-    exports = cache(lambda: screen_exports(marks.waiting_records(warehouse, ENROLMENT_FEED)))
-    changes = cache(lambda: screen_changes(marks.waiting_records(warehouse, REPAIR_FEED)))
-
-    jobs = {
-        "ownership_merge": partial(
-            vehicles.merge_ownership, extract=extract, mark=mark["ownership_extract"].date()
-        ),
-        "dealer_staging_load": lambda *run: dealers.stage_records(*run, records()),
-        "dealer_key_registry": lambda *run: dealers.register_dealers(*run, staged()),
-        "dealer_dimension_load": lambda *run: dealers.load_dimension(*run, staged(), _FIRST_LOAD_DATE),
-        "dealer_ancestor_closure": dealers.rebuild_closure,
-        "vehicle_golden_refresh": vehicles.refresh_golden,
-        "enrolment_fact_load": lambda *run: enrolments.load_exports(
-            *run, exports(), mark["enrolment_feed"].date()
-        ),
-        "enrol_eligible_vehicles": enrolments.enrol_eligible,
-        "repair_key_registry": lambda *run: repairs.register_orders(*run, changes().rows),
-        "repair_fact_load": lambda *run: repairs.load_changes(*run, changes(), mark["repair_feed"]),
-        "enrolment_completion_sync": enrolments.sync_completions,
-    }
-    counts = {name: run_logged(warehouse, name, now, job) for name, job in jobs.items()}
-
-    (last_start,) = extract.select(F.unix_micros(utc_midnight(F.max("ownership_start_date")))).first()
-    reached = {
-        "ownership_extract": None if last_start is None else from_micros(last_start),
-        "dealer_files": records().newest,
-        "enrolment_feed": exports().newest,
-        "repair_feed": changes().newest,
-    }
+    # The feeds are parsed while the first jobs run. A failure surfaces in the job that needs one.
+    with in_background(
+        warehouse.spark,
+        lambda: dealers.screen_new_files(warehouse.landing(DEALER_FEED).read(), file_mark),
+        lambda: screen_exports(marks.waiting_records(warehouse, ENROLMENT_FEED)),
+        lambda: screen_changes(marks.waiting_records(warehouse, REPAIR_FEED)),
+    ) as (records, exports, changes):
+        counts = {}
+
+        def step(name: str, job: Callable[..., Counts], *inputs: Any) -> None:
+            def with_inputs(warehouse: Warehouse, run: Run) -> Counts:
+                ready = [each.result() if isinstance(each, Future) else each for each in inputs]
+                return job(warehouse, run, *ready)
+
+            counts[name] = run_logged(warehouse, name, now, with_inputs)
+
+        step("ownership_merge", vehicles.merge_ownership, extract, ownership_mark)
+        step("dealer_staging_load", dealers.stage_records, records)
+        staged = _staged_since(warehouse, file_mark)
+        step("dealer_key_registry", dealers.register_dealers, staged)
+        step("dealer_dimension_load", dealers.load_dimension, staged, _FIRST_LOAD_DATE)
+        step("dealer_ancestor_closure", dealers.rebuild_closure)
+        step("vehicle_golden_refresh", vehicles.refresh_golden)
+        step("enrolment_fact_load", enrolments.load_exports, exports, export_mark)
+        step("enrol_eligible_vehicles", enrolments.enrol_eligible)
+        step("repair_key_registry", repairs.register_delivery, changes)
+        step("repair_fact_load", repairs.load_changes, changes, change_mark)
+        step("enrolment_completion_sync", enrolments.sync_completions)
+
+    deliveries = {ENROLMENT_FEED.name: exports.result(), REPAIR_FEED.name: changes.result()}
+    reached = {name: delivery.newest for name, delivery in deliveries.items()}
+    reached |= {"ownership_extract": _last_start(extract), "dealer_files": records.result().newest}
     marks.advance_marks(warehouse, now, reached)
-    marks.acknowledge(warehouse, now, {"enrolment_feed": exports(), "repair_feed": changes()})
+    marks.acknowledge(warehouse, now, deliveries)
     return counts

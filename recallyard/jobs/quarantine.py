@@ -13,7 +13,6 @@ from recallyard.operators.merge import updated_rows
 from recallyard.operators.ordered import number_rows
 from recallyard.operators.screening import Screened
 from recallyard.schemas import (
-    BATCH_LOG,
     CAMPAIGN_DEALERS,
     DEALER_DIMENSION,
     DEALER_REJECTS,
@@ -27,8 +26,6 @@ from recallyard.sources.specs import FeedSpec, TableSpec
 from recallyard.sources.tables import Table, Written, retry_on_conflict
 from recallyard.sources.warehouse import Warehouse
 
-LOGS = (REJECT_LOG, DEALER_REJECTS, BATCH_LOG)
-
 
 @retry_on_conflict
 def quarantine(

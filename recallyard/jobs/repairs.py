@@ -44,6 +44,11 @@ def register_orders(
     return Counts.derived(added)
 
 
+def register_delivery(warehouse: Warehouse, run: Run, delivery: Screened) -> Counts:
+    """Register a delivery's orders, even those whose changes are all malformed."""
+    return Counts(delivery.total, register_orders(warehouse, run, delivery.rows).loaded)
+
+
 def order_keys(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """The registered keys of the orders that the changes are about."""
     ids = changes.select("repair_order_id").distinct()

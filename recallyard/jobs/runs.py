@@ -66,23 +66,21 @@ def run_logged(
     The log shows it as RUNNING until it ends, and then as SUCCESS with its counts or as FAILED
     with its error, which is raised again.
     """
-    entry = {
-        "batch_name": name,
-        "source_system": source_system,
-        "start_time": utc_now(),
-        "run_date": Run(now).today,
-    }
-    entry["batch_id"] = _record(warehouse, now, entry, status="RUNNING")
+    entry = _LogEntry(warehouse, now)
+    entry.record(
+        batch_name=name,
+        source_system=source_system,
+        run_date=Run(now).today,
+        start_time=utc_now(),
+        status="RUNNING",
+    )
     try:
-        counts = job(warehouse, Run(now, entry["batch_id"]))
+        counts = job(warehouse, Run(now, entry.values["batch_id"]))
     except Exception as error:
         message = f"{type(error).__name__}: {error}"
-        _record(warehouse, now, entry, status="FAILED", end_time=utc_now(), error_message=message)
+        entry.record(status="FAILED", end_time=utc_now(), error_message=message)
         raise
-    _record(
-        warehouse,
-        now,
-        entry,
+    entry.record(
         status="SUCCESS",
         end_time=utc_now(),
         rows_extracted=counts.extracted,
@@ -92,12 +90,20 @@ def run_logged(
     return counts
 
 
-@retry_on_conflict
-def _record(warehouse: Warehouse, now: datetime, entry: dict[str, Any], **progress: Any) -> int:
-    log = warehouse.table(BATCH_LOG)
-    row = {"batch_id": log.last_key + 1, **entry, **progress}
-    log.put([row], now, since=entry["run_date"])
-    return row["batch_id"]
+class _LogEntry:
+    """One run's row in the batch log. It gets its batch id when it is first recorded."""
+
+    def __init__(self, warehouse: Warehouse, now: datetime):
+        self.warehouse, self.now = warehouse, now
+        self.values: dict[str, Any] = {}
+        self.folders: list[str] = []
+
+    @retry_on_conflict
+    def record(self, **changes: Any) -> None:
+        log = self.warehouse.table(BATCH_LOG)
+        values = {"batch_id": log.last_key + 1, **self.values, **changes}
+        self.folders = log.put([values], self.now, instead_of=self.folders).folders
+        self.values = values
 
 
 def with_rows_skipped(log: DataFrame) -> DataFrame:

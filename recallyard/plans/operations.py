@@ -1,5 +1,6 @@
 """The quarantine, the batch log and the marks."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,12 +47,21 @@ def repair_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the malformed repair changes; list them with their bad columns and raw row."""
     warehouse = Rehearsal(spark, data_dir)
     repairs.quarantine_malformed(warehouse, RUN, screen_changes(warehouse.extracts[REPAIR_FEED]))
-    raw = decode_payload(F.col("raw_row_data"), ["repair_order_id", "last_modified_date"])
-    return (
-        warehouse.read(REJECT_LOG)
-        .withColumn("raw", raw)
-        .select("reject_id", "batch_id", "raw.*", "reject_reason", "raw_row_data")
-    )
+    rejects = _unpacked_rejects(warehouse, ["repair_order_id", "last_modified_date"])
+    return rejects.select("reject_id", "batch_id", "raw.*", "reject_reason", "raw_row_data")
+
+
+def enrolment_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the unusable rows of the enrolment CSV files; list them as stored for replay."""
+    warehouse = Rehearsal(spark, data_dir)
+    delivery = screen_exports(warehouse.deliver(ENROLMENT_FEED))
+    enrolments.quarantine_unusable(warehouse, RUN, delivery)
+    return _unpacked_rejects(warehouse, ENROLMENT_FEED.columns).select("raw.*", "reject_reason")
+
+
+def _unpacked_rejects(warehouse: Rehearsal, fields: Sequence[str]) -> DataFrame:
+    raw = decode_payload(F.col("raw_row_data"), fields)
+    return warehouse.read(REJECT_LOG).withColumn("raw", raw)
 
 
 def _with_assignments_checked(spark: SparkSession, data_dir: str) -> Rehearsal:
@@ -108,7 +118,7 @@ def batch_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def registered_changes():
         delivery = screen_changes(warehouse.deliver(REPAIR_FEED))
-        repairs.register_orders(warehouse, RUN, delivery.rows)
+        repairs.register_delivery(warehouse, RUN, delivery)
         return delivery
 
     dealer_files, exports, changes, *_ = side_by_side(

@@ -16,6 +16,7 @@ from recallyard.plans.extracts import REPAIR_MARK, RUN, Extracts, Rehearsal
 from recallyard.reports import repairs as reports
 from recallyard.schemas import ENROLMENT_FACT, REPAIR_FACT, REPAIR_FEED, REPAIR_REGISTRY
 from recallyard.session import side_by_side
+from recallyard.settings import REPAIR_WINDOW_DAYS
 from recallyard.sources.warehouse import Warehouse
 
 # When the repair load runs in a rehearsal of several runs. Each sees what was delivered by then.
@@ -79,11 +80,33 @@ def repair_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery, _ = side_by_side(
         spark, lambda: models.screen_changes(warehouse.deliver(REPAIR_FEED)), warehouse.build_lookups
     )
-    jobs.register_orders(warehouse, RUN, delivery.rows)
+    jobs.register_delivery(warehouse, RUN, delivery)
     jobs.load_changes(warehouse, RUN, delivery, REPAIR_MARK)
     return warehouse.read(REPAIR_FACT)
 
 
+def repair_windowed_merge(
+    spark: SparkSession, data_dir: str, window_days: int = REPAIR_WINDOW_DAYS
+) -> DataFrame:
+    """The repair fact after two loads, if the second can only match recently started rows.
+
+    An older order that changed again appears once for each load. That is the price of reading
+    only the last months of the fact, and the reason why the scheduled load uses no window.
+    """
+    warehouse = Rehearsal(spark, data_dir)
+    feed = warehouse.extracts[REPAIR_FEED]
+    side_by_side(spark, warehouse.build_lookups, lambda: jobs.register_orders(warehouse, RUN, feed))
+
+    run_times = RUN_TIMES[-2:]
+    changes = warehouse.extracts.changes.where(F.col("last_modified_date") > REPAIR_MARK)
+    is_early = F.col("last_modified_date") < run_times[0]
+    for now, made_since in zip(run_times, (is_early, ~is_early)):
+        orders = models.latest_state(changes.where(made_since))
+        jobs.merge_orders(warehouse, Run(now), orders, window_days)
+    run_number = _run_number("last_modified_at", run_times)
+    return fact_by_order(warehouse).withColumn("run_number", run_number).drop("last_modified_at")
+
+
 def repair_cycle_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repair fact after three runs over a growing feed, with the run that last wrote each row.
 

@@ -1,25 +1,29 @@
 """What the plans return, stated a second time in plain DuckDB SQL over the extracts.
 
 Each file is named for the result it computes, and favours being obviously right over being fast.
-A `-- uses:` line names the other files that it reads as if they were tables. Timestamps are UTC
-without a zone. Columns whose values are arbitrary, such as clock times, are left out.
+Timestamps are UTC without a zone. Columns with arbitrary values, such as clock times, are left out.
+
+A `-- uses:` line names other files that the statement reads as if they were tables. A `-- given:`
+line puts another file's result in the place of an extract, for everything that follows.
 """
 
 import re
 from importlib.resources import files
 
 
+def _text(name: str) -> str:
+    return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def _with_all_it_uses(name: str) -> list[str]:
+    used = " ".join(re.findall(r"-- uses: (.*)", _text(name))).split()
+    return list(dict.fromkeys([*(part for each in used for part in _with_all_it_uses(each)), name]))
+
+
 def statement(name: str) -> str:
-    """The runnable statement for a result, with all that it uses in a WITH clause."""
-    bodies: dict[str, str] = {}
-
-    def include(part: str) -> None:
-        text = files(__name__).joinpath(f"{part}.sql").read_text(encoding="utf-8")
-        for used in " ".join(re.findall(r"^-- uses: (.*)$", text, re.MULTILINE)).split():
-            if used not in bodies:
-                include(used)
-        bodies[part] = text
-
-    include(name)
-    clauses = ",\n".join(f"{part} AS (\n{text})" for part, text in bodies.items())
-    return f"WITH {clauses}\nSELECT * FROM {name}"
+    """The runnable statement for a result."""
+    clauses = ",\n".join(f"{part} AS (\n{_text(part)})" for part in _with_all_it_uses(name))
+    query = f"WITH {clauses}\nSELECT * FROM {name}"
+    for extract, result in reversed(re.findall(r"-- given: (\w+) = (\w+)", _text(name))):
+        query = f"WITH {extract} AS MATERIALIZED (\n{statement(result)})\nSELECT * FROM ({query})"
+    return query

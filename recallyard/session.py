@@ -1,10 +1,12 @@
-"""A Spark session with the settings that suit the warehouse.
+"""A Spark session with the settings that suit the warehouse, and running steps side by side.
 
-Results do not depend on any of them: the jobs also run in a session built elsewhere.
+Results do not depend on any of the settings: the jobs also run in a session built elsewhere.
 """
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+import os
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,12 +20,24 @@ RECOMMENDED_SETTINGS = {
     # One dealer, campaign or placeholder vehicle can dominate a feed. Splitting its share of a
     # join is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike the default, this form carries the statistics that let a time filter skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A full run repeats far more code shapes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
+SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
+    # Small tables still have many date folders to write, which is quicker on several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A local disk lists folders in less time than it takes to start a job for that.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+}
+
+_MAX_THREADS = 16
+
 
 def build_session(
     app_name: str = "recallyard",
@@ -31,17 +45,25 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Return a session with the recommended settings, overridden by `settings`."""
-    builder = SparkSession.builder.appName(app_name)
+    builder = SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+        if master.startswith("local"):
+            builder = builder.config(map=SINGLE_MACHINE_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def in_background(spark: SparkSession, *steps: Callable[[], Any]) -> Iterator[list[Future]]:
+    """Start independent steps, whose Spark jobs then share the cluster; wait for them on exit."""
+    with ThreadPoolExecutor(_MAX_THREADS) as pool:
+        yield [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent steps at once, so that their Spark jobs share the cluster.
+    """Run independent steps at once and return their results in order.
 
-    Returns their results in order. If any fails, the first failure is raised once all have ended.
+    If any fails, the first failure is raised once all have ended.
     """
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]
+    with in_background(spark, *steps) as running:
+        return [step.result() for step in running]

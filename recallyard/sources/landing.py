@@ -3,6 +3,9 @@
 Values survive a write and a read unchanged, and null stays apart from the empty string.
 """
 
+import math
+import re
+from functools import partial
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -10,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recallyard.functions.text import date_in_name
+from recallyard.session import side_by_side
 from recallyard.sources.filesystem import FileSystem
 from recallyard.sources.specs import FeedSpec
 
@@ -19,7 +23,7 @@ READ_OPTIONS = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     # With the default marker a quoted empty field would read as null. These are noncharacters.
-    "nullValue": "￿￾￿",
+    "nullValue": "\uffff\ufffe\uffff",
     "recursiveFileLookup": "true",
 }
 WRITE_OPTIONS = {
@@ -27,12 +31,14 @@ WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    # A file with quoted line breaks cannot be split, so each must be small enough for one task.
-    "maxRecordsPerFile": "500000",
 }
 
+# A file with quoted line breaks cannot be split, so each must be small enough for one task.
+MIN_FILE_RECORDS, MAX_FILE_RECORDS = 10_000, 500_000
+
 _PLAIN_PATH = r"\A[A-Za-z0-9][\w.-]*(/[A-Za-z0-9][\w.-]*)*\z"
 _ESCAPED = "escaped+"
+_GLOB_CHARACTERS = re.compile(r"[*?\[\]{}\\]")
 _PART_FILE = r"/part-[0-9]+-[0-9a-f-]{36}[.-]c[0-9]+\.csv\z"
 
 
@@ -72,7 +78,7 @@ class Landing:
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
         files = listing.load(self.path).select("path", self._landed_file())
         waiting = files.join(done, "landed_file", "left_anti").select("path")
-        return self._read([path for (path,) in waiting.collect()])
+        return self._read([_GLOB_CHARACTERS.sub(r"\\\g<0>", path) for (path,) in waiting.collect()])
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The records as a stream that takes each file once, in order of arrival."""
@@ -82,9 +88,12 @@ class Landing:
         return reader.csv(self.path).select("*", self._landed_file())
 
     def write(self, rows: DataFrame, name: str) -> None:
-        """Deliver rows as a new folder of files, which appears all at once."""
+        """Deliver rows as a new folder, which appears all at once, with a file for every core."""
+        share = math.ceil(rows.count() / self.spark.sparkContext.defaultParallelism)
+        per_file = min(max(share, MIN_FILE_RECORDS), MAX_FILE_RECORDS)
         draft = self._draft()
-        rows.select(*self.feed.columns).write.options(**WRITE_OPTIONS).csv(draft)
+        writer = rows.select(*self.feed.columns).write
+        writer.options(**WRITE_OPTIONS, maxRecordsPerFile=per_file).csv(draft)
         self._reveal(draft, name)
 
     def write_named(self, rows: DataFrame, name: Column) -> None:
@@ -98,11 +107,15 @@ class Landing:
         target = F.when(name.rlike(_PLAIN_PATH), name).otherwise(escaped)
         named = rows.select(*self.feed.columns, target.alias("target")).hint("rebalance", "target")
         draft = self._draft()
-        named.write.partitionBy("target").options(**WRITE_OPTIONS).csv(draft)
-        for folder in self._files.children(draft):
+        writer = named.write.partitionBy("target")
+        writer.options(**WRITE_OPTIONS, maxRecordsPerFile=MAX_FILE_RECORDS).csv(draft)
+
+        def reveal(folder: str) -> None:
             parts = self._files.children(f"{draft}/{folder}")
             source = f"{draft}/{folder}/{parts[0]}" if len(parts) == 1 else f"{draft}/{folder}"
             self._reveal(source, unquote(folder.partition("=")[2]))
+
+        side_by_side(self.spark, *[partial(reveal, each) for each in self._files.children(draft)])
         self._files.remove(draft)
 
     def _read(self, paths: list[str]) -> DataFrame:

@@ -10,6 +10,7 @@ was, and of two jobs that started from the same snapshot only one can publish.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from recallyard.operators.checks import CheckFailed, require_unique
+from recallyard.session import side_by_side
 from recallyard.sources.filesystem import FileSystem
 from recallyard.sources.specs import TableSpec
 
@@ -48,9 +50,10 @@ def retry_on_conflict(job: Callable) -> Callable:
 
 @dataclass(frozen=True)
 class Written:
-    """The rows that a change brought into a table: how many, and a way to read them back."""
+    """The rows that a change brought into a table: how many, where, and a way to read them."""
 
     count: int
+    folders: list[str]
     read: Callable[[], DataFrame]
 
 
@@ -125,14 +128,37 @@ class Table:
         cannot match and are not read. Only folders that hold a replaced row are written again,
         whichever period the replacement falls into.
         """
-        return self._swap_in(self._write(self.spec.conform(rows, now)), on, delete, since)
+        new = self._write(self.spec.conform(rows, now))
+        written = self._read(new.folders)
+        keys = written.select(*(on or self.spec.key))
+        if delete is not None:
+            keys = keys.unionByName(delete.select(*keys.columns))
+        if on or delete is not None:
+            keys = keys.distinct()
+        kept, _ = side_by_side(
+            self.spark,
+            lambda: self._without(keys, since) if new.count or delete is not None else self.folders,
+            lambda: require_unique(written, self.spec.key, self.spec.name),
+        )
+        return self._publish(kept, new)
 
     def put(
-        self, rows: Sequence[Mapping[str, Any]], now: datetime, since: date | None = None
+        self, rows: Sequence[Mapping[str, Any]], now: datetime, instead_of: Collection[str] = ()
     ) -> Written:
-        """Upsert a few rows of bookkeeping given as Python values."""
+        """Store a few rows of bookkeeping, given as Python values, without a shuffle or a scan.
+
+        They take the place of the folders `instead_of`, which hold their earlier versions.
+        """
         literal = self.spec.conform(self.spec.literal_rows(self.spark, rows), now)
-        return self._swap_in(self._write(literal, spread=False), None, None, since)
+        if not set(instead_of) <= set(self.folders):
+            return self.upsert(literal)
+        return self._publish(set(self.folders) - set(instead_of), self._write(literal, spread=False))
+
+    def compact(self) -> None:
+        """Rewrite each period that successive writes have spread over several folders."""
+        folders_in = Counter(map(_period, self.folders))
+        if scattered := [folder for folder in self.folders if folders_in[_period(folder)] > 1]:
+            self._publish(set(self.folders) - set(scattered), self._write(self._read(scattered)))
 
     def drop_before(self, day: date) -> None:
         """Take the periods that end before a day out of the table, without reading a row."""
@@ -205,22 +231,11 @@ class Table:
             raise CheckFailed(f"{spec.name}: null in required column {', '.join(nulls)}")
         return _Draft(folders if seen["_count"] else [], seen["_count"], seen["_last_key"])
 
-    def _swap_in(
-        self, new: _Draft, on: Sequence[str] | None, delete: DataFrame | None, since: date | None
-    ) -> Written:
-        written = self._read(new.folders)
-        if new.count > 1:
-            require_unique(written, self.spec.key, self.spec.name)
-        candidates = self._folders_since(since)
-        if not candidates or not (new.count or delete is not None):
-            return self._publish(self.folders, new)
-
-        on = list(on or self.spec.key)
-        keys = written.select(*on)
-        if delete is not None:
-            keys = keys.unionByName(delete.select(*on))
-        if delete is not None or on != list(self.spec.key):
-            keys = keys.distinct()
+    def _without(self, keys: DataFrame, since: date | None) -> Collection[str]:
+        """The folders of the table once the rows with these distinct keys are taken out."""
+        candidates, on = self._folders_since(since), keys.columns
+        if not candidates:
+            return self.folders
         keys = keys.withColumn("_listed", F.lit(True))
         replaced = F.col("_listed").isNotNull()
         if since is not None:
@@ -242,7 +257,7 @@ class Table:
         if partly_replaced := [row.folder for row in per_folder if not row.emptied]:
             survivors = self._read(partly_replaced).join(keys, on, "left").where(~replaced)
             kept.update(self._write(survivors.select(*self.spec.columns)).folders)
-        return self._publish(kept, new)
+        return kept
 
     def _publish(self, kept: Iterable[str], new: _Draft | None = None) -> Written:
         new = new or _Draft([], 0, None)
@@ -265,7 +280,7 @@ class Table:
 
         self._made.update(map(self._data, set(folders) - set(self.folders)))
         self.version, self.folders, self._last_key = self.version + 1, folders, last_key
-        return Written(new.count, partial(self._read, new.folders))
+        return Written(new.count, new.folders, partial(self._read, new.folders))
 
 
 def _period(folder: str) -> str | None:

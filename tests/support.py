@@ -1,17 +1,26 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from recallyard.plans import sql
 
 NOW = datetime(2025, 7, 1, tzinfo=UTC)
 
+# Plan as for large inputs: nothing is broadcast by size and no partitions are merged.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 # Columns that a plan is free to fill as it likes, so that its SQL statement cannot have them.
 ARBITRARY_COLUMNS = {
     "batch_audit_log": ["start_time", "end_time"],
@@ -33,6 +42,20 @@ def moment(text):
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def frame(spark, ddl, rows):
+    """A DataFrame from tuples, or from dicts that may omit columns."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+
+
+def physical_plan(rows):
+    """The plan as text; after `collect`, with what adaptive execution made of it."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def duck(data_dir):
     """An in-process DuckDB connection with each extract as a view."""
     connection = duckdb.connect()
@@ -43,7 +66,7 @@ def duck(data_dir):
 
 
 def expected(connection, name):
-    return connection.execute(sql.statement(name)).to_arrow_table()
+    return connection.sql(sql.statement(name)).to_arrow_table()
 
 
 def _without_zones(table):
@@ -78,17 +101,16 @@ def assert_matches_sql(name, result, connection):
     assert_same_table(fixed, expected(connection, name))
 
 
-def values(frame, *columns):
+def values(result, *columns):
     """The rows of a DataFrame as sorted tuples, nulls first and timestamps in UTC."""
-    table = (frame.select(*columns) if columns else frame).toArrow()
+    table = (result.select(*columns) if columns else result).toArrow()
     rows = [tuple(row.values()) for row in table.to_pylist()]
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
 @contextmanager
-def settings(spark, **changes):
-    """Change `spark.sql` settings for a while; a double underscore stands for a dot."""
-    changes = {f"spark.sql.{key.replace('__', '.')}": value for key, value in changes.items()}
+def settings(spark, changes):
+    """Change session settings for a while."""
     before = {key: spark.conf.get(key, None) for key in changes}
     for key, value in changes.items():
         spark.conf.set(key, value)
