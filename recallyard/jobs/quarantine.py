@@ -9,7 +9,7 @@ from recallyard.functions.times import to_micros
 from recallyard.jobs.runs import Run
 from recallyard.models import rejects
 from recallyard.operators.joins import lookup
-from recallyard.operators.merge import updated_rows
+from recallyard.operators.merge import update_only
 from recallyard.operators.ordered import number_rows
 from recallyard.operators.screening import Screened
 from recallyard.schemas import (
@@ -72,7 +72,7 @@ def _mark_reprocessed(log: Table, stored: DataFrame, checked: DataFrame) -> None
     marks = checked.where(rejects.is_recovered()).select(
         "reject_id", "reprocessed_flag", "reprocessed_at"
     )
-    log.upsert(updated_rows(stored, marks, ["reject_id"]))
+    log.upsert(update_only(stored, marks, ["reject_id"], keep_unmatched=False))
 
 
 @retry_on_conflict

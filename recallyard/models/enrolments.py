@@ -10,7 +10,7 @@ from recallyard.functions.times import utc_midnight
 from recallyard.models.campaigns import active, with_campaign_key
 from recallyard.operators.joins import lookup, missing_pairs, repeat_rows
 from recallyard.operators.latest import latest_per_key
-from recallyard.operators.merge import updated_rows
+from recallyard.operators.merge import update_only
 from recallyard.operators.ordered import number_rows
 from recallyard.operators.screening import Screened, screen
 from recallyard.schemas import ENROLMENT_FEED
@@ -101,10 +101,13 @@ def missing_enrolments(
     return numbered.withColumn("enrolment_date", F.lit(today))
 
 
-def completed_enrolments(fact: DataFrame, completions: DataFrame, now: datetime) -> DataFrame:
-    """The enrolments that have a completion record, with the latest one written onto them."""
+def apply_completions(
+    fact: DataFrame, completions: DataFrame, now: datetime, *, keep_unmatched: bool = True
+) -> DataFrame:
+    """Write each enrolment's latest completion record onto it; see `update_only`."""
     latest = latest_per_key(completions, PAIR_KEYS, ["repair_completion_date", "appointment_key"])
-    return updated_rows(fact, latest.withColumn("last_modified_at", F.lit(now)), PAIR_KEYS)
+    stamped = latest.withColumn("last_modified_at", F.lit(now))
+    return update_only(fact, stamped, PAIR_KEYS, keep_unmatched=keep_unmatched)
 
 
 def export_history(

@@ -27,7 +27,8 @@ def recall_lineage(
     """
     running = active(campaigns)
     vehicles = golden.select("vehicle_golden_key", "vehicle_id", "make", "model", "model_year")
-    enrolled = lookup(enrolments.join(running, "campaign_key"), vehicles, ["vehicle_golden_key"])
+    enrolled = enrolments.join(running, "campaign_key", "left_semi")
+    enrolled = lookup(enrolled, vehicles, ["vehicle_golden_key"])
 
     parents = ancestors.where("depth = 1").selectExpr(
         "dealer_id", "depth AS dealer_hierarchy_depth", "ancestor_id AS root_dealer_id"
@@ -39,8 +40,9 @@ def recall_lineage(
     visits = repairs.select(*PAIR_KEYS, "dealer_key").join(running, "campaign_key", "left_semi")
     visits = lookup(visits, workshops, ["dealer_key"], "left")
 
-    # Spark splits a skewed right side only in an inner join, so the two cases are joined apart.
-    repaired = lookup(visits, enrolled, PAIR_KEYS)
+    # Spark splits a skewed right side only in an inner join, so the left join is made in two parts.
+    # Both read the same shuffle of the enrolments. The wide campaign texts are added last.
+    repaired = enrolled.join(visits, PAIR_KEYS)
     waiting = enrolled.join(visits.select(*PAIR_KEYS).distinct(), PAIR_KEYS, "left_anti")
-    traced = repaired.unionByName(waiting, allowMissingColumns=True)
+    traced = repaired.unionByName(waiting, allowMissingColumns=True).join(running, "campaign_key")
     return traced.withColumnRenamed("status", "enrolment_status").select(*COLUMNS)

@@ -16,6 +16,7 @@ from recallyard.schemas import (
     VEHICLE_MASTER,
     VEHICLE_OWNERSHIP,
 )
+from recallyard.sources.scratch import materialize
 
 BUILDS = History("vehicle_key", "vehicle_id")
 OWNERS = History(
@@ -122,20 +123,21 @@ def ownership_changes(
     ).withColumn(OWNERS.end, F.coalesce(end, "_stored_end"))
     merged = VEHICLE_OWNERSHIP.conform(number_rows(matched, OWNERS.key, natural, last_key), now)
 
-    history = replace_by_key(
-        stored.withColumn("is_merged", F.lit(False)),
-        merged.withColumn("is_merged", F.lit(True)),
-        [OWNERS.key],
-    )
-    handovers = OWNERS.successions(history.where(end.isNull()))
+    # A stored row that is closed, and flagged so, can change only by being replaced.
+    unsettled = stored.where(end.isNull() | ~F.col(OWNERS.flag).eqNullSafe(False))
+    still_open = replace_by_key(unsettled, merged, [OWNERS.key]).where(end.isNull())
+    handovers = materialize(OWNERS.successions(still_open))
+
     new_end = F.coalesce(end, "next_start")
     unchanged = new_end.eqNullSafe(end) & F.col(OWNERS.flag).eqNullSafe(end.isNull())
-    return (
-        lookup(history, handovers, natural, "left")
-        .where(F.col("is_merged") | ~unchanged)
-        .withColumns({OWNERS.end: new_end, OWNERS.flag: new_end.isNull()})
-        .select(*stored.columns, "is_merged")
+    adjusted = lookup(unsettled, handovers, natural, "left").where(~unchanged)
+    changes = replace_by_key(
+        adjusted.withColumn("is_merged", F.lit(False)),
+        lookup(merged, handovers, natural, "left").withColumn("is_merged", F.lit(True)),
+        [OWNERS.key],
     )
+    closed = changes.withColumns({OWNERS.end: new_end, OWNERS.flag: new_end.isNull()})
+    return closed.select(*stored.columns, "is_merged")
 
 
 def _best_changes(changes: DataFrame, keys: list[str]) -> DataFrame:

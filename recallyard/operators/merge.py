@@ -30,13 +30,21 @@ def with_surrogate_keys(
     return number_rows(matched, surrogate, keys, after=last_key)
 
 
-def updated_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The target rows that have an update, with its columns written over theirs, nulls included.
+def update_only(
+    target: DataFrame, updates: DataFrame, keys: Sequence[str], *, keep_unmatched: bool = True
+) -> DataFrame:
+    """Write the columns of each update, nulls included, over the target rows with its key.
 
-    An update without a target row is dropped, so nothing is ever inserted.
+    An update without a target row is dropped, so nothing is ever inserted. Without
+    `keep_unmatched`, only the updated rows are returned.
     """
     overwritten = [name for name in updates.columns if name not in keys]
-    return target.drop(*overwritten).join(updates, list(keys)).select(*target.columns)
+    packed = updates.select(*keys, F.struct(*overwritten).alias("_update"))
+    return (
+        target.join(packed, list(keys), "left" if keep_unmatched else "inner")
+        .withColumns({name: F.expr(f"nvl2(_update, _update.{name}, {name})") for name in overwritten})
+        .select(*target.columns)
+    )
 
 
 def new_registrations(

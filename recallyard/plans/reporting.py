@@ -11,9 +11,8 @@ from recallyard.jobs.enrolments import sync_completions
 from recallyard.jobs.repairs import merge_orders, register_orders
 from recallyard.jobs.runs import Run
 from recallyard.models.dealers import parents
-from recallyard.models.enrolments import completed_enrolments
+from recallyard.models.enrolments import apply_completions
 from recallyard.models.repairs import completions
-from recallyard.operators.merge import replace_by_key
 from recallyard.plans.extracts import RUN, Extracts, Rehearsal
 from recallyard.schemas import (
     DATE_DIMENSION,
@@ -47,11 +46,10 @@ def recall_lineage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     extracts = warehouse.extracts
     repairs, dealers = extracts.repair_fact_and_dealers()
     repairs = materialize(REPAIR_FACT.conform(repairs, RUN.now))
-    enrolments = extracts[ENROLMENT_FACT]
-    completed = completed_enrolments(enrolments, completions(repairs), RUN.now)
+    enrolments = apply_completions(extracts[ENROLMENT_FACT], completions(repairs), RUN.now)
 
     warehouse.use(RECALL_CAMPAIGNS)
-    warehouse.bind(ENROLMENT_FACT, replace_by_key(enrolments, completed, ENROLMENT_FACT.key))
+    warehouse.bind(ENROLMENT_FACT, enrolments)
     warehouse.bind(REPAIR_FACT, repairs)
     warehouse.bind(VEHICLE_GOLDEN, extracts.golden)
     warehouse.bind(DEALER_DIMENSION, dealers)

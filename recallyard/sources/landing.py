@@ -83,6 +83,8 @@ class Landing:
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The records as a stream that takes each file once, in order of arrival."""
         reader = self.spark.readStream.schema(self.feed.ddl).options(**READ_OPTIONS)
+        # By default a file moved in with a modification time over a week old would be ignored.
+        reader = reader.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.csv(self.path).select("*", self._landed_file())

@@ -77,6 +77,7 @@ class Table:
     ):
         self.spark, self.spec, self.path = spark, spec, path
         self._files, self._made = files, made
+        self._listed: dict[tuple[str, ...], DataFrame] = {}
         self.version = max(map(int, files.children(f"{path}/snapshots")), default=0)
         snapshot = json.loads(files.read_text(self._note(self.version))) if self.version else {}
         self.folders: list[str] = snapshot.get("folders", [])
@@ -106,7 +107,10 @@ class Table:
 
     def replace(self, rows: DataFrame, now: datetime | None = None) -> Written:
         """Make these rows the whole table."""
-        return self._publish([], self._write(self.spec.conform(rows, now)))
+        # Even a small log spans hundreds of days: too many folders to leave to one merged task.
+        by_day = self.spec.dated_by and self.spec.grain == "day"
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions")) if by_day else None
+        return self._publish([], self._write(self.spec.conform(rows, now), tasks))
 
     def append(self, rows: DataFrame, now: datetime | None = None) -> Written:
         """Add rows without touching any stored file."""
@@ -152,7 +156,7 @@ class Table:
         literal = self.spec.conform(self.spec.literal_rows(self.spark, rows), now)
         if not set(instead_of) <= set(self.folders):
             return self.upsert(literal)
-        return self._publish(set(self.folders) - set(instead_of), self._write(literal, spread=False))
+        return self._publish(set(self.folders) - set(instead_of), self._write(literal, tasks=1))
 
     def compact(self) -> None:
         """Rewrite each period that successive writes have spread over several folders."""
@@ -202,10 +206,16 @@ class Table:
     def _read(self, folders: Collection[str]) -> DataFrame:
         if not folders:
             return self.spec.empty(self.spark)
-        return self.spark.read.schema(self.spec.ddl).parquet(*map(self._data, folders))
+        paths = tuple(map(self._data, folders))
+        if paths not in self._listed:
+            self._listed[paths] = self.spark.read.schema(self.spec.ddl).parquet(*paths)
+        return self._listed[paths]
 
-    def _write(self, rows: DataFrame, spread: bool = True) -> _Draft:
-        """Write rows in the table's layout to a new folder that nobody reads yet."""
+    def _write(self, rows: DataFrame, tasks: int | None = None) -> _Draft:
+        """Write rows in the table's layout to a new folder that nobody reads yet.
+
+        Unless `tasks` is given, Spark picks their number from the size of the rows.
+        """
         spec, name = self.spec, uuid4().hex
         partition = [f"{spec.dated_by}_{spec.grain}"] if spec.dated_by else []
         if partition:
@@ -213,8 +223,8 @@ class Table:
         # The key comes last, so that even one crowded day, campaign or dealer splits into ranges.
         layout = (*partition, spec.dated_by, *spec.cluster_by, *spec.key)
         order = list(dict.fromkeys(column for column in layout if column))
-        if order and spread:
-            rows = rows.repartitionByRange(*order)
+        if order and tasks != 1:
+            rows = rows.repartitionByRange(*([tasks, *order] if tasks else order))
 
         required = [field.name for field in spec.fields if field.required]
         measures = [f"count_if({column} IS NULL) AS {column}" for column in required]
@@ -236,8 +246,8 @@ class Table:
         candidates, on = self._folders_since(since), keys.columns
         if not candidates:
             return self.folders
-        keys = keys.withColumn("_listed", F.lit(True))
-        replaced = F.col("_listed").isNotNull()
+        keys = keys.withColumn("_matched", F.lit(True))
+        replaced = F.col("_matched").isNotNull()
         if since is not None:
             replaced &= self.spec.day() >= since
         per_file = (

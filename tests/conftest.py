@@ -21,8 +21,6 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Tiny inputs finish before compiling for them pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -46,6 +44,13 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "ware house"))
 
 
+@pytest.fixture
+def few_rows(spark):
+    """Plan for a handful of rows, so that a scenario of many small jobs runs quickly."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"}):
+        yield
+
+
 @pytest.fixture
 def as_if_large(spark):
     with settings(spark, AS_IF_LARGE):

@@ -7,6 +7,8 @@ from recallyard.sources.warehouse import Warehouse
 from tests.stock import change, land
 from tests.support import assert_matches_sql, duck, values
 
+pytestmark = pytest.mark.usefixtures("few_rows")
+
 
 def test_import_run_and_query(spark, odd_dir, tmp_path):
     root, output = str(tmp_path / "root"), str(tmp_path / "output")

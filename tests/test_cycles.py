@@ -14,6 +14,8 @@ from tests import stock
 from tests.stock import bind, build, change, enrolment, export, land, owner, record, store
 from tests.support import NOW, day, moment, values
 
+pytestmark = pytest.mark.usefixtures("few_rows")
+
 LATER = NOW + timedelta(hours=4)
 
 

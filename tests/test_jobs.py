@@ -17,6 +17,8 @@ from tests import stock
 from tests.stock import bind, build, change, enrolment, export, land, owner, record, store
 from tests.support import NOW, day, frame, moment, values
 
+pytestmark = pytest.mark.usefixtures("few_rows")
+
 RUN = Run(NOW, batch_id=7)
 LATER = Run(NOW + timedelta(hours=4), batch_id=8)
 LONG_AGO = day("2020-01-01")
@@ -84,8 +86,8 @@ def test_only_id_and_date_make_a_dealer_record_invalid(warehouse):
         (5, "[]"),
     ]
     assert values(warehouse.read(schemas.REJECT_LOG), "batch_id", "reject_reason") == [
-        (7, '<null>: ["DEALER_ID is null"]'),
         (7, " : []"),
+        (7, '<null>: ["DEALER_ID is null"]'),
     ]
 
 

@@ -15,7 +15,7 @@ from tests.support import day, duck, expected, values
 
 CUTOFF, MONDAY = day("2025-01-01"), day("2025-06-02")
 # A Monday that leaves plenty of the odd rows on either side.
-ODD_CUTOFF = day("2024-09-30")
+ODD_CUTOFF = day("2024-04-01")
 
 
 @pytest.fixture(scope="module")

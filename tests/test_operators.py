@@ -130,7 +130,8 @@ def test_replace_by_key_drops_all_rows_of_a_key_and_never_matches_null(spark):
 def test_updates_overwrite_with_null_and_insert_nothing(spark):
     target = frame(spark, "k string, v int, other int", [("a", 1, 10), ("b", 2, 20)])
     updates = frame(spark, "k string, v int", [("a", None), ("new", 5)])
-    assert values(merge.updated_rows(target, updates, ["k"])) == [("a", None, 10)]
+    assert values(merge.update_only(target, updates, ["k"])) == [("a", None, 10), ("b", 2, 20)]
+    assert merge.update_only(target, updates, ["k"], keep_unmatched=False).count() == 1
 
 
 @pytest.mark.parametrize("keys, passes", [([], True), ([1, 2], True), ([1, None], False), ([1, 1], False)])
