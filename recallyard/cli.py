@@ -1,7 +1,6 @@
 """The command line: `python -m recallyard --help`."""
 
 import argparse
-import inspect
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -96,7 +95,9 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         result = run_logged(warehouse, args.job, args.now, JOBS[args.job])
     for name, counts in (result if isinstance(result, dict) else {args.job: result}).items():
-        print(f"{name}: {counts.extracted} read, {counts.loaded} loaded, {counts.rejected} rejected")
+        print(
+            f"{name}: {counts.extracted} read, {counts.loaded} loaded, {counts.rejected} rejected"
+        )
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -162,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("statement")
 
     plans = all_plans()
-    listing = [f"{name}\n    {inspect.getdoc(plan).splitlines()[0]}" for name, plan in plans.items()]
+    listing = [f"{name}\n    {plan.__doc__.splitlines()[0]}" for name, plan in plans.items()]
     plan = command(
         _plan,
         needs_root=False,

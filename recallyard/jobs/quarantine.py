@@ -1,10 +1,9 @@
 """The quarantine: putting rows in, giving them a second chance, and expiring old ones."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recallyard.functions.payload import encode_payload
 from recallyard.functions.times import to_micros
 from recallyard.jobs.runs import Run
 from recallyard.models import rejects
@@ -27,32 +26,33 @@ from recallyard.sources.tables import Table, Written, retry_on_conflict
 from recallyard.sources.warehouse import Warehouse
 
 
+def _append(log: Table, run: Run, rows: DataFrame) -> Written:
+    """Append rejects all at once, stamped with the run.
+
+    Ids are consecutive. They start above both the last id and the run time in microseconds, which
+    keeps them clear of any that were issued by the clock.
+    """
+    stamped = rows.withColumns({"batch_id": F.lit(run.batch_id), "reject_id": F.lit(None)})
+    after = max(log.last_key, to_micros(run.now))
+    return log.append(number_rows(log.spec.conform(stamped, run.now), "reject_id", [], after))
+
+
 @retry_on_conflict
-def quarantine(
-    warehouse: Warehouse,
-    run: Run,
-    rows: DataFrame,
-    once_per: Sequence[str],
-    spec: TableSpec = REJECT_LOG,
+def quarantine_findings(
+    warehouse: Warehouse, run: Run, spec: TableSpec, rows: DataFrame, **labels: str
 ) -> Written:
-    """Append rejects, stamped with the run.
+    """Quarantine what a check has found, with `labels` as constant columns that name the check.
 
-    Rejects are appended all at once, so a stored one with the same `once_per` values shows that
-    this is a replay, and those rows are left out. Ids are consecutive and start above both the
-    last id and the run time in microseconds, which keeps them clear of any issued by the clock.
+    Every run reports its findings anew, but a replay of the same run adds nothing.
     """
     log = warehouse.table(spec)
-    stamped = rows.withColumns(
-        {"batch_id": F.lit(run.batch_id), "reject_id": F.lit(None), "rejected_at": F.lit(run.now)}
-    )
-    earlier = log.read(since=run.today if "rejected_at" in once_per else None)
-    fresh = lookup(
-        spec.conform(stamped, run.now), earlier.select(*once_per).distinct(), once_per, "left_anti"
-    )
-    numbered = number_rows(fresh, "reject_id", [], after=max(log.last_key, to_micros(run.now)))
-    return log.append(numbered)
+    reported = log.read(since=run.today).where(F.col("rejected_at") == run.now)
+    for name, label in labels.items():
+        reported, rows = reported.where(F.col(name) == label), rows.withColumn(name, F.lit(label))
+    return _append(log, run, rows if reported.isEmpty() else rows.limit(0))
 
 
+@retry_on_conflict
 def quarantine_refused(
     warehouse: Warehouse,
     run: Run,
@@ -61,11 +61,17 @@ def quarantine_refused(
     source_system: str,
     source_table: str | None = None,
 ) -> None:
-    """Quarantine a delivery's refused records, once per file however often it is read."""
-    if delivery.refusals:
-        label = source_table or feed.name
-        refused = rejects.as_rejects(delivery.refused, feed.columns, source_system, label)
-        quarantine(warehouse, run, refused, once_per=["source_table", "landed_file"])
+    """Quarantine a delivery's refused records whole, once per file however often it is read."""
+    if not delivery.refusals:
+        return
+    log, source_table = warehouse.table(REJECT_LOG), source_table or feed.name
+    reported = log.read().where(F.col("source_table") == source_table).select("landed_file")
+    fresh = (
+        lookup(delivery.refused, reported.distinct(), ["landed_file"], "left_anti")
+        .withColumn("raw_row_data", encode_payload(feed.columns))
+        .withColumns({"source_system": F.lit(source_system), "source_table": F.lit(source_table)})
+    )
+    _append(log, run, fresh)
 
 
 def _mark_reprocessed(log: Table, stored: DataFrame, checked: DataFrame) -> None:

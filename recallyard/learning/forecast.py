@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recallyard.functions.calendar import days_between
@@ -25,17 +25,16 @@ def _examples(weekly: DataFrame, weeks: int) -> DataFrame:
     longest = max(far for _, far in _LOOK_BACKS)
     offset = F.col("week") - F.col("origin")
 
-    def starts_in(first: int, last: int):
+    def starts_in(first: int, last: int) -> Column:
         return F.sum(F.when(offset.between(first, last), F.col("count")).otherwise(0))
 
+    past = [starts_in(-far, -near) / (far - near + 1) for near, far in _LOOK_BACKS]
+    coming = [starts_in(ahead, ahead) for ahead in range(weeks)]
     windows = (
         weekly.selectExpr("*", f"explode(sequence(week - {weeks - 1}, week + {longest})) AS origin")
         .where("origin <= 0")
         .groupBy("campaign_id", "origin")
-        .agg(
-            F.array(*[starts_in(-far, -near) / (far - near + 1) for near, far in _LOOK_BACKS]).alias("past"),
-            F.array(*[starts_in(ahead, ahead) for ahead in range(weeks)]).alias("coming"),
-        )
+        .agg(F.array(*past).alias("past"), F.array(*coming).alias("coming"))
     )
     inputs = [
         F.when(F.col("ahead") == ahead, F.col("past")[index]).otherwise(0.0)
@@ -55,7 +54,7 @@ def _examples(weekly: DataFrame, weeks: int) -> DataFrame:
 def weekly_demand(
     campaigns: DataFrame, orders: DataFrame, first_monday: date, weeks: int = 4
 ) -> DataFrame:
-    """Each campaign's forecast and actual repair starts for some weeks, learned from earlier ones."""
+    """Each campaign's forecast and actual repair starts per week, learned from earlier weeks."""
     week = F.floor(days_between(F.lit(first_monday), "repair_start_date") / 7).alias("week")
     started = in_campaigns(orders, campaigns).groupBy("campaign_id", week).count()
     every_campaign = campaigns.selectExpr("campaign_id", "0L AS week", "0L AS count")

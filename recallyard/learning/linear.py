@@ -31,14 +31,18 @@ class _Examples:
     spread: float | None
 
 
-def _examples(rows: DataFrame, features: Sequence[str], label: Column, is_training: Column) -> _Examples:
+def _examples(
+    rows: DataFrame, features: Sequence[str], label: Column, is_training: Column
+) -> _Examples:
     ids = [name for name, kind in rows.dtypes if name in features and kind == "string"]
+    id_counts = [F.approx_count_distinct(F.when(F.col("_training"), F.col(name))) for name in ids]
+    known_label = F.when(is_training, label.cast("double"))
     labelled, seen = materialize_measuring(
-        rows.withColumns({"_training": is_training, "label": F.when(is_training, label.cast("double"))}),
+        rows.withColumns({"_training": is_training, "label": known_label}),
         count=F.count("label"),
         mean=F.avg("label"),
         spread=F.stddev_pop("label"),
-        ids=sum((F.approx_count_distinct(F.when(F.col("_training"), F.col(name))) for name in ids), F.lit(0)),
+        ids=sum(id_counts, F.lit(0)),
     )
     slots = min(max(1 << (seen["ids"] * _SLOTS_PER_ID).bit_length(), _MIN_SLOTS), _MAX_SLOTS)
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=slots)
@@ -69,8 +73,8 @@ def predict_probability(
     path = scratch_path(rows.sparkSession, "model")
     model.save(path)
     model = LogisticRegressionModel.load(path)
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(examples.remaining).select(*rows.columns, probability.alias("prediction"))
+    probability = vector_to_array(F.col("probability"))[1].alias("prediction")
+    return model.transform(examples.remaining).select(*rows.columns, probability)
 
 
 def predict_amount(
@@ -82,7 +86,8 @@ def predict_amount(
     """
     examples = _examples(rows, features, label, is_training)
     if not examples.spread:
-        return examples.remaining.select(*rows.columns, F.lit(examples.mean or 0.0).alias("prediction"))
+        amount = examples.mean or 0.0
+        return examples.remaining.select(*rows.columns, F.lit(amount).alias("prediction"))
     # MLlib divides the penalty by the label's standard deviation.
     penalty = ridge * examples.spread / examples.count
     model = LinearRegression(regParam=penalty, solver="l-bfgs", **_SOLVER).fit(examples.training)

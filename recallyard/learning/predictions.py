@@ -39,7 +39,9 @@ def quality_check_risk(orders: DataFrame, cutoff: date) -> DataFrame:
             *[F.log(name).alias(name) for name in efforts],
         )
     )
-    norms = checked.groupBy("campaign_id").agg(*[F.avg(name).alias(f"usual_{name}") for name in efforts])
+    norms = checked.groupBy("campaign_id").agg(
+        *[F.avg(name).alias(f"usual_{name}") for name in efforts]
+    )
     compared = lookup(checked, norms, ["campaign_id"], "left").withColumns(
         {name: _clamp(F.col(name) - F.col(f"usual_{name}"), -1, 1) for name in efforts}
     )
@@ -62,9 +64,13 @@ def repair_duration(orders: DataFrame, cutoff: date) -> DataFrame:
         days_taken().alias("actual_days"),
     )
     is_training = F.col("repair_start_date") < cutoff
-    scored = predict_amount(finished, ["campaign_id", "dealer_id"], F.log1p("actual_days"), is_training)
+    scored = predict_amount(
+        finished, ["campaign_id", "dealer_id"], F.log1p("actual_days"), is_training
+    )
     days = F.greatest(F.expm1("prediction"), F.lit(0.0))
-    return scored.select("repair_order_id", "campaign_id", "actual_days", days.alias("predicted_days"))
+    return scored.select(
+        "repair_order_id", "campaign_id", "actual_days", days.alias("predicted_days")
+    )
 
 
 def uptake_propensity(
@@ -92,7 +98,9 @@ def uptake_propensity(
 
     build = ["make", "engine_type"]
     owner = ["owner_type", "registration_country"]
-    builds = BUILDS.latest(master.select("vehicle_id", BUILDS.key, BUILDS.start, "build_date", *build))
+    builds = BUILDS.latest(
+        master.select("vehicle_id", BUILDS.key, BUILDS.start, "build_date", *build)
+    )
     owners = OWNERS.latest(ownership.select("vehicle_id", OWNERS.key, OWNERS.start, *owner))
     vehicles = builds.join(owners, "vehicle_id", "full")
     derived = {

@@ -91,7 +91,9 @@ def new_dealer_keys(staged: DataFrame, registry: DataFrame, last_key: int) -> Da
     """Registry rows for the staged dealers that have none, in order of first appearance."""
     sightings = staged.selectExpr("dealer_id", "load_date AS first_seen_date")
     after = max(last_key, DEALER_KEY_FLOOR)
-    return new_registrations(sightings, registry, "dealer_id", "first_seen_date", "dealer_key", after)
+    return new_registrations(
+        sightings, registry, "dealer_id", "first_seen_date", "dealer_key", after
+    )
 
 
 def incoming_versions(staged: DataFrame, mark: date) -> DataFrame:

@@ -1,7 +1,7 @@
 """Rows on their way into the quarantine, and out of it again."""
 
-from collections.abc import Sequence
 from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,6 @@ from recallyard.models.campaigns import with_campaign_key
 from recallyard.models.vehicles import is_complete
 from recallyard.operators.joins import lookup
 from recallyard.schemas import ENROLMENT_FEED, REPAIR_FEED
-from recallyard.settings import Provenance
 
 ASSIGNMENT_PROBLEMS = {
     "INVALID_DEALER": "The dealer has no current version in the dealer dimension.",
@@ -22,21 +21,12 @@ ASSIGNMENT_PROBLEMS = {
 }
 
 
-def as_rejects(
-    refused: DataFrame, payload: Sequence[str], source_system: str, source_table: str
-) -> DataFrame:
-    """Rows with a `reject_reason`, labelled and with the `payload` columns packed for replay."""
-    return refused.withColumn("raw_row_data", encode_payload(payload)).withColumns(
-        {"source_system": F.lit(source_system), "source_table": F.lit(source_table)}
-    )
-
-
 def orphan_rejects(reconciled: DataFrame) -> DataFrame:
     """One reject per vehicle that has a current build record or a current owner, but not both."""
     reason = F.concat_ws(" — ", "vehicle_id", "completeness_state")
-    orphans = reconciled.where(~is_complete()).withColumn("reject_reason", reason)
-    payload = ["vehicle_id", "vehicle_key", "ownership_key"]
-    return as_rejects(orphans, payload, Provenance.WAREHOUSE, Provenance.GOLDEN_REFRESH)
+    payload = encode_payload(["vehicle_id", "vehicle_key", "ownership_key"])
+    orphans = reconciled.where(~is_complete())
+    return orphans.select(reason.alias("reject_reason"), payload.alias("raw_row_data"))
 
 
 def _flag_known(rows: DataFrame, known: DataFrame, keys: list[str], flag: str) -> DataFrame:
@@ -74,12 +64,11 @@ def assignment_rejects(
     failing = assignment_problems(orders, dealers, listings).where("reject_code IS NOT NULL")
     failing = with_campaign_key(failing, campaigns, "left")
     vehicles = golden.select("vehicle_id", "vehicle_golden_key")
-    wording = F.create_map(*[F.lit(text) for entry in ASSIGNMENT_PROBLEMS.items() for text in entry])
+    wording = F.create_map(*map(F.lit, chain(*ASSIGNMENT_PROBLEMS.items())))
     return lookup(failing, vehicles, ["vehicle_id"], "left").withColumns(
         {
             "reject_description": wording[F.col("reject_code")],
             "raw_row_data": encode_payload(REPAIR_FEED.columns),
-            "source_pipeline": F.lit(REPAIR_FEED.name),
         }
     )
 

@@ -122,7 +122,8 @@ def fact_rows(
     """
     keyed = orders.join(registry.select("repair_order_id", "repair_order_key"), "repair_order_id")
     keyed = with_campaign_key(keyed, campaigns)
-    keyed = lookup(keyed, dealers.where("is_current").select("dealer_id", "dealer_key"), ["dealer_id"])
+    current_dealers = dealers.where("is_current").select("dealer_id", "dealer_key")
+    keyed = lookup(keyed, current_dealers, ["dealer_id"])
     keyed = lookup(keyed, golden.select("vehicle_id", "vehicle_golden_key"), ["vehicle_id"])
     return keyed.withColumn("business_days_taken", days_taken())
 

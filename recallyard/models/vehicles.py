@@ -24,7 +24,14 @@ OWNERS = History(
 )
 
 # What each side gives to a golden record.
-_BUILD_COLUMNS = ("make", "model", "model_year", "engine_type", "build_date", "recall_eligible_flag")
+_BUILD_COLUMNS = (
+    "make",
+    "model",
+    "model_year",
+    "engine_type",
+    "build_date",
+    "recall_eligible_flag",
+)
 _OWNER_COLUMNS = ("current_owner_customer_key", "transfer_reason", "owner_type")
 
 

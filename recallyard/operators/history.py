@@ -84,7 +84,7 @@ class History:
         days meet distinct intervals before the rows are touched, so a busy entity costs no more
         comparisons than the calendar allows.
         """
-        rank = [self.start, self.key]
+        newest = F.max_by(F.struct(self.key, *columns), F.struct(self.start, self.key))
         intervals = latest_per_key(
             history.select(self.entity, self.start, self.end, self.key, *columns),
             [self.entity, self.start, self.end],
@@ -96,8 +96,8 @@ class History:
             days.join(intervals, self.entity)
             .where(self.covers(F.col(day)))
             .groupBy(self.entity, day)
-            .agg(F.sum("_copies").alias("covering_rows"), F.max(F.struct(*rank, *columns)).alias("_row"))
-            .select(self.entity, day, "covering_rows", *[f"_row.{name}" for name in (self.key, *columns)])
+            .agg(F.sum("_copies").alias("covering_rows"), newest.alias("_row"))
+            .select(self.entity, day, "covering_rows", "_row.*")
         )
         return lookup(rows, in_force, [self.entity, day], "left").fillna(0, ["covering_rows"])
 

@@ -40,11 +40,9 @@ def update_only(
     """
     overwritten = [name for name in updates.columns if name not in keys]
     packed = updates.select(*keys, F.struct(*overwritten).alias("_update"))
-    return (
-        target.join(packed, list(keys), "left" if keep_unmatched else "inner")
-        .withColumns({name: F.expr(f"nvl2(_update, _update.{name}, {name})") for name in overwritten})
-        .select(*target.columns)
-    )
+    joined = target.join(packed, list(keys), "left" if keep_unmatched else "inner")
+    values = {name: F.expr(f"nvl2(_update, _update.{name}, {name})") for name in overwritten}
+    return joined.withColumns(values).select(*target.columns)
 
 
 def new_registrations(

@@ -98,7 +98,7 @@ def late_repair_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_enrolment_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrolments that drop out of reports because their vehicle's golden key has changed or gone."""
+    """Enrolments that drop out of reports because their golden key has changed or gone."""
     extracts = Extracts(spark, data_dir)
     return reports.stale_enrolment_keys(
         extracts[ENROLMENT_FACT], extracts[VEHICLE_MASTER], extracts.golden

@@ -65,7 +65,7 @@ def enrolment_windowed_merge(
 
 
 def enrol_eligible_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrol every eligible vehicle in every active campaign that it is not in; list the new rows."""
+    """Enrol every eligible vehicle in every active campaign it is not in; list the new rows."""
     warehouse = _with_lookups(spark, data_dir)
     warehouse.copy(ENROLMENT_FACT)
     last_key = warehouse.table(ENROLMENT_FACT).last_key

@@ -1,4 +1,4 @@
-"""A folder of Parquet extracts, what is commonly derived from it, and a warehouse to rehearse in."""
+"""A folder of Parquet extracts, what is often derived from it, and a warehouse to rehearse in."""
 
 from collections.abc import Iterator, Sequence
 from datetime import UTC, date, datetime
@@ -99,7 +99,8 @@ class Extracts:
         """The repair fact after a first load, and the dealer dimension that its keys point into."""
         registry, dimension = side_by_side(self.spark, self.repair_registry, self.dealer_dimension)
         orders = self.orders_after_mark
-        return repairs.fact_rows(orders, registry, self.campaigns, dimension, self.golden), dimension
+        fact = repairs.fact_rows(orders, registry, self.campaigns, dimension, self.golden)
+        return fact, dimension
 
 
 class Rehearsal(Warehouse):
@@ -132,7 +133,9 @@ class Rehearsal(Warehouse):
         fact, _ = self.extracts.repair_fact_and_dealers()
         self.table(REPAIR_FACT).replace(fact, RUN.now)
 
-    def deliver(self, feed: FeedSpec, rows: DataFrame | None = None, name: str = "all") -> DataFrame:
+    def deliver(
+        self, feed: FeedSpec, rows: DataFrame | None = None, name: str = "all"
+    ) -> DataFrame:
         """Land a feed's extract, or these rows of it, as CSV files and read all that has landed."""
         landing = self.landing(feed)
         rows = self.extracts[feed] if rows is None else rows

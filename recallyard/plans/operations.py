@@ -92,7 +92,12 @@ def dealer_reject_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome for each dealer reject when its ids are tidied and it is checked again."""
     warehouse = _with_assignments_checked(spark, data_dir)
     return quarantine.reprocess_assignments(warehouse, RUN).select(
-        "repair_order_id", "campaign_id", "dealer_id", "outcome", "reprocessed_flag", "reprocessed_at"
+        "repair_order_id",
+        "campaign_id",
+        "dealer_id",
+        "outcome",
+        "reprocessed_flag",
+        "reprocessed_at",
     )
 
 

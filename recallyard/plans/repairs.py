@@ -78,7 +78,9 @@ def repair_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repair fact after the change feed is loaded from its CSV files."""
     warehouse = Rehearsal(spark, data_dir)
     delivery, _ = side_by_side(
-        spark, lambda: models.screen_changes(warehouse.deliver(REPAIR_FEED)), warehouse.build_lookups
+        spark,
+        lambda: models.screen_changes(warehouse.deliver(REPAIR_FEED)),
+        warehouse.build_lookups,
     )
     jobs.register_delivery(warehouse, RUN, delivery)
     jobs.load_changes(warehouse, RUN, delivery, REPAIR_MARK)

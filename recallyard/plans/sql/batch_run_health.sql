@@ -14,7 +14,8 @@ WITH runs AS (
 measured AS (
     SELECT
         *,
-        count(*) FILTER (has_failed) OVER (PARTITION BY batch_name, month_start, streak) AS in_a_row,
+        count(*) FILTER (has_failed) OVER (PARTITION BY batch_name, month_start, streak)
+            AS in_a_row,
         count(length) OVER (PARTITION BY batch_name, month_start ORDER BY length) AS no_longer,
         count(length) OVER (PARTITION BY batch_name, month_start) AS timed,
         (

@@ -10,7 +10,9 @@ WITH seen AS (
     FROM repair_feed_typed
     WHERE last_modified_date > TIMESTAMP '2024-01-01'
 ),
-marks AS (SELECT run_number + 1 AS run_number, max(last_modified_date) AS mark FROM seen GROUP BY 1),
+marks AS (
+    SELECT run_number + 1 AS run_number, max(last_modified_date) AS mark FROM seen GROUP BY 1
+),
 taken AS (
     SELECT DISTINCT ON (repair_order_id, run_number) *
     FROM seen

@@ -41,7 +41,8 @@ def _with_first_repair(enrolments: DataFrame, orders: DataFrame) -> DataFrame:
 
     A repair that ended before the enrolment counts from the day of the enrolment.
     """
-    first_ends = orders.where(is_passed()).groupBy(*PAIR_IDS).agg(F.min("repair_end_date").alias("end"))
+    passed = orders.where(is_passed())
+    first_ends = passed.groupBy(*PAIR_IDS).agg(F.min("repair_end_date").alias("end"))
     repaired_on = F.when(F.col("end").isNotNull(), F.greatest("end", "enrolment_date"))
     return (
         enrolments.where(~is_excluded())
@@ -110,7 +111,9 @@ def outstanding_by_owner(
         in_campaigns(enrolments.where(~is_excluded()), active(campaigns))
         .join(repaired, PAIR_IDS, "left_anti")
         .groupBy("vehicle_id")
-        .agg(F.collect_set("campaign_id").alias("campaigns"), F.min("enrolment_date").alias("since"))
+        .agg(
+            F.collect_set("campaign_id").alias("campaigns"), F.min("enrolment_date").alias("since")
+        )
     )
     owners = golden.selectExpr("vehicle_id", "current_owner_customer_key AS customer_key").dropna()
     # Both sets hold active campaigns only, so they stay small even for the largest fleet.
@@ -171,7 +174,7 @@ def daily_backlog(campaigns: DataFrame, orders: DataFrame, first: date, last: da
 
 
 def estimated_reach(enrolment_feed: DataFrame) -> DataFrame:
-    """About how many vehicles the raw export names: per campaign and month, campaign, and in all."""
+    """About how many vehicles the raw export names per campaign and month, with totals."""
     month = F.trunc(strict_date(F.col("enrolment_date")), "month")
     exports = enrolment_feed.select(*PAIR_IDS, month.alias("month_start")).dropna()
     reach = distinct_subtotals(exports, ["campaign_id", "month_start"], "vehicle_id")

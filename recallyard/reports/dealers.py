@@ -98,11 +98,15 @@ def network_rollup(dealers: DataFrame, orders: DataFrame) -> DataFrame:
 
     def work_per_vehicle() -> DataFrame:
         visits = orders.where(is_completed()).groupBy("dealer_id", "vehicle_id")
-        return materialize(visits.agg(F.count("*").alias("repairs"), F.sum("parts_cost").alias("cost")))
+        return materialize(
+            visits.agg(F.count("*").alias("repairs"), F.sum("parts_cost").alias("cost"))
+        )
 
     members, work = side_by_side(dealers.sparkSession, memberships, work_per_vehicle)
     # Sums climb the hierarchy once per dealer. Only distinct vehicles must climb one by one.
-    own = work.groupBy("dealer_id").agg(F.sum("repairs").alias("repairs"), F.sum("cost").alias("cost"))
+    own = work.groupBy("dealer_id").agg(
+        F.sum("repairs").alias("repairs"), F.sum("cost").alias("cost")
+    )
     is_self = F.col("dealer_id") == F.col("ancestor_id")
     sums = (
         members.join(own, "dealer_id", "left")

@@ -53,16 +53,16 @@ def late_changes(
     A change is judged by its first delivery, so a mere redelivery is not late.
     """
     modified = F.col("last_modified_date")
+    next_run = period_start(period_number(F.col("extract_timestamp"), every) + 1, every)
+    delivered = changes.where(F.col("extract_timestamp").isNotNull() & (modified > first_mark))
     deliveries = materialize(
-        changes.where(F.col("extract_timestamp").isNotNull() & (modified > first_mark)).select(
-            "repair_order_id",
-            modified,
-            period_start(period_number(F.col("extract_timestamp"), every) + 1, every).alias("run_time"),
-        )
+        delivered.select("repair_order_id", modified, next_run.alias("run_time"))
     )
     per_run = deliveries.groupBy("run_time").agg(F.max(modified).alias("newest"))
     marks = look_back(per_run, [], ["run_time"], maxima={"mark": F.col("newest")})
-    first_seen = deliveries.groupBy("repair_order_id", modified).agg(F.min("run_time").alias("run_time"))
+    first_seen = deliveries.groupBy("repair_order_id", modified).agg(
+        F.min("run_time").alias("run_time")
+    )
     return (
         lookup(first_seen, marks, ["run_time"])
         .where(modified <= F.col("mark"))
@@ -105,11 +105,17 @@ def source_differences(
     The source never learns of completions, so a stored COMPLETED agrees with any status.
     """
     versions = master.selectExpr("vehicle_key AS vehicle_golden_key", "vehicle_id")
-    named = lookup(fact.join(campaigns, "campaign_key"), versions, ["vehicle_golden_key"]).selectExpr(
-        *PAIR_IDS, "campaign_vehicle_key", "status AS stored_status", "enrolment_date AS stored_date"
+    with_ids = lookup(fact.join(campaigns, "campaign_key"), versions, ["vehicle_golden_key"])
+    named = with_ids.selectExpr(
+        *PAIR_IDS,
+        "campaign_vehicle_key",
+        "status AS stored_status",
+        "enrolment_date AS stored_date",
     )
     stored = latest_per_key(named, PAIR_IDS, ["campaign_vehicle_key"])
-    source = enrolments.selectExpr(*PAIR_IDS, "status AS source_status", "enrolment_date AS source_date")
+    source = enrolments.selectExpr(
+        *PAIR_IDS, "status AS source_status", "enrolment_date AS source_date"
+    )
     differences = {
         "STORED_ONLY": F.col("source_date").isNull(),
         "SOURCE_ONLY": F.col("stored_date").isNull(),
@@ -120,5 +126,7 @@ def source_differences(
         stored.join(source, PAIR_IDS, "full")
         .withColumn("difference", first_that_applies(differences))
         .where("difference IS NOT NULL")
-        .select(*PAIR_IDS, "difference", "stored_status", "source_status", "stored_date", "source_date")
+        .select(
+            *PAIR_IDS, "difference", "stored_status", "source_status", "stored_date", "source_date"
+        )
     )

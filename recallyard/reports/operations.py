@@ -47,7 +47,9 @@ def _longest_streaks(runs: DataFrame) -> DataFrame:
     """Failures with the same number of other runs before them are one streak."""
     order = ["start_time", "batch_id"]
     breaks = {"breaks": (~F.col("has_failed")).cast("int")}
-    numbered = look_back(runs.select(*_JOB_MONTH, *order, "has_failed"), _JOB_MONTH, order, sums=breaks)
+    numbered = look_back(
+        runs.select(*_JOB_MONTH, *order, "has_failed"), _JOB_MONTH, order, sums=breaks
+    )
     streaks = numbered.where("has_failed").groupBy(*_JOB_MONTH, "breaks").count()
     return streaks.groupBy(*_JOB_MONTH).agg(F.max("count").alias("longest_failure_streak"))
 

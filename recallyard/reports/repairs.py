@@ -7,7 +7,13 @@ from recallyard.functions.calendar import Holidays, days_between, working_days_b
 from recallyard.functions.text import first_that_applies
 from recallyard.functions.times import seconds_between
 from recallyard.models.enrolments import PAIR_IDS, is_excluded
-from recallyard.models.repairs import CHANGE_ORDER, days_taken, is_completed, is_passed, latest_state
+from recallyard.models.repairs import (
+    CHANGE_ORDER,
+    days_taken,
+    is_completed,
+    is_passed,
+    latest_state,
+)
 from recallyard.operators.histograms import exact_quantile
 from recallyard.operators.joins import lookup
 from recallyard.operators.latest import latest_per_key
@@ -43,8 +49,8 @@ def reversals(changes: DataFrame) -> DataFrame:
     last_pass = F.max(F.when(is_passed(), F.col("last_modified_date")))
     columns = ["repair_order_id", *PAIR_IDS, "last_passed_at"]
     columns += ["repair_status", "qc_pass_flag", "last_modified_date"]
-    ever_passed = latest_state(changes, last_passed_at=last_pass).where("last_passed_at IS NOT NULL")
-    ever_passed = materialize(ever_passed.select(*columns))
+    orders = latest_state(changes, last_passed_at=last_pass).select(*columns)
+    ever_passed = materialize(orders.where("last_passed_at IS NOT NULL"))
     covered = ever_passed.where(is_passed()).selectExpr(*PAIR_IDS, "true AS covered").distinct()
     return lookup(ever_passed.where(~is_passed()), covered, PAIR_IDS, "left").selectExpr(
         *columns, "covered IS NOT NULL AS covered_elsewhere"
@@ -130,7 +136,9 @@ def cost_outliers(orders: DataFrame, factor: int = 6, min_orders: int = 10) -> D
     costed = materialize(
         orders.where(is_completed())
         .dropna(subset=["campaign_id", "parts_cost"])
-        .select("repair_order_id", "campaign_id", "dealer_id", F.col("parts_cost").cast(_FEED_MONEY))
+        .select(
+            "repair_order_id", "campaign_id", "dealer_id", F.col("parts_cost").cast(_FEED_MONEY)
+        )
     )
     by_campaign = ["campaign_id"]
     medians = exact_quantile(costed, by_campaign, "parts_cost", 50, "median_cost")
@@ -139,7 +147,9 @@ def cost_outliers(orders: DataFrame, factor: int = 6, min_orders: int = 10) -> D
         "deviation", F.expr("abs(parts_cost - median_cost)")
     )
     spreads = exact_quantile(compared, by_campaign, "deviation", 50, "median_deviation")
-    amounts = [F.col(name).cast(MONEY) for name in ("parts_cost", "median_cost", "median_deviation")]
+    amounts = [
+        F.col(name).cast(MONEY) for name in ("parts_cost", "median_cost", "median_deviation")
+    ]
     return (
         lookup(compared, spreads, by_campaign)
         .where(F.col("deviation") > F.col("median_deviation") * factor)

@@ -36,6 +36,11 @@ class Field:
     max_length: int | None = None
     default: Any = None
 
+    def default_value(self, now: datetime | None) -> Column:
+        if self.default is RUN_TIME_DEFAULT:
+            return F.current_timestamp() if now is None else F.lit(now)
+        return F.lit(self.default).cast(self.type)
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -96,11 +101,8 @@ class TableSpec:
     def with_defaults(self, rows: DataFrame, now: datetime | None = None) -> DataFrame:
         """Add each omitted column that may be omitted, with its default. A supplied null stays."""
         supplied = set(rows.columns)
-        clock = F.current_timestamp() if now is None else F.lit(now)
         defaults = {
-            field.name: (
-                clock if field.default is RUN_TIME_DEFAULT else F.lit(field.default).cast(field.type)
-            )
+            field.name: field.default_value(now)
             for field in self.fields
             if field.name not in supplied and (field.default is not None or not field.required)
         }

@@ -13,7 +13,7 @@ from tests.support import AS_IF_LARGE, settings
 def spark(tmp_path_factory):
     session = build_session(
         "recallyard-tests",
-        master="local[*]",
+        master="local[*,2]",
         settings={
             "spark.sql.shuffle.partitions": "4",
             # A zone with daylight saving, far from UTC, shows up any result that depends on it.
@@ -47,7 +47,8 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def few_rows(spark):
     """Plan for a handful of rows, so that a scenario of many small jobs runs quickly."""
-    with settings(spark, {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"}):
+    simple = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, simple):
         yield
 
 

@@ -54,10 +54,21 @@ DAYS += ["2024-04-01", "2024-05-01", "2024-09-30", "2024-10-01", "2024-12-27", "
 DAYS += ["2025-04-01", "2025-04-02", "2025-05-28", "2025-06-02", "2025-06-30", "2025-07-02"]
 HISTORY_DAYS = ["2012-05-05", "2018-01-01", "2018-01-31", "2018-02-01", "2019-12-31", "2020-01-31"]
 HISTORY_DAYS += DAYS[1:7] + DAYS[-3:]
-TIMES = ["2023-12-31T23:59:59", "2024-01-01T00:00:00", "2024-01-01T00:00:01", "2024-01-15T00:00:01"]
-TIMES += ["2024-03-10T02:30:00", "2024-03-24T02:30:01", "2024-06-30T23:59:59", "2024-07-01T00:00:00"]
-TIMES += ["2024-07-01T04:00:00", "2024-11-03T01:30:00", "2025-01-01T00:00:00", "2025-06-16T12:00:00"]
-TIMES += ["2025-06-30T12:00:00"]
+TIMES = [
+    "2023-12-31T23:59:59",
+    "2024-01-01T00:00:00",
+    "2024-01-01T00:00:01",
+    "2024-01-15T00:00:01",
+    "2024-03-10T02:30:00",
+    "2024-03-24T02:30:01",
+    "2024-06-30T23:59:59",
+    "2024-07-01T00:00:00",
+    "2024-07-01T04:00:00",
+    "2024-11-03T01:30:00",
+    "2025-01-01T00:00:00",
+    "2025-06-16T12:00:00",
+    "2025-06-30T12:00:00",
+]
 LOAD_DAYS = ["2019-12-01", "2020-01-01", "2020-01-02", "2024-01-01", "2024-04-01", "2025-01-01"]
 FILES = [
     "in/2020/01/01/dealers_20200101.csv",
@@ -164,7 +175,9 @@ class _Maker:
         return {
             "vehicle_id": self.dirty(self.vehicles),
             "campaign_id": self.dirty(self.campaigns),
-            "enrolment_status": self.pick(["ELIGIBLE", "ENROLLED", "EXCLUDED", "excluded", "", None]),
+            "enrolment_status": self.pick(
+                ["ELIGIBLE", "ENROLLED", "EXCLUDED", "excluded", "", None]
+            ),
             "enrolment_date": self.mostly(DAYS, BAD_DATES),
             "exclusion_reason": self.pick(TEXTS),
             "source_system": self.pick(TEXTS),
@@ -184,7 +197,9 @@ class _Maker:
             "address_line_2": self.pick(TEXTS),
             "city": self.pick(TEXTS),
             "phone": self.mostly([None, "12-34-56"], [f"+9 (000) 00-{number // 2}"], 0.2),
-            "email": self.mostly([None, "none"], [f" {self.pick('aAÉé')}{number // 3}@x.example"], 0.2),
+            "email": self.mostly(
+                [None, "none"], [f" {self.pick('aAÉé')}{number // 3}@x.example"], 0.2
+            ),
             "load_date": self.mostly(LOAD_DAYS, BAD_DATES),
             "source_file": self.pick(FILES),
         }
@@ -302,7 +317,9 @@ class _Maker:
                 "rows_extracted": self.pick([5, 6, None]),
                 "rows_loaded": 5,
                 "rows_rejected": self.pick([0, 1, 1, None]),
-                "run_date": day(self.pick(["2024-07-01", "2024-07-02", "2025-07-01", "2025-08-01"])),
+                "run_date": day(
+                    self.pick(["2024-07-01", "2024-07-02", "2025-07-01", "2025-08-01"])
+                ),
             }
             for number in range(150)
         ]
@@ -319,7 +336,9 @@ class _Maker:
                 "reject_id": number,
                 "batch_id": self.mostly(range(160), [None]),
                 "source_system": "TEST",
-                "source_table": self.mostly(["enrolment_feed"], ["repair_feed", "Enrolment_Feed"], 0.3),
+                "source_table": self.mostly(
+                    ["enrolment_feed"], ["repair_feed", "Enrolment_Feed"], 0.3
+                ),
                 "reject_reason": self.pick(TEXTS),
                 "raw_row_data": self.payload(),
                 "rejected_at": moment(self.pick(times)),

@@ -1,9 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -51,9 +50,7 @@ def frame(spark, ddl, rows):
 
 def physical_plan(rows):
     """The plan as text; after `collect`, with what adaptive execution made of it."""
-    with redirect_stdout(StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def duck(data_dir):

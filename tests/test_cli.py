@@ -16,7 +16,9 @@ def test_import_run_and_query(spark, odd_dir, tmp_path):
         cli.main(["import", root, table, f"{odd_dir}/{table}.parquet"], spark)
     cli.main(["run", root, "refresh-golden", "--now", "2025-07-01"], spark)
     cli.main(["sql", root, "SELECT * FROM vehicle_golden", "--output", output], spark)
-    assert_matches_sql("vehicle_golden_refresh", spark.read.parquet(output).toArrow(), duck(odd_dir))
+    assert_matches_sql(
+        "vehicle_golden_refresh", spark.read.parquet(output).toArrow(), duck(odd_dir)
+    )
 
 
 def test_every_job_runs_on_an_empty_warehouse_and_old_log_days_expire(spark, tmp_path, capsys):

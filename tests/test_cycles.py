@@ -24,7 +24,12 @@ def break_down(*_):
 
 
 def test_a_stopped_dealer_run_is_finished_by_running_it_again(warehouse, monkeypatch):
-    land(warehouse, schemas.DEALER_FEED, "z_20240201.csv", record("B", "2024-02-01", dealer_name="Kept"))
+    land(
+        warehouse,
+        schemas.DEALER_FEED,
+        "z_20240201.csv",
+        record("B", "2024-02-01", dealer_name="Kept"),
+    )
     cycles.dealer_cycle(warehouse, NOW)
 
     late = [record("B", "2024-02-01"), record("B"), record("A"), record(None)]
@@ -72,11 +77,21 @@ def test_a_repair_run_stopped_before_its_mark_loads_nothing_twice(warehouse):
 
 @pytest.mark.parametrize("overtaken", ["load", "sync"])
 def test_overlapping_writers_lose_no_update(warehouse, monkeypatch, overtaken):
-    store(stock.with_lookups(warehouse), schemas.ENROLMENT_FACT, enrolment(1, 101), enrolment(2, 102))
+    store(
+        stock.with_lookups(warehouse), schemas.ENROLMENT_FACT, enrolment(1, 101), enrolment(2, 102)
+    )
     passed = {"campaign_key": 1, "repair_status": "COMPLETED", "qc_pass_flag": True}
-    repaired = [{"repair_order_key": key, "vehicle_golden_key": key, **passed} for key in (101, 102)]
+    repaired = [
+        {"repair_order_key": key, "vehicle_golden_key": key, **passed} for key in (101, 102)
+    ]
     bind(warehouse, schemas.REPAIR_FACT, *repaired)
-    land(warehouse, schemas.ENROLMENT_FEED, "e.csv", export("V1", "2024-05-01"), export("V3", "2024-05-01"))
+    land(
+        warehouse,
+        schemas.ENROLMENT_FEED,
+        "e.csv",
+        export("V1", "2024-05-01"),
+        export("V3", "2024-05-01"),
+    )
     writers = {
         "load": lambda: cycles.enrolment_cycle(warehouse, NOW),
         "sync": lambda: enrolments.sync_completions(warehouse, Run(NOW)),
@@ -103,7 +118,9 @@ def test_a_full_run_resumes_after_a_stop_and_a_second_one_changes_nothing(wareho
     bind(warehouse, schemas.VEHICLE_MASTER, build(101, "V1"), build(102, "V2"), build(103, "V3"))
     bind(warehouse, schemas.OWNERSHIP_EXTRACT, owner(None, "V1"), owner(None, "V2"))
     land(warehouse, schemas.DEALER_FEED, "d_20240101.csv", record("D1", parent_dealer_id="HQ"))
-    land(warehouse, schemas.ENROLMENT_FEED, "e.csv", export("V1", "2024-02-02"), export("V1", "N/A"))
+    land(
+        warehouse, schemas.ENROLMENT_FEED, "e.csv", export("V1", "2024-02-02"), export("V1", "N/A")
+    )
     land(warehouse, schemas.REPAIR_FEED, "r.csv", change("R1", "2024-03-04"))
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
@@ -114,7 +131,9 @@ def test_a_full_run_resumes_after_a_stop_and_a_second_one_changes_nothing(wareho
     for changes_read in (1, 0):
         assert cycles.full_run(warehouse, NOW)["repair_fact_load"].extracted == changes_read
         report = reporting.lineage_report(warehouse)
-        found = values(report, "vehicle_id", "enrolment_status", "appointment_key", "root_dealer_id")
+        found = values(
+            report, "vehicle_id", "enrolment_status", "appointment_key", "root_dealer_id"
+        )
         assert found == [("V1", "COMPLETED", 100001, "HQ"), ("V2", "PENDING", None, None)]
     reasons = values(warehouse.read(schemas.REJECT_LOG), "reject_reason")
     assert reasons == [("V3 — MASTER_ONLY",), ("extract_date",)]

@@ -28,7 +28,9 @@ def test_campaign_reach_is_within_five_percent(spark, data_dir):
         """
     ).fetchall()
     reach = campaigns.approx_campaign_reach(spark, data_dir)
-    found = values(reach, "campaign_id", "month_start", "row_count", "vehicles_estimate", "detail_level")
+    found = values(
+        reach, "campaign_id", "month_start", "row_count", "vehicles_estimate", "detail_level"
+    )
     assert [row[:3] for row in found] == [row[:3] for row in exact]
     assert [row[3] for row in found] == pytest.approx([row[3] for row in exact], rel=0.05, abs=2)
     assert all(level == 2 - group[:2].count(None) for *group, level in found)
@@ -56,13 +58,14 @@ def test_heavy_keys_are_all_found_and_light_ones_never(spark, data_dir):
     connection = duck(data_dir)
     ((total,),) = connection.execute("SELECT count(*) FROM repair_feed").fetchall()
     counted = connection.execute(
-        "SELECT name, value, count(*) FROM (UNPIVOT repair_feed ON dealer_id, campaign_id, vehicle_id)"
-        " GROUP BY ALL"
+        "SELECT name, value, count(*) "
+        "FROM (UNPIVOT repair_feed ON dealer_id, campaign_id, vehicle_id) GROUP BY ALL"
     )
     exact = {(column, value): count for column, value, count in counted.fetchall()}
 
     found = values(audits.approx_heavy_feed_keys(spark, data_dir))
-    assert {key for key, count in exact.items() if count >= 0.002 * total} <= {row[:2] for row in found}
+    heavy = {key for key, count in exact.items() if count >= 0.002 * total}
+    assert heavy <= {row[:2] for row in found}
     for column, value, estimate, total_rows in found:
         assert total_rows == total and exact[column, value] >= 0.001 * total
         assert abs(estimate - exact[column, value]) <= 0.001 * total

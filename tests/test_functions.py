@@ -23,8 +23,19 @@ def applied(spark, function, inputs, kind="string"):
     [
         (
             text.strict_date,
-            {value: day(value) for value in ("2024-02-29", "0001-01-01", "1582-10-10", "9999-12-31")},
-            ["", "2023-02-29", "2024-3-01", "2024-03", "0000-01-01", "2024-03-01\n", "2024-03-01 x"],
+            {
+                value: day(value)
+                for value in ("2024-02-29", "0001-01-01", "1582-10-10", "9999-12-31")
+            },
+            [
+                "",
+                "2023-02-29",
+                "2024-3-01",
+                "2024-03",
+                "0000-01-01",
+                "2024-03-01\n",
+                "2024-03-01 x",
+            ],
         ),
         (
             text.strict_time,

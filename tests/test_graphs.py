@@ -23,7 +23,7 @@ FORESTS = {
     "empty": {},
     "no cycles": chain("a", 33, None) | chain("b", 2, "gone") | {"alone": None},
     # The tail's ids are lower than the ring's, so a tail node must not become the cycle's id.
-    "rings and tails": chain("r", 37, "r000") | chain("a", 70, "r020") | {"self": "self", "x": "self"},
+    "rings and tails": chain("r", 37, "r000") | chain("a", 70, "r020") | {"s": "s", "x": "s"},
     "tangle": tangle(),
 }
 
@@ -60,8 +60,8 @@ def test_tops(nodes, parents):
     wanted = []
     for node in sorted(parents):
         path, beyond = walk(parents, node)
-        top = (None, None, None) if beyond in path else (path[-1], len(path) - 1, beyond is not None)
-        wanted.append((node, *top))
+        top = (path[-1], len(path) - 1, beyond is not None)
+        wanted.append((node, None, None, None) if beyond in path else (node, *top))
     assert values(hierarchy.chain_tops(nodes)) == wanted
 
 

@@ -29,14 +29,22 @@ def rows_of(warehouse, spec, *rows):
 
 
 def test_orphans_are_quarantined_by_each_run_but_not_by_a_replay(warehouse):
-    bind(warehouse, schemas.VEHICLE_MASTER, build(1, "A", is_current=False), build(2, "A"), build(3, "B"))
+    bind(
+        warehouse,
+        schemas.VEHICLE_MASTER,
+        build(1, "A", is_current=False),
+        build(2, "A"),
+        build(3, "B"),
+    )
     bind(warehouse, schemas.VEHICLE_OWNERSHIP, owner(12, "A"), owner(13, "C"))
     for run in (RUN, RUN, LATER):
         assert vehicles.refresh_golden(warehouse, run) == Counts(3, 1, 2)
 
     assert values(warehouse.read(schemas.VEHICLE_GOLDEN), "vehicle_golden_key") == [(2,)]
     reasons = ["B — MASTER_ONLY", "C — OWNERSHIP_ONLY"]
-    logged = values(warehouse.read(schemas.REJECT_LOG), "batch_id", "reject_reason", "reprocessed_flag")
+    logged = values(
+        warehouse.read(schemas.REJECT_LOG), "batch_id", "reject_reason", "reprocessed_flag"
+    )
     assert logged == [(batch, reason, False) for batch in (7, 8) for reason in reasons]
 
 
@@ -115,7 +123,9 @@ def test_a_registry_refuses_a_repeated_or_null_id_or_key(warehouse, clash):
 
 
 def test_eligible_vehicles_are_enrolled_once(warehouse):
-    store(stock.with_lookups(warehouse), schemas.ENROLMENT_FACT, enrolment(4, 101, status="EXCLUDED"))
+    store(
+        stock.with_lookups(warehouse), schemas.ENROLMENT_FACT, enrolment(4, 101, status="EXCLUDED")
+    )
     assert [enrolments.enrol_eligible(warehouse, RUN).loaded for _ in range(2)] == [1, 0]
     fact = warehouse.read(schemas.ENROLMENT_FACT)
     found = values(fact, "campaign_vehicle_key", "vehicle_golden_key", "status")
@@ -130,7 +140,9 @@ def load_repairs(warehouse, *changes):
 
 
 def test_the_latest_passed_repair_completes_its_enrolment_and_shows_in_sql(spark, warehouse):
-    store(stock.with_lookups(warehouse), schemas.ENROLMENT_FACT, enrolment(1, 101), enrolment(2, 102))
+    store(
+        stock.with_lookups(warehouse), schemas.ENROLMENT_FACT, enrolment(1, 101), enrolment(2, 102)
+    )
     load_repairs(
         warehouse,
         change("R1", "2024-03-09", repair_end_date="2024-03-09"),
@@ -148,11 +160,15 @@ def test_the_latest_passed_repair_completes_its_enrolment_and_shows_in_sql(spark
 
 def test_a_malformed_change_is_kept_whole_and_does_not_hide_an_earlier_one(warehouse):
     malformed = change("R1", "2024-03-09", parts_cost="12,50", repair_end_date="", technician_id="")
-    counts = load_repairs(stock.with_lookups(warehouse), change("R1", "2024-03-02", "OPEN"), malformed)
+    counts = load_repairs(
+        stock.with_lookups(warehouse), change("R1", "2024-03-02", "OPEN"), malformed
+    )
 
     assert counts == Counts(2, 1, 1)
     assert values(warehouse.read(schemas.REPAIR_FACT), "repair_status") == [("OPEN",)]
-    ((reason, payload),) = values(warehouse.read(schemas.REJECT_LOG), "reject_reason", "raw_row_data")
+    ((reason, payload),) = values(
+        warehouse.read(schemas.REJECT_LOG), "reject_reason", "raw_row_data"
+    )
     assert reason == "repair_end_date,parts_cost"
     assert json.loads(payload) == dict.fromkeys(schemas.REPAIR_FEED.columns) | malformed
 
@@ -161,7 +177,11 @@ def test_recovered_exports_reach_the_next_load_unless_exported_again(warehouse):
     bind(stock.with_lookups(warehouse), schemas.VEHICLE_MASTER, build(101, "V1"), build(102, "V2"))
     usual = {"source_system": "TEST", "source_table": "enrolment_feed", "rejected_at": NOW}
     rejects = [
-        {"reject_id": number, "raw_row_data": json.dumps(export(vehicle, "2023-05-05")).encode(), **usual}
+        {
+            "reject_id": number,
+            "raw_row_data": json.dumps(export(vehicle, "2023-05-05")).encode(),
+            **usual,
+        }
         for number, vehicle in enumerate([" v1", "v2 ", "v9"])
     ]
     store(warehouse, schemas.REJECT_LOG, *rejects)
@@ -169,12 +189,18 @@ def test_recovered_exports_reach_the_next_load_unless_exported_again(warehouse):
     before = values(warehouse.read(schemas.REJECT_LOG).drop(*reprocessing))
 
     quarantine.reprocess_exports(warehouse, RUN)
-    assert values(quarantine.reprocess_exports(warehouse, LATER), "outcome") == [("UNKNOWN_VEHICLE",)]
+    still_open = quarantine.reprocess_exports(warehouse, LATER)
+    assert values(still_open, "outcome") == [("UNKNOWN_VEHICLE",)]
     log = warehouse.read(schemas.REJECT_LOG)
     assert values(log.drop(*reprocessing)) == before
     assert values(log, *reprocessing) == [(None, None), (True, NOW), (True, NOW)]
 
-    land(warehouse, schemas.ENROLMENT_FEED, "e.csv", export("V2", "2023-06-01", enrolment_status="EXCLUDED"))
+    land(
+        warehouse,
+        schemas.ENROLMENT_FEED,
+        "e.csv",
+        export("V2", "2023-06-01", enrolment_status="EXCLUDED"),
+    )
     delivery = screen_exports(warehouse.landing(schemas.ENROLMENT_FEED).read())
     loads = [enrolments.load_exports(warehouse, RUN, delivery, day("2024-01-01")) for _ in range(2)]
     assert [counts.loaded for counts in loads] == [2, 0]
@@ -202,7 +228,8 @@ def test_expired_days_leave_the_table_and_the_disk(warehouse, tmp_path):
     for _ in range(2):
         assert quarantine.expire_log(warehouse, RUN, schemas.DEALER_REJECTS) == []
         assert values(warehouse.read(schemas.DEALER_REJECTS), "reject_id") == [(1,)]
-        assert [path.parent.name for path in tmp_path.rglob("*.parquet")] == ["rejected_at_day=2025-01-03"]
+        on_disk = [path.parent.name for path in tmp_path.rglob("*.parquet")]
+        assert on_disk == ["rejected_at_day=2025-01-03"]
 
 
 def test_the_log_shows_a_run_while_it_lasts_and_how_it_ended(warehouse):
@@ -231,7 +258,9 @@ def test_a_run_time_without_a_zone_is_refused():
 def test_a_mark_never_moves_back(warehouse):
     assert marks.current_marks(warehouse) == DEFAULT_MARKS
     for reached in (NOW, moment("2024-06-01"), None):
-        marks.advance_marks(warehouse, NOW, {"repair_feed": reached, "dealer_files": moment("2019-01-01")})
+        marks.advance_marks(
+            warehouse, NOW, {"repair_feed": reached, "dealer_files": moment("2019-01-01")}
+        )
         assert marks.current_marks(warehouse) == DEFAULT_MARKS | {"repair_feed": NOW}
 
 

@@ -30,7 +30,9 @@ def drop_file(folder, name, content):
 
 @hypothesis_settings(max_examples=12, deadline=None, database=None, derandomize=True)
 @given(rows=st.lists(st.tuples(awkward_text, awkward_text), min_size=40, max_size=80))
-@example(rows=[("a", "b"), (None, None), ("", ""), ("x" * 200_000, " "), ("\r", "\r\n"), ("\0", '"\0')])
+@example(
+    rows=[("a", "b"), (None, None), ("", ""), ("x" * 200_000, " "), ("\r", "\r\n"), ("\0", '"\0')]
+)
 def test_any_text_survives_the_trip(spark, tmp_path_factory, rows):
     landing = Landing(spark, str(tmp_path_factory.mktemp("landing")), FEED)
     written = frame(spark, FEED.ddl, rows)

@@ -5,11 +5,13 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from recallyard.operators import checks, histograms, joins, merge, ordered, sampling, sketches
 from recallyard.operators.latest import latest_per_key
+from recallyard.sources.scratch import materialize_measuring
 from recallyard.sources.specs import Field
 from tests.support import frame, physical_plan, settings, values
 
@@ -26,9 +28,8 @@ def skewed(spark):
 
 def test_latest_row_is_taken_whole_with_nulls_lowest(spark):
     rows = [("k", 2, None, "old"), ("k", 2, "", None), ("k", None, "z", "x"), (None, 1, "a", "y")]
-    latest = latest_per_key(
-        frame(spark, "k string, n int, s string, rest string", rows), ["k"], ["n", "s"], seen=F.count("*")
-    )
+    versions = frame(spark, "k string, n int, s string, rest string", rows)
+    latest = latest_per_key(versions, ["k"], ["n", "s"], seen=F.count("*"))
     assert values(latest) == [(None, 1, "a", "y", 1), ("k", 2, "", None, 3)]
 
 
@@ -50,6 +51,19 @@ def test_numbering_identical_rows_in_no_order_leaves_no_gap(spark, count):
     assert values(ordered.number_rows(copies, "n", []), "n") == [(n + 1,) for n in range(count)]
 
 
+def test_tasks_that_fail_halfway_and_are_retried_change_no_number_or_count(spark):
+    @F.udf("bigint")
+    def flaky(value):
+        if value % 1000 == 900 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("task lost")
+        return value
+
+    rows = spark.range(3000, numPartitions=3).select(flaky("id").alias("id"))
+    assert materialize_measuring(rows, rows=F.count("*"))[1] == {"rows": 3000}
+    for order in ([], ["id"]):
+        assert values(ordered.number_rows(rows, "n", order)) == [(n, n + 1) for n in range(3000)]
+
+
 @pytest.mark.parametrize("keys", [["grp"], []])
 @pytest.mark.parametrize("partitions", ["1", "13"])
 def test_look_back_equals_a_window_over_the_whole_group(spark, skewed, keys, partitions):
@@ -71,7 +85,8 @@ def test_look_back_equals_a_window_over_the_whole_group(spark, skewed, keys, par
 @pytest.mark.parametrize("percent", [50, 95, 100])
 def test_both_quantile_methods_equal_sorting(skewed, percent):
     wanted = skewed.groupBy("grp").agg(
-        F.expr(f"percentile_disc({percent / 100}) WITHIN GROUP (ORDER BY amount)"), F.median("amount")
+        F.expr(f"percentile_disc({percent / 100}) WITHIN GROUP (ORDER BY amount)"),
+        F.median("amount"),
     )
     counts = histograms.cumulate(skewed.groupBy("grp", "amount").count(), ["grp"], "amount")
     windowed = counts.groupBy("grp").agg(
@@ -84,7 +99,9 @@ def test_both_quantile_methods_equal_sorting(skewed, percent):
 
 def test_rank_by_count_equals_rank(skewed):
     rows = skewed.dropna(subset=["amount"])
-    wanted = rows.withColumn("r", F.rank().over(Window.partitionBy("grp").orderBy(F.desc("amount"))))
+    wanted = rows.withColumn(
+        "r", F.rank().over(Window.partitionBy("grp").orderBy(F.desc("amount")))
+    )
     assert values(histograms.rank_by_count(rows, ["grp"], "amount", "r")) == values(wanted)
 
 
@@ -134,7 +151,9 @@ def test_updates_overwrite_with_null_and_insert_nothing(spark):
     assert merge.update_only(target, updates, ["k"], keep_unmatched=False).count() == 1
 
 
-@pytest.mark.parametrize("keys, passes", [([], True), ([1, 2], True), ([1, None], False), ([1, 1], False)])
+@pytest.mark.parametrize(
+    "keys, passes", [([], True), ([1, 2], True), ([1, None], False), ([1, 1], False)]
+)
 def test_a_key_must_be_present_and_unique(spark, keys, passes):
     rows = frame(spark, "k int", [(key,) for key in keys])
     assert values(checks.key_profile(rows, ["k"]), "row_count", "passed") == [(len(keys), passes)]
@@ -142,7 +161,9 @@ def test_a_key_must_be_present_and_unique(spark, keys, passes):
 
 def test_lengths_count_code_points_and_empty_is_not_null(spark):
     rows = frame(spark, "code string", [("😀😀",), ("ab ",), ("",), (None,)])
-    found = checks.field_violations(rows, [Field("code", required=True, max_length=2), Field("absent")])
+    found = checks.field_violations(
+        rows, [Field("code", required=True, max_length=2), Field("absent")]
+    )
     assert values(found, "rule_name", "violations") == [("MAX_LENGTH", 1), ("NOT_NULL", 1)]
 
 
@@ -169,4 +190,6 @@ def test_heavy_hitters_hold_their_bounds_when_the_sketch_overflows(spark):
 def test_distinct_estimates_count_a_value_once_in_a_total(spark):
     rows = spark.range(200_000).selectExpr("id DIV 100000 AS half", "string(id % 70000) AS value")
     estimates = sketches.distinct_subtotals(rows, ["half"], "value")
-    assert [count for (count,) in values(estimates, "estimate")] == pytest.approx([70_000] * 3, rel=0.03)
+    assert [count for (count,) in values(estimates, "estimate")] == pytest.approx(
+        [70_000] * 3, rel=0.03
+    )

@@ -1,19 +1,26 @@
 """Every plan that SQL can state gives the rows of its SQL statement."""
 
-from concurrent.futures import ThreadPoolExecutor
+import re
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from importlib.resources import files
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from recallyard.functions.times import to_micros
 from recallyard.plans import sql
 from recallyard.plans.catalog import all_plans
-from tests.support import AS_IF_LARGE, NOW, assert_matches_sql, duck, settings
+from tests.support import AS_IF_LARGE, NOW, assert_matches_sql, duck, physical_plan, settings
 
 PLANS = all_plans()
 STATED = [name for name in PLANS if files(sql).joinpath(f"{name}.sql").is_file()]
 
+# Joins without a key, Python in the data path, and a sort of all rows in one task.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|Sort \[.*\n.*Exchange SinglePartition"
+)
+
 
 class Results:
     """Runs each plan once. Small plans leave most cores idle, so several run at a time."""
@@ -72,14 +79,18 @@ class PlanChecks:
         columns = ["campaign_key", "vehicle_golden_key", "campaign_vehicle_key"]
         stored = duck(results.data_dir).sql(f"SELECT {', '.join(columns)} FROM prior_enrolments")
         before = set(map(tuple, stored.to_arrow_table().to_pandas().values))
-        after = set(map(tuple, results["stream_enrolment_exports"].select(columns).to_pandas().values))
+        after = set(
+            map(tuple, results["stream_enrolment_exports"].select(columns).to_pandas().values)
+        )
         last_key = max(key for *_, key in before)
         added = sorted(key for *_, key in after - before)
         assert before <= after
         assert added == list(range(last_key + 1, last_key + 1 + len(added)))
 
     def test_logged_runs_end_after_they_start(self, results):
-        assert all(run["start_time"] < run["end_time"] for run in results["batch_audit_log"].to_pylist())
+        assert all(
+            run["start_time"] < run["end_time"] for run in results["batch_audit_log"].to_pylist()
+        )
 
 
 class TestSampleExtracts(PlanChecks):
@@ -93,9 +104,36 @@ class TestSampleExtracts(PlanChecks):
 class TestOddRows(PlanChecks):
     @pytest.fixture(scope="class")
     @classmethod
-    def results(cls, request, spark, odd_dir):
+    def physical_plans(cls):
+        """The physical plan of every result, and of everything written on the way to it."""
+        seen = []
+
+        def recording(action):
+            def record(rows):
+                seen.append(physical_plan(rows))
+                return action(rows)
+
+            return record
+
+        with pytest.MonkeyPatch.context() as patched:
+            patched.setattr(DataFrame, "write", property(recording(DataFrame.write.fget)))
+            patched.setattr(DataFrame, "toArrow", recording(DataFrame.toArrow))
+            yield seen
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, odd_dir, physical_plans):
         with settings(spark, AS_IF_LARGE), running(request, spark, odd_dir) as results:
             yield results
 
+    def test_no_step_takes_a_form_that_cannot_scale(self, results, physical_plans):
+        wait([results.start(name) for name in STATED])
+        assert len(physical_plans) > len(STATED)
+        assert [found for plan in physical_plans for found in UNSCALABLE.findall(plan)] == []
+
+    def test_unscalable_forms_would_be_noticed(self, spark):
+        rows = spark.range(9, numPartitions=3)
+        assert UNSCALABLE.search(physical_plan(rows.selectExpr("rank() OVER (ORDER BY -id)")))
+
     def test_the_odd_rows_give_every_plan_something_to_report(self, results):
         assert [name for name in STATED if results[name].num_rows == 0] == []

@@ -3,6 +3,7 @@
 from dataclasses import replace
 from pathlib import Path
 from threading import Barrier
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -53,7 +54,8 @@ def on_disk(path):
 
 def test_a_missing_table_is_empty_and_typed(warehouse):
     rows = warehouse.read(VISITS)
-    assert rows.count() == 0 and rows.dtypes == [(field.name, field.type) for field in VISITS.fields]
+    assert rows.count() == 0
+    assert rows.dtypes == [(field.name, field.type) for field in VISITS.fields]
 
 
 def test_omitted_columns_take_defaults_but_nulls_stay(spark, warehouse, visits):
@@ -66,8 +68,16 @@ def test_omitted_columns_take_defaults_but_nulls_stay(spark, warehouse, visits):
 
 
 def test_a_row_that_changes_period_leaves_no_copy_behind(warehouse, table, visits):
-    table.upsert(visits((3, MARCH, "moved"), (4, MARCH, "dated"), (1, None, None), (5, MARCH, "new")))
-    wanted = [(1, None, None), STORED[1], (3, MARCH, "moved"), (4, MARCH, "dated"), (5, MARCH, "new")]
+    table.upsert(
+        visits((3, MARCH, "moved"), (4, MARCH, "dated"), (1, None, None), (5, MARCH, "new"))
+    )
+    wanted = [
+        (1, None, None),
+        STORED[1],
+        (3, MARCH, "moved"),
+        (4, MARCH, "dated"),
+        (5, MARCH, "new"),
+    ]
     assert reopened(warehouse) == wanted
 
 
@@ -140,7 +150,9 @@ def test_rows_lie_in_sorted_files_that_do_not_overlap(spark, warehouse, as_if_la
     table = warehouse.table(replace(VISITS, dated_by=None, cluster_by=("note",)))
     table.replace(spark.range(400).selectExpr("id", "md5(string(id)) AS note"))
     files = sorted(table.read().inputFiles())
-    notes = [row.note for name in files for row in spark.read.parquet(name.replace("%20", " ")).collect()]
+    notes = [
+        row.note for name in files for row in spark.read.parquet(name.replace("%20", " ")).collect()
+    ]
     assert len(files) > 1 and notes == sorted(notes)
 
 
@@ -158,3 +170,9 @@ def test_only_folders_written_by_this_run_are_removed(spark, warehouse, table, v
 def test_intermediate_rows_go_to_the_session_checkpoint_folder(spark):
     (written,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert shared_folder(spark).removeprefix("file:") in written
+
+
+def test_a_cluster_without_a_checkpoint_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
