@@ -30,6 +30,7 @@ from recallyard.schemas import (
 )
 from recallyard.session import in_background, side_by_side
 from recallyard.settings import DEFAULT_MARKS, Provenance
+from recallyard.sources.scratch import scratch_scope
 from recallyard.sources.warehouse import Warehouse
 
 # A new file may carry an old load date, so the dimension's cut-off stays where it is.
@@ -111,6 +112,11 @@ def full_run(warehouse: Warehouse, now: datetime) -> dict[str, Counts]:
     The first failure, a failed check included, ends the run before any mark has moved.
     """
     warehouse.create(FEEDS, TABLES)
+    with scratch_scope(warehouse.spark):
+        return _load_everything(warehouse, now)
+
+
+def _load_everything(warehouse: Warehouse, now: datetime) -> dict[str, Counts]:
     mark = marks.current_marks(warehouse)
     ownership_mark, file_mark = mark["ownership_extract"].date(), mark["dealer_files"].date()
     export_mark, change_mark = mark["enrolment_feed"].date(), mark["repair_feed"]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recallyard.schemas import BATCH_LOG
+from recallyard.sources.scratch import scratch_scope
 from recallyard.sources.tables import Written, retry_on_conflict
 from recallyard.sources.warehouse import Warehouse
 
@@ -75,7 +76,8 @@ def run_logged(
         status="RUNNING",
     )
     try:
-        counts = job(warehouse, Run(now, entry.values["batch_id"]))
+        with scratch_scope(warehouse.spark):
+            counts = job(warehouse, Run(now, entry.values["batch_id"]))
     except Exception as error:
         message = f"{type(error).__name__}: {error}"
         entry.record(status="FAILED", end_time=utc_now(), error_message=message)

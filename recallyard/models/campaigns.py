@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recallyard.operators.joins import lookup
+
 
 def active(campaigns: DataFrame) -> DataFrame:
     """The campaigns that are running."""
@@ -12,9 +14,9 @@ def active(campaigns: DataFrame) -> DataFrame:
 def with_campaign_key(rows: DataFrame, campaigns: DataFrame, how: str = "inner") -> DataFrame:
     """Resolve `campaign_id`, whatever the campaign's status. A reused id means its newest key."""
     keys = campaigns.groupBy("campaign_id").agg(F.max("campaign_key").alias("campaign_key"))
-    return rows.join(keys, "campaign_id", how)
+    return lookup(rows, keys, ["campaign_id"], how)
 
 
 def in_campaigns(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The rows whose `campaign_id` is that of one of the campaigns."""
-    return rows.join(campaigns.select("campaign_id"), "campaign_id", "left_semi")
+    return rows.join(campaigns, "campaign_id", "left_semi")

@@ -27,7 +27,7 @@ def recall_lineage(
     """
     running = active(campaigns)
     vehicles = golden.select("vehicle_golden_key", "vehicle_id", "make", "model", "model_year")
-    enrolled = enrolments.join(running, "campaign_key", "left_semi")
+    enrolled = lookup(enrolments, running, ["campaign_key"], "left_semi")
     enrolled = lookup(enrolled, vehicles, ["vehicle_golden_key"])
 
     parents = ancestors.where("depth = 1").selectExpr(
@@ -37,8 +37,8 @@ def recall_lineage(
         "dealer_key", "dealer_id", "dealer_name", "region_code", "country_code"
     ).join(parents, "dealer_id", "left")
     # Dealers are joined to repairs, not to the result, where most dealer keys would be null.
-    visits = repairs.select(*PAIR_KEYS, "dealer_key").join(running, "campaign_key", "left_semi")
-    visits = lookup(visits, workshops, ["dealer_key"], "left")
+    visits = lookup(repairs, running, ["campaign_key"], "left_semi")
+    visits = lookup(visits.select(*PAIR_KEYS, "dealer_key"), workshops, ["dealer_key"], "left")
 
     # Spark splits a skewed right side only in an inner join, so the left join is made in two parts.
     # Both read the same shuffle of the enrolments. The wide campaign texts are added last.

@@ -42,7 +42,7 @@ def assignment_problems(orders: DataFrame, dealers: DataFrame, listings: DataFra
     """
     regions = dealers.selectExpr("dealer_id", "region_code AS _own_region", "true AS _known")
     listed = (
-        lookup(listings, regions, ["dealer_id"])
+        lookup(listings.distinct(), regions, ["dealer_id"])
         .groupBy("campaign_id", "dealer_id")
         .agg(F.expr("count_if(region_code = _own_region) > 0").alias("_in_region"))
     )

@@ -19,12 +19,12 @@ def lookup(
     """Equi-join rows whose keys may be heavily skewed to a dimension.
 
     Adaptive execution broadcasts a dimension that it measures to be small, and otherwise splits
-    oversized partitions of the rows. It can split only if both sides come straight from a shuffle,
-    which a dimension that was just grouped by the same key does not. Passing its keys through an
-    expression hides that grouping, so the dimension gets a shuffle of its own.
+    oversized partitions of the rows. It will not split a join that shares its partitioning with a
+    neighbouring step, such as a dimension that was just grouped by the same key. Passing the keys
+    through an expression on the way in and out hides the partitioning, so it is never shared.
     """
-    regrouped = {key: F.expr(f"CASE WHEN {key} IS NOT NULL THEN {key} END") for key in keys}
-    return rows.join(dimension.withColumns(regrouped), list(keys), how)
+    hidden = {key: F.expr(f"CASE WHEN {key} IS NOT NULL THEN {key} END") for key in keys}
+    return rows.join(dimension.withColumns(hidden), list(keys), how).withColumns(hidden)
 
 
 def join_null_safe(

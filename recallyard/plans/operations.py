@@ -46,7 +46,8 @@ from recallyard.sources.specs import TableSpec
 def repair_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the malformed repair changes; list them with their bad columns and raw row."""
     warehouse = Rehearsal(spark, data_dir)
-    repairs.quarantine_malformed(warehouse, RUN, screen_changes(warehouse.extracts[REPAIR_FEED]))
+    feed = warehouse.extracts[REPAIR_FEED].withColumn("landed_file", F.col("_metadata.file_name"))
+    repairs.quarantine_malformed(warehouse, RUN, screen_changes(feed))
     rejects = _unpacked_rejects(warehouse, ["repair_order_id", "last_modified_date"])
     return rejects.select("reject_id", "batch_id", "raw.*", "reject_reason", "raw_row_data")
 

@@ -7,6 +7,7 @@ import os
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -56,8 +57,10 @@ def build_session(
 @contextmanager
 def in_background(spark: SparkSession, *steps: Callable[[], Any]) -> Iterator[list[Future]]:
     """Start independent steps, whose Spark jobs then share the cluster; wait for them on exit."""
+    # Each step is wrapped afresh, since threads must not share one copy of the job properties.
+    wrapped = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
-        yield [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        yield [pool.submit(copy_context().run, step) for step in wrapped]
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -6,6 +6,9 @@ optimizer true sizes. Each application works in a folder of its own, which goes
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -17,6 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +36,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh path in the shared folder that stays usable until the application ends."""
+    """A fresh path in the shared folder, usable until the `scratch_scope` or application ends."""
+    return f"{_scope.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of a block when it ends, so that long runs do not pile up.
+
+    For work whose results are stored in tables. No DataFrame made in the block may outlive it.
+    """
+    folder = scratch_path(spark, "scope")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        FileSystem(spark, folder).remove(folder)
+
+
+def _application_folder(spark: SparkSession) -> str:
     with _lock:
         shared = shared_folder(spark)
         owner = (spark.sparkContext.applicationId, shared)
@@ -42,7 +65,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
             files.make_folder(folder)
             files.remove_on_exit(folder)
             _application_folders[owner] = folder
-    return f"{_application_folders[owner]}/{label}-{uuid4().hex}"
+        return _application_folders[owner]
 
 
 def materialize(rows: DataFrame) -> DataFrame:

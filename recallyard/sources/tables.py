@@ -10,11 +10,13 @@ was, and of two jobs that started from the same snapshot only one can publish.
 """
 
 import json
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial, wraps
+from itertools import count
 from typing import Any
 from uuid import uuid4
 
@@ -78,7 +80,7 @@ class Table:
         self.spark, self.spec, self.path = spark, spec, path
         self._files, self._made = files, made
         self._listed: dict[tuple[str, ...], DataFrame] = {}
-        self.version = max(map(int, files.children(f"{path}/snapshots")), default=0)
+        self.version = self._latest_version()
         snapshot = json.loads(files.read_text(self._note(self.version))) if self.version else {}
         self.folders: list[str] = snapshot.get("folders", [])
         self._last_key: int | None = snapshot.get("last_key")
@@ -193,6 +195,15 @@ class Table:
     def _note(self, version: int) -> str:
         return f"{self.path}/snapshots/{version:010d}/snapshot.json"
 
+    def _latest_version(self) -> int:
+        """Snapshots are numbered without gaps, so bisection finds the last of however many."""
+
+        def is_missing(version: int) -> bool:
+            return not self._files.exists(self._note(version))
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
     def _period_folders(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in self._files.children(self._data(write))]
 

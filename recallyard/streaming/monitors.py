@@ -28,7 +28,7 @@ from recallyard.schemas import (
 from recallyard.sources.scratch import materialize
 from recallyard.sources.tables import Table
 from recallyard.sources.warehouse import Warehouse
-from recallyard.streaming.runner import Pace, arrivals, start
+from recallyard.streaming.runner import Pace, arrivals, small_state, start
 
 ACTIVITY_PERIOD = timedelta(hours=4)
 LONGEST_SILENCE = timedelta(days=14)
@@ -83,7 +83,8 @@ def count_activity(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
         )
         .withColumn("campaign_group", F.to_json(F.array("campaign_id")))
     )
-    return start(warehouse, "repair_activity", counts, _store_counts, pace, output_mode="update")
+    with small_state(warehouse.spark):
+        return start(warehouse, "repair_activity", counts, _store_counts, pace, "update")
 
 
 def _store_counts(warehouse: Warehouse, run: Run, counts: DataFrame) -> None:

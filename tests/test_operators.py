@@ -105,16 +105,17 @@ def test_rank_by_count_equals_rank(skewed):
     assert values(histograms.rank_by_count(rows, ["grp"], "amount", "r")) == values(wanted)
 
 
-def test_lookup_lets_spark_split_a_hot_key_against_a_grouped_dimension(spark):
+def test_lookup_lets_spark_split_a_hot_key_between_two_groupings(spark):
     facts = spark.range(60_000, numPartitions=8).selectExpr("if(id < 50000, 0, id) AS k", "id")
     dimension = spark.range(60_000).groupBy(F.expr("id DIV 2 AS k")).count()
     small_limits = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with settings(spark, small_limits):
-        joined = joins.lookup(facts, dimension, ["k"], "left")
-        assert len(joined.collect()) == 60_000
+        joined = joins.lookup(facts, dimension, ["k"], "left").groupBy("k").sum("id", "count")
+        assert len(joined.collect()) == 10_001
         assert "skew=true" in physical_plan(joined)
 
 

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from recallyard.operators.checks import CheckFailed
 from recallyard.session import side_by_side
-from recallyard.sources.scratch import materialize, shared_folder
+from recallyard.sources.scratch import materialize, scratch_scope, shared_folder
 from recallyard.sources.specs import RUN_TIME_DEFAULT, Field, TableSpec
 from recallyard.sources.tables import WriteConflict, retry_on_conflict
 from recallyard.sources.warehouse import Warehouse
@@ -172,6 +172,24 @@ def test_intermediate_rows_go_to_the_session_checkpoint_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in written
 
 
+def test_a_scope_removes_its_own_intermediate_rows_and_no_others(spark):
+    def written():
+        return on_disk(materialize(spark.range(3, numPartitions=1)).inputFiles()[0])
+
+    before = written()
+    with scratch_scope(spark):
+        inside = [written(), *side_by_side(spark, written)]
+        assert all(path.exists() for path in inside)
+    assert before.exists() and not any(path.exists() for path in inside)
+
+
+def test_the_latest_of_many_snapshots_is_found(warehouse):
+    for version in range(19):
+        table = warehouse.table(VISITS)
+        assert table.version == version
+        table.drop_before(JANUARY)
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
