@@ -11,15 +11,16 @@ from recallyard.jobs.runs import Counts, Run, run_logged, utc_now
 from recallyard.models.rejects import is_recovered
 from recallyard.models.repairs import latest_state, typed_changes
 from recallyard.plans.catalog import all_plans
-from recallyard.schemas import FEEDS, REPAIR_FEED, TABLES, VEHICLE_CHANGES
+from recallyard.schemas import DEALER_STAGING, FEEDS, REPAIR_FEED, TABLES, VEHICLE_CHANGES
 from recallyard.session import build_session
+from recallyard.sources.specs import TableSpec
 from recallyard.sources.warehouse import Warehouse
 from recallyard.streaming import loads, monitors
 from recallyard.streaming.runner import Pace
 
 
-def _on_staged_build_records(job: Callable[..., Counts]) -> Callable[[Warehouse, Run], Counts]:
-    return lambda warehouse, run: job(warehouse, run, warehouse.read(VEHICLE_CHANGES))
+def _on_table(spec: TableSpec, job: Callable[..., Counts]) -> Callable[[Warehouse, Run], Counts]:
+    return lambda warehouse, run: job(warehouse, run, warehouse.read(spec))
 
 
 def _check_assignments(warehouse: Warehouse, run: Run) -> Counts:
@@ -38,15 +39,17 @@ def _counting_recovered(job: Callable[..., DataFrame]) -> Callable[[Warehouse, R
 # Runs that keep their own marks and log entries.
 CYCLES = {
     "full": cycles.full_run,
+    "ownership": cycles.ownership_cycle,
     "dealers": cycles.dealer_cycle,
     "enrolments": cycles.enrolment_cycle,
     "repairs": cycles.repair_cycle,
 }
 JOBS = {
-    "merge-build-records": _on_staged_build_records(vehicles.merge_build_records),
-    "reload-vehicles": _on_staged_build_records(vehicles.reload_vehicles),
+    "merge-build-records": _on_table(VEHICLE_CHANGES, vehicles.merge_build_records),
+    "reload-vehicles": _on_table(VEHICLE_CHANGES, vehicles.reload_vehicles),
     "refresh-golden": vehicles.refresh_golden,
     "refresh-profile": vehicles.refresh_profile,
+    "publish-dealers": _on_table(DEALER_STAGING, dealers.publish_staged),
     "rebuild-closure": dealers.rebuild_closure,
     "check-assignments": _check_assignments,
     "enrol-eligible": enrolments.enrol_eligible,

@@ -24,23 +24,37 @@ from recallyard.schemas import (
     ENROLMENT_FEED,
     FEEDS,
     OWNERSHIP_EXTRACT,
-    REPAIR_FACT,
     REPAIR_FEED,
     TABLES,
 )
-from recallyard.session import in_background, side_by_side
-from recallyard.settings import DEFAULT_MARKS, Provenance
+from recallyard.session import in_background
+from recallyard.settings import Provenance
 from recallyard.sources.scratch import scratch_scope
 from recallyard.sources.warehouse import Warehouse
 
-# A new file may carry an old load date, so the dimension's cut-off stays where it is.
-_FIRST_LOAD_DATE = DEFAULT_MARKS["dealer_feed"].date()
-
 
 def _staged_since(warehouse: Warehouse, file_mark: date) -> DataFrame:
     return from_files_after(warehouse.read(DEALER_STAGING), file_mark)
 
 
+def _last_start(extract: DataFrame) -> datetime | None:
+    (micros,) = extract.select(F.unix_micros(utc_midnight(F.max("ownership_start_date")))).first()
+    return None if micros is None else from_micros(micros)
+
+
+def ownership_cycle(warehouse: Warehouse, now: datetime) -> Counts:
+    """Merge the staged ownership intervals that start after the mark into the history."""
+
+    def job(warehouse: Warehouse, run: Run) -> Counts:
+        mark = marks.current_marks(warehouse)[OWNERSHIP_EXTRACT.name].date()
+        extract = warehouse.read(OWNERSHIP_EXTRACT)
+        counts = vehicles.merge_ownership(warehouse, run, extract, mark)
+        marks.advance_marks(warehouse, now, {OWNERSHIP_EXTRACT.name: _last_start(extract)})
+        return counts
+
+    return run_logged(warehouse, "ownership_cycle", now, job, Provenance.OWNERSHIP)
+
+
 def dealer_cycle(warehouse: Warehouse, now: datetime) -> Counts:
     """Take the dealer files dated after the mark to staging, the key registry and the dimension."""
 
@@ -48,12 +62,7 @@ def dealer_cycle(warehouse: Warehouse, now: datetime) -> Counts:
         mark = marks.current_marks(warehouse)["dealer_files"].date()
         delivery = dealers.screen_new_files(warehouse.landing(DEALER_FEED).read(), mark)
         counts = dealers.stage_records(warehouse, run, delivery)
-        staged = _staged_since(warehouse, mark)
-        side_by_side(
-            warehouse.spark,
-            lambda: dealers.register_dealers(warehouse, run, staged),
-            lambda: dealers.load_dimension(warehouse, run, staged, _FIRST_LOAD_DATE),
-        )
+        dealers.publish_staged(warehouse, run, _staged_since(warehouse, mark))
         marks.advance_marks(warehouse, now, {"dealer_files": delivery.newest})
         return counts
 
@@ -87,10 +96,9 @@ def repair_cycle(
     def job(warehouse: Warehouse, run: Run) -> Counts:
         mark = marks.current_marks(warehouse)[REPAIR_FEED.name]
         delivery = screen_changes(marks.waiting_records(warehouse, REPAIR_FEED))
-        fact_before = warehouse.read(REPAIR_FACT)
         repairs.register_delivery(warehouse, run, delivery)
         counts = repairs.load_changes(warehouse, run, delivery, mark)
-        touched = repairs.touched_pairs(warehouse, fact_before, delivery.accepted)
+        touched = repairs.touched_pairs(warehouse, delivery.accepted)
         enrolments.sync_completions(warehouse, run, touched)
         if gate:
             gate(counts)
@@ -101,11 +109,6 @@ def repair_cycle(
     return run_logged(warehouse, "repair_cycle", now, job, Provenance.REPAIR_CHANGES)
 
 
-def _last_start(extract: DataFrame) -> datetime | None:
-    (micros,) = extract.select(F.unix_micros(utc_midnight(F.max("ownership_start_date")))).first()
-    return None if micros is None else from_micros(micros)
-
-
 def full_run(warehouse: Warehouse, now: datetime) -> dict[str, Counts]:
     """Run every load in dependency order, each with its own entry in the batch log.
 
@@ -142,7 +145,7 @@ def _load_everything(warehouse: Warehouse, now: datetime) -> dict[str, Counts]:
         step("dealer_staging_load", dealers.stage_records, records)
         staged = _staged_since(warehouse, file_mark)
         step("dealer_key_registry", dealers.register_dealers, staged)
-        step("dealer_dimension_load", dealers.load_dimension, staged, _FIRST_LOAD_DATE)
+        step("dealer_dimension_load", dealers.load_dimension, staged)
         step("dealer_ancestor_closure", dealers.rebuild_closure)
         step("vehicle_golden_refresh", vehicles.refresh_golden)
         step("enrolment_fact_load", enrolments.load_exports, exports, export_mark)

@@ -14,6 +14,7 @@ from recallyard.models.enrolments import PAIR_KEYS
 from recallyard.operators.screening import Screened
 from recallyard.schemas import (
     DEALER_DIMENSION,
+    ENROLMENT_FACT,
     RECALL_CAMPAIGNS,
     REPAIR_FACT,
     REPAIR_FEED,
@@ -94,8 +95,13 @@ def load_changes(
     return Counts(delivery.total, loaded.count, delivery.refusals)
 
 
-def touched_pairs(warehouse: Warehouse, fact_before: DataFrame, changes: DataFrame) -> DataFrame:
-    """The enrolments that the changed orders belonged to before a load, or belong to after it."""
-    both = fact_before.unionByName(warehouse.read(REPAIR_FACT))
-    touched = both.join(order_keys(warehouse, changes), "repair_order_key", "left_semi")
+def touched_pairs(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """The enrolments whose completion some loaded changes can affect.
+
+    Those are the ones that the orders belong to now, and any that an order completed before it
+    moved to another enrolment or left the fact.
+    """
+    links = warehouse.read(REPAIR_FACT).select(*PAIR_KEYS, "repair_order_key")
+    links = links.union(warehouse.read(ENROLMENT_FACT).select(*PAIR_KEYS, "appointment_key"))
+    touched = links.join(order_keys(warehouse, changes), "repair_order_key", "left_semi")
     return touched.select(*PAIR_KEYS)

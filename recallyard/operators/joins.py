@@ -21,9 +21,9 @@ def lookup(
     Adaptive execution broadcasts a dimension that it measures to be small, and otherwise splits
     oversized partitions of the rows. It will not split a join that shares its partitioning with a
     neighbouring step, such as a dimension that was just grouped by the same key. Passing the keys
-    through an expression on the way in and out hides the partitioning, so it is never shared.
+    in and out through an identity that the optimizer keeps means the partitioning is never shared.
     """
-    hidden = {key: F.expr(f"CASE WHEN {key} IS NOT NULL THEN {key} END") for key in keys}
+    hidden = {key: F.greatest(key, key) for key in keys}
     return rows.join(dimension.withColumns(hidden), list(keys), how).withColumns(hidden)
 
 

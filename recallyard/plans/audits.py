@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recallyard.models.vehicles import BUILDS, OWNERS
+from recallyard.models.vehicles import BUILDS, OWNERS, new_intervals
 from recallyard.operators.checks import field_violations, key_profile, several_current
 from recallyard.operators.joins import stack
 from recallyard.operators.sketches import heavy_hitters
-from recallyard.plans.extracts import REPAIR_MARK, Extracts
+from recallyard.plans.extracts import OWNERSHIP_MARK, REPAIR_MARK, RUN, Extracts
 from recallyard.reports import feeds as reports
 from recallyard.schemas import (
     DEALER_FEED,
@@ -20,6 +20,7 @@ from recallyard.schemas import (
     VEHICLE_MASTER,
     VEHICLE_OWNERSHIP,
 )
+from recallyard.settings import OWNERSHIP_WINDOW_DAYS
 
 _KEY_COLUMNS = (
     ("vehicle_master", VEHICLE_MASTER, "vehicle_key"),
@@ -97,6 +98,16 @@ def late_repair_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.late_changes(Extracts(spark, data_dir).changes, REPAIR_MARK)
 
 
+def ownership_window_misses(
+    spark: SparkSession, data_dir: str, window_days: int = OWNERSHIP_WINDOW_DAYS
+) -> DataFrame:
+    """The resent ownership intervals that a merge over the last 180 days only would duplicate."""
+    extracts = Extracts(spark, data_dir)
+    intervals = new_intervals(extracts[OWNERSHIP_EXTRACT], OWNERSHIP_MARK)
+    since = RUN.days_back(window_days)
+    return reports.ownership_window_misses(extracts[VEHICLE_OWNERSHIP], intervals, since)
+
+
 def stale_enrolment_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrolments that drop out of reports because their golden key has changed or gone."""
     extracts = Extracts(spark, data_dir)

@@ -1,14 +1,16 @@
 """Audits of what the loads would otherwise drop or get wrong without a word."""
 
 from collections.abc import Mapping
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recallyard.functions.calendar import days_between
 from recallyard.functions.text import first_that_applies, tidy_id
 from recallyard.functions.times import period_number, period_start, seconds_between
 from recallyard.models.enrolments import PAIR_IDS, PAIR_KEYS
+from recallyard.models.vehicles import OWNERS
 from recallyard.operators.joins import lookup, stack
 from recallyard.operators.latest import latest_per_key
 from recallyard.operators.ordered import look_back
@@ -71,6 +73,24 @@ def late_changes(
     )
 
 
+def ownership_window_misses(stored: DataFrame, intervals: DataFrame, since: date) -> DataFrame:
+    """The incoming intervals that a merge reaching back only to `since` would insert again.
+
+    `both_open` marks those for which neither copy has an end: unless the vehicle has been
+    sold since, it would have two current owners.
+    """
+    natural = [OWNERS.entity, OWNERS.start]
+    out_of_reach = stored.where(F.col(OWNERS.start) < since).select(
+        *natural, OWNERS.key, F.col(OWNERS.end).alias("stored_end")
+    )
+    return out_of_reach.join(intervals, natural).select(
+        OWNERS.key,
+        *natural,
+        days_between(OWNERS.start, F.lit(since)).alias("days_outside_window"),
+        F.coalesce("stored_end", OWNERS.end).isNull().alias("both_open"),
+    )
+
+
 def stale_enrolment_keys(fact: DataFrame, master: DataFrame, golden: DataFrame) -> DataFrame:
     """Enrolments whose vehicle key is no golden key any more, with the key to move them to."""
     now_golden = golden.selectExpr("vehicle_id", "vehicle_golden_key AS current_golden_key")

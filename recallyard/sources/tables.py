@@ -13,6 +13,7 @@ import json
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial, wraps
@@ -105,7 +106,8 @@ class Table:
     def create(self) -> None:
         """Publish an empty table with the declared schema, unless the table exists."""
         if not self.version:
-            self._publish([])
+            with suppress(WriteConflict):
+                self._publish([])
 
     def replace(self, rows: DataFrame, now: datetime | None = None) -> Written:
         """Make these rows the whole table."""

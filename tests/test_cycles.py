@@ -75,6 +75,25 @@ def test_a_repair_run_stopped_before_its_mark_loads_nothing_twice(warehouse):
     assert log == [(1, "SUCCESS"), (2, "FAILED"), (3, "SUCCESS"), (4, "SUCCESS")]
 
 
+def test_an_order_that_moves_frees_its_enrolment_even_across_a_stop(warehouse, monkeypatch):
+    store(stock.with_lookups(warehouse), schemas.ENROLMENT_FACT, enrolment(1, 101))
+    both_passed = [change("R1", "2024-03-05"), change("R2", "2024-03-05")]
+    land(warehouse, schemas.REPAIR_FEED, "1.csv", *both_passed)
+    cycles.repair_cycle(warehouse, NOW)
+
+    land(warehouse, schemas.REPAIR_FEED, "2.csv", change("R2", "2024-03-06", vehicle_id="V2"))
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(enrolments, "sync_completions", break_down)
+        cycles.repair_cycle(warehouse, LATER)
+    cycles.repair_cycle(warehouse, LATER)
+    assert values(warehouse.read(schemas.ENROLMENT_FACT), "appointment_key") == [(100001,)]
+
+
+def test_the_ownership_run_takes_each_interval_once(warehouse):
+    bind(warehouse, schemas.OWNERSHIP_EXTRACT, owner(None, "V1"))
+    assert [cycles.ownership_cycle(warehouse, now).loaded for now in (NOW, LATER)] == [1, 0]
+
+
 @pytest.mark.parametrize("overtaken", ["load", "sync"])
 def test_overlapping_writers_lose_no_update(warehouse, monkeypatch, overtaken):
     store(
