@@ -35,12 +35,16 @@ def register(
     Fails before writing if an id or a key would be null or occur twice.
     """
     stored = registry.spec.empty(registry.spark) if rebuild else registry.read()
-    added = new_keys(stored, 0 if rebuild else registry.last_key)
-
-    def check(column: str) -> None:
-        values = added.select(column)
-        taken = stored.select(column).join(values, column, "left_semi")
-        require_unique(values.union(taken), [column], registry.spec.name)
-
-    side_by_side(registry.spark, partial(check, natural), partial(check, registry.spec.surrogate))
+    last_key, surrogate = 0 if rebuild else registry.last_key, registry.spec.surrogate
+    added = new_keys(stored, last_key)
+
+    def check(column: str, taken: DataFrame) -> None:
+        values = added.select(column).union(taken.select(column))
+        require_unique(values, [column], registry.spec.name)
+
+    side_by_side(
+        registry.spark,
+        partial(check, natural, stored.join(added, natural, "left_semi")),
+        partial(check, surrogate, added.where(added[surrogate] <= last_key)),
+    )
     return registry.replace(added, run.now) if rebuild else registry.append(added, run.now)

@@ -78,7 +78,7 @@ def _mark_reprocessed(log: Table, stored: DataFrame, checked: DataFrame) -> None
     marks = checked.where(rejects.is_recovered()).select(
         "reject_id", "reprocessed_flag", "reprocessed_at"
     )
-    log.upsert(update_only(stored, marks, ["reject_id"], keep_unmatched=False))
+    log.upsert(update_only(stored, marks, ["reject_id"], keep_unmatched=False), dates_fixed=True)
 
 
 @retry_on_conflict

@@ -23,6 +23,7 @@ from recallyard.schemas import (
 )
 from recallyard.session import side_by_side
 from recallyard.settings import Provenance
+from recallyard.sources.scratch import materialize
 from recallyard.sources.tables import Written, retry_on_conflict
 from recallyard.sources.warehouse import Warehouse
 
@@ -50,11 +51,11 @@ def register_delivery(warehouse: Warehouse, run: Run, delivery: Screened) -> Cou
     return Counts(delivery.total, register_orders(warehouse, run, delivery.rows).loaded)
 
 
-def order_keys(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
-    """The registered keys of the orders that the changes are about."""
+def _registered(registry: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ids and keys of the orders that the changes are about."""
     ids = changes.select("repair_order_id").distinct()
-    registered = warehouse.read(REPAIR_REGISTRY).join(ids, "repair_order_id", "left_semi")
-    return registered.select("repair_order_key")
+    keys = registry.select("repair_order_id", "repair_order_key")
+    return keys.join(ids, "repair_order_id", "left_semi")
 
 
 @retry_on_conflict
@@ -72,9 +73,11 @@ def merge_orders(
     so an older order is inserted a second time.
     """
     fact = warehouse.table(REPAIR_FACT)
-    lookups = (REPAIR_REGISTRY, RECALL_CAMPAIGNS, DEALER_DIMENSION, VEHICLE_GOLDEN)
-    rows = repairs.fact_rows(orders, *map(warehouse.read, lookups))
-    delete = order_keys(warehouse, orders) if drop_unresolved else None
+    registry, delete = warehouse.read(REPAIR_REGISTRY), None
+    if drop_unresolved:
+        registry = delete = materialize(_registered(registry, orders))
+    lookups = (RECALL_CAMPAIGNS, DEALER_DIMENSION, VEHICLE_GOLDEN)
+    rows = repairs.fact_rows(orders, registry, *map(warehouse.read, lookups))
     return fact.upsert(rows, run.now, delete=delete, since=run.days_back(window_days))
 
 
@@ -103,5 +106,5 @@ def touched_pairs(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """
     links = warehouse.read(REPAIR_FACT).select(*PAIR_KEYS, "repair_order_key")
     links = links.union(warehouse.read(ENROLMENT_FACT).select(*PAIR_KEYS, "appointment_key"))
-    touched = links.join(order_keys(warehouse, changes), "repair_order_key", "left_semi")
-    return touched.select(*PAIR_KEYS)
+    changed = _registered(warehouse.read(REPAIR_REGISTRY), changes)
+    return links.join(changed, "repair_order_key", "left_semi").select(*PAIR_KEYS)

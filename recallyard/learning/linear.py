@@ -19,7 +19,7 @@ from recallyard.sources.scratch import materialize_measuring, scratch_path
 
 # Eight slots per distinct id keep collisions rare; the upper limit bounds the model's size.
 _SLOTS_PER_ID, _MIN_SLOTS, _MAX_SLOTS = 8, 1 << 13, 1 << 22
-_SOLVER = {"standardization": False, "maxIter": 40, "tol": 1e-5}
+_SOLVER = {"standardization": False, "maxIter": 40, "tol": 1e-3}
 
 
 @dataclass(frozen=True)

@@ -73,6 +73,7 @@ REPAIR_FEED = FeedSpec(
 
 # Vehicles
 
+# Build records waiting to be merged into the vehicle master.
 VEHICLE_CHANGES = TableSpec(
     "vehicle_changes",
     (
@@ -90,6 +91,7 @@ VEHICLE_CHANGES = TableSpec(
     layer="staging",
 )
 
+# One row per vehicle and version of its build record.
 VEHICLE_MASTER = TableSpec(
     "vehicle_master",
     (
@@ -114,6 +116,7 @@ VEHICLE_MASTER = TableSpec(
     cluster_by=("vehicle_id",),
 )
 
+# Ownership intervals, new or corrected, waiting to be merged.
 OWNERSHIP_EXTRACT = TableSpec(
     "ownership_extract",
     (
@@ -129,6 +132,7 @@ OWNERSHIP_EXTRACT = TableSpec(
     layer="staging",
 )
 
+# One row per vehicle and start of ownership; the customer is the owner during that interval.
 VEHICLE_OWNERSHIP = TableSpec(
     "vehicle_ownership",
     (
@@ -151,6 +155,7 @@ VEHICLE_OWNERSHIP = TableSpec(
     cluster_by=("vehicle_id",),
 )
 
+# One row per vehicle that has both a current build record and a current owner.
 VEHICLE_GOLDEN = TableSpec(
     "vehicle_golden",
     (
@@ -172,6 +177,7 @@ VEHICLE_GOLDEN = TableSpec(
     key=("vehicle_id",),
 )
 
+# All build versions reconciled with all owners. Its golden key can repeat.
 VEHICLE_PROFILE = TableSpec(
     "vehicle_profile",
     tuple(field for field in VEHICLE_GOLDEN.fields if field.name != "owner_type"),
@@ -180,6 +186,7 @@ VEHICLE_PROFILE = TableSpec(
 
 # Dealers
 
+# One valid record per dealer and load date. `stg_id` numbers the records of one load.
 DEALER_STAGING = TableSpec(
     "dealer_staging",
     (
@@ -210,6 +217,7 @@ DEALER_STAGING = TableSpec(
     grain="year",
 )
 
+# A dealer's permanent number. Facts use the dimension's key instead, which is per version.
 DEALER_REGISTRY = TableSpec(
     "dealer_registry",
     (
@@ -222,6 +230,7 @@ DEALER_REGISTRY = TableSpec(
     cluster_by=("dealer_id",),
 )
 
+# One row per dealer and version.
 DEALER_DIMENSION = TableSpec(
     "dealer_dimension",
     (
@@ -243,6 +252,7 @@ DEALER_DIMENSION = TableSpec(
     cluster_by=("dealer_id", "region_code"),
 )
 
+# One row per current dealer and each dealer above it.
 DEALER_ANCESTORS = TableSpec(
     "dealer_ancestors",
     (
@@ -269,10 +279,12 @@ RECALL_CAMPAIGNS = TableSpec(
     key=("campaign_key",),
 )
 
+# Which dealer is listed for which campaign, and for which region.
 CAMPAIGN_DEALERS = TableSpec(
     "campaign_dealers", (Field("campaign_id"), Field("dealer_id"), Field("region_code"))
 )
 
+# One row per campaign and golden vehicle.
 ENROLMENT_FACT = TableSpec(
     "enrolment_fact",
     (
@@ -320,6 +332,7 @@ RECOVERED_EXPORTS = TableSpec(
 
 # Repairs
 
+# One row per repair order ever seen in the feed, loaded or not.
 REPAIR_REGISTRY = TableSpec(
     "repair_registry",
     (
@@ -332,6 +345,7 @@ REPAIR_REGISTRY = TableSpec(
     cluster_by=("repair_order_id",),
 )
 
+# One row per repair order, showing its latest loaded change.
 REPAIR_FACT = TableSpec(
     "repair_fact",
     (
@@ -429,6 +443,7 @@ DATE_DIMENSION = TableSpec(
 
 # Tables kept by the monitoring streams
 
+# Each distinct repair change once, as raw text.
 CHANGE_HISTORY = TableSpec(
     "change_history",
     (
@@ -439,6 +454,7 @@ CHANGE_HISTORY = TableSpec(
     cluster_by=("repair_order_id",),
 )
 
+# One row per four-hour period and campaign.
 REPAIR_ACTIVITY = TableSpec(
     "repair_activity",
     (
@@ -457,6 +473,7 @@ REPAIR_ACTIVITY = TableSpec(
     dated_by="period_start",
 )
 
+# Per order and span of 14 days, the time of the first change and the whole of the last.
 ORDER_SPANS = TableSpec(
     "order_spans",
     (
@@ -470,6 +487,7 @@ ORDER_SPANS = TableSpec(
     dated_by="span_start",
 )
 
+# One alert per overlong silence of an unfinished order.
 STALLED_ORDERS = TableSpec(
     "stalled_orders",
     (
@@ -517,6 +535,7 @@ RECALL_MATCHES = TableSpec(
 
 # Quarantine and bookkeeping
 
+# One row per rejected record, which `raw_row_data` holds as UTF-8 JSON.
 REJECT_LOG = TableSpec(
     "reject_log",
     (
@@ -538,6 +557,7 @@ REJECT_LOG = TableSpec(
     retention_days=180,
 )
 
+# One row per run and repair order whose dealer failed the assignment check.
 DEALER_REJECTS = TableSpec(
     "dealer_rejects",
     (
@@ -562,6 +582,7 @@ DEALER_REJECTS = TableSpec(
     retention_days=180,
 )
 
+# One row per attempt at a job.
 BATCH_LOG = TableSpec(
     "batch_log",
     (

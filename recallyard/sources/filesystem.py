@@ -18,9 +18,9 @@ class FileSystem:
         """The absolute form of a path, with its scheme."""
         return self._hadoop.makeQualified(self._path(path)).toString()
 
-    def depth(self, path: str) -> int:
-        """The number of names in the absolute form of a path."""
-        return self._hadoop.makeQualified(self._path(path)).depth()
+    def as_in_uri(self, path: str) -> str:
+        """An absolute path as it appears inside a URI: escaped, and without scheme or host."""
+        return self._path(path).toUri().getRawPath()
 
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))

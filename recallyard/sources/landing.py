@@ -125,9 +125,9 @@ class Landing:
         return rows.select("*", self._landed_file())
 
     def _landed_file(self) -> Column:
-        above = rf"\A[^:/]+:(//[^/]*)?(/[^/]+){{{self._files.depth(self.path)}}}/"
-        uri = F.regexp_replace("_metadata.file_path", above, "")
-        return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))).alias("landed_file")
+        below = F.substring_index("_metadata.file_path", f"{self._files.as_in_uri(self.path)}/", -1)
+        decoded = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+        return F.when(below.contains("%"), decoded).otherwise(below).alias("landed_file")
 
     def _draft(self) -> str:
         return f"{self.path}/_draft-{uuid4().hex}"

@@ -128,13 +128,15 @@ class Table:
         on: Sequence[str] | None = None,
         delete: DataFrame | None = None,
         since: date | None = None,
+        dates_fixed: bool = False,
     ) -> Written:
         """Put rows in the place of all stored rows with their key, and insert the rest.
 
         Rows are matched by the table's key, which must be unique among them, or by the columns
         `on`. The keys in `delete` are removed in the same step. With `since`, older stored rows
         cannot match and are not read. Only folders that hold a replaced row are written again,
-        whichever period the replacement falls into.
+        whichever period the replacement falls into. If no row can change its date, because that is
+        part of the key or `dates_fixed` says so, other periods are not searched.
         """
         new = self._write(self.spec.conform(rows, now))
         written = self._read(new.folders)
@@ -143,9 +145,14 @@ class Table:
             keys = keys.unionByName(delete.select(*keys.columns))
         if on or delete is not None:
             keys = keys.distinct()
+
+        candidates = self._folders_since(since)
+        if delete is None and (dates_fixed or self.spec.dated_by in keys.columns or not new.count):
+            periods = set(map(_period, new.folders))
+            candidates = [folder for folder in candidates if _period(folder) in periods]
         kept, _ = side_by_side(
             self.spark,
-            lambda: self._without(keys, since) if new.count or delete is not None else self.folders,
+            lambda: self._without(keys, candidates, since),
             lambda: require_unique(written, self.spec.key, self.spec.name),
         )
         return self._publish(kept, new)
@@ -254,12 +261,11 @@ class Table:
             raise CheckFailed(f"{spec.name}: null in required column {', '.join(nulls)}")
         return _Draft(folders if seen["_count"] else [], seen["_count"], seen["_last_key"])
 
-    def _without(self, keys: DataFrame, since: date | None) -> Collection[str]:
-        """The folders of the table once the rows with these distinct keys are taken out."""
-        candidates, on = self._folders_since(since), keys.columns
+    def _without(self, keys: DataFrame, candidates: list[str], since: date | None) -> set[str]:
+        """The table's folders once rows with these distinct keys have left the `candidates`."""
         if not candidates:
-            return self.folders
-        keys = keys.withColumn("_matched", F.lit(True))
+            return set(self.folders)
+        on, keys = keys.columns, keys.withColumn("_matched", F.lit(True))
         replaced = F.col("_matched").isNotNull()
         if since is not None:
             replaced &= self.spec.day() >= since

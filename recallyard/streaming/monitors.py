@@ -1,6 +1,6 @@
 """Streams that watch the feeds: a change history, live counts, alerts and recall matches."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recallyard.functions.calendar import days_between
 from recallyard.functions.text import strict_date, strict_time
-from recallyard.functions.times import period_number, period_start, seconds_between
+from recallyard.functions.times import period_number, period_start, seconds_between, utc_day
 from recallyard.jobs.runs import Run
 from recallyard.models import repairs
 from recallyard.models.enrolments import PAIR_IDS
@@ -25,7 +25,7 @@ from recallyard.schemas import (
     REPAIR_FEED,
     STALLED_ORDERS,
 )
-from recallyard.sources.scratch import materialize
+from recallyard.sources.scratch import materialize, materialize_measuring
 from recallyard.sources.tables import Table
 from recallyard.sources.warehouse import Warehouse
 from recallyard.streaming.runner import Pace, arrivals, small_state, start
@@ -45,6 +45,12 @@ def _not_yet_in(table: Table, rows: DataFrame) -> DataFrame:
     return join_null_safe(rows, table.read_alongside(rows), rows.columns, "left_anti")
 
 
+def _materialize_with_day(rows: DataFrame, day: Column) -> tuple[DataFrame, date | None]:
+    """The rows computed once, and a date aggregated from them, which is None if there are none."""
+    rows, seen = materialize_measuring(rows, day=day.cast("string"))
+    return rows, seen["day"] and date.fromisoformat(seen["day"])
+
+
 def keep_change_history(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
     """Append each distinct repair change once, however often and however late it is delivered."""
     changes = (
@@ -131,7 +137,9 @@ def _update_alerts(warehouse: Warehouse, run: Run, changes: DataFrame) -> None:
             "first_changed_at": F.col("last_modified_date"),
         }
     )
-    arrived = materialize(_merge_spans(as_spans))
+    arrived, reached = _materialize_with_day(_merge_spans(as_spans), utc_day(F.max("span_start")))
+    if reached is None:
+        return
     orders = arrived.select("repair_order_id")
 
     spans = warehouse.table(ORDER_SPANS)
@@ -141,7 +149,7 @@ def _update_alerts(warehouse: Warehouse, run: Run, changes: DataFrame) -> None:
     silences = warehouse.table(ORDER_SILENCES)
     silences.upsert(_silences(merged.read()), on=["repair_order_id"], delete=orders)
 
-    (newest,) = spans.read().select(F.unix_micros(F.max("last_modified_date"))).first()
+    (newest,) = spans.read(since=reached).select(F.unix_micros(F.max("last_modified_date"))).first()
     until = F.coalesce("resumed_at", F.timestamp_micros(F.lit(newest).cast("bigint")))
     warehouse.table(STALLED_ORDERS).replace(silences.read().where(_too_long(until)))
 
@@ -182,7 +190,10 @@ def _matches(enrolment_events: DataFrame, repair_events: DataFrame) -> DataFrame
 
 def _append_matches(warehouse: Warehouse, run: Run, batch: DataFrame) -> None:
     events, matches = warehouse.table(RECALL_EVENTS), warehouse.table(RECALL_MATCHES)
-    old, new = events.read(), materialize(_not_yet_in(events, batch))
+    new, earliest = _materialize_with_day(_not_yet_in(events, batch), F.min("event_date"))
+    if earliest is None:
+        return
+    old = events.read(since=date.fromordinal(max(earliest.toordinal() - MATCH_DAYS, 1)))
     found = _matches(new, old.unionByName(new)).unionByName(_matches(old, new))
     # Events are stored last: until then a replay still sees them as new and finds their matches.
     matches.append(_not_yet_in(matches, found), run.now)

@@ -87,6 +87,15 @@ def test_an_upsert_rewrites_only_the_folders_it_hits(table, visits):
     assert len(untouched) == 2 and untouched <= set(table.read().inputFiles())
 
 
+def test_with_fixed_dates_other_periods_are_not_even_opened(table, visits):
+    (february,) = [folder for folder in table.folders if "2024-02" in folder]
+    # Made up for the test: a file that would fail any job that read it.
+    on_disk(f"{table.path}/data/{february}/damaged.parquet").write_text("not Parquet")
+    table.upsert(visits((1, JANUARY, "changed")), dates_fixed=True)
+    january = table.read_alongside(visits(STORED[0]))
+    assert values(january, "id", "note") == [(1, "changed"), (2, "b")]
+
+
 def test_deleted_keys_are_not_given_out_again(warehouse, table, visits):
     table.upsert(visits((1, JANUARY, "kept")), delete=visits(*STORED[::3], STORED[3]))
     assert reopened(warehouse) == [(1, JANUARY, "kept"), *STORED[1:3]]
