@@ -14,6 +14,7 @@ from recallyard.functions.text import labels_that_apply, list_that_apply
 from recallyard.operators.joins import lookup
 from recallyard.operators.latest import latest_per_key
 from recallyard.operators.merge import with_surrogate_keys
+from recallyard.sources.scratch import materialize_measuring
 
 
 @dataclass(frozen=True)
@@ -80,24 +81,31 @@ class History:
     ) -> DataFrame:
         """Add the key and `columns` of the history row in force on each row's `day`.
 
-        `covering_rows` counts the rows in force; of several, the latest start is taken. Distinct
-        days meet distinct intervals before the rows are touched, so a busy entity costs no more
-        comparisons than the calendar allows.
+        `covering_rows` counts the rows in force; of several, the latest start is taken. Only an
+        entity's distinct days meet its distinct intervals, cut to the span of those days, so the
+        length of that span bounds the comparisons however busy the entity is.
         """
-        newest = F.max_by(F.struct(self.key, *columns), F.struct(self.start, self.key))
-        intervals = latest_per_key(
-            history.select(self.entity, self.start, self.end, self.key, *columns),
-            [self.entity, self.start, self.end],
-            [self.key],
-            _copies=F.count("*"),
+        rows, span = materialize_measuring(
+            rows, first=F.min(day).cast("string"), last=F.max(day).cast("string")
+        )
+        first, last = (F.lit(span[bound]).cast("date") for bound in ("first", "last"))
+        row = F.struct(self.start, F.struct(self.key, *columns).alias("shown"))
+        intervals = (
+            history.groupBy(
+                self.entity,
+                F.greatest(self.start, first).alias("_since"),
+                F.least(self.end, F.date_add(last, 1)).alias("_until"),
+            )
+            .agg(F.count("*").alias("_copies"), F.max(row).alias("_row"))
+            .where("_since < _until")
         )
         days = rows.select(self.entity, day).distinct()
         in_force = (
             days.join(intervals, self.entity)
-            .where(self.covers(F.col(day)))
+            .where(f"_since <= {day} AND {day} < _until")
             .groupBy(self.entity, day)
-            .agg(F.sum("_copies").alias("covering_rows"), newest.alias("_row"))
-            .select(self.entity, day, "covering_rows", "_row.*")
+            .agg(F.sum("_copies").alias("covering_rows"), F.max("_row").alias("_row"))
+            .select(self.entity, day, "covering_rows", "_row.shown.*")
         )
         return lookup(rows, in_force, [self.entity, day], "left").fillna(0, ["covering_rows"])
 
