@@ -44,7 +44,8 @@ def dealer_segments(orders: DataFrame, segments: int = 5, min_repairs: int = 3)
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, tol=0.01).fit(points)
+        # The default block solver fails if there are fewer distinct points than segments.
+        return KMeans(k=segments, seed=seed, tol=0.01, solver="row").fit(points)
 
     fits = side_by_side(orders.sparkSession, *[partial(fit, seed) for seed in _SEEDS])
     best = min(fits, key=lambda model: model.summary.trainingCost)

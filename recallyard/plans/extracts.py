@@ -133,16 +133,13 @@ class Rehearsal(Warehouse):
         fact, _ = self.extracts.repair_fact_and_dealers()
         self.table(REPAIR_FACT).replace(fact, RUN.now)
 
-    def deliver(
-        self, feed: FeedSpec, rows: DataFrame | None = None, name: str = "all"
-    ) -> DataFrame:
-        """Land a feed's extract, or these rows of it, as CSV files and read all that has landed."""
-        landing = self.landing(feed)
-        rows = self.extracts[feed] if rows is None else rows
+    def deliver(self, feed: FeedSpec) -> DataFrame:
+        """Land a feed's whole extract as CSV files, and return the records as read from those."""
+        landing, rows = self.landing(feed), self.extracts[feed]
         if feed is DEALER_FEED:
             landing.write_named(rows, F.col("source_file"))
         else:
-            landing.write(rows, name)
+            landing.write(rows, "extract")
         return landing.read()
 
     def deliver_in_turns(
@@ -155,6 +152,10 @@ class Rehearsal(Warehouse):
         turn = F.coalesce(
             *[F.when(arrival < cut, number) for number, cut in enumerate(cuts)], F.lit(len(cuts))
         )
-        for number in range(len(cuts) + 1):
-            self.deliver(feed, self.extracts[feed].where(turn == number), f"turn-{number}")
-            yield number
+        landing, rows, turns = self.landing(feed), self.extracts[feed], len(cuts) + 1
+        if feed is DEALER_FEED:
+            for number in range(turns):
+                landing.write_named(rows.where(turn == number), F.col("source_file"))
+                yield number
+        else:
+            yield from landing.write_in_turns(rows, turn, turns)

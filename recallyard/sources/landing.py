@@ -5,11 +5,12 @@ Values survive a write and a read unchanged, and null stays apart from the empty
 
 import math
 import re
+from collections.abc import Iterator
 from functools import partial
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from recallyard.functions.text import date_in_name
@@ -90,14 +91,21 @@ class Landing:
         return reader.csv(self.path).select("*", self._landed_file())
 
     def write(self, rows: DataFrame, name: str) -> None:
-        """Deliver rows as a new folder, which appears all at once, with a file for every core."""
-        share = math.ceil(rows.count() / self.spark.sparkContext.defaultParallelism)
-        per_file = min(max(share, MIN_FILE_RECORDS), MAX_FILE_RECORDS)
+        """Deliver rows as a new folder of files, which appears all at once."""
         draft = self._draft()
-        writer = rows.select(*self.feed.columns).write
-        writer.options(**WRITE_OPTIONS, maxRecordsPerFile=per_file).csv(draft)
+        self._writer(rows.select(*self.feed.columns), rows.count()).csv(draft)
         self._reveal(draft, name)
 
+    def write_in_turns(self, rows: DataFrame, turn: Column, turns: int) -> Iterator[int]:
+        """Write rows in one pass, then deliver each `turn` from 0 on and yield its number."""
+        draft = self._draft()
+        numbered = rows.select(*self.feed.columns, turn.alias("turn"))
+        self._writer(numbered, rows.count() // turns).partitionBy("turn").csv(draft)
+        for number in range(turns):
+            if self._files.exists(f"{draft}/turn={number}"):
+                self._reveal(f"{draft}/turn={number}", f"turn-{number}")
+            yield number
+
     def write_named(self, rows: DataFrame, name: Column) -> None:
         """Deliver each row in the file whose path below the folder is `name`.
 
@@ -129,6 +137,12 @@ class Landing:
         decoded = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
         return F.when(below.contains("%"), decoded).otherwise(below).alias("landed_file")
 
+    def _writer(self, rows: DataFrame, records: int) -> DataFrameWriter:
+        """A writer that cuts a delivery of this many records into a file for every core."""
+        share = math.ceil(records / self.spark.sparkContext.defaultParallelism)
+        per_file = min(max(share, MIN_FILE_RECORDS), MAX_FILE_RECORDS)
+        return rows.write.options(**WRITE_OPTIONS, maxRecordsPerFile=per_file)
+
     def _draft(self) -> str:
         return f"{self.path}/_draft-{uuid4().hex}"
 

@@ -71,6 +71,12 @@ def test_a_huge_delivery_is_written_in_parts(spark, landing):
     assert values(counts) == [("big_20240102.csv", 20_000, True)]
 
 
+def test_a_turn_cannot_be_seen_before_it_is_delivered(spark, landing):
+    rows = frame(spark, FEED.ddl, [("0", "x"), ("2", "y"), ("2", "z")])
+    turns = landing.write_in_turns(rows, F.col("a"), turns=3)
+    assert [landing.read().count() for _ in turns] == [1, 1, 3]
+
+
 def test_a_delivery_is_never_overwritten(spark, landing):
     landing.write(frame(spark, FEED.ddl, [("first", None)]), "batch")
     with pytest.raises(FileExistsError):

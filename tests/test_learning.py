@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from recallyard.learning import forecast, segments
 from recallyard.learning import predictions as models
+from recallyard.models.repairs import typed_changes
 from recallyard.plans import predictions
 from recallyard.plans.extracts import Extracts
+from recallyard.schemas import REPAIR_FEED
 from recallyard.sources.scratch import materialize
-from tests.support import day, duck, expected, values
+from tests.stock import change
+from tests.support import day, duck, expected, frame, values
 
 CUTOFF, MONDAY = day("2025-01-01"), day("2025-06-02")
 # A Monday that leaves plenty of the odd rows on either side.
@@ -147,7 +150,14 @@ def test_a_model_without_history_still_answers(odd_orders, estimates):
     assert found and all(0 <= value < np.inf for value in found)
 
 
-@pytest.mark.parametrize("dealers", [[], ["D0"]])
-def test_too_few_dealers_make_one_segment(odd_orders, dealers):
-    found = segments.dealer_segments(odd_orders.where(F.col("dealer_id").isin(dealers)))
-    assert values(found, "dealer_id", "segment") == [(dealer, 0) for dealer in dealers]
+@pytest.mark.parametrize("volumes", [[], [3], [3, 3], [3, 9, 3], [3, 4, 5, 5]])
+def test_few_dealers_get_a_segment_for_each_distinct_profile(spark, volumes):
+    feed = [
+        change(f"R{dealer}-{number}", "2024-03-05", dealer_id=f"D{dealer}")
+        for dealer, volume in enumerate(volumes)
+        for number in range(volume)
+    ]
+    found = segments.dealer_segments(typed_changes(frame(spark, REPAIR_FEED.ddl, feed)))
+    placed = values(found, "log_volume", "segment")
+    assert len(placed) == len(volumes)
+    assert len(set(placed)) == len({segment for _, segment in placed}) == len(set(volumes))
