@@ -35,8 +35,8 @@ def register(
     Fails before writing if an id or a key would be null or occur twice.
     """
     stored = registry.spec.empty(registry.spark) if rebuild else registry.read()
-    last_key, surrogate = 0 if rebuild else registry.last_key, registry.spec.surrogate
-    added = new_keys(stored, last_key)
+    last_key = 0 if rebuild else registry.last_key
+    added, surrogate = new_keys(stored, last_key), registry.spec.surrogate
 
     def check(column: str, taken: DataFrame) -> None:
         values = added.select(column).union(taken.select(column))

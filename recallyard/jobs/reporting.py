@@ -21,9 +21,8 @@ from recallyard.sources.tables import retry_on_conflict
 from recallyard.sources.warehouse import Warehouse
 
 
-def lineage_report(warehouse: Warehouse) -> DataFrame:
-    """The lineage report over the tables as they stand now, also offered as a SQL view."""
-    report = lineage.recall_lineage(
+def _lineage(warehouse: Warehouse) -> DataFrame:
+    return lineage.recall_lineage(
         enrolments=warehouse.read(ENROLMENT_FACT),
         campaigns=warehouse.read(RECALL_CAMPAIGNS),
         golden=warehouse.read(VEHICLE_GOLDEN),
@@ -31,6 +30,11 @@ def lineage_report(warehouse: Warehouse) -> DataFrame:
         dealers=warehouse.read(DEALER_DIMENSION),
         ancestors=warehouse.read(DEALER_ANCESTORS),
     )
+
+
+def lineage_report(warehouse: Warehouse) -> DataFrame:
+    """The lineage report over the tables as they stand now, also offered as a SQL view."""
+    report = _lineage(warehouse).drop("repair_order_key")
     report.createOrReplaceTempView(lineage.VIEW_NAME)
     return report
 
@@ -38,7 +42,7 @@ def lineage_report(warehouse: Warehouse) -> DataFrame:
 @retry_on_conflict
 def refresh_snapshot(warehouse: Warehouse, run: Run) -> Counts:
     """Replace the stored copy of the report. Readers keep the earlier copy until this is done."""
-    written = warehouse.table(LINEAGE_SNAPSHOT).replace(lineage_report(warehouse), run.now)
+    written = warehouse.table(LINEAGE_SNAPSHOT).replace(_lineage(warehouse), run.now)
     return Counts.derived(written)
 
 

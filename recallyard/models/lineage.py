@@ -37,8 +37,9 @@ def recall_lineage(
         "dealer_key", "dealer_id", "dealer_name", "region_code", "country_code"
     ).join(parents, "dealer_id", "left")
     # Dealers are joined to repairs, not to the result, where most dealer keys would be null.
-    visits = lookup(repairs, running, ["campaign_key"], "left_semi")
-    visits = lookup(visits.select(*PAIR_KEYS, "dealer_key"), workshops, ["dealer_key"], "left")
+    visits = repairs.select(*PAIR_KEYS, "dealer_key", "repair_order_key")
+    visits = lookup(visits, running, ["campaign_key"], "left_semi")
+    visits = lookup(visits, workshops, ["dealer_key"], "left")
 
     # Spark splits a skewed right side only in an inner join, so the left join is made in two parts.
     # Both read the same shuffle of the enrolments. The wide campaign texts are added last.

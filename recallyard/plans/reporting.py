@@ -73,7 +73,7 @@ def recall_lineage_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     merge_orders(warehouse, RUN, extracts.orders_after_mark)
     sync_completions(warehouse, RUN)
     reporting.refresh_snapshot(warehouse, RUN)
-    return warehouse.read(LINEAGE_SNAPSHOT)
+    return warehouse.read(LINEAGE_SNAPSHOT).drop("repair_order_key")
 
 
 def warehouse_full_run(spark: SparkSession, data_dir: str) -> DataFrame:

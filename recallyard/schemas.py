@@ -420,8 +420,10 @@ LINEAGE_SNAPSHOT = TableSpec(
         Field("dealer_hierarchy_depth", "bigint"),
         Field("root_dealer_id"),
         _stamp("refreshed_at"),
+        # Tells equal report rows apart, so that any number of them can be spread over files.
+        Field("repair_order_key", "bigint"),
     ),
-    cluster_by=("campaign_key", "vehicle_golden_key", "dealer_key"),
+    cluster_by=("campaign_key", "vehicle_golden_key", "repair_order_key"),
 )
 
 DATE_DIMENSION = TableSpec(
@@ -443,15 +445,14 @@ DATE_DIMENSION = TableSpec(
 
 # Tables kept by the monitoring streams
 
+_CHANGE_COLUMNS = tuple(column for column in REPAIR_FEED.columns if column != "extract_timestamp")
+
 # Each distinct repair change once, as raw text.
 CHANGE_HISTORY = TableSpec(
     "change_history",
-    (
-        *(Field(column) for column in REPAIR_FEED.columns if column != "extract_timestamp"),
-        Field("changed_at", "timestamp", required=True),
-    ),
+    (*map(Field, _CHANGE_COLUMNS), Field("changed_at", "timestamp", required=True)),
     dated_by="changed_at",
-    cluster_by=("repair_order_id",),
+    cluster_by=_CHANGE_COLUMNS,
 )
 
 # One row per four-hour period and campaign.
