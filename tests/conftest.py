@@ -21,6 +21,10 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            # Marker and checksum files would be most of the cost of a tiny write.
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -47,7 +51,13 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def few_rows(spark):
     """Plan for a handful of rows, so that a scenario of many small jobs runs quickly."""
-    simple = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"}
+    simple = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.codegen.wholeStage": "false",
+        "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    }
     with settings(spark, simple):
         yield
 
