@@ -111,10 +111,7 @@ class Table:
 
     def replace(self, rows: DataFrame, now: datetime | None = None) -> Written:
         """Make these rows the whole table."""
-        # Even a small log spans hundreds of days: too many folders to leave to one merged task.
-        by_day = self.spec.dated_by and self.spec.grain == "day"
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions")) if by_day else None
-        return self._publish([], self._write(self.spec.conform(rows, now), tasks))
+        return self._publish([], self._write_across_periods(self.spec.conform(rows, now)))
 
     def append(self, rows: DataFrame, now: datetime | None = None) -> Written:
         """Add rows without touching any stored file."""
@@ -138,7 +135,7 @@ class Table:
         whichever period the replacement falls into. If no row can change its date, because that is
         part of the key or `dates_fixed` says so, other periods are not searched.
         """
-        new = self._write(self.spec.conform(rows, now))
+        new = self._write_across_periods(self.spec.conform(rows, now))
         written = self._read(new.folders)
         keys = written.select(*(on or self.spec.key))
         if delete is not None:
@@ -231,6 +228,11 @@ class Table:
             self._listed[paths] = self.spark.read.schema(self.spec.ddl).parquet(*paths)
         return self._listed[paths]
 
+    def _write_across_periods(self, rows: DataFrame) -> _Draft:
+        """Even a small log spans hundreds of days: too many folders to leave to one merged task."""
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return self._write(rows, tasks if self.spec.grain == "day" else None)
+
     def _write(self, rows: DataFrame, tasks: int | None = None) -> _Draft:
         """Write rows in the table's layout to a new folder that nobody reads yet.
 
@@ -285,7 +287,7 @@ class Table:
         kept = set(self.folders) - {row.folder for row in per_folder}
         if partly_replaced := [row.folder for row in per_folder if not row.emptied]:
             survivors = self._read(partly_replaced).join(keys, on, "left").where(~replaced)
-            kept.update(self._write(survivors.select(*self.spec.columns)).folders)
+            kept.update(self._write_across_periods(survivors.select(*self.spec.columns)).folders)
         return kept
 
     def _publish(self, kept: Iterable[str], new: _Draft | None = None) -> Written:
