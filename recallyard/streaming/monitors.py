@@ -175,14 +175,20 @@ def match_enrolments_to_repairs(warehouse: Warehouse, pace: Pace = Pace()) -> St
 
 
 def _matches(enrolment_events: DataFrame, repair_events: DataFrame) -> DataFrame:
-    enrolled = enrolment_events.where("repair_order_id IS NULL").selectExpr(
-        *PAIR_IDS, "event_date AS enrolment_date"
+    """A repair is compared only with enrolments from its own block of 90 days or the one before."""
+    block = F.floor(F.unix_date("event_date") / MATCH_DAYS)
+    enrolled = enrolment_events.where("repair_order_id IS NULL").select(
+        *PAIR_IDS,
+        F.explode(F.array(block, block + 1)).alias("block"),
+        F.col("event_date").alias("enrolment_date"),
     )
-    repaired = repair_events.where("repair_order_id IS NOT NULL").withColumnRenamed(
-        "event_date", "repair_end_date"
+    repaired = (
+        repair_events.where("repair_order_id IS NOT NULL")
+        .withColumn("block", block)
+        .withColumnRenamed("event_date", "repair_end_date")
     )
     return (
-        lookup(repaired, enrolled, PAIR_IDS)
+        lookup(repaired, enrolled, [*PAIR_IDS, "block"])
         .withColumn("days_after_enrolment", days_between("enrolment_date", "repair_end_date"))
         .where(F.col("days_after_enrolment").between(0, MATCH_DAYS))
     )
