@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,6 +81,10 @@ class TableSpec:
         column = F.col(self.dated_by)
         return utc_day(column) if self.field(self.dated_by).type == "timestamp" else column
 
+    def is_since(self, first: date) -> Column:
+        """Whether a row is dated on or after a day. A date literal would fail before year 1000."""
+        return self.day() >= F.lit(first.isoformat()).cast("date")
+
     def period(self) -> Column:
         """The first day of the period in whose folder a row lies."""
         return self.day() if self.grain == "day" else F.trunc(self.day(), self.grain)

@@ -93,7 +93,7 @@ class Table:
     def read(self, since: date | None = None) -> DataFrame:
         """All rows, or those dated `since` or later. Older folders are not even listed."""
         rows = self._read(self._folders_since(since))
-        return rows if since is None else rows.where(self.spec.day() >= since)
+        return rows if since is None else rows.where(self.spec.is_since(since))
 
     def read_alongside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those periods into which `rows` fall."""
@@ -270,7 +270,7 @@ class Table:
         on, keys = keys.columns, keys.withColumn("_matched", F.lit(True))
         replaced = F.col("_matched").isNotNull()
         if since is not None:
-            replaced &= self.spec.day() >= since
+            replaced &= self.spec.is_since(since)
         per_file = (
             self._read(candidates)
             .withColumn("_file", F.col("_metadata.file_path"))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recallyard.functions.calendar import days_between
 from recallyard.functions.text import strict_date, strict_time
-from recallyard.functions.times import period_number, period_start, seconds_between, utc_day
+from recallyard.functions.times import EPOCH, period_number, period_start, seconds_between, utc_day
 from recallyard.jobs.runs import Run
 from recallyard.models import repairs
 from recallyard.models.enrolments import PAIR_IDS
@@ -47,8 +47,10 @@ def _not_yet_in(table: Table, rows: DataFrame) -> DataFrame:
 
 def _materialize_with_day(rows: DataFrame, day: Column) -> tuple[DataFrame, date | None]:
     """The rows computed once, and a date aggregated from them, which is None if there are none."""
-    rows, seen = materialize_measuring(rows, day=day.cast("string"))
-    return rows, seen["day"] and date.fromisoformat(seen["day"])
+    rows, seen = materialize_measuring(rows, days=F.unix_date(day))
+    if seen["days"] is None:
+        return rows, None
+    return rows, date.fromordinal(max(EPOCH.toordinal() + seen["days"], 1))
 
 
 def keep_change_history(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
@@ -144,10 +146,11 @@ def _update_alerts(warehouse: Warehouse, run: Run, changes: DataFrame) -> None:
 
     spans = warehouse.table(ORDER_SPANS)
     known = spans.read().join(orders, "repair_order_id", "left_semi")
-    merged = spans.upsert(_merge_spans(known.unionByName(arrived)), run.now)
+    merged = materialize(_merge_spans(known.unionByName(arrived)))
+    spans.upsert(merged.join(arrived, list(ORDER_SPANS.key), "left_semi"), run.now)
 
     silences = warehouse.table(ORDER_SILENCES)
-    silences.upsert(_silences(merged.read()), on=["repair_order_id"], delete=orders)
+    silences.upsert(_silences(merged), on=["repair_order_id"], delete=orders)
 
     (newest,) = spans.read(since=reached).select(F.unix_micros(F.max("last_modified_date"))).first()
     until = F.coalesce("resumed_at", F.timestamp_micros(F.lit(newest).cast("bigint")))
@@ -196,10 +199,11 @@ def _matches(enrolment_events: DataFrame, repair_events: DataFrame) -> DataFrame
 
 def _append_matches(warehouse: Warehouse, run: Run, batch: DataFrame) -> None:
     events, matches = warehouse.table(RECALL_EVENTS), warehouse.table(RECALL_MATCHES)
-    new, earliest = _materialize_with_day(_not_yet_in(events, batch), F.min("event_date"))
-    if earliest is None:
+    earliest_partner = F.date_sub(F.min("event_date"), MATCH_DAYS)
+    new, since = _materialize_with_day(_not_yet_in(events, batch), earliest_partner)
+    if since is None:
         return
-    old = events.read(since=date.fromordinal(max(earliest.toordinal() - MATCH_DAYS, 1)))
+    old = events.read(since)
     found = _matches(new, old.unionByName(new)).unionByName(_matches(old, new))
     # Events are stored last: until then a replay still sees them as new and finds their matches.
     matches.append(_not_yet_in(matches, found), run.now)
