@@ -26,12 +26,12 @@ def groups_by_shared_token(holders: DataFrame) -> DataFrame:
         .where("node != low")
         .selectExpr("node AS high", "low")
     )
-    stars = _contract(materialize(edges)).withColumnRenamed("high", "node")
+    stars = contract_to_stars(materialize(edges)).withColumnRenamed("high", "node")
     nodes = holders.select("node").distinct()
     return nodes.join(stars, "node", "left").selectExpr("node", "coalesce(low, node) AS component")
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def contract_to_stars(edges: DataFrame) -> DataFrame:
     """Rewire edges from `high` to `low` nodes until each points at its component's least node."""
     while True:
         below_low = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))

@@ -37,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path in the shared folder, usable until the `scratch_scope` or application ends."""
-    return f"{_scope.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+    return f"{_scope.get() or application_folder(spark)}/{label}-{uuid4().hex}"
 
 
 @contextmanager
@@ -55,7 +55,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         FileSystem(spark, folder).remove(folder)
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder, which lasts until it ends."""
     with _lock:
         shared = shared_folder(spark)
         owner = (spark.sparkContext.applicationId, shared)
