@@ -17,11 +17,13 @@ def encode_payload(columns: Sequence[str]) -> Column:
 def decode_payload(payload: Column, fields: Sequence[str]) -> Column:
     """A struct of the named text fields; null unless the payload is one complete JSON object.
 
-    Spark's JSON reader stops at the end of the first value. Nesting the payload in front of a
-    closing marker makes it read to the last byte, so trailing damage is noticed too.
+    Spark's JSON reader stops at the end of the first value, so the payload is read twice: as the
+    only element of an array and as a member of an object. Whatever may follow a value in the one
+    is an error or a second element in the other, so only white space can follow it in both.
     """
     text = F.try_validate_utf8(payload.cast("string"))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     nested = F.concat(F.lit('{"payload":'), text, F.lit(',"complete":true}'))
     members = ", ".join(f"{field}: string" for field in fields)
     parsed = F.from_json(nested, f"payload struct<{members}>, complete boolean", _READ_OPTIONS)
-    return F.when(parsed["complete"], parsed["payload"])
+    return F.when(alone & parsed["complete"], parsed["payload"])

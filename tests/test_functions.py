@@ -130,5 +130,6 @@ def test_damaged_payloads_decode_to_null(spark):
     # Deliberately corrupted, made up for the test.
     damaged = [None, b"", b"null", b'{"a":"x"', b'{"a":"x"}}', b'{"a":"x"}{}', b'[{"a":"x"}]']
     damaged += [b"{'a':'x'}", b'{"a":"x",}', b'{"a":"\xff"}', b'"text"']
+    damaged += [b'{"a":"x"},"b":1', b'{"a":"x"},"complete":true} junk', b'{"a":"x"}]', b"{},{}"]
     unreadable = applied(spark, lambda raw: decode_payload(raw, ["a"]).isNull(), damaged, "binary")
     assert unreadable == dict.fromkeys(damaged, True)
