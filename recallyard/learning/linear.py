@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from recallyard.sources.scratch import materialize_measuring, scratch_path
 
-# Eight slots per distinct id keep collisions rare; the upper limit bounds the model's size.
-_SLOTS_PER_ID, _MIN_SLOTS, _MAX_SLOTS = 8, 1 << 13, 1 << 22
+# The number of weights, whatever the data. Collisions are rare with eight for each distinct id.
+HASH_WIDTH = 1 << 15
+
 _SOLVER = {"standardization": False, "maxIter": 40, "tol": 1e-3}
 
 
@@ -32,20 +33,16 @@ class _Examples:
 
 
 def _examples(
-    rows: DataFrame, features: Sequence[str], label: Column, is_training: Column
+    rows: DataFrame, features: Sequence[str], label: Column, is_training: Column, width: int
 ) -> _Examples:
-    ids = [name for name, kind in rows.dtypes if name in features and kind == "string"]
-    id_counts = [F.approx_count_distinct(F.when(F.col("_training"), F.col(name))) for name in ids]
     known_label = F.when(is_training, label.cast("double"))
     labelled, seen = materialize_measuring(
         rows.withColumns({"_training": is_training, "label": known_label}),
         count=F.count("label"),
         mean=F.avg("label"),
         spread=F.stddev_pop("label"),
-        ids=sum(id_counts, F.lit(0)),
     )
-    slots = min(max(1 << (seen["ids"] * _SLOTS_PER_ID).bit_length(), _MIN_SLOTS), _MAX_SLOTS)
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=slots)
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=width)
     hashed = hasher.transform(labelled)
     return _Examples(
         hashed.where("label IS NOT NULL"),
@@ -57,13 +54,18 @@ def _examples(
 
 
 def predict_probability(
-    rows: DataFrame, features: Sequence[str], label: Column, is_training: Column, ridge: float = 4.0
+    rows: DataFrame,
+    features: Sequence[str],
+    label: Column,
+    is_training: Column,
+    ridge: float = 4.0,
+    hash_width: int = HASH_WIDTH,
 ) -> DataFrame:
     """Fit a logistic model to the training rows; return the others with their `prediction`.
 
     `ridge` is the inverse of the variance expected among the weights.
     """
-    examples = _examples(rows, features, label, is_training)
+    examples = _examples(rows, features, label, is_training, hash_width)
     if not examples.spread:
         rate = 0.5 if examples.mean is None else examples.mean
         return examples.remaining.select(*rows.columns, F.lit(rate).alias("prediction"))
@@ -78,13 +80,18 @@ def predict_probability(
 
 
 def predict_amount(
-    rows: DataFrame, features: Sequence[str], label: Column, is_training: Column, ridge: float = 2.0
+    rows: DataFrame,
+    features: Sequence[str],
+    label: Column,
+    is_training: Column,
+    ridge: float = 2.0,
+    hash_width: int = HASH_WIDTH,
 ) -> DataFrame:
     """Fit a least-squares model to the training rows; return the others with their `prediction`.
 
     An id seen `ridge` times gets half the weight that its own rows suggest.
     """
-    examples = _examples(rows, features, label, is_training)
+    examples = _examples(rows, features, label, is_training, hash_width)
     if not examples.spread:
         amount = examples.mean or 0.0
         return examples.remaining.select(*rows.columns, F.lit(amount).alias("prediction"))
