@@ -6,12 +6,14 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recallyard.jobs import cycles, dealers, enrolments, quarantine, reporting, vehicles
+from recallyard.jobs import cycles, dealers, enrolments, quarantine, recovery, reporting, vehicles
+from recallyard.jobs.common import in_turn
+from recallyard.jobs.rekeying import rekey_facts
 from recallyard.jobs.runs import Counts, Run, run_logged, utc_now
-from recallyard.models.rejects import is_recovered
+from recallyard.models.recovery import is_recovered
 from recallyard.models.repairs import latest_state, typed_changes
 from recallyard.plans.catalog import all_plans
-from recallyard.schemas import DEALER_STAGING, FEEDS, REPAIR_FEED, TABLES, VEHICLE_CHANGES
+from recallyard.schemas import DEALER_STAGING, REPAIR_FEED, TABLES, VEHICLE_CHANGES, VEHICLE_MASTER
 from recallyard.session import build_session
 from recallyard.sources.specs import TableSpec
 from recallyard.sources.warehouse import Warehouse
@@ -20,12 +22,20 @@ from recallyard.streaming.runner import Pace
 
 
 def _on_table(spec: TableSpec, job: Callable[..., Counts]) -> Callable[[Warehouse, Run], Counts]:
-    return lambda warehouse, run: job(warehouse, run, warehouse.read(spec))
+    return in_turn(lambda warehouse, run: job(warehouse, run, warehouse.read(spec)))
 
 
-def _check_assignments(warehouse: Warehouse, run: Run) -> Counts:
-    orders = latest_state(typed_changes(warehouse.landing(REPAIR_FEED).read()))
-    return dealers.check_assignments(warehouse, run, orders)
+def _against_feed(job: Callable[..., DataFrame]) -> Callable[[Warehouse, Run], DataFrame]:
+    def with_feed_state(warehouse: Warehouse, run: Run) -> DataFrame:
+        changes = typed_changes(warehouse.landing(REPAIR_FEED).read())
+        return job(warehouse, run, latest_state(changes))
+
+    return with_feed_state
+
+
+def _rekey(warehouse: Warehouse, run: Run, versions: DataFrame) -> Counts:
+    affected = rekey_facts(warehouse, run, versions)
+    return Counts(affected.count(), affected.where("survives").count())
 
 
 def _counting_recovered(job: Callable[..., DataFrame]) -> Callable[[Warehouse, Run], Counts]:
@@ -51,13 +61,14 @@ JOBS = {
     "refresh-profile": vehicles.refresh_profile,
     "publish-dealers": _on_table(DEALER_STAGING, dealers.publish_staged),
     "rebuild-closure": dealers.rebuild_closure,
-    "check-assignments": _check_assignments,
+    "rekey-facts": _on_table(VEHICLE_MASTER, _rekey),
     "enrol-eligible": enrolments.enrol_eligible,
     "sync-completions": enrolments.sync_completions,
     "refresh-snapshot": reporting.refresh_snapshot,
     "rebuild-calendar": reporting.rebuild_calendar,
-    "reprocess-exports": _counting_recovered(quarantine.reprocess_exports),
-    "reprocess-assignments": _counting_recovered(quarantine.reprocess_assignments),
+    "reprocess-exports": _counting_recovered(recovery.reprocess_exports),
+    "reload-assignments": _counting_recovered(_against_feed(recovery.reload_assignments)),
+    "replay-rejects": _counting_recovered(_against_feed(recovery.replay_feed_rejects)),
 }
 STREAMS = {
     "dealer-files": loads.stage_dealer_files,
@@ -73,7 +84,7 @@ SPECS = {spec.name: spec for spec in TABLES}
 
 def _open(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     warehouse = Warehouse(spark, args.root)
-    warehouse.create(FEEDS, TABLES)
+    warehouse.create()
     return warehouse
 
 
@@ -116,15 +127,13 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Expire old log days, merge small files, and list the folders that no table uses any more."""
+    """Expire old log days, and list the folders of retired files, which can be deleted."""
     warehouse = Warehouse(spark, args.root)
     for spec in TABLES:
         if spec.retention_days:
             quarantine.expire_log(warehouse, Run(args.now), spec)
-        table = warehouse.table(spec)
-        table.compact()
-        for path in table.unused_folders():
-            print(path)
+    for path in warehouse.retired_folders():
+        print(path)
 
 
 def _plan(spark: SparkSession, args: argparse.Namespace) -> None:

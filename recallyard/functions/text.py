@@ -45,6 +45,11 @@ def date_in_name(name: Column) -> Column:
     return strict_date(F.regexp_replace(digits, "(....)(..)(..)", "$1-$2-$3"))
 
 
+def undotted_date(text: Column) -> Column:
+    """A date written `dd.MM.yyyy` as `yyyy-MM-dd`; any other text as it is."""
+    return F.regexp_replace(text, r"\A([0-9]{2})\.([0-9]{2})\.([0-9]{4})\z", "$3-$2-$1")
+
+
 def has_content(text: Column) -> Column:
     """Whether the text holds anything besides Unicode white space; false for null."""
     return text.isNotNull() & text.rlike(r"\P{IsWhite_Space}")

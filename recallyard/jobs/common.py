@@ -1,7 +1,7 @@
 """Ways of maintaining a stored table that several jobs share."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame
 
@@ -10,41 +10,59 @@ from recallyard.operators.checks import require_unique
 from recallyard.operators.latest import latest_per_key
 from recallyard.session import side_by_side
 from recallyard.sources.tables import Table, Written
+from recallyard.sources.warehouse import Warehouse
+
+
+def in_turn(job: Callable) -> Callable:
+    """Make a job wait for the warehouse's other writers, and them for it."""
+
+    @wraps(job)
+    def waiting(warehouse: Warehouse, *args, **kwargs):
+        with warehouse.turn():
+            return job(warehouse, *args, **kwargs)
+
+    return waiting
+
+
+def with_stored_rivals(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows, and the stored rows that have their keys. Only their partitions are read."""
+    rivals = table.read_alongside(rows).join(rows.select(*key).distinct(), list(key), "left_semi")
+    return rows.unionByName(rivals)
 
 
 def keep_latest(table: Table, rows: DataFrame, order: Sequence[str]) -> Written:
     """Store the greatest row of each incoming key, letting the stored row compete.
 
     So the outcome does not depend on what arrives first. What is written is the present row of
-    every incoming key, also on a replay.
+    every incoming key, also on a replay. The table must be partitioned by a part of its key.
     """
-    key = list(table.spec.key)
-    rivals = table.read().join(rows.select(*key).distinct(), key, "left_semi")
-    return table.upsert(latest_per_key(rows.unionByName(rivals), key, order))
+    key = table.spec.key
+    latest = latest_per_key(with_stored_rivals(table, rows, key), key, order)
+    return table.upsert(latest, elsewhere=())
 
 
 def register(
     registry: Table,
     run: Run,
-    natural: str,
-    new_keys: Callable[[DataFrame, int], DataFrame],
+    sightings: DataFrame,
+    new_keys: Callable[[DataFrame, DataFrame, int], DataFrame],
     rebuild: bool,
 ) -> Written:
-    """Add `new_keys(stored rows, last key)` to a key registry, or rebuild it from nothing.
+    """Add `new_keys(sightings, stored rows, last key)` to a key registry, or rebuild it.
 
     Fails before writing if an id or a key would be null or occur twice.
     """
-    stored = registry.spec.empty(registry.spark) if rebuild else registry.read()
+    spec = registry.spec
+    stored = spec.empty(registry.spark) if rebuild else registry.read_alongside(sightings)
     last_key = 0 if rebuild else registry.last_key
-    added, surrogate = new_keys(stored, last_key), registry.spec.surrogate
+    added = new_keys(sightings, stored, last_key)
 
     def check(column: str, taken: DataFrame) -> None:
-        values = added.select(column).union(taken.select(column))
-        require_unique(values, [column], registry.spec.name)
+        require_unique(added.select(column).union(taken.select(column)), [column], spec.name)
 
     side_by_side(
         registry.spark,
-        partial(check, natural, stored.join(added, natural, "left_semi")),
-        partial(check, surrogate, added.where(added[surrogate] <= last_key)),
+        partial(check, spec.hashed_by, stored.join(added, spec.hashed_by, "left_semi")),
+        partial(check, spec.surrogate, added.where(added[spec.surrogate] <= last_key)),
     )
     return registry.replace(added, run.now) if rebuild else registry.append(added, run.now)

@@ -14,18 +14,19 @@ from pyspark.sql import functions as F
 
 from recallyard.functions.times import from_micros, utc_midnight
 from recallyard.jobs import dealers, enrolments, marks, repairs, vehicles
+from recallyard.jobs.common import in_turn
+from recallyard.jobs.quarantine import expire_log
 from recallyard.jobs.runs import Counts, Run, run_logged
 from recallyard.models.dealers import from_files_after
 from recallyard.models.enrolments import screen_exports
 from recallyard.models.repairs import screen_changes
 from recallyard.schemas import (
     DEALER_FEED,
+    DEALER_REJECTS,
     DEALER_STAGING,
     ENROLMENT_FEED,
-    FEEDS,
     OWNERSHIP_EXTRACT,
     REPAIR_FEED,
-    TABLES,
 )
 from recallyard.session import in_background
 from recallyard.settings import Provenance
@@ -45,6 +46,7 @@ def _last_start(extract: DataFrame) -> datetime | None:
 def ownership_cycle(warehouse: Warehouse, now: datetime) -> Counts:
     """Merge the staged ownership intervals that start after the mark into the history."""
 
+    @in_turn
     def job(warehouse: Warehouse, run: Run) -> Counts:
         mark = marks.current_marks(warehouse)[OWNERSHIP_EXTRACT.name].date()
         extract = warehouse.read(OWNERSHIP_EXTRACT)
@@ -58,6 +60,7 @@ def ownership_cycle(warehouse: Warehouse, now: datetime) -> Counts:
 def dealer_cycle(warehouse: Warehouse, now: datetime) -> Counts:
     """Take the dealer files dated after the mark to staging, the key registry and the dimension."""
 
+    @in_turn
     def job(warehouse: Warehouse, run: Run) -> Counts:
         mark = marks.current_marks(warehouse)["dealer_files"].date()
         delivery = dealers.screen_new_files(warehouse.landing(DEALER_FEED).read(), mark)
@@ -72,6 +75,7 @@ def dealer_cycle(warehouse: Warehouse, now: datetime) -> Counts:
 def enrolment_cycle(warehouse: Warehouse, now: datetime) -> Counts:
     """Load the daily exports. Completions survive, so this may overlap with `repair_cycle`."""
 
+    @in_turn
     def job(warehouse: Warehouse, run: Run) -> Counts:
         mark = marks.current_marks(warehouse)[ENROLMENT_FEED.name].date()
         delivery = screen_exports(marks.waiting_records(warehouse, ENROLMENT_FEED))
@@ -88,18 +92,19 @@ def repair_cycle(
 ) -> Counts:
     """Load the repair changes made after the mark, and sync the completions they bring.
 
+    Their dealer assignments are checked, and the dealer quarantine loses its expired days.
     A change that arrives after the mark has passed it is skipped; `reports.feeds.late_changes`
     lists those, and `streaming.loads.apply_repair_changes` is the load that skips none.
     `gate` sees the counts once the data is written. If it raises, the run fails and the mark stays.
     """
 
+    @in_turn
     def job(warehouse: Warehouse, run: Run) -> Counts:
         mark = marks.current_marks(warehouse)[REPAIR_FEED.name]
         delivery = screen_changes(marks.waiting_records(warehouse, REPAIR_FEED))
         repairs.register_delivery(warehouse, run, delivery)
-        counts = repairs.load_changes(warehouse, run, delivery, mark)
-        touched = repairs.touched_pairs(warehouse, delivery.accepted)
-        enrolments.sync_completions(warehouse, run, touched)
+        counts = repairs.load_changes(warehouse, run, delivery, mark, sync=True)
+        expire_log(warehouse, run, DEALER_REJECTS)
         if gate:
             gate(counts)
         marks.advance_marks(warehouse, now, {REPAIR_FEED.name: delivery.newest})
@@ -114,8 +119,8 @@ def full_run(warehouse: Warehouse, now: datetime) -> dict[str, Counts]:
 
     The first failure, a failed check included, ends the run before any mark has moved.
     """
-    warehouse.create(FEEDS, TABLES)
-    with scratch_scope(warehouse.spark):
+    warehouse.create()
+    with warehouse.turn(), scratch_scope(warehouse.spark):
         return _load_everything(warehouse, now)
 
 

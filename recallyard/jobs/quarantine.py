@@ -1,58 +1,75 @@
-"""The quarantine: putting rows in, giving them a second chance, and expiring old ones."""
+"""The quarantine: putting rows in, and expiring old ones. `jobs.recovery` takes them out again."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recallyard.functions.payload import encode_payload
 from recallyard.functions.times import to_micros
+from recallyard.jobs.common import in_turn
 from recallyard.jobs.runs import Run
-from recallyard.models import rejects
 from recallyard.operators.joins import lookup
-from recallyard.operators.merge import update_only
 from recallyard.operators.ordered import number_rows
 from recallyard.operators.screening import Screened
-from recallyard.schemas import (
-    CAMPAIGN_DEALERS,
-    DEALER_DIMENSION,
-    DEALER_REJECTS,
-    RECALL_CAMPAIGNS,
-    RECOVERED_EXPORTS,
-    REJECT_LOG,
-    VEHICLE_MASTER,
-)
-from recallyard.sources.scratch import materialize
+from recallyard.schemas import CHECKED_FILES, REJECT_LOG
 from recallyard.sources.specs import FeedSpec, TableSpec
-from recallyard.sources.tables import Table, Written, retry_on_conflict
+from recallyard.sources.tables import Table, Written
 from recallyard.sources.warehouse import Warehouse
 
 
 def _append(log: Table, run: Run, rows: DataFrame) -> Written:
-    """Append rejects all at once, stamped with the run.
+    """Append rejects all at once, stamped with the run and with consecutive ids.
 
-    Ids are consecutive. They start above both the last id and the run time in microseconds, which
-    keeps them clear of any that were issued by the clock.
+    Older systems number their rows in the reject log by the clock. So there, and in a log that
+    has no id to continue from, ids also start above the run time in microseconds.
     """
     stamped = rows.withColumns({"batch_id": F.lit(run.batch_id), "reject_id": F.lit(None)})
-    after = max(log.last_key, to_micros(run.now))
-    return log.append(number_rows(log.spec.conform(stamped, run.now), "reject_id", [], after))
+    after = log.last_key
+    if log.spec is REJECT_LOG or (log.is_empty and not after):
+        after = max(after, to_micros(run.now))
+    numbered = number_rows(log.spec.conform(stamped, run.now), "reject_id", [], after)
+    return log.append(numbered, spread=False)
+
+
+def earlier_attempt(warehouse: Warehouse, run: Run, check: str, records: DataFrame) -> date | None:
+    """The first day on which a check has seen any of the records' files, if it has at all.
+
+    This attempt is noted too. Only from that day on can the quarantine hold rows of these files.
+    """
+    files = records.select(F.lit(check).alias("check_name"), "landed_file").distinct()
+    with warehouse.turn(CHECKED_FILES):
+        noted, first = warehouse.table(CHECKED_FILES), None
+        if not noted.is_empty:
+            (first,) = noted.read().join(files, files.columns).agg(F.min("checked_on")).first()
+        noted.append(files.withColumn("checked_on", F.lit(run.today)), spread=False)
+    return first
 
 
-@retry_on_conflict
+@in_turn
 def quarantine_findings(
-    warehouse: Warehouse, run: Run, spec: TableSpec, rows: DataFrame, **labels: str
+    warehouse: Warehouse,
+    run: Run,
+    spec: TableSpec,
+    rows: DataFrame,
+    attempted: date | None = None,
+    **labels: str,
 ) -> Written:
     """Quarantine what a check has found, with `labels` as constant columns that name the check.
 
-    Every run reports its findings anew, but a replay of the same run adds nothing.
+    Every run reports its findings anew. A finding is left out only if the check has logged that
+    very row with this run's time, or since the day on which the run was first `attempted`.
     """
     log = warehouse.table(spec)
-    reported = log.read(since=run.today).where(F.col("rejected_at") == run.now)
-    for name, label in labels.items():
-        reported, rows = reported.where(F.col(name) == label), rows.withColumn(name, F.lit(label))
-    return _append(log, run, rows if reported.isEmpty() else rows.limit(0))
+    if attempted:
+        reported = log.read(since=attempted)
+    else:
+        reported = log.read(run.today, run.today).where(F.col("rejected_at") == run.now)
+    rows = rows.withColumns({name: F.lit(label) for name, label in labels.items()})
+    return _append(log, run, rows.join(reported, [*labels, "raw_row_data"], "left_anti"))
 
 
-@retry_on_conflict
+@in_turn
 def quarantine_refused(
     warehouse: Warehouse,
     run: Run,
@@ -65,57 +82,20 @@ def quarantine_refused(
     if not delivery.refusals:
         return
     log, source_table = warehouse.table(REJECT_LOG), source_table or feed.name
-    reported = log.read().where(F.col("source_table") == source_table).select("landed_file")
-    fresh = (
-        lookup(delivery.refused, reported.distinct(), ["landed_file"], "left_anti")
-        .withColumn("raw_row_data", encode_payload(feed.columns))
-        .withColumns({"source_system": F.lit(source_system), "source_table": F.lit(source_table)})
-    )
-    _append(log, run, fresh)
-
-
-def _mark_reprocessed(log: Table, stored: DataFrame, checked: DataFrame) -> None:
-    marks = checked.where(rejects.is_recovered()).select(
-        "reject_id", "reprocessed_flag", "reprocessed_at"
-    )
-    log.upsert(update_only(stored, marks, ["reject_id"], keep_unmatched=False), dates_fixed=True)
+    fresh = delivery.refused
+    if attempted := earlier_attempt(warehouse, run, source_table, fresh):
+        reported = log.read(since=attempted).where(F.col("source_table") == source_table)
+        files = reported.select("landed_file").distinct()
+        fresh = lookup(fresh, files, ["landed_file"], "left_anti")
+    labels = {"source_system": F.lit(source_system), "source_table": F.lit(source_table)}
+    whole = fresh.withColumn("raw_row_data", encode_payload(feed.columns))
+    _append(log, run, whole.withColumns(labels))
 
 
-@retry_on_conflict
-def reprocess_exports(warehouse: Warehouse, run: Run) -> DataFrame:
-    """Check the open enrolment rejects again and return each one's outcome.
+def expire_log(warehouse: Warehouse, run: Run, spec: TableSpec) -> None:
+    """Take the days past a log's retention out of its folder, whichever run wrote them.
 
-    Those that now pass are handed to the next enrolment load before they are marked, so a stop in
-    between loses nothing.
+    The files of the other days are not touched. See `TableFolder` for where the expired ones go.
     """
-    log = warehouse.table(REJECT_LOG)
-    stored = log.read()
-    master, campaigns = warehouse.read(VEHICLE_MASTER), warehouse.read(RECALL_CAMPAIGNS)
-    checked = materialize(rejects.recheck_exports(stored, master, campaigns, run.now))
-    warehouse.table(RECOVERED_EXPORTS).upsert(checked.where(rejects.is_recovered()))
-    _mark_reprocessed(log, stored, checked)
-    return checked
-
-
-@retry_on_conflict
-def reprocess_assignments(warehouse: Warehouse, run: Run) -> DataFrame:
-    """Check the open dealer rejects again, close those that now pass, and return each outcome."""
-    log = warehouse.table(DEALER_REJECTS)
-    stored = log.read()
-    dealers = warehouse.read(DEALER_DIMENSION).where("is_current")
-    listings = warehouse.read(CAMPAIGN_DEALERS)
-    checked = materialize(rejects.recheck_assignments(stored, dealers, listings, run.now))
-    _mark_reprocessed(log, stored, checked)
-    return checked
-
-
-@retry_on_conflict
-def expire_log(warehouse: Warehouse, run: Run, spec: TableSpec) -> list[str]:
-    """Drop the days past a log's retention; the files of the other days are not touched.
-
-    Folders that this run wrote are deleted. The paths of the other unused ones are returned for
-    whoever manages the storage; see `Table.remove_unused`.
-    """
-    log = warehouse.table(spec)
-    log.drop_before(run.days_back(spec.retention_days - 1))
-    return log.remove_unused()
+    with warehouse.turn(spec):
+        warehouse.table(spec).drop_before(run.days_back(spec.retention_days - 1))

@@ -1,20 +1,24 @@
-"""Jobs that take the repair change feed to the key registry and the repair fact."""
+"""Jobs that take the repair change feed to the key registry, the fact and the dealer quarantine."""
 
-from datetime import datetime
-from functools import partial
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recallyard.jobs.common import register
-from recallyard.jobs.quarantine import quarantine_refused
+from recallyard.functions.text import utc_time
+from recallyard.jobs import enrolments
+from recallyard.jobs.common import in_turn, register
+from recallyard.jobs.quarantine import earlier_attempt, quarantine_findings, quarantine_refused
 from recallyard.jobs.runs import Counts, Run
-from recallyard.models import repairs
+from recallyard.models import rejects, repairs
 from recallyard.models.enrolments import PAIR_KEYS
 from recallyard.operators.screening import Screened
 from recallyard.schemas import (
+    CAMPAIGN_DEALERS,
     DEALER_DIMENSION,
+    DEALER_REJECTS,
     ENROLMENT_FACT,
+    ORDER_PLACES,
     RECALL_CAMPAIGNS,
     REPAIR_FACT,
     REPAIR_FEED,
@@ -24,7 +28,7 @@ from recallyard.schemas import (
 from recallyard.session import side_by_side
 from recallyard.settings import Provenance
 from recallyard.sources.scratch import materialize
-from recallyard.sources.tables import Written, retry_on_conflict
+from recallyard.sources.tables import Written
 from recallyard.sources.warehouse import Warehouse
 
 
@@ -33,7 +37,7 @@ def quarantine_malformed(warehouse: Warehouse, run: Run, delivery: Screened) ->
     quarantine_refused(warehouse, run, delivery, REPAIR_FEED, Provenance.REPAIR_CHANGES)
 
 
-@retry_on_conflict
+@in_turn
 def register_orders(
     warehouse: Warehouse, run: Run, feed: DataFrame, rebuild: bool = False
 ) -> Counts:
@@ -41,9 +45,8 @@ def register_orders(
 
     `rebuild` numbers all orders afresh instead, which invalidates the keys in a stored fact.
     """
-    new_keys = partial(repairs.new_order_keys, feed)
-    added = register(warehouse.table(REPAIR_REGISTRY), run, "repair_order_id", new_keys, rebuild)
-    return Counts.derived(added)
+    registry = warehouse.table(REPAIR_REGISTRY)
+    return Counts.derived(register(registry, run, feed, repairs.new_order_keys, rebuild))
 
 
 def register_delivery(warehouse: Warehouse, run: Run, delivery: Screened) -> Counts:
@@ -51,14 +54,46 @@ def register_delivery(warehouse: Warehouse, run: Run, delivery: Screened) -> Cou
     return Counts(delivery.total, register_orders(warehouse, run, delivery.rows).loaded)
 
 
-def _registered(registry: DataFrame, changes: DataFrame) -> DataFrame:
-    """The ids and keys of the orders that the changes are about."""
-    ids = changes.select("repair_order_id").distinct()
-    keys = registry.select("repair_order_id", "repair_order_key")
-    return keys.join(ids, "repair_order_id", "left_semi")
+def with_order_keys(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """The latest of some changes to each registered order, with the order's key."""
+    registry = warehouse.table(REPAIR_REGISTRY).read_alongside(changes)
+    return repairs.with_keys(repairs.latest_state(changes), registry)
 
 
-@retry_on_conflict
+def _places_of(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    """Every start date and enrolment that these orders have had in the fact."""
+    places = warehouse.table(ORDER_PLACES).read_alongside(orders)
+    return places.join(orders.select("repair_order_key"), "repair_order_key", "left_semi")
+
+
+@in_turn
+def store_fact_rows(
+    warehouse: Warehouse,
+    run: Run,
+    rows: DataFrame,
+    instead_of: DataFrame | None = None,
+    since: date | None = None,
+) -> Written:
+    """Upsert fact rows, reading only the months in which their orders lie or have lain.
+
+    `instead_of` are orders, these among them, that lose their stored row in any case.
+    """
+    fact, places = warehouse.table(REPAIR_FACT), warehouse.table(ORDER_PLACES)
+    rows, months = materialize(REPAIR_FACT.conform(rows, run.now)), None
+    if places.is_empty:
+        # A fact that was imported has no places yet.
+        places.append(fact.read().union(rows))
+    else:
+        known = _places_of(warehouse, rows if instead_of is None else instead_of)
+        months, _ = side_by_side(
+            warehouse.spark,
+            lambda: fact.partitions_of(known),
+            lambda: places.append(rows.join(known, ORDER_PLACES.columns, "left_anti")),
+        )
+    return fact.upsert(rows, delete=instead_of, since=since, elsewhere=months)
+
+
+@in_turn
 def merge_orders(
     warehouse: Warehouse,
     run: Run,
@@ -66,45 +101,81 @@ def merge_orders(
     window_days: int | None = None,
     drop_unresolved: bool = False,
 ) -> Written:
-    """Upsert the present state of some registered orders into the fact.
+    """Upsert the present state of some orders, as `with_order_keys` gives it, into the fact.
 
     An order whose campaign, dealer or vehicle is unknown keeps any stored row, or loses it with
     `drop_unresolved`. With `window_days`, only stored rows that started that recently can match,
     so an older order is inserted a second time.
     """
-    fact = warehouse.table(REPAIR_FACT)
-    registry, delete = warehouse.read(REPAIR_REGISTRY), None
-    if drop_unresolved:
-        registry = delete = materialize(_registered(registry, orders))
     lookups = (RECALL_CAMPAIGNS, DEALER_DIMENSION, VEHICLE_GOLDEN)
-    rows = repairs.fact_rows(orders, registry, *map(warehouse.read, lookups))
-    return fact.upsert(rows, run.now, delete=delete, since=run.days_back(window_days))
+    rows = repairs.fact_rows(orders, *map(warehouse.read, lookups))
+    instead_of = orders if drop_unresolved else None
+    return store_fact_rows(warehouse, run, rows, instead_of, run.days_back(window_days))
+
+
+@in_turn
+def merge_and_sync(
+    warehouse: Warehouse, run: Run, orders: DataFrame, drop_unresolved: bool = False
+) -> Written:
+    """`merge_orders`, then sync the completions of every enrolment that they have belonged to."""
+    written = merge_orders(warehouse, run, orders, drop_unresolved=drop_unresolved)
+    if warehouse.has(ENROLMENT_FACT):
+        pairs = _places_of(warehouse, orders).select(*PAIR_KEYS)
+        enrolments.sync_completions(warehouse, run, pairs)
+    return written
+
+
+def changes_after(delivery: Screened, mark: datetime) -> DataFrame:
+    """A delivery's well-formed changes made after the mark, still as text."""
+    return delivery.accepted.where(utc_time(F.col("last_modified_date")) > mark)
 
 
+@in_turn
 def load_changes(
-    warehouse: Warehouse,
-    run: Run,
-    delivery: Screened,
-    mark: datetime,
-    window_days: int | None = None,
+    warehouse: Warehouse, run: Run, delivery: Screened, mark: datetime, sync: bool = False
 ) -> Counts:
-    """Load each registered order's latest change after the mark, and quarantine malformed ones."""
-    changes = repairs.convert(delivery.accepted).where(F.col("last_modified_date") > mark)
+    """Load each registered order's latest change after the mark; see `quarantine_delivery`.
+
+    With `sync`, the completions of just these orders' enrolments are then brought up to date.
+    """
+
+    def load() -> int:
+        orders = with_order_keys(warehouse, repairs.convert(changes_after(delivery, mark)))
+        if not sync:
+            return merge_orders(warehouse, run, orders).count
+        return merge_and_sync(warehouse, run, materialize(orders)).count
+
     loaded, _ = side_by_side(
-        warehouse.spark,
-        lambda: merge_orders(warehouse, run, repairs.latest_state(changes), window_days),
-        lambda: quarantine_malformed(warehouse, run, delivery),
+        warehouse.spark, load, lambda: quarantine_delivery(warehouse, run, delivery, mark)
     )
-    return Counts(delivery.total, loaded.count, delivery.refusals)
+    return Counts(delivery.total, loaded, delivery.refusals)
+
 
+@in_turn
+def quarantine_delivery(warehouse: Warehouse, run: Run, delivery: Screened, mark: datetime) -> None:
+    """Quarantine the malformed changes and, once dealers are listed, check the assignments."""
+    quarantine_malformed(warehouse, run, delivery)
+    if warehouse.has(CAMPAIGN_DEALERS) and delivery.total:
+        attempted = earlier_attempt(warehouse, run, DEALER_REJECTS.name, delivery.rows)
+        check_assignments(warehouse, run, changes_after(delivery, mark), attempted)
 
-def touched_pairs(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
-    """The enrolments whose completion some loaded changes can affect.
 
-    Those are the ones that the orders belong to now, and any that an order completed before it
-    moved to another enrolment or left the fact.
+@in_turn
+def check_assignments(
+    warehouse: Warehouse, run: Run, changes: DataFrame, attempted: date | None = None
+) -> Counts:
+    """Quarantine the orders whose dealer should not be doing the work, by their latest change.
+
+    `changes` are well-formed and still text. The finding does not keep an order out of the fact.
     """
-    links = warehouse.read(REPAIR_FACT).select(*PAIR_KEYS, "repair_order_key")
-    links = links.union(warehouse.read(ENROLMENT_FACT).select(*PAIR_KEYS, "appointment_key"))
-    changed = _registered(warehouse.read(REPAIR_REGISTRY), changes)
-    return links.join(changed, "repair_order_key", "left_semi").select(*PAIR_KEYS)
+    failing = rejects.assignment_rejects(
+        changes,
+        warehouse.read(DEALER_DIMENSION).where("is_current"),
+        warehouse.read(CAMPAIGN_DEALERS),
+        warehouse.read(RECALL_CAMPAIGNS),
+        warehouse.read(VEHICLE_GOLDEN),
+    )
+    count = quarantine_findings(
+        warehouse, run, DEALER_REJECTS, failing, attempted, source_pipeline=Provenance.ASSIGNMENTS
+    ).count
+    return Counts(extracted=count, loaded=0, rejected=count)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from recallyard.functions.calendar import Holidays, register_sql_functions
+from recallyard.jobs.common import in_turn
 from recallyard.jobs.runs import Counts, Run
 from recallyard.models import dates, lineage
 from recallyard.schemas import (
@@ -17,7 +18,6 @@ from recallyard.schemas import (
     VEHICLE_GOLDEN,
 )
 from recallyard.settings import FIRST_FISCAL_MONTH, HOLIDAYS
-from recallyard.sources.tables import retry_on_conflict
 from recallyard.sources.warehouse import Warehouse
 
 
@@ -34,19 +34,19 @@ def _lineage(warehouse: Warehouse) -> DataFrame:
 
 def lineage_report(warehouse: Warehouse) -> DataFrame:
     """The lineage report over the tables as they stand now, also offered as a SQL view."""
-    report = _lineage(warehouse).drop("repair_order_key")
+    report = _lineage(warehouse)
     report.createOrReplaceTempView(lineage.VIEW_NAME)
     return report
 
 
-@retry_on_conflict
+@in_turn
 def refresh_snapshot(warehouse: Warehouse, run: Run) -> Counts:
     """Replace the stored copy of the report. Readers keep the earlier copy until this is done."""
     written = warehouse.table(LINEAGE_SNAPSHOT).replace(_lineage(warehouse), run.now)
     return Counts.derived(written)
 
 
-@retry_on_conflict
+@in_turn
 def rebuild_calendar(
     warehouse: Warehouse,
     run: Run,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from recallyard.schemas import BATCH_LOG
 from recallyard.sources.scratch import scratch_scope
-from recallyard.sources.tables import Written, retry_on_conflict
+from recallyard.sources.tables import Written
 from recallyard.sources.warehouse import Warehouse
 
 
@@ -98,14 +98,12 @@ class _LogEntry:
     def __init__(self, warehouse: Warehouse, now: datetime):
         self.warehouse, self.now = warehouse, now
         self.values: dict[str, Any] = {}
-        self.folders: list[str] = []
 
-    @retry_on_conflict
     def record(self, **changes: Any) -> None:
-        log = self.warehouse.table(BATCH_LOG)
-        values = {"batch_id": log.last_key + 1, **self.values, **changes}
-        self.folders = log.put([values], self.now, instead_of=self.folders).folders
-        self.values = values
+        with self.warehouse.turn(BATCH_LOG):
+            log = self.warehouse.table(BATCH_LOG)
+            self.values = {"batch_id": log.last_key + 1, **self.values, **changes}
+            log.put([self.values], self.now)
 
 
 def with_rows_skipped(log: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def from_files_after(feed: DataFrame, mark: date) -> DataFrame:
     return feed.where(file_date() > mark)
 
 
-def _is_valid() -> Column:
+def is_valid() -> Column:
     return has_content(F.col("dealer_id")) & strict_date(F.col("load_date")).isNotNull()
 
 
@@ -65,11 +65,11 @@ def _findings() -> Column:
 def screen_records(feed: DataFrame) -> Screened:
     """Refuse records with a blank id or an unreadable load date, and track the file date."""
     reason = F.concat(F.coalesce("dealer_id", F.lit("<null>")), F.lit(": "), _findings())
-    return screen(feed, F.when(~_is_valid(), reason), utc_midnight(file_date()))
+    return screen(feed, F.when(~is_valid(), reason), utc_midnight(file_date()))
 
 
 def _valid_records(feed: DataFrame) -> DataFrame:
-    return feed.where(_is_valid()).withColumns(
+    return feed.where(is_valid()).withColumns(
         {"validation_errors": _findings(), "load_date": F.col("load_date").try_cast("date")}
     )
 

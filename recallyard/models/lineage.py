@@ -1,10 +1,11 @@
 """The lineage report: campaign, vehicle, repair, dealer and the dealer's parent in one row."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from recallyard.models.campaigns import active
 from recallyard.models.enrolments import PAIR_KEYS
-from recallyard.operators.joins import lookup
+from recallyard.operators.joins import repeat_rows
 from recallyard.schemas import LINEAGE_SNAPSHOT
 
 VIEW_NAME = "recall_lineage"
@@ -27,23 +28,27 @@ def recall_lineage(
     """
     running = active(campaigns)
     vehicles = golden.select("vehicle_golden_key", "vehicle_id", "make", "model", "model_year")
-    enrolled = lookup(enrolments, running, ["campaign_key"], "left_semi")
-    enrolled = lookup(enrolled, vehicles, ["vehicle_golden_key"])
-
     parents = ancestors.where("depth = 1").selectExpr(
         "dealer_id", "depth AS dealer_hierarchy_depth", "ancestor_id AS root_dealer_id"
     )
     workshops = dealers.select(
         "dealer_key", "dealer_id", "dealer_name", "region_code", "country_code"
     ).join(parents, "dealer_id", "left")
-    # Dealers are joined to repairs, not to the result, where most dealer keys would be null.
-    visits = repairs.select(*PAIR_KEYS, "dealer_key", "repair_order_key")
-    visits = lookup(visits, running, ["campaign_key"], "left_semi")
-    visits = lookup(visits, workshops, ["dealer_key"], "left")
 
-    # Spark splits a skewed right side only in an inner join, so the left join is made in two parts.
-    # Both read the same shuffle of the enrolments. The wide campaign texts are added last.
-    repaired = enrolled.join(visits, PAIR_KEYS)
-    waiting = enrolled.join(visits.select(*PAIR_KEYS).distinct(), PAIR_KEYS, "left_anti")
-    traced = repaired.unionByName(waiting, allowMissingColumns=True).join(running, "campaign_key")
-    return traced.withColumnRenamed("status", "enrolment_status").select(*COLUMNS)
+    # Spark cannot split the right side of a left join. So the repairs are counted first, which
+    # leaves even the busiest enrolment one row per dealer, and are repeated afterwards.
+    visits = (
+        repairs.join(running, "campaign_key", "left_semi")
+        .groupBy(*PAIR_KEYS, "dealer_key")
+        .agg(F.count("*").alias("copies"))
+        .join(workshops, "dealer_key", "left")
+    )
+    shown = ("status AS enrolment_status", "enrolment_date", "appointment_key", "days_to_repair")
+    traced = (
+        enrolments.selectExpr(*PAIR_KEYS, *shown)
+        .join(running, "campaign_key", "left_semi")
+        .join(vehicles, "vehicle_golden_key")
+        .join(visits, PAIR_KEYS, "left")
+        .fillna(1, ["copies"])
+    )
+    return repeat_rows(traced, "copies").join(running, "campaign_key").select(*COLUMNS)

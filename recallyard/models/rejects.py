@@ -1,18 +1,18 @@
-"""Rows on their way into the quarantine, and out of it again."""
+"""Rows on their way into the quarantine."""
 
-from datetime import datetime
+from datetime import date
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recallyard.functions.payload import decode_payload, encode_payload
-from recallyard.functions.text import first_that_applies, strict_date, tidy_id
-from recallyard.functions.times import utc_day
+from recallyard.functions.payload import encode_payload
+from recallyard.functions.text import first_that_applies
+from recallyard.models import repairs
 from recallyard.models.campaigns import with_campaign_key
 from recallyard.models.vehicles import is_complete
 from recallyard.operators.joins import lookup
-from recallyard.schemas import ENROLMENT_FEED, REPAIR_FEED
+from recallyard.schemas import OWNERSHIP_EXTRACT, REPAIR_FEED
 
 ASSIGNMENT_PROBLEMS = {
     "INVALID_DEALER": "The dealer has no current version in the dealer dimension.",
@@ -29,10 +29,11 @@ def orphan_rejects(reconciled: DataFrame) -> DataFrame:
     return orphans.select(reason.alias("reject_reason"), payload.alias("raw_row_data"))
 
 
-def _flag_known(rows: DataFrame, known: DataFrame, keys: list[str], flag: str) -> DataFrame:
-    """Add whether each row's keys occur in `known`. Repeats there do not multiply rows."""
-    distinct = known.select(*keys).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, distinct, keys, "left").fillna(False, [flag])
+def late_corrections(refused: DataFrame, since: date) -> DataFrame:
+    """One reject per ownership interval that a windowed merge has refused."""
+    reason = F.lit(f"The stored interval started before {since} and can no longer be corrected")
+    payload = encode_payload([f"incoming.{name}" for name in OWNERSHIP_EXTRACT.columns])
+    return refused.select(reason.alias("reject_reason"), payload.alias("raw_row_data")).distinct()
 
 
 def assignment_problems(orders: DataFrame, dealers: DataFrame, listings: DataFrame) -> DataFrame:
@@ -54,13 +55,18 @@ def assignment_problems(orders: DataFrame, dealers: DataFrame, listings: DataFra
 
 
 def assignment_rejects(
-    orders: DataFrame,
+    changes: DataFrame,
     dealers: DataFrame,
     listings: DataFrame,
     campaigns: DataFrame,
     golden: DataFrame,
 ) -> DataFrame:
-    """One dealer reject per order with an assignment problem, holding the whole order."""
+    """One dealer reject per order whose latest change has an assignment problem.
+
+    `changes` are well-formed and still text. The reject holds the change as it was delivered.
+    """
+    delivered = changes.withColumn("delivered", F.struct(*REPAIR_FEED.columns))
+    orders = repairs.latest_state(repairs.convert(delivered, "delivered"))
     failing = assignment_problems(orders, dealers, listings).where("reject_code IS NOT NULL")
     failing = with_campaign_key(failing, campaigns, "left")
     vehicles = golden.select("vehicle_id", "vehicle_golden_key")
@@ -68,7 +74,7 @@ def assignment_rejects(
     return lookup(failing, vehicles, ["vehicle_id"], "left").withColumns(
         {
             "reject_description": wording[F.col("reject_code")],
-            "raw_row_data": encode_payload(REPAIR_FEED.columns),
+            "raw_row_data": encode_payload(["delivered.*"]),
         }
     )
 
@@ -76,72 +82,3 @@ def assignment_rejects(
 def is_open() -> Column:
     """Whether a reject is still waiting to be reprocessed."""
     return ~F.col("reprocessed_flag").eqNullSafe(True)
-
-
-def is_recovered() -> Column:
-    """Whether a reject has passed its second check."""
-    return F.col("outcome") == "RECOVERED"
-
-
-def _with_outcome(checked: DataFrame, problem: Column, now: datetime) -> DataFrame:
-    """Name the `outcome` of a second check, and mark the rejects that pass it as reprocessed."""
-    return checked.withColumn("outcome", F.coalesce(problem, F.lit("RECOVERED"))).withColumns(
-        {
-            "reprocessed_flag": F.when(is_recovered(), True).otherwise(F.col("reprocessed_flag")),
-            "reprocessed_at": F.when(is_recovered(), now).otherwise(F.col("reprocessed_at")),
-        }
-    )
-
-
-def recheck_exports(
-    rejects: DataFrame, master: DataFrame, campaigns: DataFrame, now: datetime
-) -> DataFrame:
-    """Decode the open enrolment rejects, tidy their ids and check them again.
-
-    Returns each one's `reject_id`, `outcome` and reprocessing columns beside the export it holds.
-    An export whose own date is unreadable counts as made on the day it was rejected.
-    """
-    decoded = rejects.where((F.col("source_table") == ENROLMENT_FEED.name) & is_open()).select(
-        "reject_id",
-        "rejected_at",
-        "reprocessed_flag",
-        "reprocessed_at",
-        decode_payload(F.col("raw_row_data"), ENROLMENT_FEED.columns).alias("export"),
-    )
-    exported = F.coalesce(strict_date(F.col("extract_date")), utc_day(F.col("rejected_at")))
-    tidied = decoded.select("*", "export.*").withColumns(
-        {
-            "vehicle_id": tidy_id(F.col("vehicle_id")),
-            "campaign_id": tidy_id(F.col("campaign_id")),
-            "enrolment_date": strict_date(F.col("enrolment_date")),
-            "extract_date": exported,
-        }
-    )
-    checked = _flag_known(tidied, master, ["vehicle_id"], "known_vehicle")
-    checked = _flag_known(checked, campaigns, ["campaign_id"], "known_campaign")
-    problems = {
-        "UNREADABLE": F.col("export").isNull(),
-        "UNKNOWN_VEHICLE": ~F.col("known_vehicle"),
-        "UNKNOWN_CAMPAIGN": ~F.col("known_campaign"),
-        "BAD_DATE": F.col("enrolment_date").isNull(),
-    }
-    return _with_outcome(checked, first_that_applies(problems), now).select(
-        "reject_id", "outcome", "reprocessed_flag", "reprocessed_at", *ENROLMENT_FEED.columns
-    )
-
-
-def recheck_assignments(
-    rejects: DataFrame, dealers: DataFrame, listings: DataFrame, now: datetime
-) -> DataFrame:
-    """Tidy the ids of the open dealer rejects and check them against the present dealers."""
-    order = decode_payload(F.col("raw_row_data"), ["campaign_id"])
-    tidied = rejects.where(is_open()).select(
-        "reject_id",
-        "repair_order_id",
-        tidy_id(order["campaign_id"]).alias("campaign_id"),
-        tidy_id(F.col("dealer_id")).alias("dealer_id"),
-        "reprocessed_flag",
-        "reprocessed_at",
-    )
-    checked = assignment_problems(tidied, dealers, listings)
-    return _with_outcome(checked, F.col("reject_code"), now).drop("reject_code")

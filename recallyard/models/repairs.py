@@ -55,9 +55,9 @@ def screen_changes(feed: DataFrame) -> Screened:
     return screen(feed, reason, utc_time(F.col("last_modified_date")))
 
 
-def convert(accepted: DataFrame) -> DataFrame:
-    """Changes that have passed screening, with their values converted."""
-    return accepted.select(*REPAIR_FEED.columns).withColumns(
+def convert(accepted: DataFrame, *kept: str) -> DataFrame:
+    """Changes that have passed screening, with their values converted, and the `kept` columns."""
+    return accepted.select(*REPAIR_FEED.columns, *kept).withColumns(
         {
             "qc_pass_flag": F.col("qc_pass_flag") == "Y",
             "repair_start_date": F.col("repair_start_date").try_cast("date"),
@@ -70,9 +70,23 @@ def convert(accepted: DataFrame) -> DataFrame:
     )
 
 
+def convert_leniently(changes: DataFrame) -> DataFrame:
+    """Convert any changes, malformed values to null, and add whether each is `well_formed`."""
+    readable = {
+        name: F.when(form(F.col(name)).isNotNull(), F.col(name)) for name, form in _FORMS.items()
+    }
+    checked = changes.withColumn("well_formed", _reject_reason() == "").withColumns(readable)
+    return convert(checked, *[name for name in checked.columns if name not in REPAIR_FEED.columns])
+
+
+def well_formed(feed: DataFrame) -> DataFrame:
+    """The changes that would pass screening, still as text."""
+    return feed.where(_reject_reason() == "")
+
+
 def typed_changes(feed: DataFrame) -> DataFrame:
     """Screen and convert in one lazy step, for callers that have no use for the refused rows."""
-    return convert(feed.where(_reject_reason() == ""))
+    return convert(well_formed(feed))
 
 
 def latest_state(changes: DataFrame, **measures: Column) -> DataFrame:
@@ -108,20 +122,20 @@ def new_order_keys(feed: DataFrame, registry: DataFrame, last_key: int) -> DataF
     )
 
 
+def with_keys(orders: DataFrame, registry: DataFrame) -> DataFrame:
+    """The registered orders with their `repair_order_key`."""
+    return orders.join(registry.select("repair_order_id", "repair_order_key"), "repair_order_id")
+
+
 def fact_rows(
-    orders: DataFrame,
-    registry: DataFrame,
-    campaigns: DataFrame,
-    dealers: DataFrame,
-    golden: DataFrame,
+    orders: DataFrame, campaigns: DataFrame, dealers: DataFrame, golden: DataFrame
 ) -> DataFrame:
     """The orders whose campaign, current dealer and golden vehicle are known, with their keys.
 
     `business_days_taken` has always held calendar days, and reports rely on that. The true count
     is `functions.calendar.working_days_between`.
     """
-    keyed = orders.join(registry.select("repair_order_id", "repair_order_key"), "repair_order_id")
-    keyed = with_campaign_key(keyed, campaigns)
+    keyed = with_campaign_key(orders, campaigns)
     current_dealers = dealers.where("is_current").select("dealer_id", "dealer_key")
     keyed = lookup(keyed, current_dealers, ["dealer_id"])
     keyed = lookup(keyed, golden.select("vehicle_id", "vehicle_golden_key"), ["vehicle_id"])

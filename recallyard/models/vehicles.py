@@ -2,13 +2,14 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recallyard.operators.checks import CheckFailed
 from recallyard.operators.history import History
 from recallyard.operators.joins import lookup, stack
 from recallyard.operators.latest import latest_per_key
-from recallyard.operators.merge import replace_by_key
+from recallyard.operators.merge import number_new_rows
 from recallyard.operators.ordered import number_rows
 from recallyard.schemas import (
     OWNERSHIP_EXTRACT,
@@ -16,7 +17,7 @@ from recallyard.schemas import (
     VEHICLE_MASTER,
     VEHICLE_OWNERSHIP,
 )
-from recallyard.sources.scratch import materialize
+from recallyard.sources.scratch import materialize_measuring
 
 BUILDS = History("vehicle_key", "vehicle_id")
 OWNERS = History(
@@ -103,9 +104,7 @@ def new_intervals(extract: DataFrame, mark: date) -> DataFrame:
     natural = [OWNERS.entity, OWNERS.start]
     usable = extract.where(F.col(OWNERS.entity).isNotNull() & (F.col(OWNERS.start) > mark))
     order = [name for name in OWNERSHIP_EXTRACT.columns if name not in natural]
-    return latest_per_key(usable, natural, order).withColumnRenamed(
-        "customer_key", "current_owner_customer_key"
-    )
+    return latest_per_key(usable, natural, order)
 
 
 def ownership_changes(
@@ -115,36 +114,59 @@ def ownership_changes(
     now: datetime,
     since: date | None = None,
 ) -> DataFrame:
-    """The ownership rows that change when `new_intervals` are merged into the history.
+    """The ownership rows that are met or changed when `new_intervals` are merged into the history.
+
+    `merge_action` is INSERTED for an interval without a stored row of its vehicle and start, and
+    such a row is UPDATED. It keeps its end if the interval brings none, so a resent row never
+    reopens a closed one. If it started before `since` it is REFUSED: it takes nothing from the
+    interval, which is left in `incoming`. Then every open row, KEPT ones too, ends where the
+    vehicle's next open row starts, and every flag is set to agree with its end.
 
-    An interval replaces the stored one with its vehicle and start, unless that start is before
-    `since`. It keeps the stored end if it brings none, so a resent row never reopens a closed one.
-    Then every open row ends where the vehicle's next open row starts, and every flag is set to
-    agree with its end. `is_merged` tells the incoming rows from those that were only adjusted.
+    Fails if a vehicle would be left with two current owners.
     """
     natural = [OWNERS.entity, OWNERS.start]
-    end = F.col(OWNERS.end)
-    matchable = stored if since is None else stored.where(F.col(OWNERS.start) >= since)
-    matched = intervals.join(
-        matchable.select(*natural, OWNERS.key, end.alias("_stored_end")), natural, "left"
-    ).withColumn(OWNERS.end, F.coalesce(end, "_stored_end"))
-    merged = VEHICLE_OWNERSHIP.conform(number_rows(matched, OWNERS.key, natural, last_key), now)
-
+    end, is_stored = F.col(OWNERS.end), F.col(OWNERS.key).isNotNull()
+    action = (
+        F.when(F.col("incoming").isNull(), "KEPT")
+        .when(~is_stored, "INSERTED")
+        .when(F.col(OWNERS.start) < F.lit(since), "REFUSED")
+        .otherwise("UPDATED")
+    )
+    new = {name: F.col(f"incoming.{name}") for name in intervals.columns if name not in natural}
+    new["current_owner_customer_key"] = new.pop("customer_key")
+    new[OWNERS.end] = F.coalesce(new[OWNERS.end], end)
+    for name in ("source_system", "loaded_at"):
+        new[name] = VEHICLE_OWNERSHIP.field(name).default_value(now)
+    is_merged = F.col("merge_action").isin("INSERTED", "UPDATED")
+    is_met = F.col("merge_action") != "KEPT"
     # A stored row that is closed, and flagged so, can change only by being replaced.
-    unsettled = stored.where(end.isNull() | ~F.col(OWNERS.flag).eqNullSafe(False))
-    still_open = replace_by_key(unsettled, merged, [OWNERS.key]).where(end.isNull())
-    handovers = materialize(OWNERS.successions(still_open))
-
-    new_end = F.coalesce(end, "next_start")
-    unchanged = new_end.eqNullSafe(end) & F.col(OWNERS.flag).eqNullSafe(end.isNull())
-    adjusted = lookup(unsettled, handovers, natural, "left").where(~unchanged)
-    changes = replace_by_key(
-        adjusted.withColumn("is_merged", F.lit(False)),
-        lookup(merged, handovers, natural, "left").withColumn("is_merged", F.lit(True)),
-        [OWNERS.key],
+    merged = (
+        stored.join(intervals.select(*natural, F.struct("*").alias("incoming")), natural, "full")
+        .withColumn("merge_action", action)
+        .where(is_met | end.isNull() | ~F.col(OWNERS.flag).eqNullSafe(False))
+        .withColumns({name: F.when(is_merged, new[name]).otherwise(F.col(name)) for name in new})
+    )
+
+    newest_first = Window.partitionBy(OWNERS.entity).orderBy(F.unix_date(OWNERS.start).desc())
+    later = newest_first.rangeBetween(Window.unboundedPreceding, -1)
+    new_end = F.coalesce(end, F.min(F.when(end.isNull(), F.col(OWNERS.start))).over(later))
+    interval = F.struct(OWNERS.end, OWNERS.flag)
+    closed = merged.withColumns(
+        {
+            "_before": interval,
+            "_open_rows": F.count_if(end.isNull()).over(newest_first),
+            OWNERS.end: new_end,
+            OWNERS.flag: new_end.isNull(),
+        }
+    )
+    contested = F.col(OWNERS.flag) & (F.col("_open_rows") > 1)
+    changes, seen = materialize_measuring(
+        closed.where(is_met | contested | ~interval.eqNullSafe(F.col("_before"))).drop("_before"),
+        contested=F.min(F.when(contested, F.col(OWNERS.entity))),
     )
-    closed = changes.withColumns({OWNERS.end: new_end, OWNERS.flag: new_end.isNull()})
-    return closed.select(*stored.columns, "is_merged")
+    if seen["contested"] is not None:
+        raise CheckFailed(f"Vehicle {seen['contested']!r} would have several current owners")
+    return number_new_rows(changes.drop("_open_rows"), OWNERS.key, natural, last_key)
 
 
 def _best_changes(changes: DataFrame, keys: list[str]) -> DataFrame:

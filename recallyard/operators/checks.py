@@ -53,12 +53,6 @@ def several_current(history: DataFrame, entity: str, flag: str, start: str) -> D
     )
 
 
-def require_single_current(history: DataFrame, entity: str, flag: str, start: str) -> None:
-    """Raise if any entity has more than one row flagged current. Having none is allowed."""
-    if example := several_current(history, entity, flag, start).first():
-        raise CheckFailed(f"{entity} {example[entity]!r} has {example.current_rows} current rows")
-
-
 def field_violations(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:
     """In one pass, count the values that break each required-value and length rule.
 

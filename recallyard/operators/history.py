@@ -63,7 +63,8 @@ class History:
         new key. The entity's versions are then chained anew, so a back-dated one falls into place.
         """
         natural = [self.entity, self.start]
-        merged = with_surrogate_keys(incoming, stored, natural, self.key, last_key)
+        known = stored.select(*natural, self.key)
+        merged = with_surrogate_keys(incoming, known, natural, self.key, last_key)
         interval = F.struct(self.end, self.flag)
         siblings = (
             stored.join(merged.select(self.entity), self.entity, "left_semi")
@@ -82,8 +83,8 @@ class History:
         """Add the key and `columns` of the history row in force on each row's `day`.
 
         `covering_rows` counts the rows in force; of several, the latest start is taken. Only an
-        entity's distinct days meet its distinct intervals, cut to the span of those days, so the
-        length of that span bounds the comparisons however busy the entity is.
+        entity's distinct days meet its distinct intervals, a month at a time, so even the busiest
+        entity's comparisons are bounded by the calendar and spread over tasks.
         """
         rows, span = materialize_measuring(
             rows, first=F.min(day).cast("string"), last=F.max(day).cast("string")
@@ -99,9 +100,13 @@ class History:
             .agg(F.count("*").alias("_copies"), F.max(row).alias("_row"))
             .where("_since < _until")
         )
-        days = rows.select(self.entity, day).distinct()
+        days = rows.select(self.entity, day, F.trunc(day, "month").alias("_month")).distinct()
+        by_month = (
+            lookup(intervals, days.select(self.entity, "_month").distinct(), [self.entity])
+            .where("_since <= last_day(_month) AND _month < _until")
+        )
         in_force = (
-            days.join(intervals, self.entity)
+            days.join(by_month, [self.entity, "_month"])
             .where(f"_since <= {day} AND {day} < _until")
             .groupBy(self.entity, day)
             .agg(F.sum("_copies").alias("covering_rows"), F.max("_row").alias("_row"))

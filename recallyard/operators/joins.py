@@ -6,25 +6,28 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recallyard.functions.literals import long_array
-
-MAX_INLINE_VALUES = 10_000
-LANES = 1024
 COPIES_PER_CHUNK = 10_000
 
 
+def unpartitioned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, but Spark no longer knows that they are partitioned by the keys.
+
+    Adaptive execution will not split a skewed join that shares its partitioning with a neighbouring
+    step, such as a grouping by the same key. The keys pass through an identity that the optimizer
+    keeps, so a filter on them no longer lets a scan skip files.
+    """
+    return rows.withColumns({key: F.greatest(key, key) for key in keys})
+
+
 def lookup(
     rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Equi-join rows whose keys may be heavily skewed to a dimension.
+    """Equi-join rows whose keys may be heavily skewed to a dimension, stored or derived.
 
     Adaptive execution broadcasts a dimension that it measures to be small, and otherwise splits
-    oversized partitions of the rows. It will not split a join that shares its partitioning with a
-    neighbouring step, such as a dimension that was just grouped by the same key. Passing the keys
-    in and out through an identity that the optimizer keeps means the partitioning is never shared.
+    oversized partitions of the rows. Filters on the result reach the scan of the rows.
     """
-    hidden = {key: F.greatest(key, key) for key in keys}
-    return rows.join(dimension.withColumns(hidden), list(keys), how).withColumns(hidden)
+    return rows.join(unpartitioned(dimension, keys), list(keys), how)
 
 
 def join_null_safe(
@@ -41,31 +44,27 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, part: top.unionByName(part, allowMissingColumns=True), parts)
 
 
-def missing_pairs(
-    members: DataFrame, groups: DataFrame, existing: DataFrame, max_inline: int = MAX_INLINE_VALUES
-) -> DataFrame:
+def missing_pairs(members: DataFrame, groups: DataFrame, existing: DataFrame) -> DataFrame:
     """The (group, member) pairs that `existing` lacks, if every member belongs in every group.
 
-    `members` and `groups` each have one column of distinct numbers. Up to `max_inline` groups
-    travel as a constant: each member subtracts the groups it is in, and the missing pairs come
-    into being only after the last shuffle. With more groups, members are hashed into lanes and
-    meet the groups in a partitioned join.
+    `members` and `groups` each have one column of distinct values. Members are hashed into one lane
+    per shuffle partition, where they meet a copy of the groups. Each brings the list of those that
+    it is in, so that the pairs come into being only after the last shuffle.
     """
     (member,), (group,) = members.columns, groups.columns
-    few = [value for (value,) in groups.take(max_inline + 1)]
-    if len(few) > max_inline:
-        by_lane = members.withColumn("_lane", F.pmod(F.hash(member), F.lit(LANES)))
-        every_lane = groups.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
-        wanted = by_lane.join(every_lane, "_lane")
-        return wanted.join(existing, [group, member], "left_anti").select(group, member)
-
+    lanes = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     present = (
-        existing.where(F.array_contains(long_array(few), F.col(group)))
+        existing.join(groups, group, "left_semi")
         .groupBy(member)
         .agg(F.collect_set(group).alias("_present"))
     )
-    absent = F.array_except(long_array(few), F.coalesce("_present", long_array([])))
-    return members.join(present, member, "left").select(F.explode(absent).alias(group), member)
+    return (
+        members.join(present, member, "left")
+        .withColumn("_lane", F.pmod(F.xxhash64(member), F.lit(lanes)))
+        .join(groups.withColumn("_lane", F.expr(f"explode(sequence(0L, {lanes - 1}))")), "_lane")
+        .where(~F.array_contains("_present", F.col(group)).eqNullSafe(True))
+        .select(group, member)
+    )
 
 
 def repeat_rows(rows: DataFrame, copies: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:

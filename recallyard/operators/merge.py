@@ -1,33 +1,55 @@
-"""Keyed merges.
-
-A merge is computed as the rows that change, complete and with their surrogate keys. A stored table
-takes those through `Table.upsert`; `replace_by_key` gives the same next state as a DataFrame.
-A null key never matches.
-"""
+"""Keyed merges, from DataFrames to a DataFrame. A null key never matches."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recallyard.operators.ordered import number_rows
+from recallyard.sources.scratch import materialize
+
+
+def keys_of(rows: DataFrame, keys: Sequence[str], more: DataFrame | None = None) -> DataFrame:
+    """The key columns of `rows` and of `more`."""
+    return rows.select(*keys) if more is None else rows.select(*keys).union(more.select(*keys))
 
 
-def replace_by_key(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The target without any row whose key occurs in `rows`, plus `rows`."""
-    kept = target.join(rows.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(rows).select(*target.columns)
+def upsert(
+    target: DataFrame,
+    rows: DataFrame,
+    keys: Sequence[str],
+    delete: DataFrame | None = None,
+    can_match: Column | None = None,
+) -> DataFrame:
+    """The target without any row whose key occurs in `rows` or `delete`, plus `rows`.
+
+    With `can_match`, such as a window of recent dates, the target's other rows all stay. A row
+    whose stored version is one of those is then there twice.
+    """
+    leaving = keys_of(rows, keys, delete).toDF(*[f"_leaving_{key}" for key in keys])
+    matches = [F.col(key) == F.col(f"_leaving_{key}") for key in keys]
+    kept = target.join(leaving, matches + ([] if can_match is None else [can_match]), "left_anti")
+    return kept.unionByName(rows)
+
+
+def number_new_rows(
+    stored_rows: DataFrame, surrogate: str, order: Sequence[str], last_key: int
+) -> DataFrame:
+    """Fill the null keys of rows that are cheap to read twice. Only those rows are sorted."""
+    is_new = F.col(surrogate).isNull()
+    numbered = number_rows(stored_rows.where(is_new), surrogate, order, after=last_key)
+    return stored_rows.where(~is_new).unionByName(numbered)
 
 
 def with_surrogate_keys(
     rows: DataFrame, target: DataFrame, keys: Sequence[str], surrogate: str, last_key: int
 ) -> DataFrame:
-    """Give each row the surrogate key of the target row with its natural key, or a new one.
+    """Give each row the columns of the target row with its natural key, or else a new surrogate.
 
     New keys continue from `last_key` without gaps, in the order of the natural key.
     """
-    matched = rows.join(target.select(*keys, surrogate), list(keys), "left")
-    return number_rows(matched, surrogate, keys, after=last_key)
+    matched = materialize(rows.join(target, list(keys), "left"))
+    return number_new_rows(matched, surrogate, keys, last_key)
 
 
 def update_only(

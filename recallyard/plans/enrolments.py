@@ -52,7 +52,7 @@ def enrolment_windowed_merge(
     warehouse.copy(ENROLMENT_FACT)
     last_key = warehouse.table(ENROLMENT_FACT).last_key
     state = warehouse.extracts.enrolments.where(F.col("extract_date") > ENROLMENT_MARK)
-    merged = jobs.merge_state(warehouse, RUN, state, window_days).read()
+    merged = jobs.merge_state(warehouse, RUN, state, window_days).rows
 
     key = ENROLMENT_FACT.surrogate
     action = F.when(F.col(key) > last_key, "INSERTED").otherwise("UPDATED")
@@ -77,14 +77,14 @@ def enrolment_completion_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrolment fact after completed and passed repairs are written back onto it."""
     warehouse = Rehearsal(spark, data_dir)
     side_by_side(spark, warehouse.build_repair_fact, lambda: warehouse.copy(ENROLMENT_FACT))
-    jobs.sync_completions(warehouse, RUN)
+    jobs.sync_completions(warehouse, RUN, restamp=True)
     return warehouse.read(ENROLMENT_FACT)
 
 
 def enrolment_concurrent_writers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enrolment fact after the daily load and the completion sync have run at the same time.
+    """The enrolment fact after the daily load and the completion sync were started together.
 
-    Whichever finishes first, the result is that of the load followed by the sync.
+    They take turns. Whichever gets the first, the result is that of the load followed by the sync.
     """
     warehouse = _with_lookups(spark, data_dir)
     side_by_side(

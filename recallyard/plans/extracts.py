@@ -7,11 +7,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recallyard.jobs import repairs as repair_jobs
 from recallyard.jobs.runs import Run
 from recallyard.models import dealers, enrolments, repairs, vehicles
 from recallyard.schemas import (
     DEALER_DIMENSION,
     DEALER_FEED,
+    DEALER_REJECTS,
     ENROLMENT_FACT,
     ENROLMENT_FEED,
     RECALL_CAMPAIGNS,
@@ -37,8 +39,8 @@ DEALER_LOAD_MARK = DEFAULT_MARKS["dealer_feed"].date()
 ENROLMENT_MARK = DEFAULT_MARKS["enrolment_feed"].date()
 REPAIR_MARK = DEFAULT_MARKS["repair_feed"]
 
-# An extract is named after its table, but for the enrolments taken over from the old warehouse.
-_FILE_NAMES = {ENROLMENT_FACT.name: "prior_enrolments"}
+# An extract is named after its table, but for two that were taken over from the old warehouse.
+_FILE_NAMES = {ENROLMENT_FACT.name: "prior_enrolments", DEALER_REJECTS.name: "dealer_quarantine"}
 
 
 class Extracts:
@@ -98,9 +100,8 @@ class Extracts:
     def repair_fact_and_dealers(self) -> tuple[DataFrame, DataFrame]:
         """The repair fact after a first load, and the dealer dimension that its keys point into."""
         registry, dimension = side_by_side(self.spark, self.repair_registry, self.dealer_dimension)
-        orders = self.orders_after_mark
-        fact = repairs.fact_rows(orders, registry, self.campaigns, dimension, self.golden)
-        return fact, dimension
+        orders = repairs.with_keys(self.orders_after_mark, registry)
+        return repairs.fact_rows(orders, self.campaigns, dimension, self.golden), dimension
 
 
 class Rehearsal(Warehouse):
@@ -133,6 +134,12 @@ class Rehearsal(Warehouse):
         fact, _ = self.extracts.repair_fact_and_dealers()
         self.table(REPAIR_FACT).replace(fact, RUN.now)
 
+    def load_repairs(self) -> None:
+        """Register all orders and load the repair fact for the first time. Needs the lookups."""
+        repair_jobs.register_orders(self, RUN, self.extracts[REPAIR_FEED])
+        orders = repairs.with_keys(self.extracts.orders_after_mark, self.read(REPAIR_REGISTRY))
+        repair_jobs.merge_orders(self, RUN, orders)
+
     def deliver(self, feed: FeedSpec) -> DataFrame:
         """Land a feed's whole extract as CSV files, and return the records as read from those."""
         landing, rows = self.landing(feed), self.extracts[feed]

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recallyard.functions.payload import decode_payload
-from recallyard.jobs import dealers, enrolments, marks, quarantine, repairs
-from recallyard.jobs.runs import run_logged, with_rows_skipped
+from recallyard.jobs import dealers, enrolments, marks, quarantine, recovery, repairs
+from recallyard.jobs.cycles import repair_cycle
+from recallyard.jobs.runs import Counts, Run, run_logged, with_rows_skipped
 from recallyard.models.enrolments import screen_exports
-from recallyard.models.repairs import screen_changes
+from recallyard.models.repairs import screen_changes, well_formed
 from recallyard.operators.joins import stack
 from recallyard.plans.extracts import (
     DEALER_FILE_MARK,
@@ -20,6 +21,7 @@ from recallyard.plans.extracts import (
     Extracts,
     Rehearsal,
 )
+from recallyard.plans.repairs import RUN_TIMES, delivery_time, fact_by_order
 from recallyard.reports import operations as reports
 from recallyard.schemas import (
     BATCH_LOG,
@@ -27,11 +29,13 @@ from recallyard.schemas import (
     DEALER_DIMENSION,
     DEALER_FEED,
     DEALER_REJECTS,
+    DEALER_STAGING,
     ENROLMENT_FACT,
     ENROLMENT_FEED,
     FEEDS,
     OWNERSHIP_EXTRACT,
     RECALL_CAMPAIGNS,
+    RECOVERED_CHANGES,
     REJECT_LOG,
     REPAIR_FEED,
     VEHICLE_GOLDEN,
@@ -65,18 +69,18 @@ def _unpacked_rejects(warehouse: Rehearsal, fields: Sequence[str]) -> DataFrame:
     return warehouse.read(REJECT_LOG).withColumn("raw", raw)
 
 
-def _with_assignments_checked(spark: SparkSession, data_dir: str) -> Rehearsal:
-    warehouse = Rehearsal(spark, data_dir)
+def _check_all_assignments(warehouse: Rehearsal) -> None:
     warehouse.use(RECALL_CAMPAIGNS, CAMPAIGN_DEALERS)
-    warehouse.bind(DEALER_DIMENSION, warehouse.extracts.current_dealers)
-    warehouse.bind(VEHICLE_GOLDEN, warehouse.extracts.golden)
-    dealers.check_assignments(warehouse, RUN, warehouse.extracts.orders)
-    return warehouse
+    repairs.check_assignments(warehouse, RUN, well_formed(warehouse.extracts[REPAIR_FEED]))
 
 
 def dealer_assignment_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine and list the orders whose dealer is unknown, unlisted or out of its region."""
-    return _with_assignments_checked(spark, data_dir).read(DEALER_REJECTS).select(
+    warehouse = Rehearsal(spark, data_dir)
+    warehouse.bind(DEALER_DIMENSION, warehouse.extracts.current_dealers)
+    warehouse.bind(VEHICLE_GOLDEN, warehouse.extracts.golden)
+    _check_all_assignments(warehouse)
+    return warehouse.read(DEALER_REJECTS).select(
         "reject_id",
         "repair_order_id",
         "campaign_key",
@@ -89,10 +93,79 @@ def dealer_assignment_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dealer_quarantine_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dealer quarantine after three repair loads have each added to it and expired old days."""
+    warehouse = Rehearsal(spark, data_dir)
+    warehouse.use(CAMPAIGN_DEALERS)
+    side_by_side(spark, warehouse.build_lookups, lambda: warehouse.copy(DEALER_REJECTS))
+    for _ in warehouse.deliver_in_turns(REPAIR_FEED, delivery_time(), RUN_TIMES[:-1]):
+        repair_cycle(warehouse, RUN.now)
+    return warehouse.read(DEALER_REJECTS).selectExpr(
+        "reject_id",
+        "batch_id AS run_number",
+        "repair_order_id",
+        "campaign_key",
+        "vehicle_golden_key",
+        "dealer_id",
+        "reject_code",
+        "rejected_at",
+        "reprocessed_flag",
+        "reprocessed_at",
+    )
+
+
+def dealer_reject_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repair fact after the orders in the dealer quarantine that now pass are loaded again."""
+    warehouse = Rehearsal(spark, data_dir)
+    warehouse.use(CAMPAIGN_DEALERS)
+    side_by_side(spark, warehouse.build_lookups, lambda: warehouse.copy(DEALER_REJECTS))
+    warehouse.load_repairs()
+    recovery.reload_assignments(warehouse, RUN, warehouse.extracts.orders)
+    sources = warehouse.read(RECOVERED_CHANGES).select("repair_order_id", "reject_id")
+    fact = fact_by_order(warehouse).drop("last_modified_at")
+    return fact.join(sources, "repair_order_id", "left")
+
+
+def feed_reject_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome for each open reject of the repair and dealer feeds when it is replayed.
+
+    Those are the rejects in the stored log, and the rows that the feeds' own loads refuse.
+    """
+    warehouse = Rehearsal(spark, data_dir)
+    extracts = warehouse.extracts
+    warehouse.use(RECALL_CAMPAIGNS)
+    golden, feed_state, changes, records, _ = side_by_side(
+        spark,
+        lambda: materialize(extracts.golden),
+        lambda: materialize(extracts.orders),
+        lambda: screen_changes(warehouse.deliver(REPAIR_FEED)),
+        lambda: dealers.screen_new_files(warehouse.deliver(DEALER_FEED), DEALER_FILE_MARK),
+        lambda: warehouse.copy(REJECT_LOG),
+    )
+    warehouse.bind(VEHICLE_GOLDEN, golden)
+    last_stored_id = warehouse.table(REJECT_LOG).last_key
+
+    dealers.stage_records(warehouse, RUN, records)
+    dealers.publish_staged(warehouse, RUN, warehouse.read(DEALER_STAGING))
+    repairs.register_delivery(warehouse, RUN, changes)
+    repairs.load_changes(warehouse, RUN, changes, REPAIR_MARK)
+    return recovery.replay_feed_rejects(warehouse, RUN, feed_state).selectExpr(
+        f"if(reject_id <= {last_stored_id}, reject_id, NULL) AS stored_reject_id",
+        "source_table",
+        "record_id",
+        "record_date",
+        "outcome",
+        "reprocessed_flag <=> true AS reprocessed_flag",
+    )
+
+
 def dealer_reject_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome for each dealer reject when its ids are tidied and it is checked again."""
-    warehouse = _with_assignments_checked(spark, data_dir)
-    return quarantine.reprocess_assignments(warehouse, RUN).select(
+    """The outcome for each new dealer reject with its ids tidied. Those that pass are loaded."""
+    warehouse = Rehearsal(spark, data_dir)
+    warehouse.build_lookups()
+    warehouse.load_repairs()
+    _check_all_assignments(warehouse)
+    return recovery.reload_assignments(warehouse, RUN, warehouse.extracts.orders).select(
         "repair_order_id",
         "campaign_id",
         "dealer_id",
@@ -107,7 +180,7 @@ def reject_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Rehearsal(spark, data_dir)
     warehouse.use(RECALL_CAMPAIGNS, VEHICLE_MASTER)
     warehouse.copy(REJECT_LOG)
-    return quarantine.reprocess_exports(warehouse, RUN).select(
+    return recovery.reprocess_exports(warehouse, RUN).select(
         "reject_id",
         "vehicle_id",
         "campaign_id",
@@ -121,29 +194,27 @@ def reject_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three feed loads and return their log entries, which account for every input row."""
     warehouse = Rehearsal(spark, data_dir)
-
-    def registered_changes():
-        delivery = screen_changes(warehouse.deliver(REPAIR_FEED))
-        repairs.register_delivery(warehouse, RUN, delivery)
-        return delivery
-
-    dealer_files, exports, changes, *_ = side_by_side(
+    dealer_files, export_files, change_files, *_ = side_by_side(
         spark,
-        lambda: warehouse.deliver(DEALER_FEED),
-        lambda: screen_exports(warehouse.deliver(ENROLMENT_FEED)),
-        registered_changes,
+        *[partial(warehouse.deliver, feed) for feed in FEEDS],
         warehouse.build_lookups,
         lambda: warehouse.copy(ENROLMENT_FACT),
         lambda: warehouse.copy(BATCH_LOG),
     )
     last_id = warehouse.table(BATCH_LOG).last_key
 
+    def load_exports(warehouse: Rehearsal, run: Run) -> Counts:
+        return enrolments.load_exports(warehouse, run, screen_exports(export_files), ENROLMENT_MARK)
+
+    def load_changes(warehouse: Rehearsal, run: Run) -> Counts:
+        delivery = screen_changes(change_files)
+        repairs.register_delivery(warehouse, run, delivery)
+        return repairs.load_changes(warehouse, run, delivery, REPAIR_MARK)
+
     stage = partial(dealers.stage_files, landed=dealer_files, mark=DEALER_FILE_MARK)
     run_logged(warehouse, "dealer_staging_load", RUN.now, stage, Provenance.DEALER_FILES)
-    load = partial(enrolments.load_exports, delivery=exports, mark=ENROLMENT_MARK)
-    run_logged(warehouse, "enrolment_fact_load", RUN.now, load, Provenance.ENROLMENT_EXPORT)
-    load = partial(repairs.load_changes, delivery=changes, mark=REPAIR_MARK)
-    run_logged(warehouse, "repair_fact_load", RUN.now, load, Provenance.REPAIR_CHANGES)
+    run_logged(warehouse, "enrolment_fact_load", RUN.now, load_exports, Provenance.ENROLMENT_EXPORT)
+    run_logged(warehouse, "repair_fact_load", RUN.now, load_changes, Provenance.REPAIR_CHANGES)
 
     entries = warehouse.table(BATCH_LOG).read(since=RUN.today).where(F.col("batch_id") > last_id)
     return with_rows_skipped(entries).select(

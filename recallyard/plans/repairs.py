@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from contextlib import suppress
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,23 +90,34 @@ def repair_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_windowed_merge(
     spark: SparkSession, data_dir: str, window_days: int = REPAIR_WINDOW_DAYS
 ) -> DataFrame:
-    """The repair fact after two loads, if the second can only match recently started rows.
+    """The repair fact after two loads 30 days apart, if the second only matches recent starts.
 
-    An older order that changed again appears once for each load. That is the price of reading
-    only the last months of the fact, and the reason why the scheduled load uses no window.
+    Each takes what has been delivered since the one before. `merge_action` says what the second
+    did: a row is KEPT, UPDATED, INSERTED, or DUPLICATED beside the kept row of an order that
+    started before the window. That is the price of a window, and why the scheduled load has none.
     """
     warehouse = Rehearsal(spark, data_dir)
     feed = warehouse.extracts[REPAIR_FEED]
     side_by_side(spark, warehouse.build_lookups, lambda: jobs.register_orders(warehouse, RUN, feed))
 
-    run_times = RUN_TIMES[-2:]
+    first = Run(RUN.now - timedelta(days=30))
     changes = warehouse.extracts.changes.where(F.col("last_modified_date") > REPAIR_MARK)
-    is_early = F.col("last_modified_date") < run_times[0]
-    for now, made_since in zip(run_times, (is_early, ~is_early)):
-        orders = models.latest_state(changes.where(made_since))
-        jobs.merge_orders(warehouse, Run(now), orders, window_days)
-    run_number = _run_number("last_modified_at", run_times)
-    return fact_by_order(warehouse).withColumn("run_number", run_number).drop("last_modified_at")
+    is_early = (F.col("extract_timestamp") < first.now).eqNullSafe(True)
+    early = jobs.with_order_keys(warehouse, changes.where(is_early))
+    late = jobs.with_order_keys(warehouse, changes.where(~is_early))
+    stored = jobs.merge_orders(warehouse, first, early).rows
+    jobs.merge_orders(warehouse, RUN, late, window_days)
+
+    action = (
+        F.when(F.col("last_modified_at") == first.now, "KEPT")
+        .when(F.col("stored_start").isNull(), "INSERTED")
+        .when(F.col("stored_start") >= RUN.days_back(window_days), "UPDATED")
+        .otherwise("DUPLICATED")
+    )
+    fact = fact_by_order(warehouse)
+    starts = stored.selectExpr("repair_order_key", "repair_start_date AS stored_start")
+    labelled = fact.join(starts, "repair_order_key", "left").withColumn("merge_action", action)
+    return labelled.select(*fact.columns, "merge_action").drop("last_modified_at")
 
 
 def repair_cycle_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from recallyard.functions.calendar import Holidays, register_sql_functions
 from recallyard.jobs import reporting
 from recallyard.jobs.cycles import full_run
 from recallyard.jobs.enrolments import sync_completions
-from recallyard.jobs.repairs import merge_orders, register_orders
 from recallyard.jobs.runs import Run
 from recallyard.models.dealers import parents
 from recallyard.models.enrolments import apply_completions
@@ -60,20 +59,14 @@ def recall_lineage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def recall_lineage_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lineage report, first taken before any repair is loaded and refreshed after."""
     warehouse = Rehearsal(spark, data_dir)
-    extracts = warehouse.extracts
-    side_by_side(
-        spark,
-        warehouse.build_lookups,
-        lambda: warehouse.copy(ENROLMENT_FACT),
-        lambda: register_orders(warehouse, RUN, extracts[REPAIR_FEED]),
-    )
+    side_by_side(spark, warehouse.build_lookups, lambda: warehouse.copy(ENROLMENT_FACT))
     warehouse.bind(DEALER_ANCESTORS, parents(warehouse.read(DEALER_DIMENSION).where("is_current")))
     reporting.refresh_snapshot(warehouse, Run(RUN.now - SNAPSHOT_INTERVAL))
 
-    merge_orders(warehouse, RUN, extracts.orders_after_mark)
+    warehouse.load_repairs()
     sync_completions(warehouse, RUN)
     reporting.refresh_snapshot(warehouse, RUN)
-    return warehouse.read(LINEAGE_SNAPSHOT).drop("repair_order_key")
+    return warehouse.read(LINEAGE_SNAPSHOT)
 
 
 def warehouse_full_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Every feed and table of the warehouse."""
 
+from dataclasses import replace
+
 from recallyard.settings import Provenance
 from recallyard.sources.specs import RUN_TIME_DEFAULT, FeedSpec, Field, TableSpec
 
@@ -227,7 +229,7 @@ DEALER_REGISTRY = TableSpec(
         _stamp("generated_at"),
     ),
     key=("dealer_key",),
-    cluster_by=("dealer_id",),
+    hashed_by="dealer_id",
 )
 
 # One row per dealer and version.
@@ -249,7 +251,8 @@ DEALER_DIMENSION = TableSpec(
         _stamp("loaded_at"),
     ),
     key=("dealer_key",),
-    cluster_by=("dealer_id", "region_code"),
+    hashed_by="dealer_id",
+    cluster_by=("region_code",),
 )
 
 # One row per current dealer and each dealer above it.
@@ -316,13 +319,10 @@ _EXPORT_FIELDS = (
     Field("extract_date", "date", required=True),
 )
 
-# The newest export of each pair, which lets a stream tell a late export from a newer one.
+# The newest export of each pair in each load, which tells a late or recovered export from a newer
+# one. Loads only append, so the greatest of a pair's rows counts.
 LATEST_EXPORTS = TableSpec(
-    "latest_exports",
-    _EXPORT_FIELDS,
-    key=("campaign_id", "vehicle_id"),
-    layer="staging",
-    dated_by="extract_date",
+    "latest_exports", _EXPORT_FIELDS, layer="staging", hashed_by="vehicle_id"
 )
 
 # Exports rescued from the quarantine, waiting for the next enrolment load.
@@ -342,7 +342,7 @@ REPAIR_REGISTRY = TableSpec(
         _stamp("generated_at"),
     ),
     key=("repair_order_key",),
-    cluster_by=("repair_order_id",),
+    hashed_by="repair_order_id",
 )
 
 # One row per repair order, showing its latest loaded change.
@@ -370,28 +370,53 @@ REPAIR_FACT = TableSpec(
     cluster_by=("campaign_key", "dealer_key"),
 )
 
+# Each start date and enrolment that an order has had in the fact. It tells a load which months to
+# open. Keys grow with time, so the orders of one batch lie in the last few ranges.
+ORDER_PLACES = TableSpec(
+    "order_places",
+    (
+        _key("repair_order_key"),
+        Field("repair_start_date", "date", required=True),
+        _key("campaign_key"),
+        _key("vehicle_golden_key"),
+    ),
+    layer="staging",
+    ranged_by="repair_order_key",
+)
+
+_CHANGE_FIELDS = (
+    Field("repair_order_id", required=True),
+    Field("campaign_id"),
+    Field("vehicle_id"),
+    Field("dealer_id"),
+    Field("technician_id"),
+    Field("repair_status"),
+    Field("qc_pass_flag", "boolean"),
+    Field("repair_start_date", "date", required=True),
+    Field("repair_end_date", "date"),
+    Field("parts_cost", MONEY),
+    Field("labour_hours", "double"),
+    Field("last_modified_date", "timestamp", required=True),
+    Field("extract_timestamp", "timestamp"),
+)
+
 # The newest change of each order. The fact holds load times, not change times, so a stream
 # needs this to tell a late change from a newer one.
 LATEST_CHANGES = TableSpec(
     "latest_changes",
-    (
-        Field("repair_order_id", required=True),
-        Field("campaign_id"),
-        Field("vehicle_id"),
-        Field("dealer_id"),
-        Field("technician_id"),
-        Field("repair_status"),
-        Field("qc_pass_flag", "boolean"),
-        Field("repair_start_date", "date", required=True),
-        Field("repair_end_date", "date"),
-        Field("parts_cost", MONEY),
-        Field("labour_hours", "double"),
-        Field("last_modified_date", "timestamp", required=True),
-        Field("extract_timestamp", "timestamp"),
-    ),
+    (_key("repair_order_key"), *_CHANGE_FIELDS),
+    key=("repair_order_key",),
+    layer="staging",
+    ranged_by="repair_order_key",
+)
+
+# The latest change of each order that came into the fact from a quarantine, and its reject.
+RECOVERED_CHANGES = TableSpec(
+    "recovered_changes",
+    (_key("reject_id"), *_CHANGE_FIELDS),
     key=("repair_order_id",),
     layer="staging",
-    dated_by="repair_start_date",
+    hashed_by="repair_order_id",
 )
 
 # Reporting
@@ -420,10 +445,8 @@ LINEAGE_SNAPSHOT = TableSpec(
         Field("dealer_hierarchy_depth", "bigint"),
         Field("root_dealer_id"),
         _stamp("refreshed_at"),
-        # Tells equal report rows apart, so that any number of them can be spread over files.
-        Field("repair_order_key", "bigint"),
     ),
-    cluster_by=("campaign_key", "vehicle_golden_key", "repair_order_key"),
+    cluster_by=("campaign_key", "vehicle_golden_key"),
 )
 
 DATE_DIMENSION = TableSpec(
@@ -475,17 +498,17 @@ REPAIR_ACTIVITY = TableSpec(
 )
 
 # Per order and span of 14 days, the time of the first change and the whole of the last.
+# Batches only append, so a span may have a row from each batch that changed it.
 ORDER_SPANS = TableSpec(
     "order_spans",
     (
         Field("repair_order_id", required=True),
         Field("span_start", "timestamp", required=True),
         Field("first_changed_at", "timestamp", required=True),
-        *LATEST_CHANGES.fields[1:],
+        *_CHANGE_FIELDS[1:],
     ),
-    key=("repair_order_id", "span_start"),
     layer="staging",
-    dated_by="span_start",
+    hashed_by="repair_order_id",
 )
 
 # One alert per overlong silence of an unfinished order.
@@ -499,12 +522,11 @@ STALLED_ORDERS = TableSpec(
         Field("resumed_at", "timestamp"),
     ),
     key=("repair_order_id", "stalled_since"),
+    dated_by="stalled_since",
 )
 
-# Alerts, and silences still running that may become alerts as time passes.
-ORDER_SILENCES = TableSpec(
-    "order_silences", STALLED_ORDERS.fields, key=STALLED_ORDERS.key, layer="staging"
-)
+# Silences that were still too short for an alert when their order last changed.
+ORDER_SILENCES = replace(STALLED_ORDERS, name="order_silences", layer="staging")
 
 # Enrolments (without an order id) and passed repairs that the matching stream has seen.
 RECALL_EVENTS = TableSpec(
@@ -604,6 +626,7 @@ BATCH_LOG = TableSpec(
     dated_by="run_date",
     grain="day",
     retention_days=365,
+    own_turn=True,
 )
 
 FEED_MARKS = TableSpec(
@@ -614,6 +637,7 @@ FEED_MARKS = TableSpec(
         _stamp("advanced_at"),
     ),
     key=("feed_name",),
+    own_turn=True,
 )
 
 # Files that a recurring load has finished with and need not open again.
@@ -624,6 +648,14 @@ LOADED_FILES = TableSpec(
     layer="staging",
 )
 
+# Files whose records a check was about to quarantine, and when.
+CHECKED_FILES = TableSpec(
+    "checked_files",
+    (Field("check_name"), Field("landed_file"), Field("checked_on", "date")),
+    layer="staging",
+    own_turn=True,
+)
+
 FEEDS = (DEALER_FEED, ENROLMENT_FEED, REPAIR_FEED)
 
 TABLES = (
@@ -644,7 +676,9 @@ TABLES = (
     RECOVERED_EXPORTS,
     REPAIR_REGISTRY,
     REPAIR_FACT,
+    ORDER_PLACES,
     LATEST_CHANGES,
+    RECOVERED_CHANGES,
     LINEAGE_SNAPSHOT,
     DATE_DIMENSION,
     CHANGE_HISTORY,
@@ -659,4 +693,5 @@ TABLES = (
     BATCH_LOG,
     FEED_MARKS,
     LOADED_FILES,
+    CHECKED_FILES,
 )

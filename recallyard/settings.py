@@ -21,6 +21,11 @@ OWNERSHIP_WINDOW_DAYS = 180
 ENROLMENT_WINDOW_DAYS = 90
 REPAIR_WINDOW_DAYS = 60
 
+# How tables without a date are partitioned. Both are fixed once a warehouse holds data, so give a
+# large one enough buckets from the start: about one for each gigabyte of its repair registry.
+ID_BUCKETS = 8
+KEYS_PER_RANGE = 2_000_000
+
 # Yearly holidays as (month, day), and the month in which the fiscal year starts.
 HOLIDAYS = ((1, 1), (5, 1), (12, 25), (12, 26))
 FIRST_FISCAL_MONTH = 4
@@ -38,3 +43,4 @@ class Provenance:
     ENROLMENT_EXPORT = "SSIS_STREAM_B_DATAFORM"
     REPAIR_CHANGES = "SERVICE_SCHED_OLTP"
     WAREHOUSE = "DATAFORM"
+    ASSIGNMENTS = "dealer_assignment_check"

@@ -1,8 +1,10 @@
 """File and folder operations on whatever file system Spark is configured to reach.
 
-This is the only module that talks to the JVM directly. It moves names and short notes, never rows.
+This is the only module that talks to the JVM directly. It never moves rows.
 """
 
+import time
+
 from pyspark.sql import SparkSession
 
 
@@ -35,15 +37,13 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 
-    def read_text(self, path: str) -> str:
-        stream = self._hadoop.open(self._path(path))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+    def touch(self, path: str) -> None:
+        self._hadoop.setTimes(self._path(path), int(time.time() * 1000), -1)
 
-    def write_text(self, path: str, text: str) -> None:
-        self.write_bytes(path, text.encode())
+    def newest_change(self, folder: str) -> float | None:
+        """When anything directly in a folder last changed, in seconds; None if it holds nothing."""
+        entries = self._hadoop.globStatus(self._path(f"{folder}/*")) or []
+        return max((entry.getModificationTime() / 1000 for entry in entries), default=None)
 
     def write_bytes(self, path: str, content: bytes) -> None:
         """Create a file; an existing one is an error."""

@@ -1,5 +1,6 @@
 """Declarations of feeds and tables: their columns, defaults, keys and layout."""
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recallyard.functions.times import utc_day
+from recallyard.settings import ID_BUCKETS, KEYS_PER_RANGE
 
 # As a column default: the time of the run that writes the row.
 RUN_TIME_DEFAULT = object()
@@ -46,8 +48,10 @@ class Field:
 class TableSpec:
     """A stored table.
 
-    `key` identifies a row. Rows lie in one folder per `grain` of the date or timestamp column
-    `dated_by`, and are sorted by that date and then by `cluster_by`.
+    `key` identifies a row. A table is partitioned in at most one way: per `grain` of the date or
+    timestamp `dated_by`, into buckets by the id `hashed_by`, or into ranges of the number
+    `ranged_by`. Its files are sorted by that column and then by `cluster_by`. With `own_turn` it
+    can be written while a job holds the warehouse's turn.
     """
 
     name: str
@@ -56,8 +60,11 @@ class TableSpec:
     layer: Literal["staging", "warehouse"] = "warehouse"
     dated_by: str | None = None
     grain: Literal["day", "month", "year"] = "month"
+    hashed_by: str | None = None
+    ranged_by: str | None = None
     cluster_by: tuple[str, ...] = ()
     retention_days: int | None = None
+    own_turn: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -81,13 +88,53 @@ class TableSpec:
         column = F.col(self.dated_by)
         return utc_day(column) if self.field(self.dated_by).type == "timestamp" else column
 
-    def is_since(self, first: date) -> Column:
-        """Whether a row is dated on or after a day. A date literal would fail before year 1000."""
-        return self.day() >= F.lit(first.isoformat()).cast("date")
+    def is_dated(self, since: date | None, until: date | None = None, stored=False) -> Column:
+        """Whether a row is dated within the given days; for `stored` rows, by its partition too."""
+        condition = F.lit(True)
+        for bound, holds in ((since, operator.ge), (until, operator.le)):
+            if bound:
+                # A date literal would fail before the year 1000.
+                day = F.lit(bound.isoformat()).cast("date")
+                condition &= holds(self.day(), day)
+                if stored:
+                    condition &= holds(F.col(self.partition_column), self._period(day))
+        return condition
+
+    def _period(self, day: Column) -> Column:
+        return day if self.grain == "day" else F.trunc(day, self.grain)
 
-    def period(self) -> Column:
-        """The first day of the period in whose folder a row lies."""
-        return self.day() if self.grain == "day" else F.trunc(self.day(), self.grain)
+    @property
+    def partition_column(self) -> str | None:
+        if self.dated_by:
+            return f"{self.dated_by}_{self.grain}"
+        source = self.hashed_by or self.ranged_by
+        return source and f"{source}_bucket"
+
+    @property
+    def stored_ddl(self) -> str:
+        """The columns with the partition column."""
+        kind = "date" if self.dated_by else "bigint"
+        return f"{self.ddl}, {self.partition_column} {kind}" if self.partition_column else self.ddl
+
+    @property
+    def sort_order(self) -> list[str]:
+        layout = (self.dated_by, self.hashed_by, self.ranged_by, *self.cluster_by, *self.key)
+        return list(dict.fromkeys(filter(None, layout)))
+
+    def partition(self) -> Column:
+        """The value of a row's partition column."""
+        if self.dated_by:
+            return self._period(self.day())
+        if self.hashed_by:
+            return F.pmod(F.xxhash64(self.hashed_by), F.lit(ID_BUCKETS))
+        return F.expr(f"{self.ranged_by} DIV {KEYS_PER_RANGE}")
+
+    def partition_name(self) -> Column:
+        """The name of the subfolder in which a row lies, or "" if the table has none."""
+        if not self.partition_column:
+            return F.lit("")
+        value = F.coalesce(self.partition().cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+        return F.concat(F.lit(f"{self.partition_column}="), value)
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that lets the optimizer drop any join against them."""

@@ -1,121 +1,88 @@
-"""Parquet tables that a job can change without ever overwriting what others are reading.
+"""Stored tables: plain partitioned Parquet, which `spark.read.parquet` or any other tool can read.
 
-Plain Parquet cannot be updated in place, and overwriting a path that the same job reads destroys
-it. So every write goes to a new folder, and a numbered snapshot lists the folders that make up the
-table. Publishing the next snapshot is one rename: a job that stops earlier leaves the table as it
-was, and of two jobs that started from the same snapshot only one can publish.
-
-    <table>/data/<write>/<date column>_<grain>=<first day>/part-*.parquet
-    <table>/snapshots/<number>/snapshot.json
+Overwriting a path that the same job reads would destroy it. So a change is computed as the new
+content of the partitions that it touches, written beside the table, and then swapped in. A table
+has one writer at a time; see `Warehouse.turn`.
 """
 
-import json
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from contextlib import suppress
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import partial, wraps
-from itertools import count
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from recallyard.operators import merge
 from recallyard.operators.checks import CheckFailed, require_unique
 from recallyard.session import side_by_side
 from recallyard.sources.filesystem import FileSystem
+from recallyard.sources.folders import TableFolder
+from recallyard.sources.scratch import materialize_measuring
 from recallyard.sources.specs import TableSpec
 
-MAX_ATTEMPTS = 10
-
-
-class WriteConflict(RuntimeError):
-    """Another job changed the table after this one opened it."""
-
-
-def retry_on_conflict(job: Callable) -> Callable:
-    """Run a job again, on the other writer's result, whenever it loses the race to publish."""
-
-    @wraps(job)
-    def retrying(*args, **kwargs):
-        for _ in range(MAX_ATTEMPTS - 1):
-            try:
-                return job(*args, **kwargs)
-            except WriteConflict:
-                continue
-        return job(*args, **kwargs)
-
-    return retrying
+_LOG_IDS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
 class Written:
-    """The rows that a change brought into a table: how many, where, and a way to read them."""
-
-    count: int
-    folders: list[str]
-    read: Callable[[], DataFrame]
+    """The rows that a change brought into a table, and their number."""
 
-
-@dataclass(frozen=True)
-class _Draft:
-    folders: list[str]
     count: int
-    last_key: int | None
+    rows: DataFrame
 
 
 class Table:
-    """A table as it stood when it was opened, plus the changes made through this object.
+    """A table below a warehouse's root. Rows that were read are valid until its next change.
 
-    `last_key` is the largest surrogate key that the table has ever held, so new keys need no scan
-    and a deleted key is never given out again. Writing methods fill omitted columns with their
-    defaults, taking `now` as the run time.
+    Writing methods fill omitted columns with their defaults, taking `now` as the run time.
     """
 
-    def __init__(
-        self, spark: SparkSession, files: FileSystem, path: str, spec: TableSpec, made: set[str]
-    ):
-        self.spark, self.spec, self.path = spark, spec, path
-        self._files, self._made = files, made
-        self._listed: dict[tuple[str, ...], DataFrame] = {}
-        self.version = self._latest_version()
-        snapshot = json.loads(files.read_text(self._note(self.version))) if self.version else {}
-        self.folders: list[str] = snapshot.get("folders", [])
-        self._last_key: int | None = snapshot.get("last_key")
+    def __init__(self, spark: SparkSession, files: FileSystem, root: str, spec: TableSpec):
+        self.spark, self.spec, self.path = spark, spec, f"{root}/{spec.layer}/{spec.name}"
+        work, retired = (f"{root}/{area}/{spec.name}" for area in ("work", "retired"))
+        self.folder = TableFolder(files, self.path, work, retired, bool(spec.partition_column))
+        self._files = files
 
     @property
-    def last_key(self) -> int:
-        return self._last_key or 0
+    def is_empty(self) -> bool:
+        return not self.folder.partitions()
 
-    def read(self, since: date | None = None) -> DataFrame:
-        """All rows, or those dated `since` or later. Older folders are not even listed."""
-        rows = self._read(self._folders_since(since))
-        return rows if since is None else rows.where(self.spec.is_since(since))
+    @property
+    def last_key(self) -> int:
+        """The largest surrogate key ever stored, so that a deleted one is not given out again."""
+        if noted := self._files.children(f"{self.folder.work}/last_key"):
+            return int(noted[0])
+        return 0 if self.is_empty else self.read().agg(F.max(self.spec.surrogate)).first()[0] or 0
+
+    def read(self, since: date | None = None, until: date | None = None) -> DataFrame:
+        """All rows, or those dated from `since` through `until`."""
+        if self.is_empty:
+            return self.spec.empty(self.spark)
+        rows = self.spark.read.schema(self.spec.stored_ddl).parquet(self.path)
+        if since or until:
+            rows = rows.where(self.spec.is_dated(since, until, stored=True))
+        return rows.select(*self.spec.columns)
 
     def read_alongside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those periods into which `rows` fall."""
-        if not self.folders:
-            return self.read()
-        periods = rows.select(self.spec.period().cast("string")).distinct()
-        wanted = {period for (period,) in periods.collect()}
-        return self._read([folder for folder in self.folders if _period(folder) in wanted])
+        """The stored rows of just those partitions into which `rows` fall."""
+        return self._read_partitions([] if self.is_empty else self.partitions_of(rows))
 
-    def create(self) -> None:
-        """Publish an empty table with the declared schema, unless the table exists."""
-        if not self.version:
-            with suppress(WriteConflict):
-                self._publish([])
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        return {name for (name,) in rows.select(self.spec.partition_name()).distinct().collect()}
 
     def replace(self, rows: DataFrame, now: datetime | None = None) -> Written:
         """Make these rows the whole table."""
-        return self._publish([], self._write_across_periods(self.spec.conform(rows, now)))
+        rows = self.spec.conform(rows, now)
+        return Written(self._overwrite(self._spread(rows), self.folder.partitions()), rows)
 
-    def append(self, rows: DataFrame, now: datetime | None = None) -> Written:
-        """Add rows without touching any stored file."""
-        return self._publish(self.folders, self._write(self.spec.conform(rows, now)))
+    def append(self, rows: DataFrame, now: datetime | None = None, spread: bool = True) -> Written:
+        """Add rows without touching a stored file. Rows that lie in order need not be `spread`."""
+        rows = self.spec.conform(rows, now)
+        with self.folder.draft() as draft:
+            if count := self._write(self._spread(rows) if spread else rows, draft):
+                self.folder.add(draft)
+        return Written(count, rows)
 
     def upsert(
         self,
@@ -125,196 +92,104 @@ class Table:
         on: Sequence[str] | None = None,
         delete: DataFrame | None = None,
         since: date | None = None,
-        dates_fixed: bool = False,
+        elsewhere: Collection[str] | None = None,
     ) -> Written:
-        """Put rows in the place of all stored rows with their key, and insert the rest.
+        """Apply `merge.upsert` to the partitions that it changes, and leave the others alone.
 
         Rows are matched by the table's key, which must be unique among them, or by the columns
         `on`. The keys in `delete` are removed in the same step. With `since`, older stored rows
-        cannot match and are not read. Only folders that hold a replaced row are written again,
-        whichever period the replacement falls into. If no row can change its date, because that is
-        part of the key or `dates_fixed` says so, other periods are not searched.
+        cannot match. `elsewhere` names the partitions in which a match may lie besides those that
+        the rows fall into; without it, the key columns of all partitions are searched.
         """
-        new = self._write_across_periods(self.spec.conform(rows, now))
-        written = self._read(new.folders)
-        keys = written.select(*(on or self.spec.key))
-        if delete is not None:
-            keys = keys.unionByName(delete.select(*keys.columns))
-        if on or delete is not None:
-            keys = keys.distinct()
-
-        candidates = self._folders_since(since)
-        if delete is None and (dates_fixed or self.spec.dated_by in keys.columns or not new.count):
-            periods = set(map(_period, new.folders))
-            candidates = [folder for folder in candidates if _period(folder) in periods]
-        kept, _ = side_by_side(
-            self.spark,
-            lambda: self._without(keys, candidates, since),
-            lambda: require_unique(written, self.spec.key, self.spec.name),
+        spec, keys = self.spec, list(on or self.spec.key)
+        rows, seen = materialize_measuring(
+            spec.conform(rows, now), count=F.count("*"), own=F.collect_set(spec.partition_name())
         )
-        return self._publish(kept, new)
-
-    def put(
-        self, rows: Sequence[Mapping[str, Any]], now: datetime, instead_of: Collection[str] = ()
-    ) -> Written:
-        """Store a few rows of bookkeeping, given as Python values, without a shuffle or a scan.
-
-        They take the place of the folders `instead_of`, which hold their earlier versions.
-        """
+        can_match = spec.is_dated(since)
+        touched = set(seen["own"])
+        others = set(self.folder.partitions() if elsewhere is None else elsewhere) - touched
+        if others and (touched or delete is not None):
+            leaving = merge.keys_of(rows, keys, delete)
+            stored = self._read_partitions(others).where(can_match)
+            touched |= self.partitions_of(stored.join(leaving, keys, "left_semi"))
+        if touched:
+            merged = merge.upsert(self._read_partitions(touched), rows, keys, delete, can_match)
+            with self.folder.draft() as draft:
+                side_by_side(
+                    self.spark,
+                    lambda: require_unique(rows, spec.key, spec.name),
+                    lambda: self._write(self._spread(merged), draft),
+                )
+                self.folder.overwrite(draft, touched)
+        return Written(seen["count"], rows)
+
+    def put(self, rows: Sequence[Mapping[str, Any]], now: datetime) -> None:
+        """Upsert a few rows of bookkeeping, all of one day, from Python values and in one task."""
+        (key,), day = self.spec.key, rows[0].get(self.spec.dated_by)
+        stored = self._read_partitions([f"{self.spec.partition_column}={day}" if day else ""])
+        others = stored.where(~F.col(key).isin([row[key] for row in rows]))
         literal = self.spec.conform(self.spec.literal_rows(self.spark, rows), now)
-        if not set(instead_of) <= set(self.folders):
-            return self.upsert(literal)
-        return self._publish(set(self.folders) - set(instead_of), self._write(literal, tasks=1))
-
-    def compact(self) -> None:
-        """Rewrite each period that successive writes have spread over several folders."""
-        folders_in = Counter(map(_period, self.folders))
-        if scattered := [folder for folder in self.folders if folders_in[_period(folder)] > 1]:
-            self._publish(set(self.folders) - set(scattered), self._write(self._read(scattered)))
+        self._overwrite(others.union(literal).coalesce(1), [])
 
     def drop_before(self, day: date) -> None:
-        """Take the periods that end before a day out of the table, without reading a row."""
-        kept = set(self._folders_since(day))
-        self._publish([folder for folder in self.folders if folder in kept or not _period(folder)])
-
-    def unused_folders(self) -> list[str]:
-        """Paths of the data folders that the snapshot does not list."""
-        folders = self._files.children(f"{self.path}/data")
-        if self.spec.dated_by:
-            folders = [folder for write in folders for folder in self._period_folders(write)]
-        return [self._data(folder) for folder in sorted(set(folders) - set(self.folders))]
-
-    def remove_unused(self) -> list[str]:
-        """Delete the unused folders that this run wrote, and return the paths of the others.
-
-        What another run wrote may still be read by it or be waiting to be published, so deleting
-        that is left to whoever manages the storage.
-        """
-        unused = self.unused_folders()
-        for path in self._made.intersection(unused):
-            self._files.remove(path)
-        return [path for path in unused if path not in self._made]
-
-    def _data(self, folder: str) -> str:
-        return f"{self.path}/data/{folder}"
-
-    def _note(self, version: int) -> str:
-        return f"{self.path}/snapshots/{version:010d}/snapshot.json"
-
-    def _latest_version(self) -> int:
-        """Snapshots are numbered without gaps, so bisection finds the last of however many."""
-
-        def is_missing(version: int) -> bool:
-            return not self._files.exists(self._note(version))
-
-        beyond = next(2**power for power in count() if is_missing(2**power))
-        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
-
-    def _period_folders(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in self._files.children(self._data(write))]
-
-    def _folders_since(self, day: date | None) -> list[str]:
-        if day is None:
-            return self.folders
-        starts = {"day": day, "month": day.replace(day=1), "year": day.replace(month=1, day=1)}
-        first = starts[self.spec.grain].isoformat()
-        return [folder for folder in self.folders if (_period(folder) or "") >= first]
-
-    def _read(self, folders: Collection[str]) -> DataFrame:
-        if not folders:
+        """Take the days before this one out of a table laid out by day, without reading a row."""
+        for name in self.folder.partitions():
+            if name < f"{self.spec.partition_column}={day}":
+                self.folder.drop(name)
+
+    def _read_partitions(self, names: Collection[str]) -> DataFrame:
+        paths = [path for name in names if self._files.exists(path := f"{self.path}/{name}")]
+        if not paths:
             return self.spec.empty(self.spark)
-        paths = tuple(map(self._data, folders))
-        if paths not in self._listed:
-            self._listed[paths] = self.spark.read.schema(self.spec.ddl).parquet(*paths)
-        return self._listed[paths]
-
-    def _write_across_periods(self, rows: DataFrame) -> _Draft:
-        """Even a small log spans hundreds of days: too many folders to leave to one merged task."""
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return self._write(rows, tasks if self.spec.grain == "day" else None)
-
-    def _write(self, rows: DataFrame, tasks: int | None = None) -> _Draft:
-        """Write rows in the table's layout to a new folder that nobody reads yet.
-
-        Unless `tasks` is given, Spark picks their number from the size of the rows.
-        """
-        spec, name = self.spec, uuid4().hex
-        partition = [f"{spec.dated_by}_{spec.grain}"] if spec.dated_by else []
+        return self.spark.read.schema(self.spec.ddl).parquet(*paths)
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition's rows, in as many tasks as its size needs."""
+        spec = self.spec
+        if not spec.partition_column:
+            return rows.hint("rebalance", *spec.sort_order[:1])
+        rows = rows.withColumn(spec.partition_column, spec.partition())
+        if spec.dated_by and spec.grain == "day":
+            # Even a small log spans hundreds of days: too many folders for one merged task.
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            stretch = F.expr(f"{spec.surrogate} DIV {_LOG_IDS_PER_TASK}")
+            return rows.repartition(tasks, spec.partition_column, stretch)
+        return rows.hint("rebalance", spec.partition_column)
+
+    def _overwrite(self, rows: DataFrame, partitions: Collection[str]) -> int:
+        with self.folder.draft() as draft:
+            count = self._write(rows, draft)
+            if count:
+                self.folder.overwrite(draft, partitions)
+        for name in [] if count else partitions:
+            self.folder.drop(name)
+        return count
+
+    def _write(self, rows: DataFrame, draft: str) -> int:
+        """Write sorted files, check and count the rows in the same pass, and note the last key."""
+        spec, partition = self.spec, list(filter(None, [self.spec.partition_column]))
         if partition:
-            rows = rows.withColumn(partition[0], spec.period())
-        # The key comes last, so that even one crowded day, campaign or dealer splits into ranges.
-        layout = (*partition, spec.dated_by, *spec.cluster_by, *spec.key)
-        order = list(dict.fromkeys(column for column in layout if column))
-        if order and tasks != 1:
-            rows = rows.repartitionByRange(*([tasks, *order] if tasks else order))
-
+            rows = rows.withColumn(spec.partition_column, spec.partition())
         required = [field.name for field in spec.fields if field.required]
         measures = [f"count_if({column} IS NULL) AS {column}" for column in required]
         measures += ["count(1) AS _count", f"max({spec.surrogate or 'bigint(NULL)'}) AS _last_key"]
         observation = Observation()
         rows = rows.observe(observation, *map(F.expr, measures))
-        if order:
-            rows = rows.sortWithinPartitions(*order)
-        rows.write.partitionBy(*partition).parquet(self._data(name))
+        if spec.sort_order:
+            rows = rows.sortWithinPartitions(*partition, *spec.sort_order)
+        rows.write.partitionBy(*partition).parquet(draft)
 
         seen = observation.get
-        folders = self._period_folders(name) if partition else [name]
         if nulls := [column for column in required if seen[column]]:
             raise CheckFailed(f"{spec.name}: null in required column {', '.join(nulls)}")
-        return _Draft(folders if seen["_count"] else [], seen["_count"], seen["_last_key"])
-
-    def _without(self, keys: DataFrame, candidates: list[str], since: date | None) -> set[str]:
-        """The table's folders once rows with these distinct keys have left the `candidates`."""
-        if not candidates:
-            return set(self.folders)
-        on, keys = keys.columns, keys.withColumn("_matched", F.lit(True))
-        replaced = F.col("_matched").isNotNull()
-        if since is not None:
-            replaced &= self.spec.is_since(since)
-        per_file = (
-            self._read(candidates)
-            .withColumn("_file", F.col("_metadata.file_path"))
-            .join(keys, on, "left")
-            .groupBy("_file")
-            .agg(F.bool_or(replaced).alias("hit"), F.bool_and(replaced).alias("emptied"))
-        )
-        per_folder = (
-            per_file.groupBy(F.regexp_extract("_file", ".*/data/(.*)/", 1).alias("folder"))
-            .agg(F.bool_or("hit").alias("hit"), F.bool_and("emptied").alias("emptied"))
-            .where("hit")
-            .collect()
-        )
-        kept = set(self.folders) - {row.folder for row in per_folder}
-        if partly_replaced := [row.folder for row in per_folder if not row.emptied]:
-            survivors = self._read(partly_replaced).join(keys, on, "left").where(~replaced)
-            kept.update(self._write_across_periods(survivors.select(*self.spec.columns)).folders)
-        return kept
-
-    def _publish(self, kept: Iterable[str], new: _Draft | None = None) -> Written:
-        new = new or _Draft([], 0, None)
-        folders = sorted([*kept, *new.folders])
-        known_keys = [key for key in (self._last_key, new.last_key) if key is not None]
-        last_key = max(known_keys, default=None)
-        token = uuid4().hex
-        note = json.dumps(
-            {"id": token, "schema": self.spec.ddl, "last_key": last_key, "folders": folders}
-        )
-
-        # A folder renamed onto one that appeared in the meantime ends up inside it, so the note
-        # found at the expected place tells who was first.
-        draft, target = f"{self.path}/snapshots/_{token}", self._note(self.version + 1)
-        self._files.write_text(f"{draft}/snapshot.json", note)
-        moved = self._files.move(draft, target.rpartition("/")[0])
-        if not moved or self._files.read_text(target) != note:
-            self._files.remove(draft)
-            raise WriteConflict(f"{self.spec.name} has changed since version {self.version}")
-
-        self._made.update(map(self._data, set(folders) - set(self.folders)))
-        self.version, self.folders, self._last_key = self.version + 1, folders, last_key
-        return Written(new.count, new.folders, partial(self._read, new.folders))
-
-
-def _period(folder: str) -> str | None:
-    """The first day of a folder's period as ISO text; None for the folder of undated rows."""
-    value = folder.partition("=")[2]
-    return None if value in ("", "__HIVE_DEFAULT_PARTITION__") else value
+        if seen["_last_key"] is not None:
+            self._note_key(seen["_last_key"])
+        return seen["_count"]
+
+    def _note_key(self, key: int) -> None:
+        counter = f"{self.folder.work}/last_key"
+        if noted := self._files.children(counter):
+            self._files.move(f"{counter}/{noted[0]}", f"{counter}/{max(key, int(noted[0]))}")
+        else:
+            largest = key if self.is_empty else max(key, self.last_key)
+            self._files.make_folder(f"{counter}/{largest}")

@@ -1,13 +1,16 @@
 """A warehouse: one root folder with a landing, a staging and a warehouse layer."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recallyard.schemas import FEEDS, TABLES
 from recallyard.sources.filesystem import FileSystem
 from recallyard.sources.landing import Landing
 from recallyard.sources.specs import FeedSpec, TableSpec
 from recallyard.sources.tables import Table
+from recallyard.sources.turns import take_turn
 
 
 class Warehouse:
@@ -17,7 +20,6 @@ class Warehouse:
         self.spark = spark
         self._files = FileSystem(spark, root)
         self.root = self._files.qualify(root)
-        self._made: set[str] = set()
         self._external: dict[str, DataFrame] = {}
 
     def bind(self, spec: TableSpec, rows: DataFrame) -> None:
@@ -28,11 +30,35 @@ class Warehouse:
         return Landing(self.spark, f"{self.root}/landing/{feed.name}", feed)
 
     def table(self, spec: TableSpec) -> Table:
-        """Open a table as it stands now. One that does not exist yet is empty."""
+        """Open a table. One that does not exist yet is empty."""
         if spec.name in self._external:
             raise PermissionError(f"{spec.name} is kept elsewhere and can only be read")
-        path = f"{self.root}/{spec.layer}/{spec.name}"
-        return Table(self.spark, self._files, path, spec, self._made)
+        return Table(self.spark, self._files, self.root, spec)
+
+    @contextmanager
+    def turn(self, spec: TableSpec | None = None) -> Iterator[None]:
+        """Be the only job that changes the tables, waiting for any other to end first.
+
+        A `spec` with `own_turn` is held by itself instead. Whatever a stopped writer had finished
+        writing but not yet moved into its table is moved there now.
+        """
+        alone = spec is not None and spec.own_turn
+        path = f"{self.root}/turns/{spec.name if alone else 'tables'}"
+        with take_turn(self._files, path) as began:
+            written = self._files.children(f"{self.root}/work") if began else []
+            for each in [spec] if alone else [other for other in TABLES if not other.own_turn]:
+                if each.name in written:
+                    Table(self.spark, self._files, self.root, each).folder.finish()
+            yield
+
+    def has(self, spec: TableSpec) -> bool:
+        """Whether a table is bound or holds rows."""
+        return spec.name in self._external or not self.table(spec).is_empty
+
+    def retired_folders(self) -> list[str]:
+        """Where files lie that earlier runs wrote and that have since been replaced or expired."""
+        retired = f"{self.root}/retired"
+        return [f"{retired}/{name}" for name in self._files.children(retired)]
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The present rows of a table, stored here or bound."""
@@ -44,13 +70,10 @@ class Warehouse:
         """Where a stream saves its progress, beside the tables that the progress describes."""
         return f"{self.root}/progress/{stream_name}"
 
-    def create(self, feeds: Iterable[FeedSpec], tables: Iterable[TableSpec]) -> None:
-        """Create whichever of these landing folders and tables are missing."""
-        for feed in feeds:
+    def create(self) -> None:
+        """Create whichever landing folders are missing. A table begins with its first rows."""
+        for feed in FEEDS:
             self.landing(feed).create()
-        for spec in tables:
-            if spec.name not in self._external:
-                self.table(spec).create()
 
     def register_views(self, tables: Iterable[TableSpec]) -> None:
         """Offer tables, as they stand now, to SQL users under their own names."""

@@ -8,7 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recallyard.functions.calendar import days_between
 from recallyard.functions.text import strict_date, strict_time
-from recallyard.functions.times import EPOCH, period_number, period_start, seconds_between, utc_day
+from recallyard.functions.times import (
+    EPOCH,
+    from_micros,
+    period_number,
+    period_start,
+    seconds_between,
+    to_micros,
+)
+from recallyard.jobs.common import in_turn, with_stored_rivals
+from recallyard.jobs.marks import advance_marks, current_marks
 from recallyard.jobs.runs import Run
 from recallyard.models import repairs
 from recallyard.models.enrolments import PAIR_IDS
@@ -25,10 +34,11 @@ from recallyard.schemas import (
     REPAIR_FEED,
     STALLED_ORDERS,
 )
+from recallyard.session import side_by_side
 from recallyard.sources.scratch import materialize, materialize_measuring
 from recallyard.sources.tables import Table
 from recallyard.sources.warehouse import Warehouse
-from recallyard.streaming.runner import Pace, arrivals, small_state, start
+from recallyard.streaming.runner import Pace, arrivals, start, with_state_partitions
 
 ACTIVITY_PERIOD = timedelta(hours=4)
 LONGEST_SILENCE = timedelta(days=14)
@@ -45,12 +55,9 @@ def _not_yet_in(table: Table, rows: DataFrame) -> DataFrame:
     return join_null_safe(rows, table.read_alongside(rows), rows.columns, "left_anti")
 
 
-def _materialize_with_day(rows: DataFrame, day: Column) -> tuple[DataFrame, date | None]:
-    """The rows computed once, and a date aggregated from them, which is None if there are none."""
-    rows, seen = materialize_measuring(rows, days=F.unix_date(day))
-    if seen["days"] is None:
-        return rows, None
-    return rows, date.fromordinal(max(EPOCH.toordinal() + seen["days"], 1))
+def _nearest_date(days: int) -> date:
+    """The date this many days after the epoch, or the nearest one that there is."""
+    return date.fromordinal(min(max(EPOCH.toordinal() + days, 1), date.max.toordinal()))
 
 
 def keep_change_history(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
@@ -63,20 +70,25 @@ def keep_change_history(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQ
     return start(warehouse, "change_history", changes, _append_new_changes, pace)
 
 
+@in_turn
 def _append_new_changes(warehouse: Warehouse, run: Run, changes: DataFrame) -> None:
     history = warehouse.table(CHANGE_HISTORY)
     history.append(_not_yet_in(history, changes), run.now)
 
 
-def count_activity(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
+def count_activity(
+    warehouse: Warehouse, pace: Pace = Pace(), state_partitions: int = 4
+) -> StreamingQuery:
     """Keep counts of repair changes per campaign and four-hour period of change time.
 
     The running counts are small enough for the state store: one entry per period and campaign.
     Each batch stores the new totals of those it touched, so a replay cannot count anything twice.
+    The state is kept in `state_partitions` parts, a number that the stream's first start fixes.
     """
     status = F.col("repair_status")
+    source = with_state_partitions(warehouse, state_partitions)
     counts = (
-        repairs.typed_changes(arrivals(warehouse, REPAIR_FEED, pace))
+        repairs.typed_changes(arrivals(source, REPAIR_FEED, pace))
         .withColumn("period_start", _start_of_period("last_modified_date", ACTIVITY_PERIOD))
         .groupBy("period_start", "campaign_id")
         .agg(
@@ -91,12 +103,12 @@ def count_activity(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
         )
         .withColumn("campaign_group", F.to_json(F.array("campaign_id")))
     )
-    with small_state(warehouse.spark):
-        return start(warehouse, "repair_activity", counts, _store_counts, pace, "update")
+    return start(warehouse, "repair_activity", counts, _store_counts, pace, "update")
 
 
+@in_turn
 def _store_counts(warehouse: Warehouse, run: Run, counts: DataFrame) -> None:
-    warehouse.table(REPAIR_ACTIVITY).upsert(materialize(counts), run.now)
+    warehouse.table(REPAIR_ACTIVITY).upsert(counts, run.now, elsewhere=())
 
 
 def watch_stalled_orders(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
@@ -104,16 +116,15 @@ def watch_stalled_orders(warehouse: Warehouse, pace: Pace = Pace()) -> Streaming
 
     Time is cut into spans of 14 days. No alert can begin and end inside one span, so it is enough
     to remember when an order's first change in each span was made and what its last one said.
-    That is at most 27 rows per order and year, and still lets a late change disprove an alert.
+    That makes at most 27 spans per order and year, and still lets a late change disprove an alert.
     """
     changes = repairs.typed_changes(arrivals(warehouse, REPAIR_FEED, pace))
     return start(warehouse, "stalled_orders", changes, _update_alerts, pace)
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
-    merged = latest_per_key(
-        spans, ORDER_SPANS.key, repairs.CHANGE_ORDER, earliest=F.min("first_changed_at")
-    )
+    key = ["repair_order_id", "span_start"]
+    merged = latest_per_key(spans, key, repairs.CHANGE_ORDER, earliest=F.min("first_changed_at"))
     return merged.drop("first_changed_at").withColumnRenamed("earliest", "first_changed_at")
 
 
@@ -132,6 +143,7 @@ def _silences(spans: DataFrame) -> DataFrame:
     )
 
 
+@in_turn
 def _update_alerts(warehouse: Warehouse, run: Run, changes: DataFrame) -> None:
     as_spans = changes.withColumns(
         {
@@ -139,22 +151,36 @@ def _update_alerts(warehouse: Warehouse, run: Run, changes: DataFrame) -> None:
             "first_changed_at": F.col("last_modified_date"),
         }
     )
-    arrived, reached = _materialize_with_day(_merge_spans(as_spans), utc_day(F.max("span_start")))
-    if reached is None:
+    arrived, seen = materialize_measuring(
+        _merge_spans(as_spans), newest=F.unix_micros(F.max("last_modified_date"))
+    )
+    if seen["newest"] is None:
         return
-    orders = arrived.select("repair_order_id")
-
-    spans = warehouse.table(ORDER_SPANS)
-    known = spans.read().join(orders, "repair_order_id", "left_semi")
-    merged = materialize(_merge_spans(known.unionByName(arrived)))
-    spans.upsert(merged.join(arrived, list(ORDER_SPANS.key), "left_semi"), run.now)
-
-    silences = warehouse.table(ORDER_SILENCES)
-    silences.upsert(_silences(merged), on=["repair_order_id"], delete=orders)
-
-    (newest,) = spans.read(since=reached).select(F.unix_micros(F.max("last_modified_date"))).first()
-    until = F.coalesce("resumed_at", F.timestamp_micros(F.lit(newest).cast("bigint")))
-    warehouse.table(STALLED_ORDERS).replace(silences.read().where(_too_long(until)))
+    before = current_marks(warehouse).get(STALLED_ORDERS.name)
+    clock = max(filter(None, [before, from_micros(seen["newest"])]))
+    is_alert = _too_long(F.coalesce("resumed_at", F.timestamp_micros(F.lit(to_micros(clock)))))
+
+    spans, silences, alerts = map(warehouse.table, (ORDER_SPANS, ORDER_SILENCES, STALLED_ORDERS))
+    known = materialize(with_stored_rivals(spans, arrived, ["repair_order_id"]))
+    # Any stored silence of these orders began with one of their known changes.
+    former = known.selectExpr("repair_order_id", "last_modified_date AS stalled_since")
+    present, months = side_by_side(
+        warehouse.spark,
+        lambda: materialize(STALLED_ORDERS.conform(_silences(_merge_spans(known)))),
+        lambda: alerts.partitions_of(former),
+    )
+    raised = present.where(is_alert)
+    if before:
+        young = silences.read(since=_nearest_date((before - EPOCH - LONGEST_SILENCE).days))
+        grown = young.where(is_alert & ~_too_long(F.timestamp_micros(F.lit(to_micros(before)))))
+        raised = raised.unionByName(grown.join(arrived, "repair_order_id", "left_anti"))
+    side_by_side(
+        warehouse.spark,
+        lambda: alerts.upsert(raised, delete=former, elsewhere=months),
+        lambda: spans.append(arrived),
+    )
+    silences.upsert(present.where(~is_alert), delete=former, elsewhere=months)
+    advance_marks(warehouse, run.now, {STALLED_ORDERS.name: clock})
 
 
 def match_enrolments_to_repairs(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
@@ -197,13 +223,15 @@ def _matches(enrolment_events: DataFrame, repair_events: DataFrame) -> DataFrame
     )
 
 
+@in_turn
 def _append_matches(warehouse: Warehouse, run: Run, batch: DataFrame) -> None:
     events, matches = warehouse.table(RECALL_EVENTS), warehouse.table(RECALL_MATCHES)
-    earliest_partner = F.date_sub(F.min("event_date"), MATCH_DAYS)
-    new, since = _materialize_with_day(_not_yet_in(events, batch), earliest_partner)
-    if since is None:
+    day = F.unix_date("event_date")
+    new, seen = materialize_measuring(_not_yet_in(events, batch), first=F.min(day), last=F.max(day))
+    if seen["first"] is None:
         return
-    old = events.read(since)
+    since, until = map(_nearest_date, (seen["first"] - MATCH_DAYS, seen["last"] + MATCH_DAYS))
+    old = events.read(since, until)
     found = _matches(new, old.unionByName(new)).unionByName(_matches(old, new))
     # Events are stored last: until then a replay still sees them as new and finds their matches.
     matches.append(_not_yet_in(matches, found), run.now)

@@ -39,6 +39,7 @@ EXTRACTS = {
             schemas.REJECT_LOG,
         )
     },
+    "dealer_quarantine": schemas.DEALER_REJECTS,
 }
 
 # U+FF5E sorts before the emoji by code point, but after it in UTF-16.
@@ -324,26 +325,50 @@ class _Maker:
             for number in range(150)
         ]
 
-    def payload(self):
-        text = json.dumps(self.export(), ensure_ascii=self.pick([True, False])).encode()
+    def payload(self, record):
+        text = json.dumps(record, ensure_ascii=self.pick([True, False])).encode()
         damaged = [None, b"", b"{}", b"null", text[:-1], text + b"x", b"[" + text + b"]"]
         return self.mostly([text], [*damaged, b'{"vehicle_id": "V1", "note": "\xff"}'], 0.25)
 
-    def reject_log(self):
+    def reject(self, number):
         times = ["2025-01-02T23:59:59", "2025-01-03T00:00:00", "2025-06-01", "2025-07-01"]
+        return {
+            "reject_id": number,
+            "rejected_at": moment(self.pick(times)),
+            "reprocessed_flag": self.pick([True, False, None]),
+            "reprocessed_at": self.pick([None, moment(TIMES[-1])]),
+        }
+
+    def refused_change(self):
+        pair = (self.dirty(self.campaigns), self.dirty(self.vehicles))
+        return self.change(f"R{self.random.randrange(150, 260)}", pair)
+
+    def refused_record(self, source_table):
+        if source_table == "repair_feed":
+            slips = [{}, {"parts_cost": "12,50"}, {"repair_start_date": "29.02.2024"}]
+            return self.refused_change() | self.pick(slips)
+        if source_table == "dealer_feed":
+            slips = [{}, {"load_date": "15.03.2024"}, {"load_date": "30.02.2024"}]
+            return self.dealer_record(self.random.randrange(40)) | self.pick(slips)
+        return self.export()
+
+    def reject_log(self):
+        tables = ["enrolment_feed", "repair_feed", "dealer_feed"] * 150 + ["Enrolment_Feed"] * 20
         return [
-            {
-                "reject_id": number,
-                "batch_id": self.mostly(range(160), [None]),
+            self.reject(number)
+            | {
+                "batch_id": self.mostly(range(300), [None]),
                 "source_system": "TEST",
-                "source_table": self.mostly(
-                    ["enrolment_feed"], ["repair_feed", "Enrolment_Feed"], 0.3
-                ),
+                "source_table": table,
                 "reject_reason": self.pick(TEXTS),
-                "raw_row_data": self.payload(),
-                "rejected_at": moment(self.pick(times)),
-                "reprocessed_flag": self.pick([True, False, None]),
-                "reprocessed_at": self.pick([None, moment(TIMES[-1])]),
+                "raw_row_data": self.payload(self.refused_record(table)),
             }
-            for number in range(200)
+            for number, table in enumerate(tables)
+        ]
+
+    def dealer_quarantine(self):
+        changes = self.repeated([self.refused_change() for _ in range(800)])
+        return [
+            self.reject(number * 2) | {"raw_row_data": self.payload(change)}
+            for number, change in enumerate(changes)
         ]

@@ -24,6 +24,7 @@ AS_IF_LARGE = {
 ARBITRARY_COLUMNS = {
     "batch_audit_log": ["start_time", "end_time"],
     "dealer_assignment_rejects": ["reject_id", "reject_description"],
+    "dealer_quarantine_cycle": ["reject_id"],
     "dealer_validation_rejects": ["reject_id"],
     "repair_cycle_restart": ["repair_order_key"],
     "repair_feed_quarantine": ["reject_id", "batch_id", "raw_row_data"],

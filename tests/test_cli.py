@@ -21,7 +21,7 @@ def test_import_run_and_query(spark, odd_dir, tmp_path):
     )
 
 
-def test_every_job_runs_on_an_empty_warehouse_and_old_log_days_expire(spark, tmp_path, capsys):
+def test_every_job_runs_on_an_empty_warehouse_and_old_log_days_expire(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     for job in cli.JOBS:
         cli.main(["run", warehouse.root, job, "--now", "2020-01-01"], spark)
@@ -30,7 +30,7 @@ def test_every_job_runs_on_an_empty_warehouse_and_old_log_days_expire(spark, tmp
 
     cli.main(["maintain", warehouse.root], spark)
     assert warehouse.read(schemas.BATCH_LOG).count() == 0
-    assert "run_date_day=2020-01-01" in capsys.readouterr().out
+    assert not list(tmp_path.rglob("run_date_day=2020-01-01"))
 
 
 def test_a_stream_catches_up_and_stops(spark, warehouse):

@@ -1,13 +1,17 @@
 """Scheduled runs: resuming from marks, stopping halfway, and overlapping one another."""
 
+import time
 from datetime import timedelta
+from threading import Event
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from recallyard import schemas
 from recallyard.jobs import cycles, dealers, enrolments, marks, reporting
 from recallyard.jobs.runs import Counts, Run
 from recallyard.operators.checks import CheckFailed
+from recallyard.session import side_by_side
 from recallyard.settings import DEFAULT_MARKS
 from recallyard.sources.tables import Table
 from tests import stock
@@ -89,13 +93,33 @@ def test_an_order_that_moves_frees_its_enrolment_even_across_a_stop(warehouse, m
     assert values(warehouse.read(schemas.ENROLMENT_FACT), "appointment_key") == [(100001,)]
 
 
+def test_a_restarted_run_quarantines_each_assignment_once_and_expires_old_ones(warehouse):
+    bind(stock.with_lookups(warehouse), schemas.CAMPAIGN_DEALERS)
+    expired = {"reject_id": 40, "rejected_at": moment("2025-01-02T23:59:59")}
+    store(warehouse, schemas.DEALER_REJECTS, expired)
+    land(warehouse, schemas.REPAIR_FEED, "1.csv", change("R1", "2024-03-02"))
+    with pytest.raises(OSError):
+        cycles.repair_cycle(warehouse, NOW, gate=break_down)
+    land(warehouse, schemas.REPAIR_FEED, "2.csv", change("R2", "2024-03-02", dealer_id="?"))
+    cycles.repair_cycle(warehouse, NOW + timedelta(days=2))
+
+    found = values(warehouse.read(schemas.DEALER_REJECTS), "reject_id", "reject_code")
+    assert found == [(41, "DEALER_NOT_ENROLLED"), (42, "INVALID_DEALER")]
+
+
+def test_a_feed_that_cannot_be_read_is_logged_as_a_failure(warehouse):
+    with pytest.raises(AnalysisException):
+        cycles.repair_cycle(warehouse, NOW)
+    assert values(warehouse.read(schemas.BATCH_LOG), "status") == [("FAILED",)]
+
+
 def test_the_ownership_run_takes_each_interval_once(warehouse):
     bind(warehouse, schemas.OWNERSHIP_EXTRACT, owner(None, "V1"))
     assert [cycles.ownership_cycle(warehouse, now).loaded for now in (NOW, LATER)] == [1, 0]
 
 
-@pytest.mark.parametrize("overtaken", ["load", "sync"])
-def test_overlapping_writers_lose_no_update(warehouse, monkeypatch, overtaken):
+@pytest.mark.parametrize("first", ["load", "sync"])
+def test_overlapping_writers_lose_no_update(warehouse, monkeypatch, first):
     store(
         stock.with_lookups(warehouse), schemas.ENROLMENT_FACT, enrolment(1, 101), enrolment(2, 102)
     )
@@ -115,15 +139,21 @@ def test_overlapping_writers_lose_no_update(warehouse, monkeypatch, overtaken):
         "load": lambda: cycles.enrolment_cycle(warehouse, NOW),
         "sync": lambda: enrolments.sync_completions(warehouse, Run(NOW)),
     }
-    slow, upsert = writers.pop(overtaken), Table.upsert
+    slow, upsert, has_begun = writers.pop(first), Table.upsert, Event()
+    (other,) = writers.values()
 
-    def let_the_other_writer_in_first(table, *args, **kwargs):
-        if writers:
-            writers.popitem()[1]()
+    def slowly(table, *args, **kwargs):
+        if not has_begun.is_set():
+            has_begun.set()
+            time.sleep(3)
         return upsert(table, *args, **kwargs)
 
-    monkeypatch.setattr(Table, "upsert", let_the_other_writer_in_first)
-    slow()
+    def keep_arriving():
+        assert has_begun.wait(120)
+        other()
+
+    monkeypatch.setattr(Table, "upsert", slowly)
+    side_by_side(warehouse.spark, slow, keep_arriving, keep_arriving)
     fact = warehouse.read(schemas.ENROLMENT_FACT)
     assert values(fact, "campaign_vehicle_key", "enrolment_date", "status", "appointment_key") == [
         (1, day("2024-02-01"), "COMPLETED", 101),

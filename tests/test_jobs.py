@@ -6,13 +6,15 @@ from datetime import datetime, timedelta
 import pytest
 
 from recallyard import schemas
-from recallyard.jobs import dealers, enrolments, marks, quarantine, repairs, reporting, vehicles
+from recallyard.jobs import dealers, enrolments, marks, recovery, repairs, reporting, vehicles
 from recallyard.jobs.common import register
+from recallyard.jobs.quarantine import expire_log
 from recallyard.jobs.runs import Counts, Run, run_logged
 from recallyard.models.enrolments import screen_exports
-from recallyard.models.repairs import latest_state, screen_changes, typed_changes
+from recallyard.models.repairs import screen_changes
 from recallyard.operators.checks import CheckFailed
 from recallyard.settings import DEFAULT_MARKS, OWNERSHIP_WINDOW_DAYS
+from recallyard.sources.warehouse import Warehouse
 from tests import stock
 from tests.stock import bind, build, change, enrolment, export, land, owner, record, store
 from tests.support import NOW, day, frame, moment, values
@@ -37,8 +39,8 @@ def test_orphans_are_quarantined_by_each_run_but_not_by_a_replay(warehouse):
         build(3, "B"),
     )
     bind(warehouse, schemas.VEHICLE_OWNERSHIP, owner(12, "A"), owner(13, "C"))
-    for run in (RUN, RUN, LATER):
-        assert vehicles.refresh_golden(warehouse, run) == Counts(3, 1, 2)
+    for run, written in ((RUN, 2), (RUN, 0), (LATER, 2)):
+        assert vehicles.refresh_golden(warehouse, run) == Counts(3, 1, written)
 
     assert values(warehouse.read(schemas.VEHICLE_GOLDEN), "vehicle_golden_key") == [(2,)]
     reasons = ["B — MASTER_ONLY", "C — OWNERSHIP_ONLY"]
@@ -48,6 +50,13 @@ def test_orphans_are_quarantined_by_each_run_but_not_by_a_replay(warehouse):
     assert logged == [(batch, reason, False) for batch in (7, 8) for reason in reasons]
 
 
+def test_an_orphan_logged_with_the_same_run_time_does_not_hide_the_others(warehouse):
+    for count in (1, 3):
+        bind(warehouse, schemas.VEHICLE_MASTER, *[build(key, f"V{key}") for key in range(count)])
+        counts = vehicles.refresh_golden(warehouse, RUN)
+    assert (counts.rejected, warehouse.read(schemas.REJECT_LOG).count()) == (2, 3)
+
+
 def test_several_transfers_in_one_extract_close_one_another(warehouse):
     store(warehouse, schemas.VEHICLE_OWNERSHIP, owner(1, "A"))
     starts = [day("2024-06-01"), day("2024-01-01")]
@@ -61,12 +70,32 @@ def test_several_transfers_in_one_extract_close_one_another(warehouse):
 
 
 def test_a_merge_that_would_leave_two_current_owners_writes_nothing(warehouse):
-    store(warehouse, schemas.VEHICLE_OWNERSHIP, owner(1, "A"))
-    resent = rows_of(warehouse, schemas.OWNERSHIP_EXTRACT, owner(None, "A"))
-    with pytest.raises(CheckFailed, match="'A' has 2 current rows"):
-        vehicles.merge_ownership(warehouse, RUN, resent, LONG_AGO, OWNERSHIP_WINDOW_DAYS)
-    history = warehouse.table(schemas.VEHICLE_OWNERSHIP)
-    assert (history.version, history.unused_folders()) == (1, [])
+    store(warehouse, schemas.VEHICLE_OWNERSHIP, owner(1, "A"), owner(2, "A"))
+    before = warehouse.read(schemas.VEHICLE_OWNERSHIP).inputFiles()
+    extract = rows_of(warehouse, schemas.OWNERSHIP_EXTRACT, owner(None, "B"))
+    with pytest.raises(CheckFailed, match="'A' would have several current owners"):
+        vehicles.merge_ownership(warehouse, RUN, extract, LONG_AGO)
+    assert warehouse.read(schemas.VEHICLE_OWNERSHIP).inputFiles() == before
+
+
+def test_a_windowed_merge_quarantines_older_resends_and_merges_the_rest(warehouse):
+    outside, inside = ({"ownership_start_date": day(on)} for on in ("2025-01-01", "2025-01-02"))
+    store(warehouse, schemas.VEHICLE_OWNERSHIP, owner(1, "A", **outside), owner(2, "B", **inside))
+    sent = [owner(None, "A", **outside), owner(None, "A", **inside), owner(None, "B", **inside)]
+    extract = rows_of(
+        warehouse, schemas.OWNERSHIP_EXTRACT, *[row | {"customer_key": 9} for row in sent]
+    )
+    for _ in range(2):
+        vehicles.merge_intervals(warehouse, RUN, extract, LONG_AGO, OWNERSHIP_WINDOW_DAYS)
+        history = warehouse.read(schemas.VEHICLE_OWNERSHIP)
+        found = values(history, "ownership_key", "current_owner_customer_key", "is_current_owner")
+        assert found == [(1, None, False), (2, 9, True), (3, 9, True)]
+    ((payload,),) = values(warehouse.read(schemas.REJECT_LOG), "raw_row_data")
+    assert json.loads(payload) == dict.fromkeys(schemas.OWNERSHIP_EXTRACT.columns) | {
+        "vehicle_id": "A",
+        "customer_key": 9,
+        "ownership_start_date": "2025-01-01",
+    }
 
 
 def test_a_back_dated_build_record_falls_into_place(warehouse):
@@ -118,8 +147,8 @@ def test_a_registry_refuses_a_repeated_or_null_id_or_key(warehouse, clash):
     registry = warehouse.table(schemas.DEALER_REGISTRY)
     added = rows_of(warehouse, schemas.DEALER_REGISTRY, clash)
     with pytest.raises(CheckFailed):
-        register(registry, RUN, "dealer_id", lambda *_: added, rebuild=False)
-    assert (registry.version, registry.unused_folders()) == (1, [])
+        register(registry, RUN, added, lambda *_: added, rebuild=False)
+    assert values(registry.read(), "dealer_key", "dealer_id") == [(1001, "A")]
 
 
 def test_eligible_vehicles_are_enrolled_once(warehouse):
@@ -188,8 +217,8 @@ def test_recovered_exports_reach_the_next_load_unless_exported_again(warehouse):
     reprocessing = ["reprocessed_flag", "reprocessed_at"]
     before = values(warehouse.read(schemas.REJECT_LOG).drop(*reprocessing))
 
-    quarantine.reprocess_exports(warehouse, RUN)
-    still_open = quarantine.reprocess_exports(warehouse, LATER)
+    recovery.reprocess_exports(warehouse, RUN)
+    still_open = recovery.reprocess_exports(warehouse, LATER)
     assert values(still_open, "outcome") == [("UNKNOWN_VEHICLE",)]
     log = warehouse.read(schemas.REJECT_LOG)
     assert values(log.drop(*reprocessing)) == before
@@ -208,25 +237,12 @@ def test_recovered_exports_reach_the_next_load_unless_exported_again(warehouse):
     assert values(fact, "vehicle_golden_key", "status") == [(101, "ENROLLED"), (102, "EXCLUDED")]
 
 
-def test_a_dealer_reject_is_closed_once_the_dealer_is_listed(warehouse):
-    dealer = {"dealer_id": "D1", "region_code": "N", "is_current": True}
-    bind(stock.with_lookups(warehouse), schemas.DEALER_DIMENSION, dealer)
-    feed = rows_of(warehouse, schemas.REPAIR_FEED, change("R1", "2024-03-04"))
-    dealers.check_assignments(warehouse, RUN, latest_state(typed_changes(feed)))
-
-    for region, outcome in [("S", "REGION_MISMATCH"), ("N", "RECOVERED")]:
-        bind(warehouse, schemas.CAMPAIGN_DEALERS, ("C1", "D1", region))
-        assert values(quarantine.reprocess_assignments(warehouse, LATER), "outcome") == [(outcome,)]
-    log = warehouse.read(schemas.DEALER_REJECTS)
-    assert values(log, "reject_code", "reprocessed_at") == [("DEALER_NOT_ENROLLED", LATER.now)]
-
-
 def test_expired_days_leave_the_table_and_the_disk(warehouse, tmp_path):
     days = ["2025-01-02T23:59:59", "2025-01-03T00:00:00"]
     rejects = [{"reject_id": key, "rejected_at": moment(at)} for key, at in enumerate(days)]
     store(warehouse, schemas.DEALER_REJECTS, *rejects)
     for _ in range(2):
-        assert quarantine.expire_log(warehouse, RUN, schemas.DEALER_REJECTS) == []
+        expire_log(Warehouse(warehouse.spark, warehouse.root), RUN, schemas.DEALER_REJECTS)
         assert values(warehouse.read(schemas.DEALER_REJECTS), "reject_id") == [(1,)]
         on_disk = [path.parent.name for path in tmp_path.rglob("*.parquet")]
         assert on_disk == ["rejected_at_day=2025-01-03"]

@@ -114,20 +114,19 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_groupings(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with settings(spark, small_limits):
-        joined = joins.lookup(facts, dimension, ["k"], "left").groupBy("k").sum("id", "count")
+        found = joins.unpartitioned(joins.lookup(facts, dimension, ["k"], "left"), ["k"])
+        joined = found.groupBy("k").sum("id", "count")
         assert len(joined.collect()) == 10_001
         assert "skew=true" in physical_plan(joined)
 
 
-@pytest.mark.parametrize("max_inline", [1, 100])
 @pytest.mark.parametrize("groups", [[], [7, 8, 9]])
-def test_missing_pairs_is_the_same_on_both_sides_of_the_size_check(spark, groups, max_inline):
+def test_missing_pairs_are_those_that_do_not_exist_yet(spark, groups):
     existing = [(7, 0), (7, 0), (8, 0), (9, 0), (8, 2), (5, 1), (7, 99)]
     missing = joins.missing_pairs(
         spark.range(4).toDF("member"),
         frame(spark, "grp bigint", [(group,) for group in groups]),
         frame(spark, "grp bigint, member bigint", existing),
-        max_inline,
     )
     assert values(missing) == [(g, m) for g in groups for m in range(4) if (g, m) not in existing]
 
@@ -138,11 +137,11 @@ def test_repeat_rows_across_chunk_boundaries(spark):
     assert Counter(name for (name,) in values(joins.repeat_rows(rows, "copies", chunk=3))) == wanted
 
 
-def test_replace_by_key_drops_all_rows_of_a_key_and_never_matches_null(spark):
+def test_an_upsert_drops_all_rows_of_a_key_and_never_matches_null(spark):
     target = frame(spark, "k string, v int", [("a", 1), ("a", 2), ("b", 3), (None, 4)])
     rows = frame(spark, "k string, v int", [("a", 9), ("c", 8), (None, 7)])
     wanted = [(None, 4), (None, 7), ("a", 9), ("b", 3), ("c", 8)]
-    assert values(merge.replace_by_key(target, rows, ["k"])) == wanted
+    assert values(merge.upsert(target, rows, ["k"])) == wanted
 
 
 def test_updates_overwrite_with_null_and_insert_nothing(spark):

@@ -87,6 +87,13 @@ class PlanChecks:
         assert before <= after
         assert added == list(range(last_key + 1, last_key + 1 + len(added)))
 
+    def test_new_dealer_rejects_continue_from_the_stored_ids_run_by_run(self, results):
+        rejects = results["dealer_quarantine_cycle"].select(["run_number", "reject_id"])
+        new = sorted(tuple(row.values()) for row in rejects.drop_null().to_pylist())
+        stored = duck(results.data_dir).sql("SELECT max(reject_id) FROM dealer_quarantine")
+        ((last,),) = stored.fetchall()
+        assert [reject_id for _, reject_id in new] == list(range(last + 1, last + 1 + len(new)))
+
     def test_logged_runs_end_after_they_start(self, results):
         assert all(
             run["start_time"] < run["end_time"] for run in results["batch_audit_log"].to_pylist()

@@ -1,20 +1,24 @@
 """Stored tables: defaults, upserts, layout, stopped writes, rival writers and retention."""
 
+import os
+import re
 from dataclasses import replace
 from pathlib import Path
-from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
+from recallyard import schemas
 from recallyard.operators.checks import CheckFailed
 from recallyard.session import side_by_side
+from recallyard.sources import turns
+from recallyard.sources.filesystem import FileSystem
 from recallyard.sources.scratch import materialize, scratch_scope, shared_folder
 from recallyard.sources.specs import RUN_TIME_DEFAULT, Field, TableSpec
-from recallyard.sources.tables import WriteConflict, retry_on_conflict
 from recallyard.sources.warehouse import Warehouse
-from tests.support import NOW, day, frame, values
+from tests.stock import enrolment, store
+from tests.support import NOW, day, frame, physical_plan, values
 
 VISITS = TableSpec(
     "visits",
@@ -81,17 +85,28 @@ def test_a_row_that_changes_period_leaves_no_copy_behind(warehouse, table, visit
     assert reopened(warehouse) == wanted
 
 
-def test_an_upsert_rewrites_only_the_folders_it_hits(table, visits):
+def test_a_table_is_plain_partitioned_parquet(spark, table, visits):
+    table.upsert(visits((3, MARCH, "moved")))
+    assert values(spark.read.parquet(table.path), "id", "day_month") == [
+        (1, day("2024-01-01")),
+        (2, day("2024-01-01")),
+        (3, day("2024-03-01")),
+        (4, None),
+    ]
+    assert re.search(r"PartitionFilters: \[[^\]]*day_month", physical_plan(table.read(MARCH)))
+
+
+def test_an_upsert_rewrites_only_the_partitions_it_hits(table, visits):
     untouched = {name for name in table.read().inputFiles() if "2024-01" not in name}
-    table.upsert(visits((1, JANUARY, "changed"), (9, FEBRUARY, "new")))
+    table.upsert(visits((1, JANUARY, "changed"), (9, MARCH, "new")))
+    table.upsert(visits())
     assert len(untouched) == 2 and untouched <= set(table.read().inputFiles())
 
 
-def test_with_fixed_dates_other_periods_are_not_even_opened(table, visits):
-    (february,) = [folder for folder in table.folders if "2024-02" in folder]
+def test_partitions_in_which_no_match_can_lie_are_not_even_opened(table, visits):
     # Made up for the test: a file that would fail any job that read it.
-    on_disk(f"{table.path}/data/{february}/damaged.parquet").write_text("not Parquet")
-    table.upsert(visits((1, JANUARY, "changed")), dates_fixed=True)
+    on_disk(f"{table.path}/day_month=2024-02-01/damaged.parquet").write_text("not Parquet")
+    table.upsert(visits((1, JANUARY, "changed")), elsewhere=())
     january = table.read_alongside(visits(STORED[0]))
     assert values(january, "id", "note") == [(1, "changed"), (2, "b")]
 
@@ -118,62 +133,74 @@ def test_a_refused_or_failed_write_changes_nothing(warehouse, table, visits):
     assert reopened(warehouse) == STORED
 
 
-def test_readers_keep_the_earlier_copy_while_it_is_replaced(warehouse, table):
-    earlier = warehouse.read(VISITS)
+def test_a_table_can_be_replaced_by_a_part_of_itself(warehouse, table):
     table.replace(table.read().where("id = 1"))
-    assert (earlier.count(), warehouse.read(VISITS).count()) == (4, 1)
+    assert reopened(warehouse) == STORED[:1]
+
+
+@pytest.mark.parametrize("moves_done", [1, 2])
+def test_the_next_writer_completes_a_swap_that_was_stopped(warehouse, monkeypatch, moves_done):
+    def enrolled(*days):
+        return [enrolment(key, key, enrolment_date=on) for key, on in enumerate(days)]
 
+    store(warehouse, schemas.ENROLMENT_FACT, *enrolled(JANUARY, FEBRUARY))
+    move, left = FileSystem.move, iter(range(moves_done))
 
-def test_a_writer_that_was_overtaken_cannot_publish(warehouse, table, visits):
-    slow = warehouse.table(VISITS)
-    table.append(visits((5, MARCH, "fast")))
-    with pytest.raises(WriteConflict):
-        slow.append(visits((5, MARCH, "slow")))
-    assert reopened(warehouse) == [*STORED, (5, MARCH, "fast")]
+    def move_a_few(files, source, target):
+        if "replacing" in source + target and next(left, None) is None:
+            raise OSError("stopped")
+        return move(files, source, target)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(FileSystem, "move", move_a_few)
+        store(warehouse, schemas.ENROLMENT_FACT, *enrolled(FEBRUARY, MARCH))
+    with warehouse.turn():
+        found = values(warehouse.read(schemas.ENROLMENT_FACT), "enrolment_date")
+    assert found == [(FEBRUARY,), (MARCH,)]
 
 
 def test_racing_writers_all_get_their_turn_and_a_key_of_their_own(spark, warehouse):
-    writers = 6
-    all_have_opened = Barrier(writers, timeout=120)
+    log = replace(VISITS, grain="day")
 
-    @retry_on_conflict
     def add_one():
-        table = warehouse.table(VISITS)
-        if not table.version:
-            all_have_opened.wait()
-        table.put([{"id": table.last_key + 1}], NOW)
+        own = Warehouse(spark, warehouse.root)
+        with own.turn():
+            table = own.table(log)
+            table.put([{"id": table.last_key + 1, "day": MARCH}], NOW)
 
-    side_by_side(spark, *[add_one] * writers)
-    assert values(warehouse.read(VISITS), "id") == [(key + 1,) for key in range(writers)]
+    side_by_side(spark, *[add_one] * 6)
+    assert values(warehouse.read(log), "id") == [(key + 1,) for key in range(6)]
 
 
-def test_put_finds_its_earlier_row_even_after_compaction(warehouse, table):
-    first = table.put([{"id": 5, "day": JANUARY, "note": "running"}], NOW)
-    table.compact()
-    assert len(table.folders) == 3
-    table.put([{"id": 5, "day": JANUARY, "note": "done"}], NOW, instead_of=first.folders)
-    assert reopened(warehouse) == [*STORED, (5, JANUARY, "done")]
+def test_the_turn_of_a_dead_writer_is_taken_over(warehouse):
+    claim = on_disk(f"{warehouse.root}/turns/tables/dead")
+    claim.mkdir(parents=True)
+    last_seen = claim.stat().st_mtime - turns.LEASE_SECONDS
+    os.utime(claim, (last_seen, last_seen))
+    with warehouse.turn():
+        assert not claim.exists()
 
 
-def test_rows_lie_in_sorted_files_that_do_not_overlap(spark, warehouse, as_if_large):
+def test_files_are_sorted_by_the_cluster_columns(spark, warehouse, as_if_large):
     table = warehouse.table(replace(VISITS, dated_by=None, cluster_by=("note",)))
     table.replace(spark.range(400).selectExpr("id", "md5(string(id)) AS note"))
-    files = sorted(table.read().inputFiles())
-    notes = [
-        row.note for name in files for row in spark.read.parquet(name.replace("%20", " ")).collect()
-    ]
-    assert len(files) > 1 and notes == sorted(notes)
+    files = [name.replace("%20", " ") for name in table.read().inputFiles()]
+    notes = [[row.note for row in spark.read.parquet(name).collect()] for name in files]
+    assert len(files) > 1 and all(each == sorted(each) for each in notes)
 
 
-def test_only_folders_written_by_this_run_are_removed(spark, warehouse, table, visits):
-    later_run = Warehouse(spark, warehouse.root).table(VISITS)
-    (own,) = later_run.append(visits((5, JANUARY, "own"))).folders
-    later_run.drop_before(day("2024-02-20"))
-    (left,) = later_run.remove_unused()
+def test_files_of_other_runs_leave_the_table_but_are_not_deleted(warehouse, visits, tmp_path):
+    log = warehouse.table(replace(VISITS, grain="day"))
+    visits(STORED[0]).coalesce(1).write.parquet(f"{log.path}/day_day={JANUARY}")
+    log.append(visits(STORED[2], (5, MARCH, "kept")))
+    log.drop_before(MARCH)
 
-    assert reopened(warehouse) == STORED[2:]
-    assert on_disk(left).exists() and left.endswith("=2024-01-01")
-    assert not on_disk(f"{later_run.path}/data/{own}").exists()
+    assert values(log.read(), "id") == [(5,)]
+    (retired,) = warehouse.retired_folders()
+    assert [path.parent.name for path in on_disk(retired).rglob("*.parquet")] == [
+        "day_day=2024-01-15"
+    ]
+    assert not list(tmp_path.rglob("day_day=2024-02-15"))
 
 
 def test_intermediate_rows_go_to_the_session_checkpoint_folder(spark):
@@ -192,13 +219,6 @@ def test_a_scope_removes_its_own_intermediate_rows_and_no_others(spark):
     assert before.exists() and not any(path.exists() for path in inside)
 
 
-def test_the_latest_of_many_snapshots_is_found(warehouse):
-    for version in range(19):
-        table = warehouse.table(VISITS)
-        assert table.version == version
-        table.drop_before(JANUARY)
-
-
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
