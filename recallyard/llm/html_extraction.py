@@ -5,6 +5,7 @@ sees the word count and link density of a block and of its neighbours. It also s
 around the block says, since a reader's comment is as long and as free of links as a paragraph.
 """
 
+import math
 from collections.abc import Iterable
 from functools import cache
 from itertools import compress
@@ -20,7 +21,9 @@ from recallyard.llm.learners import Tree, fit_decision_tree
 from recallyard.llm.page_blocks import block_features, text_blocks
 
 _TREE_DEPTH = 8
-_MIN_BLOCKS_PER_LEAF = 4
+
+# A leaf must hold this share of the labelled blocks, or it would learn their accidents.
+_SMALLEST_LEAF = 0.002
 
 
 def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
@@ -69,6 +72,5 @@ def _fit(pages: Iterable[tuple[str | None, str | None]]) -> Tree:
         labels += [block.text in lines for block in blocks]
     if not labels:
         raise ValueError("The labelled pages hold no text to learn from")
-    return fit_decision_tree(
-        np.vstack(features), np.array(labels), _TREE_DEPTH, _MIN_BLOCKS_PER_LEAF
-    )
+    min_rows = math.ceil(_SMALLEST_LEAF * len(labels))
+    return fit_decision_tree(np.vstack(features), np.array(labels), _TREE_DEPTH, min_rows)

@@ -10,7 +10,7 @@ from itertools import count
 _LAYOUTS = ("semantic", "named", "bare")
 
 
-def example_pages(pages: int = 150, seed: int = 0) -> list[tuple[str, str]]:
+def example_pages(pages: int = 300, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page's HTML and its main text."""
     dice = random.Random(seed)
     return [_Page(dice, _LAYOUTS[number % len(_LAYOUTS)]).render() for number in range(pages)]
@@ -19,20 +19,20 @@ def example_pages(pages: int = 150, seed: int = 0) -> list[tuple[str, str]]:
 class _Page:
     def __init__(self, dice: random.Random, layout: str):
         self._dice, self._layout = dice, layout
-        self._serials = count()
+        self._clutter, self._serials = dice.choice([0, 0.3, 0.6, 0.9]), count()
         self._main: list[str] = []
 
     def render(self) -> tuple[str, str]:
-        above = [self._masthead(), self._menu(), *self._some(self._notice, self._advert)]
+        above = self._some(self._stray, self._masthead, self._menu, self._notice, self._advert)
         below = self._some(self._advert, self._sidebar, self._comments, self._form, self._stray)
         middle = "".join([*self._some(self._stray), self._article(), *below])
         if self._layout == "semantic" and self._dice.random() < 0.5:
             middle = f"<main>{middle}</main>"
-        html = "".join([*self._some(self._stray), *above, middle, self._footer()])
+        html = "".join([*above, middle, *self._some(self._footer)])
         return f"<html><body>{html}</body></html>", "\n".join(self._main)
 
     def _some(self, *parts) -> list[str]:
-        return [part() for part in parts if self._dice.random() < 0.5]
+        return [part() for part in parts if self._dice.random() < self._clutter]
 
     def _words(self, least: int, most: int) -> str:
         return " ".join(f"w{next(self._serials)}" for _ in range(self._dice.randint(least, most)))
@@ -51,17 +51,31 @@ class _Page:
         return f'<{element}>{plain} <a href="/">{link}</a></{element}>'
 
     def _article(self) -> str:
-        parts = [self._content("h1", 1, 12)]
+        parts = self._some(self._sharing, lambda: self._content("h1", 1, 12))
         shapes = [("p", 25, 140), ("p", 20, 90, 3), ("p", 8, 25), ("p", 1, 7), ("h2", 1, 8)]
-        odds = [8, 3, 3, 2, 2]
+        shapes += [("li", 1, 12), ("blockquote", 5, 40), ("td", 1, 4), ("p", 1, 6, 4)]
+        odds = [8, 3, 3, 2, 2, 2, 1, 1, 1]
+        length = self._dice.choice([1, 2, 4, 8, 16])
+        if self._layout == "bare":
+            # Without any mark, only an article that outweighs its clutter can be told from it.
+            length += round(10 * self._clutter)
+        else:
+            shapes, odds = [*shapes, ("div", 1, 60)], [*odds, 2]
+        sections = self._dice.choice([0, 0, 0, 2 if self._layout == "bare" else 4])
+        for _ in range(max(sections, 1)):
+            body = ""
+            for shape in self._dice.choices(shapes, odds, k=length):
+                body += self._content(*shape)
+                body += self._interruption() if self._dice.random() < 0.1 else ""
+            parts.append(f"<div>{body}</div>" if sections else body)
+        parts += self._some(self._sharing, self._comments)
+        return self._box("article", "post", "".join(parts))
+
+    def _interruption(self) -> str:
+        choices = [self._advert(), f"<p>{self._link(2, 9)}</p>"]
         if self._layout != "bare":
-            shapes += [("li", 1, 12), ("div", 1, 60), ("td", 1, 4), ("p", 1, 6, 4)]
-            odds += [2, 1, 1, 1]
-        for shape in self._dice.choices(shapes, odds, k=self._dice.randint(1, 14)):
-            parts.append(self._content(*shape))
-            if self._dice.random() < 0.06:
-                parts.append(self._advert())
-        return self._box("article", "post", "".join([*parts, *self._some(self._sharing)]))
+            choices.append(f'<p class="promo">{self._words(1, 60)}</p>')
+        return self._dice.choice(choices)
 
     def _masthead(self) -> str:
         return self._box("header", "header", f"<div>{self._link()}</div>{self._words(0, 7)}")
@@ -80,24 +94,21 @@ class _Page:
         return f"<div>{self._link(1, 1)} {self._link(1, 1)} {self._link(1, 2)}</div>"
 
     def _stray(self) -> str:
-        """Unmarked text outside the article. Only where the article is marked can it be long."""
-        if self._layout == "bare":
-            return f"<div>{self._words(1, 8)}</div>"
         element = self._dice.choice(["div", "p", "h3"])
-        return f"<{element}>{self._words(1, 70)}</{element}>"
+        return f"<div><{element}>{self._words(1, 60)}</{element}></div>"
 
     def _sidebar(self) -> str:
         items = "".join(f"<li>{self._link(3, 10)}</li>" for _ in range(self._dice.randint(2, 5)))
-        about = "" if self._layout == "bare" else f"<p>{self._words(0, 60)}</p>"
+        about = f"<p>{self._words(0, 50)}</p>"
         return self._box("aside", "sidebar", f"<h3>{self._words(1, 3)}</h3><ul>{items}</ul>{about}")
 
     def _comments(self) -> str:
-        longest = 20 if self._layout == "bare" else 90
         posts = (
-            f"<div>{self._link()}</div><div>{self._words(3, longest)}</div>{self._link(1, 1)}"
+            f"<div>{self._link()}<p>{self._words(3, 70)}</p>{self._link(0, 1)}</div>"
             for _ in range(self._dice.randint(1, 4))
         )
-        return self._box("div", "comments", "".join(posts))
+        heading = f"<h3>{self._words(0, 3)}</h3>"
+        return self._box("div", "comments", heading + "".join(posts))
 
     def _form(self) -> str:
         return f"<form><p>{self._words(3, 20)}</p><label>{self._words(1, 3)}</label></form>"

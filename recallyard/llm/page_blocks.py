@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,7 @@ _NOT_SHOWN = frozenset(
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | frozenset("blockquote dd dt figcaption li p pre".split())
+_CONTAINERS = frozenset("article aside body center div footer form main nav section".split())
 _ENDED_BY_SIBLING = frozenset("a dd dt li td th tr".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 
@@ -41,6 +43,7 @@ class Setting(NamedTuple):
     """What the elements around some text say about it.
 
     `content` is 1 inside an element named like content, 2 inside `main` and 3 inside `article`.
+    `container` numbers the innermost `div` or the like.
     """
 
     hidden: bool = False
@@ -49,6 +52,7 @@ class Setting(NamedTuple):
     content: int = 0
     heading: bool = False
     prose: bool = False
+    container: int = 0
 
 
 @dataclass(frozen=True)
@@ -70,19 +74,32 @@ def text_blocks(html: str) -> list[TextBlock]:
 
 
 def block_features(blocks: list[TextBlock]) -> np.ndarray:
-    """A row per block: words and link density of it and its two neighbours, then its setting.
+    """A row per block: words and link density of it and its two neighbours, then its setting."""
+    shallow = np.array([(0, 0), *((block.words, block.link_density) for block in blocks), (0, 0)])
+    kinds = np.reshape([(block.setting.heading, block.setting.prose) for block in blocks], (-1, 2))
+    return np.column_stack([shallow[1:-1], shallow[:-2], shallow[2:], kinds, _standings(blocks)])
+
+
+def _standings(blocks: list[TextBlock]) -> list[float]:
+    """How much the structure of the page speaks for each block.
 
-    A page that marks its content has little of it outside that mark, so the last two features
-    tell whether the page has a mark, and whether a block lies outside the strongest one.
+    That is 2 inside the page's strongest mark of content, and -1 outside it or in furniture. On a
+    page without a mark it is from 0 to 1: the unlinked words in the block's container, as a share
+    of those in the wordiest one.
     """
-    shallow = np.array([(0, 0), *((block.words, block.link_density) for block in blocks), (0, 0)])
-    settings = [block.setting for block in blocks]
-    best = max((setting.content for setting in settings if not setting.furniture), default=0)
-    marks = [
-        (each.heading, each.prose, each.furniture, best > 0, each.content < best)
-        for each in settings
-    ]
-    return np.hstack([shallow[1:-1], shallow[:-2], shallow[2:], np.reshape(marks, (-1, 5))])
+    plain = [block for block in blocks if not block.setting.furniture]
+    strongest = max((block.setting.content for block in plain), default=0)
+    words_in: Counter[int] = Counter()
+    for block in plain:
+        words_in[block.setting.container] += block.words * (1 - block.link_density)
+    most = max([1, *words_in.values()])
+
+    def standing(setting: Setting) -> float:
+        if setting.furniture or setting.content < strongest:
+            return -1
+        return 2 if strongest else words_in[setting.container] / most
+
+    return [standing(block.setting) for block in blocks]
 
 
 class _BlockReader(HTMLParser):
@@ -93,6 +110,7 @@ class _BlockReader(HTMLParser):
         self.blocks: list[TextBlock] = []
         self._open: list[tuple[str, Setting]] = [("", Setting())]
         self._open_counts: Counter[str] = Counter()
+        self._containers = count(1)
         self._parts: list[str] = []
         self._linked = 0
         self._block_setting: Setting | None = None
@@ -106,7 +124,10 @@ class _BlockReader(HTMLParser):
         if tag in _ENDED_BY_SIBLING and self._open[-1][0] == tag:
             self._close(tag)
         if tag not in _VOID:
-            self._open.append((tag, _setting_inside(self._open[-1][1], tag, dict(attrs))))
+            setting = _setting_inside(self._open[-1][1], tag, dict(attrs))
+            if tag in _CONTAINERS:
+                setting = setting._replace(container=next(self._containers))
+            self._open.append((tag, setting))
             self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -159,6 +180,7 @@ def _setting_inside(outer: Setting, tag: str, attributes: dict[str, str | None])
         content=max(outer.content, {"article": 3, "main": 2}.get(tag, named_content)),
         heading=outer.heading or tag in _HEADINGS,
         prose=outer.prose or tag in _PROSE,
+        container=outer.container,
     )
 
 

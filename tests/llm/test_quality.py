@@ -3,7 +3,7 @@
 import random
 
 from recallyard.llm.quality import CoTraining, score_quality, train_quality_model
-from tests.llm.corpora import prose, rows_of
+from tests.llm.corpora import prose
 from tests.support import frame
 
 DOCUMENTS = "doc_id bigint, text string, source string, lang string, n_chars bigint"
