@@ -5,7 +5,6 @@ Rejects are closed only after their rows are loaded, so a stop in between loses
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from recallyard.jobs import dealers as dealer_jobs
 from recallyard.jobs import repairs as repair_jobs

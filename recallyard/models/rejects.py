@@ -11,7 +11,7 @@ from recallyard.functions.text import first_that_applies
 from recallyard.models import repairs
 from recallyard.models.campaigns import with_campaign_key
 from recallyard.models.vehicles import is_complete
-from recallyard.operators.joins import lookup
+from recallyard.operators.joins import lookup, unpartitioned
 from recallyard.schemas import OWNERSHIP_EXTRACT, REPAIR_FEED
 
 ASSIGNMENT_PROBLEMS = {
@@ -43,7 +43,7 @@ def assignment_problems(orders: DataFrame, dealers: DataFrame, listings: DataFra
     """
     regions = dealers.selectExpr("dealer_id", "region_code AS _own_region", "true AS _known")
     listed = (
-        lookup(listings.distinct(), regions, ["dealer_id"])
+        unpartitioned(lookup(listings.distinct(), regions, ["dealer_id"]), ["dealer_id"])
         .groupBy("campaign_id", "dealer_id")
         .agg(F.expr("count_if(region_code = _own_region) > 0").alias("_in_region"))
     )

@@ -15,7 +15,7 @@ from recallyard.models.repairs import (
     latest_state,
 )
 from recallyard.operators.histograms import exact_quantile
-from recallyard.operators.joins import lookup
+from recallyard.operators.joins import lookup, unpartitioned
 from recallyard.operators.latest import latest_per_key
 from recallyard.operators.ordered import look_back
 from recallyard.operators.sampling import stratified_sample
@@ -151,7 +151,7 @@ def cost_outliers(orders: DataFrame, factor: int = 6, min_orders: int = 10) -> D
         F.col(name).cast(MONEY) for name in ("parts_cost", "median_cost", "median_deviation")
     ]
     return (
-        lookup(compared, spreads, by_campaign)
+        lookup(unpartitioned(compared, by_campaign), spreads, by_campaign)
         .where(F.col("deviation") > F.col("median_deviation") * factor)
         .select("repair_order_id", "campaign_id", "dealer_id", *amounts)
     )
