@@ -1,12 +1,13 @@
 """A quality classifier that learns from few labels and many unlabelled documents by co-training.
 
 One logistic model sees statistics of a document's text, the other its metadata: `source`, `lang`
-and `n_chars`. In each exchange both score all unlabelled documents, and the ones that a model is
-surest of join the other's training set (Blum and Mitchell, 1998). At the end each model is
+and `n_chars`. In each exchange both score all unlabelled documents, and some that a model is
+sure of join the other's training set (Blum and Mitchell, 1998). At the end each model is
 calibrated on labels it was not fitted to, and their evidence is added up. A view that knows
 nothing is thereby reduced to the base rate and has no say.
 """
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,7 +20,7 @@ from xxhash import xxh3_64_intdigest
 from recallyard.llm.batches import annotate, changes
 from recallyard.llm.learners import Linear, fit_calibration, fit_logistic, sigmoid
 from recallyard.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, Texts, Words
-from recallyard.sources.scratch import materialize
+from recallyard.sources.scratch import materialize_measuring, measure
 
 _PUNCTUATION = b".,;:?'\"()-"
 _BYTE_CLASSES = (
@@ -41,7 +42,7 @@ _BYTES_PER_WORD = 6
 class CoTraining:
     """How a model is trained.
 
-    It is fitted on at most `max_labelled` labelled documents, drawn by a hash of the id. In each
+    It is fitted on at most `max_labelled` labelled documents, drawn by a hash. In each
     of the `exchanges`, a view passes on up to `growth` times as many pseudo-labels, in the classes'
     own proportions and each with a chance of at least `confidence`. A pseudo-label counts
     `pseudo_weight` of a true one.
@@ -87,9 +88,11 @@ def train_quality_model(
         lambda rows: [_as_lists(each) for each in _features(rows)[0]],
         ", ".join(f"{view} array<float>" for view in _VIEWS),
     )
-    described = materialize(described.select("doc_id", *_VIEWS).join(agreed, "doc_id", "left"))
-    drawn = described.where("label IS NOT NULL").orderBy(F.xxhash64("doc_id"), *_VIEWS)
-    labelled = drawn.limit(training.max_labelled).toArrow()
+    described, seen = materialize_measuring(
+        described.select("doc_id", *_VIEWS).join(agreed, "doc_id", "left"), labels=F.count("label")
+    )
+    labelled = _draw(described.where("label IS NOT NULL"), seen["labels"], training.max_labelled)
+    labelled = labelled.toArrow()
 
     truth = labelled["label"].to_numpy()
     base = float(np.log((truth.sum() + 1) / (len(truth) - truth.sum() + 1)))
@@ -99,7 +102,7 @@ def train_quality_model(
     learners = [_Learner(view, labelled, training) for view in _VIEWS]
     for exchange in range(1, training.exchanges + 1):
         wanted = exchange * training.growth * len(truth)
-        offers = [each.surest(described.where("label IS NULL"), wanted) for each in learners]
+        offers = [each.sure_of(described.where("label IS NULL"), wanted) for each in learners]
         for learner, offer in zip(learners, reversed(offers)):
             learner.pseudo_labelled = offer
     return QualityModel(tuple(learner.calibrated(base) for learner in learners), base)
@@ -129,20 +132,24 @@ class _Learner:
         self._features, self._labels = self._matrix(labelled), labelled["label"].to_numpy()
         self.pseudo_labelled = labelled.slice(0, 0)
 
-    def surest(self, unlabelled: DataFrame, wanted: float) -> pa.Table:
-        """The documents of each class that this view is surest of, labelled with that class."""
+    def sure_of(self, unlabelled: DataFrame, wanted: float) -> pa.Table:
+        """A draw from the documents whose class this view is sure of, labelled with that class."""
         model, confidence = self._fit(slice(None)), self._training.confidence
         weights = ", ".join(f"{weight!r}D" for weight in model.weights.tolist())
         products = f"zip_with({self._view}, array({weights}), (value, weight) -> value * weight)"
         log_odds = F.expr(f"aggregate({products}, {model.bias!r}D, (sum, term) -> sum + term)")
-        classes = [
-            unlabelled.withColumns({"sureness": log_odds * (2 * label - 1), "label": F.lit(label)})
-            .where(F.col("sureness") >= float(np.log(confidence / (1 - confidence))))
-            .orderBy(F.desc("sureness"), F.xxhash64("doc_id"))
-            .limit(int(np.ceil(wanted * np.mean(self._labels == label))))
-            for label in (0.0, 1.0)
-        ]
-        return reduce(DataFrame.union, classes).toArrow()
+        sure = unlabelled.where(F.abs(log_odds) >= math.log(confidence / (1 - confidence)))
+        sure = sure.withColumn("label", (log_odds > 0).cast("double"))
+        classes = {"junk": 0, "good": 1}
+        sizes = measure(
+            sure.select("label"),
+            **{name: F.count_if(F.col("label") == label) for name, label in classes.items()},
+        )
+        draws = []
+        for name, label in classes.items():
+            quota = math.ceil(wanted * np.mean(self._labels == label))
+            draws.append(_draw(sure.where(F.col("label") == label), sizes[name], quota))
+        return reduce(DataFrame.union, draws).toArrow()
 
     def calibrated(self, base_log_odds: float) -> Linear:
         """The final model, scaled by how its scores fare under cross-validation."""
@@ -167,6 +174,13 @@ class _Learner:
         return values.reshape(-1, self._width).astype(float)
 
 
+def _draw(rows: DataFrame, count: int, wanted: int) -> DataFrame:
+    """The `wanted` of `count` rows with the lowest hashes. Only about twice as many are ranked."""
+    lot = F.xxhash64("doc_id", *_VIEWS)
+    shortlist = rows.where(lot / 2.0**64 + 0.5 <= (2 * wanted + 50) / max(count, 1))
+    return shortlist.orderBy(lot).limit(wanted)
+
+
 def _features(rows: pa.RecordBatch) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
     """The feature matrix of each view, and whether each text has any word."""
     texts = Texts.of(rows["text"])
