@@ -1,14 +1,14 @@
 """Ways of maintaining a stored table that several jobs share."""
 
 from collections.abc import Callable, Sequence
-from functools import partial, wraps
+from functools import wraps
 
 from pyspark.sql import DataFrame
 
 from recallyard.jobs.runs import Run
 from recallyard.operators.checks import require_unique
+from recallyard.operators.joins import stack
 from recallyard.operators.latest import latest_per_key
-from recallyard.session import side_by_side
 from recallyard.sources.tables import Table, Written
 from recallyard.sources.warehouse import Warehouse
 
@@ -56,13 +56,12 @@ def register(
     stored = spec.empty(registry.spark) if rebuild else registry.read_alongside(sightings)
     last_key = 0 if rebuild else registry.last_key
     added = new_keys(sightings, stored, last_key)
-
-    def check(column: str, taken: DataFrame) -> None:
-        require_unique(added.select(column).union(taken.select(column)), [column], spec.name)
-
-    side_by_side(
-        registry.spark,
-        partial(check, spec.hashed_by, stored.join(added, spec.hashed_by, "left_semi")),
-        partial(check, spec.surrogate, added.where(added[spec.surrogate] <= last_key)),
+    taken = stored.join(added, spec.hashed_by, "left_semi").select(spec.hashed_by)
+    reused = added.where(added[spec.surrogate] <= last_key).select(spec.surrogate)
+    claims = stack(
+        rows.selectExpr(f"'{column}' AS column_name", f"string({column}) AS value")
+        for column, clashing in ((spec.hashed_by, taken), (spec.surrogate, reused))
+        for rows in (added, clashing)
     )
+    require_unique(claims, claims.columns, spec.name)
     return registry.replace(added, run.now) if rebuild else registry.append(added, run.now)

@@ -79,18 +79,18 @@ def store_fact_rows(
     `instead_of` are orders, these among them, that lose their stored row in any case.
     """
     fact, places = warehouse.table(REPAIR_FACT), warehouse.table(ORDER_PLACES)
-    rows, months = materialize(REPAIR_FACT.conform(rows, run.now)), None
+    staged, months = fact.stage(rows, run.now), None
     if places.is_empty:
         # A fact that was imported has no places yet.
-        places.append(fact.read().union(rows))
+        places.append(fact.read().union(staged.rows))
     else:
-        known = _places_of(warehouse, rows if instead_of is None else instead_of)
+        known = _places_of(warehouse, staged.rows if instead_of is None else instead_of)
         months, _ = side_by_side(
             warehouse.spark,
             lambda: fact.partitions_of(known),
-            lambda: places.append(rows.join(known, ORDER_PLACES.columns, "left_anti")),
+            lambda: places.append(staged.rows.join(known, ORDER_PLACES.columns, "left_anti")),
         )
-    return fact.upsert(rows, delete=instead_of, since=since, elsewhere=months)
+    return fact.upsert(staged, delete=instead_of, since=since, elsewhere=months)
 
 
 @in_turn

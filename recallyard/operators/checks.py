@@ -2,9 +2,10 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recallyard.sources.scratch import measure
 from recallyard.sources.specs import Field
 
 
@@ -12,10 +13,13 @@ class CheckFailed(RuntimeError):
     """Data broke a rule that must hold before it is stored."""
 
 
+def _has_null(key: Sequence[str]) -> Column:
+    return F.expr(" OR ".join(f"{column} IS NULL" for column in key))
+
+
 def key_profile(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that says whether the key identifies the rows. A null fails; no rows pass."""
-    has_null = F.expr(" OR ".join(f"{column} IS NULL" for column in key))
-    copies = F.col("count")
+    has_null, copies = _has_null(key), F.col("count")
     counts = (
         rows.groupBy(*key)
         .count()
@@ -31,11 +35,15 @@ def key_profile(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def require_unique(rows: DataFrame, key: Sequence[str], table_name: str) -> None:
     """Raise unless every row has a key of its own, without nulls."""
-    profile = key_profile(rows, key).first()
-    if not profile.passed:
+    found = measure(
+        rows.groupBy(*key).count(),
+        repeated=F.count_if(~_has_null(key) & (F.col("count") > 1)),
+        nulls=F.sum(F.when(_has_null(key), F.col("count"))),
+    )
+    if any(found.values()):
         raise CheckFailed(
-            f"{table_name}: ({', '.join(key)}) has {profile.repeated_values} repeated values "
-            f"and {profile.null_count} nulls"
+            f"{table_name}: ({', '.join(key)}) has {found['repeated']} repeated values "
+            f"and {found['nulls'] or 0} nulls"
         )
 
 

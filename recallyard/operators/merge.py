@@ -48,8 +48,11 @@ def with_surrogate_keys(
 
     New keys continue from `last_key` without gaps, in the order of the natural key.
     """
-    matched = materialize(rows.join(target, list(keys), "left"))
-    return number_new_rows(matched, surrogate, keys, last_key)
+    matched = rows.join(target, list(keys), "left")
+    if not last_key:
+        # In a first load, all rows are new and there is nothing to set apart.
+        return number_rows(matched, surrogate, keys)
+    return number_new_rows(materialize(matched), surrogate, keys, last_key)
 
 
 def update_only(

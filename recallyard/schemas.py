@@ -319,10 +319,9 @@ _EXPORT_FIELDS = (
     Field("extract_date", "date", required=True),
 )
 
-# The newest export of each pair in each load, which tells a late or recovered export from a newer
-# one. Loads only append, so the greatest of a pair's rows counts.
-LATEST_EXPORTS = TableSpec(
-    "latest_exports", _EXPORT_FIELDS, layer="staging", hashed_by="vehicle_id"
+# The usable exports of all loads, which tell a late or recovered export from a newer one.
+EXPORT_HISTORY = TableSpec(
+    "export_history", _EXPORT_FIELDS, layer="staging", hashed_by="vehicle_id"
 )
 
 # Exports rescued from the quarantine, waiting for the next enrolment load.
@@ -672,7 +671,7 @@ TABLES = (
     RECALL_CAMPAIGNS,
     CAMPAIGN_DEALERS,
     ENROLMENT_FACT,
-    LATEST_EXPORTS,
+    EXPORT_HISTORY,
     RECOVERED_EXPORTS,
     REPAIR_REGISTRY,
     REPAIR_FACT,

@@ -80,6 +80,18 @@ def materialize_measuring(
     rows: DataFrame, /, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and also return aggregates taken during the write, at no extra pass."""
+    observed, observation = _observed(rows, measures)
+    return materialize(observed), observation.get
+
+
+def measure(rows: DataFrame, /, **measures: Column) -> dict[str, Any]:
+    """Aggregates over all rows, in one pass and without the shuffle that `agg` ends with."""
+    observed, observation = _observed(rows, measures)
+    observed.write.format("noop").mode("append").save()
+    return observation.get
+
+
+def _observed(rows: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    named = [value.alias(name) for name, value in measures.items()]
+    return rows.observe(observation, *named), observation

@@ -18,7 +18,7 @@ from recallyard.operators.checks import CheckFailed, require_unique
 from recallyard.session import side_by_side
 from recallyard.sources.filesystem import FileSystem
 from recallyard.sources.folders import TableFolder
-from recallyard.sources.scratch import materialize_measuring
+from recallyard.sources.scratch import materialize_measuring, measure
 from recallyard.sources.specs import TableSpec
 
 _LOG_IDS_PER_TASK = 1_000_000
@@ -32,6 +32,13 @@ class Written:
     rows: DataFrame
 
 
+@dataclass(frozen=True)
+class Staged(Written):
+    """Rows for an upsert, computed once, and the partitions into which they fall."""
+
+    partitions: frozenset[str]
+
+
 class Table:
     """A table below a warehouse's root. Rows that were read are valid until its next change.
 
@@ -69,7 +76,17 @@ class Table:
         return self._read_partitions([] if self.is_empty else self.partitions_of(rows))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        return {name for (name,) in rows.select(self.spec.partition_name()).distinct().collect()}
+        names = rows.select(self.spec.partition_name().alias("name"))
+        return set(measure(names, distinct=F.collect_set("name"))["distinct"])
+
+    def stage(self, rows: DataFrame, now: datetime | None = None) -> Staged:
+        """The first step of `upsert`, for a job that needs the rows before they are stored."""
+        rows, seen = materialize_measuring(
+            self.spec.conform(rows, now),
+            count=F.count("*"),
+            partitions=F.collect_set(self.spec.partition_name()),
+        )
+        return Staged(seen["count"], rows, frozenset(seen["partitions"]))
 
     def replace(self, rows: DataFrame, now: datetime | None = None) -> Written:
         """Make these rows the whole table."""
@@ -86,7 +103,7 @@ class Table:
 
     def upsert(
         self,
-        rows: DataFrame,
+        rows: DataFrame | Staged,
         now: datetime | None = None,
         *,
         on: Sequence[str] | None = None,
@@ -102,11 +119,8 @@ class Table:
         the rows fall into; without it, the key columns of all partitions are searched.
         """
         spec, keys = self.spec, list(on or self.spec.key)
-        rows, seen = materialize_measuring(
-            spec.conform(rows, now), count=F.count("*"), own=F.collect_set(spec.partition_name())
-        )
-        can_match = spec.is_dated(since)
-        touched = set(seen["own"])
+        staged = rows if isinstance(rows, Staged) else self.stage(rows, now)
+        rows, touched, can_match = staged.rows, set(staged.partitions), spec.is_dated(since)
         others = set(self.folder.partitions() if elsewhere is None else elsewhere) - touched
         if others and (touched or delete is not None):
             leaving = merge.keys_of(rows, keys, delete)
@@ -121,7 +135,7 @@ class Table:
                     lambda: self._write(self._spread(merged), draft),
                 )
                 self.folder.overwrite(draft, touched)
-        return Written(seen["count"], rows)
+        return staged
 
     def put(self, rows: Sequence[Mapping[str, Any]], now: datetime) -> None:
         """Upsert a few rows of bookkeeping, all of one day, from Python values and in one task."""
