@@ -13,7 +13,15 @@ from recallyard.jobs.runs import Counts, Run, run_logged, utc_now
 from recallyard.models.recovery import is_recovered
 from recallyard.models.repairs import latest_state, typed_changes
 from recallyard.plans.catalog import all_plans
-from recallyard.schemas import DEALER_STAGING, REPAIR_FEED, TABLES, VEHICLE_CHANGES, VEHICLE_MASTER
+from recallyard.schemas import (
+    DEALER_STAGING,
+    ORDER_PLACES,
+    REPAIR_FACT,
+    REPAIR_FEED,
+    TABLES,
+    VEHICLE_CHANGES,
+    VEHICLE_MASTER,
+)
 from recallyard.session import build_session
 from recallyard.sources.specs import TableSpec
 from recallyard.sources.warehouse import Warehouse
@@ -97,8 +105,12 @@ def _emit(result: DataFrame, args: argparse.Namespace) -> None:
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace a table with the rows of a Parquet file or folder."""
-    table = _open(spark, args).table(SPECS[args.table])
-    print(f"{args.table}: {table.replace(spark.read.parquet(args.path), utc_now()).count} rows")
+    warehouse, spec = _open(spark, args), SPECS[args.table]
+    with warehouse.turn(spec):
+        written = warehouse.table(spec).replace(spark.read.parquet(args.path), utc_now())
+        if spec is REPAIR_FACT:
+            warehouse.table(ORDER_PLACES).replace(warehouse.read(spec))
+    print(f"{args.table}: {written.count} rows")
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:

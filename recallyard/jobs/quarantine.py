@@ -21,13 +21,11 @@ from recallyard.sources.warehouse import Warehouse
 def _append(log: Table, run: Run, rows: DataFrame) -> Written:
     """Append rejects all at once, stamped with the run and with consecutive ids.
 
-    Older systems number their rows in the reject log by the clock. So there, and in a log that
-    has no id to continue from, ids also start above the run time in microseconds.
+    Older systems number their rows in the reject log by the clock, so there the ids also start
+    above the run time in microseconds.
     """
     stamped = rows.withColumns({"batch_id": F.lit(run.batch_id), "reject_id": F.lit(None)})
-    after = log.last_key
-    if log.spec is REJECT_LOG or (log.is_empty and not after):
-        after = max(after, to_micros(run.now))
+    after = max(log.last_key, to_micros(run.now)) if log.spec is REJECT_LOG else log.last_key
     numbered = number_rows(log.spec.conform(stamped, run.now), "reject_id", [], after)
     return log.append(numbered, spread=False)
 

@@ -40,10 +40,10 @@ class FileSystem:
     def touch(self, path: str) -> None:
         self._hadoop.setTimes(self._path(path), int(time.time() * 1000), -1)
 
-    def newest_change(self, folder: str) -> float | None:
-        """When anything directly in a folder last changed, in seconds; None if it holds nothing."""
-        entries = self._hadoop.globStatus(self._path(f"{folder}/*")) or []
-        return max((entry.getModificationTime() / 1000 for entry in entries), default=None)
+    def age(self, path: str) -> float:
+        """The seconds since a path was last changed or touched; 0 if it does not exist."""
+        entries = self._hadoop.globStatus(self._path(path)) or []
+        return max((time.time() - each.getModificationTime() / 1000 for each in entries), default=0)
 
     def write_bytes(self, path: str, content: bytes) -> None:
         """Create a file; an existing one is an error."""

@@ -4,15 +4,16 @@ import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from threading import Event, Thread
+from threading import Event, Lock, Thread
 from uuid import uuid4
 
 from recallyard.sources.filesystem import FileSystem
 
 # A holder shows signs of life several times within this span. After it, the holder counts as dead.
 LEASE_SECONDS = 300.0
-_POLL_SECONDS = 0.1
+_POLL_SECONDS = 0.5
 
+_among_threads: dict[str, Lock] = {}
 _held: ContextVar[frozenset[str]] = ContextVar("held_turns", default=frozenset())
 
 
@@ -26,20 +27,27 @@ def take_turn(files: FileSystem, path: str) -> Iterator[bool]:
     if path in _held.get():
         yield False
         return
-    claim = _claim(files, path)
-    ended = Event()
+    with _among_threads.setdefault(path, Lock()), _leased(files, path):
+        token = _held.set(_held.get() | {path})
+        try:
+            yield True
+        finally:
+            _held.reset(token)
+
+
+@contextmanager
+def _leased(files: FileSystem, path: str) -> Iterator[None]:
+    claim, ended = _claim(files, path), Event()
 
     def renew() -> None:
         while not ended.wait(LEASE_SECONDS / 10):
-            files.touch(claim)
+            files.touch(path)
 
     renewal = Thread(target=renew, daemon=True)
     renewal.start()
-    token = _held.set(_held.get() | {path})
     try:
-        yield True
+        yield
     finally:
-        _held.reset(token)
         ended.set()
         renewal.join()
         if files.exists(claim):
@@ -59,6 +67,6 @@ def _claim(files: FileSystem, path: str) -> str:
             if files.move(draft, path) and files.exists(f"{path}/{name}"):
                 return f"{path}/{name}"
             files.remove(draft)
-        elif (files.newest_change(path) or time.time()) < time.time() - LEASE_SECONDS:
+        elif files.age(path) > LEASE_SECONDS:
             files.move(path, f"{path}-abandoned-{name}")
         time.sleep(_POLL_SECONDS)

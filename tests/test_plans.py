@@ -58,17 +58,17 @@ class PlanChecks:
         assert_matches_sql(name, results[name], duck(results.data_dir))
 
     @pytest.mark.parametrize(
-        "name",
+        ("name", "after"),
         [
-            "vehicle_orphan_rejects",
-            "dealer_validation_rejects",
-            "dealer_assignment_rejects",
-            "repair_feed_quarantine",
+            ("vehicle_orphan_rejects", to_micros(NOW)),
+            ("dealer_validation_rejects", to_micros(NOW)),
+            ("repair_feed_quarantine", to_micros(NOW)),
+            ("dealer_assignment_rejects", 0),
         ],
     )
-    def test_reject_ids_count_up_from_the_run_time(self, results, name):
+    def test_reject_ids_count_up_without_gaps(self, results, name, after):
         ids = sorted(results[name]["reject_id"].to_pylist())
-        assert ids == [to_micros(NOW) + number + 1 for number in range(len(ids))]
+        assert ids == [after + number + 1 for number in range(len(ids))]
 
     @pytest.mark.parametrize("name", ["repair_cycle_restart", "stream_repair_changes"])
     def test_order_keys_given_over_several_runs_are_unique(self, results, name):

@@ -2,6 +2,7 @@
 
 import os
 import re
+from concurrent.futures import wait
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,7 +12,7 @@ from pyspark.errors import PySparkException
 
 from recallyard import schemas
 from recallyard.operators.checks import CheckFailed
-from recallyard.session import side_by_side
+from recallyard.session import in_background, side_by_side
 from recallyard.sources import turns
 from recallyard.sources.filesystem import FileSystem
 from recallyard.sources.scratch import materialize, scratch_scope, shared_folder
@@ -172,13 +173,19 @@ def test_racing_writers_all_get_their_turn_and_a_key_of_their_own(spark, warehou
     assert values(warehouse.read(log), "id") == [(key + 1,) for key in range(6)]
 
 
-def test_the_turn_of_a_dead_writer_is_taken_over(warehouse):
-    claim = on_disk(f"{warehouse.root}/turns/tables/dead")
+def test_another_application_is_waited_for_until_it_shows_no_sign_of_life(spark, warehouse):
+    claim = on_disk(f"{warehouse.root}/turns/tables/other")
     claim.mkdir(parents=True)
-    last_seen = claim.stat().st_mtime - turns.LEASE_SECONDS
-    os.utime(claim, (last_seen, last_seen))
-    with warehouse.turn():
-        assert not claim.exists()
+
+    def take():
+        with warehouse.turn():
+            return claim.exists()
+
+    with in_background(spark, take) as (waiting,):
+        has_waited = not wait([waiting], timeout=1).done
+        last_seen = claim.stat().st_mtime - turns.LEASE_SECONDS
+        os.utime(claim.parent, (last_seen, last_seen))
+    assert has_waited and waiting.result() is False
 
 
 def test_files_are_sorted_by_the_cluster_columns(spark, warehouse, as_if_large):
