@@ -1,19 +1,6 @@
-"""Byte-level BPE encoding and decoding, as reductions over a tree.
-
-Encodings form a monoid: joining those of two strings gives that of their concatenation. A piece of
-text is therefore encoded by encoding its halves and joining them, which repairs only the tokens
-around the seam. Even a piece of megabytes costs about n log n.
-
-The join rests on this fact: a token sequence is the encoding of its bytes exactly if each pair of
-neighbours is the encoding of its own bytes (Berglund and van der Merwe, "Formalizing BPE
-Tokenization", 2023). If re-encoding a window around the seam leaves the window's outer tokens as
-they were, every pair of neighbours stems from a true encoding, so nothing further out can change.
-"""
-
-import base64
-import struct
-from collections.abc import Callable, Sequence
-from functools import lru_cache
+"""Byte-level BPE encoding and decoding of whole tables. `vocabulary` says how it is done."""
+
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +9,8 @@ import regex
 from pyspark.sql import DataFrame
 
 from recallyard.llm.batches import annotate
-from recallyard.llm.words import offsets_of
+from recallyard.llm.vocabulary import load_vocabulary
+from recallyard.llm.words import binary_array, offsets_of
 
 # The usual split of byte-level vocabularies: contractions, words, numbers, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,12 +18,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_RANK_FILE_BYTES = 64 << 20
 
 _PACKED_ID = np.dtype("<u4")
-_MEMO_ENTRIES = 1 << 17
-_MEMO_KEY_LENGTH = 48
-_LEAF_IDS = 1024
-_NO_MERGE = 1 << 32
-
-Tokens = tuple[int, ...]
 
 
 def encode_texts(
@@ -50,14 +32,14 @@ def encode_texts(
     ranks = _read_rank_file(rank_file)
 
     def encode(rows: pa.RecordBatch) -> tuple:
-        vocabulary, split = load_vocabulary(ranks), regex.compile(pattern)
-        pieces = (split.findall(text or "", concurrent=False) for text in rows["text"].to_pylist())
-        encoded = [vocabulary.encode(each) for each in pieces]
-        counts = np.array([len(each) // _PACKED_ID.itemsize for each in encoded])
+        split = regex.compile(pattern).findall
+        pieces = [split(text or "", concurrent=False) for text in rows["text"].to_pylist()]
+        ids, counts = load_vocabulary(ranks).encode(list(chain.from_iterable(pieces)))
+        offsets = offsets_of(counts)[offsets_of([len(each) for each in pieces])]
+        sizes = np.diff(offsets)
         if packed:
-            return encoded, counts
-        ids = np.frombuffer(b"".join(encoded), _PACKED_ID)
-        return pa.ListArray.from_arrays(offsets_of(counts), ids), counts
+            return binary_array(ids.astype(_PACKED_ID), sizes * _PACKED_ID.itemsize), sizes
+        return pa.ListArray.from_arrays(offsets, ids), sizes
 
     kind = "binary" if packed else "array<int>"
     return annotate(docs, encode, f"token_ids {kind}, n_tokens bigint")
@@ -81,93 +63,7 @@ def decode_tokens(encoded: DataFrame, rank_file: str) -> DataFrame:
     return annotate(encoded, decode, "decoded binary", text=None)
 
 
-class Vocabulary:
-    """Byte strings with ranks: of all neighbours that form a token, the lowest merges first."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        if any(bytes([byte]) not in ranks for byte in range(256)):
-            raise ValueError("A byte-level vocabulary needs a token for every byte")
-        self._ranks = ranks
-        self._spellings = {rank: token for token, rank in ranks.items()}
-        self._pieces = _Memo(self._encode_piece, 2 * _MEMO_ENTRIES)
-        self._subtrees = _Memo(self._reduce, _MEMO_ENTRIES)
-        self._windows = _Memo(self._merge, _MEMO_ENTRIES)
-
-    def encode(self, pieces: Sequence[str]) -> bytes:
-        """The packed ids of the pieces. No token spans two, so their join is concatenation."""
-        return b"".join(map(self._pieces.__getitem__, pieces))
-
-    def decode(self, ids: Sequence[int]) -> bytes:
-        if len(ids) <= _LEAF_IDS:
-            return b"".join(map(self._spellings.__getitem__, ids))
-        middle = len(ids) // 2
-        return self.decode(ids[:middle]) + self.decode(ids[middle:])
-
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The encoding of two strings in a row, from the encoding of each."""
-        if not left or not right:
-            return left + right
-        back = ahead = 1
-        while True:
-            window = self._windows[self.decode(left[-back:] + right[:ahead])]
-            left_holds = back >= len(left) or window[0] == left[-back]
-            right_holds = ahead >= len(right) or window[-1] == right[ahead - 1]
-            if left_holds and right_holds:
-                return left[:-back] + window + right[ahead:]
-            back *= 1 if left_holds else 2
-            ahead *= 1 if right_holds else 2
-
-    def _encode_piece(self, piece: str) -> bytes:
-        """A piece that is a token is that token, even if no chain of merges leads to it."""
-        content = piece.encode()
-        ids = (self._ranks[content],) if content in self._ranks else self._reduce(content)
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def _reduce(self, content: bytes) -> Tokens:
-        if len(content) < 2:
-            return self._merge(content)
-        middle = len(content) // 2
-        return self.join(self._subtrees[content[:middle]], self._subtrees[content[middle:]])
-
-    def _merge(self, content: bytes) -> Tokens:
-        """Encode a short window from its bytes. Of equal ranks, the leftmost merges first."""
-        rank_of = self._ranks.get
-        parts = [content[at : at + 1] for at in range(len(content))]
-        merges = [rank_of(content[at : at + 2], _NO_MERGE) for at in range(len(content) - 1)]
-        while merges and (lowest := min(merges)) != _NO_MERGE:
-            at = merges.index(lowest)
-            parts[at] += parts.pop(at + 1)
-            del merges[at]
-            if at:
-                merges[at - 1] = rank_of(parts[at - 1] + parts[at], _NO_MERGE)
-            if at < len(merges):
-                merges[at] = rank_of(parts[at] + parts[at + 1], _NO_MERGE)
-        return tuple(map(rank_of, parts))
-
-
-@lru_cache(maxsize=1)
-def load_vocabulary(rank_file_content: bytes) -> Vocabulary:
-    """The vocabulary of a rank file. A worker keeps it, with its memos, from task to task."""
-    lines = map(bytes.split, filter(None, rank_file_content.splitlines()))
-    return Vocabulary({base64.b64decode(token): int(rank) for token, rank in lines})
-
-
 def _read_rank_file(path: str) -> bytes:
     if Path(path).stat().st_size > MAX_RANK_FILE_BYTES:
         raise ValueError(f"{path} is too large for a vocabulary, which every task must hold")
     return Path(path).read_bytes()
-
-
-class _Memo(dict):
-    """A function's results for short arguments. It starts afresh when it is full."""
-
-    def __init__(self, function: Callable, capacity: int):
-        self._function, self._capacity = function, capacity
-
-    def __missing__(self, argument):
-        result = self._function(argument)
-        if len(argument) <= _MEMO_KEY_LENGTH:
-            if len(self) >= self._capacity:
-                self.clear()
-            self[argument] = result
-        return result

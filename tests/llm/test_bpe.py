@@ -7,8 +7,9 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from recallyard.llm.bpe import Vocabulary, decode_tokens, encode_texts, load_vocabulary
+from recallyard.llm.bpe import decode_tokens, encode_texts
 from recallyard.llm.queries import multilingual_ranks
+from recallyard.llm.vocabulary import Vocabulary, load_vocabulary
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, ordered, prose, rows_of
 from tests.support import frame
@@ -19,12 +20,17 @@ def ids_of(packed):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", max_size=80))
-def test_tree_reduction_equals_plain_merging_for_any_ranks(tokens, text):
+@given(
+    st.lists(st.text("ab", min_size=2, max_size=5), unique=True),
+    st.text("ab", max_size=80),
+    st.text("ab", max_size=3),
+)
+def test_tree_reduction_equals_plain_merging_for_any_ranks(tokens, text, run):
+    text += run * 60
     ranks = {bytes([byte]): byte for byte in range(256)}
     ranks |= {token.encode(): rank for rank, token in enumerate(tokens, 256)}
     plain = tiktoken.Encoding("own", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
-    assert ids_of(Vocabulary(ranks).encode([text])) == plain.encode_ordinary(text)
+    assert Vocabulary(ranks).encode([text])[0].tolist() == plain.encode_ordinary(text)
 
 
 @pytest.mark.parametrize("packed", [False, True])
@@ -33,6 +39,8 @@ def test_ids_match_the_tokenizer_library_and_decode_to_the_text(spark, packed):
     texts = [
         "It's 12,345  spaces \n\n don't <|endoftext|> ",
         "a" * 20_001,
+        "b" + "a" * 100_000,
+        " " + "-" * 5001,
         " " * 3001,
         "".join(dice.choices("theionar", k=20_000)),
         "".join(f"a{chr(code)}1 {chr(code)} " for code in range(0x800)),
