@@ -37,8 +37,8 @@ _SMALLEST_BLOCK_BYTES = 1 << 17
 class Sizing:
     """How the work is cut up. Results do not depend on it.
 
-    A task holds one block of about `block_bytes` of text. It writes to at most `fan_out` others:
-    with more blocks than that, parcels are regrouped on the way, so that they stay large.
+    A task holds one block of about `block_bytes` of text at a time. A block writes to at most
+    `fan_out` others: with more than that, parcels are regrouped on the way and so stay large.
     """
 
     block_bytes: int = 8 << 20
@@ -103,22 +103,25 @@ class Channel:
 
 
 def by_block(rows: DataFrame, count: int) -> GroupedData:
-    """Group rows by their column `block`, with a task for each of the `count` blocks."""
-    return rows.repartitionById(count, "block").groupBy("block")
+    """Group rows by their column `block`, dealing the `count` blocks evenly to the tasks."""
+    return rows.repartitionById(min(count, _shuffle_partitions(rows)), "block").groupBy("block")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 class Blocks:
     """Documents, dealt evenly into blocks by their ids."""
 
     def __init__(self, docs: DataFrame, sizing: Sizing):
-        spark = docs.sparkSession
-        ship_library(spark)
+        ship_library(docs.sparkSession)
         docs = docs.withColumns(
             {"doc_id": F.col("doc_id").cast("bigint"), "text": F.col("text").cast("string")}
         )
         rows, text_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
         size = rows * _ROW_OVERHEAD_BYTES + (text_bytes or 0)
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = _shuffle_partitions(docs)
         wanted = max(size // sizing.block_bytes + 1, min(tasks, size // _SMALLEST_BLOCK_BYTES))
         self._hops = max(1, math.ceil(math.log(wanted, sizing.fan_out)))
         self._radix = math.ceil(wanted ** (1 / self._hops))
