@@ -35,7 +35,8 @@ def detect_licences(
     """Add the `licence` that each text states and its cosine as `licence_score`, or nulls.
 
     `templates` are pairs of an identifier and a wording. Of several licences in a text the closest
-    wins, then the first; but any licence overrides a mere reservation of rights.
+    wins, then the first; but any licence overrides a mere reservation of rights. A licence without
+    a template can be taken for a close relative, so add templates for all that you must tell apart.
     """
     index = docs.sparkSession.sparkContext.broadcast(
         _TemplateIndex(default_templates() if templates is None else templates)
