@@ -18,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recallyard.llm.batches import changes, pieces
@@ -147,6 +147,13 @@ def _labelled(nodes: DataFrame, stars: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("low", "node")).drop("low")
 
 
+def _joined(stars: DataFrame, links: DataFrame) -> DataFrame:
+    """The stars once `links` between their centres are added. Only those need contracting."""
+    merged = contract_to_stars(links)
+    moved = lookup(stars, merged.selectExpr("high AS low", "low AS centre"), ["low"], "left")
+    return materialize(moved.selectExpr("high", "coalesce(centre, low) AS low").union(merged))
+
+
 class _Tiles:
     """Brings together, in bounded tiles, all distinct sets that share an inverted list."""
 
@@ -164,7 +171,7 @@ class _Tiles:
         stars, contenders, waiting = None, members, True
         while waiting:
             links = materialize(self._compare(self._around_hubs(contenders)))
-            stars = contract_to_stars(links if stars is None else links.unionByName(stars))
+            stars = contract_to_stars(links) if stars is None else _joined(stars, links)
             leaders = contenders.join(links.selectExpr("low AS node"), "node", "left_semi")
             leaders = leaders.join(stars.selectExpr("high AS node"), "node", "left_anti")
             divided = self._lots(contenders, "hub").where("lots > 1").select("hub")
@@ -174,12 +181,12 @@ class _Tiles:
         links, seen = materialize_measuring(
             self._compare(self._still_apart(_labelled(members, stars))), rows=F.count("*")
         )
-        return contract_to_stars(links.unionByName(stars)) if seen["rows"] else stars
+        return _joined(stars, links) if seen["rows"] else stars
 
-    def _lots(self, members: DataFrame, key: str, *more: Column) -> DataFrame:
+    def _lots(self, members: DataFrame, key: str) -> DataFrame:
         """Into how many `lots` each group must be dealt."""
         lots = F.ceil(F.sum("weight") / self._tile_bytes).alias("lots")
-        return members.groupBy(key).agg(lots, *more)
+        return members.groupBy(key).agg(lots)
 
     def _around_hubs(self, members: DataFrame) -> DataFrame:
         """Seats in one tile for each lot of a hub's members, with the hub itself in all of them."""
@@ -191,43 +198,32 @@ class _Tiles:
         return seats.selectExpr("node", "node AS component", "struct(hub, lot) AS tile")
 
     def _still_apart(self, members: DataFrame) -> DataFrame:
-        """Seats in a tile for every two lots that share a list and might hold a new link.
+        """Seats in further tiles, for the sets that share a list with another component.
 
         A hub's members form *teams*: one for each component that fills a lot, and one for the
-        rest. Teams are paired before their lots are, so a large component never meets itself.
+        rest. A set meets the lots of each team that has another component on one of its lists.
+        So a large component never meets itself, and only those of it that are needed take part.
         """
-        sizes = members.groupBy("hub", "component").agg(F.sum("weight").alias("size"))
-        large = F.when(F.col("size") > self._tile_bytes, F.col("component")).otherwise(F.lit(b""))
-        members = lookup(members, sizes, ["hub", "component"])
-        members = materialize(members.withColumn("team", F.concat("hub", large)).drop("size"))
+        sizes = members.groupBy("hub", "component").agg(F.sum("weight").alias("weight"))
+        large = F.when(F.col("weight") > self._tile_bytes, F.col("component"))
+        sizes = materialize(sizes.withColumn("team", F.concat("hub", F.nvl(large, F.lit(b"")))))
+        divided = self._lots(sizes, "hub").selectExpr("hub", "lots > 1 AS divided")
+        teams = lookup(lookup(sizes, self._lots(sizes, "team"), ["team"]), divided, ["hub"])
+        members = materialize(lookup(members, teams.drop("weight"), ["hub", "component"]))
+
+        entries = self._entries.select("node", "list").join(members, "node")
         sole = F.expr("if(min(component) = max(component), min(component), NULL) AS sole")
-        hubs = self._lots(members, "hub").selectExpr("hub", "lots > 1 AS divided")
-        teams = lookup(self._lots(members, "team", sole, F.min("hub").alias("hub")), hubs, ["hub"])
-        members = materialize(
-            lookup(members.drop("hub"), teams, ["team"]).selectExpr(
-                "node",
-                "component",
-                "struct(team, pmod(xxhash64(node), lots) AS lot) AS lot",
-                "struct(team, lots, sole, divided) AS team",
-            )
-        )
-
-        listed = self._entries.join(members, "node").select("list", "team").distinct()
-        pairs = (
-            listed.toDF("list", "a")
-            .join(listed.toDF("list", "b"), "list")
-            .where("a.team < b.team OR (a.team = b.team AND a.divided)")
-            .where("coalesce(a.sole != b.sole, true)")
-            .select("a", "b")
+        rivals = entries.groupBy("list", F.struct("team", "lots").alias("rival")).agg(sole)
+        own_lot = "struct(team, pmod(xxhash64(node), lots) AS lot)"
+        return (
+            lookup(entries, rivals, ["list"])
+            .where("NOT component <=> sole AND (team != rival.team OR divided)")
+            .selectExpr("node", "component", f"{own_lot} AS own", "rival")
             .distinct()
+            .withColumn("lot", F.expr("explode(sequence(0, rival.lots - 1))"))
+            .withColumn("tile", F.expr("sort_array(array(own, struct(rival.team, lot)))"))
+            .select("node", "component", "tile")
         )
-        tiles = (
-            pairs.withColumn("i", F.expr("explode(sequence(0, a.lots - 1))"))
-            .withColumn("j", F.expr("explode(sequence(if(a.team = b.team, i, 0), b.lots - 1))"))
-            .selectExpr("array(struct(a.team, i AS lot), struct(b.team, j AS lot)) AS tile")
-            .withColumn("lot", F.explode(F.array_distinct("tile")))
-        )
-        return members.join(tiles, "lot").select("node", "component", "tile")
 
     def _compare(self, seats: DataFrame) -> DataFrame:
         """Edges between the components that each tile finds linked."""
