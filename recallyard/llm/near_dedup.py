@@ -198,26 +198,29 @@ class _Tiles:
         return seats.selectExpr("node", "node AS component", "struct(hub, lot) AS tile")
 
     def _still_apart(self, members: DataFrame) -> DataFrame:
-        """Seats in further tiles, for the sets that share a list with another component.
+        """Seats in further tiles, for the sets that may share a list with another component.
 
         A hub's members form *teams*: one for each component that fills a lot, and one for the
-        rest. A set meets the lots of each team that has another component on one of its lists.
-        So a large component never meets itself, and only those of it that are needed take part.
+        rest. A set meets the lots of each team that holds another component, if that team is of
+        its own, divided hub or on one of its lists. So a large component never meets itself.
         """
         sizes = members.groupBy("hub", "component").agg(F.sum("weight").alias("weight"))
         large = F.when(F.col("weight") > self._tile_bytes, F.col("component"))
         sizes = materialize(sizes.withColumn("team", F.concat("hub", F.nvl(large, F.lit(b"")))))
-        divided = self._lots(sizes, "hub").selectExpr("hub", "lots > 1 AS divided")
-        teams = lookup(lookup(sizes, self._lots(sizes, "team"), ["team"]), divided, ["hub"])
-        members = materialize(lookup(members, teams.drop("weight"), ["hub", "component"]))
+        teams = lookup(sizes.drop("weight"), self._lots(sizes, "team"), ["team"])
+        members = materialize(lookup(members, teams, ["hub", "component"]))
 
-        entries = self._entries.select("node", "list").join(members, "node")
+        rival = F.struct("hub", "team", "lots").alias("rival")
         sole = F.expr("if(min(component) = max(component), min(component), NULL) AS sole")
-        rivals = entries.groupBy("list", F.struct("team", "lots").alias("rival")).agg(sole)
+        divided = self._lots(sizes, "hub").where("lots > 1").select("hub")
+        at_home = members.groupBy("hub", rival).agg(sole).join(divided, "hub")
+        entries = self._entries.select("node", "list").join(members, "node")
+        abroad = lookup(entries, entries.groupBy("list", rival).agg(sole), ["list"])
         own_lot = "struct(team, pmod(xxhash64(node), lots) AS lot)"
         return (
-            lookup(entries, rivals, ["list"])
-            .where("NOT component <=> sole AND (team != rival.team OR divided)")
+            lookup(members, at_home, ["hub"])
+            .unionByName(abroad.where("hub != rival.hub").drop("list"))
+            .where("NOT component <=> sole")
             .selectExpr("node", "component", f"{own_lot} AS own", "rival")
             .distinct()
             .withColumn("lot", F.expr("explode(sequence(0, rival.lots - 1))"))
