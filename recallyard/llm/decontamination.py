@@ -2,10 +2,10 @@
 
 The items become one suffix automaton over words, which is broadcast. The documents stream through
 it where they lie, so the corpus is never shuffled. A benchmark too large for one automaton is cut
-into several, and the corpus is read once for each.
+into several. A Bloom filter of all its passages then clears most documents at once, and only the
+others pass through the automata in turn: the corpus is read twice, however many there are.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from recallyard.llm.automaton import ROOT, SuffixAutomaton
 from recallyard.llm.batches import annotate, find_sorted
+from recallyard.llm.window_filter import WindowFilter
 from recallyard.llm.words import NOT_ALPHANUMERIC, Texts, Words
-from recallyard.sources.scratch import materialize
+from recallyard.sources.scratch import materialize, materialize_measuring
 
 _ADDED = (
     "n_words bigint, n_hit bigint, longest_match bigint, item_ids array<string>, "
@@ -34,6 +35,7 @@ def decontaminate(
     min_words: int = 10,
     min_coverage: float = 1.0,
     automaton_bytes: int = 2 << 20,
+    filter_bytes: int = 128 << 20,
 ) -> DataFrame:
     """Find the passages that documents share with benchmark `items` (`item_id`, `text`).
 
@@ -43,19 +45,57 @@ def decontaminate(
     Adds `n_words`, `n_hit` (words in hits), `longest_match` (words, 0 without a hit), `item_ids`
     (distinct, sorted as strings), `hit_spans` (word numbers, the end excluded), `clean_text` (the
     text with the hits cut out) and `contaminated`. An item without words matches nothing, and one
-    without an id hits but is not listed. One automaton takes about `automaton_bytes` of items.
+    without an id hits but is not listed.
+
+    A task holds one automaton of about `automaton_bytes` of items, or a filter of at most
+    `filter_bytes`. Neither size changes the result.
     """
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("A hit needs at least one word, and a coverage above 0 and up to 1")
-    items = items.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1)).first()[0]
-    shares = (size or 0) // automaton_bytes + 1
-    for share in range(shares):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shares)) == share)
-        index = _ItemIndex(own.toArrow(), min_words, min_coverage)
-        scan = partial(_scan, docs.sparkSession.sparkContext.broadcast(index), share > 0)
-        docs = annotate(materialize(docs.drop("clean_text")) if share else docs, scan, _ADDED)
-    return docs.withColumn("contaminated", F.col("n_hit") > 0)
+    benchmark = _Benchmark(items, min_words, min_coverage, automaton_bytes)
+    if benchmark.shares == 1:
+        return benchmark.search(docs)
+    windows = docs.sparkSession.sparkContext.broadcast(benchmark.window_filter(filter_bytes))
+    screened = annotate(docs, partial(_screen, windows), f"{_ADDED}, contaminated boolean")
+    suspects = materialize(screened.where("contaminated").drop("clean_text", "contaminated"))
+    return screened.where("NOT contaminated").union(benchmark.search(suspects))
+
+
+class _Benchmark:
+    """The distinct items, dealt into `shares` that each fit one automaton."""
+
+    def __init__(self, items: DataFrame, min_words: int, min_coverage: float, share_bytes: int):
+        self._min_words, self._min_coverage = min_words, min_coverage
+        self._items, seen = materialize_measuring(
+            items.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct(),
+            size=F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1),
+        )
+        self._size = seen["size"] or 0
+        self.shares = self._size // share_bytes + 1
+
+    def search(self, docs: DataFrame) -> DataFrame:
+        """Stream documents through the automaton of each share."""
+        for share in range(self.shares):
+            index = docs.sparkSession.sparkContext.broadcast(_ItemIndex(*self._share(share)))
+            docs = materialize(docs.drop("clean_text")) if share else docs
+            docs = annotate(docs, partial(_scan, index, share > 0), _ADDED)
+        return docs.withColumn("contaminated", F.col("n_hit") > 0)
+
+    def window_filter(self, max_bytes: int) -> WindowFilter:
+        """A filter of the shortest hits of all items."""
+        windows = WindowFilter(min(self._size, max_bytes))
+        for share in range(self.shares):
+            _, words, shortest_hits = self._share(share)
+            windows.add(words, shortest_hits)
+        return windows
+
+    def _share(self, share: int) -> tuple[list[str | None], Words, np.ndarray]:
+        """A share's ids and words, and how many words of each item make a hit."""
+        dealt_to = F.pmod(F.xxhash64("item_id", "text"), F.lit(self.shares))
+        items = self._items.where(dealt_to == share).toArrow()
+        words = Words.of(Texts.of(items["text"].combine_chunks()), NOT_ALPHANUMERIC)
+        covering = np.ceil(self._min_coverage * words.counts).astype(np.int64)
+        return items["item_id"].to_pylist(), words, np.minimum(covering, self._min_words)
 
 
 @dataclass
@@ -79,17 +119,15 @@ class _Findings:
 class _ItemIndex:
     """The automaton of some items, with a mark on the state of each of their shortest hits."""
 
-    def __init__(self, items: pa.Table, min_words: int, min_coverage: float):
-        words = Words.of(Texts.of(items["text"].combine_chunks()), NOT_ALPHANUMERIC)
+    def __init__(self, item_ids: list[str | None], words: Words, shortest_hits: np.ndarray):
         tokens, self._vocabulary = words.numbered()
         self._pairs = np.unique(words.pairs(tokens)[1])
         sequences = [each.tolist() for each in np.split(tokens, words.offsets[1:-1])]
         self._automaton = SuffixAutomaton(sequences)
 
-        self._shortest_hit_with = np.full(len(self._vocabulary), min_words)
+        self._shortest_hit_with = np.full(len(self._vocabulary), shortest_hits.max(initial=0))
         self._marks: dict[int, dict[int, set[str]]] = defaultdict(dict)
-        for item_id, sequence in zip(items["item_id"].to_pylist(), sequences):
-            needed = min(min_words, math.ceil(min_coverage * len(sequence)))
+        for item_id, sequence, needed in zip(item_ids, sequences, shortest_hits.tolist()):
             np.minimum.at(self._shortest_hit_with, sequence, needed)
             for state in self._states_of_windows(sequence, needed):
                 self._marks[state].setdefault(needed, set()).update({item_id} - {None})
@@ -140,11 +178,22 @@ class _ItemIndex:
         return zip(rows.tolist(), starts.tolist(), (starts + lengths[wanted]).tolist())
 
 
+def _screen(windows: Broadcast, rows: pa.RecordBatch) -> tuple:
+    """The result for documents without a hit, and whether each may have one after all."""
+    texts = Texts.of(rows["text"])
+    words = Words.of(texts, NOT_ALPHANUMERIC)
+    return *_report(texts, words, [_Findings()] * len(rows)), windows.value.suspects(words)
+
+
 def _scan(index: Broadcast, resume: bool, rows: pa.RecordBatch) -> tuple:
     texts = Texts.of(rows["text"])
     words = Words.of(texts, NOT_ALPHANUMERIC)
     findings = _earlier_findings(rows) if resume else [_Findings() for _ in range(len(rows))]
     index.value.search(words, findings)
+    return _report(texts, words, findings)
+
+
+def _report(texts: Texts, words: Words, findings: list[_Findings]) -> tuple:
     spans = [found.merged_spans() for found in findings]
     return (
         words.counts,

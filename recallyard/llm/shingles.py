@@ -8,7 +8,6 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_intdigest
 
 from recallyard.llm.batches import changes, ranges, scramble
 from recallyard.llm.words import WHITE_SPACE, Texts, Words
@@ -56,10 +55,7 @@ class Similarity:
     def hash_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's set as sorted 64-bit hashes. Its sketch is the beginning of that."""
         words = Words.of(Texts.of(texts), WHITE_SPACE)
-        numbers, distinct = words.numbered()
-        spellings = distinct.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(distinct))[numbers]
-        return self._sets(words, hashes, lambda head, word: scramble(head) + word)
+        return self._sets(words, words.hashed(), lambda head, word: scramble(head) + word)
 
     def exact_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's set as numbers that, among these texts, are equal only for equal shingles."""

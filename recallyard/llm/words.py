@@ -5,6 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -73,6 +74,12 @@ class Words:
         encoded = self.values.dictionary_encode()
         return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
 
+    def hashed(self) -> np.ndarray:
+        """Each word's 64-bit hash, which is the same in every task."""
+        numbers, distinct = self.numbered()
+        spellings = distinct.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(distinct))[numbers]
+
     def pairs(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where two known words follow one another in a text, and one number for each such pair."""
         follows = np.zeros(len(numbers) + 1, bool)

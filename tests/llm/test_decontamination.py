@@ -1,11 +1,15 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from recallyard.llm.automaton import SuffixAutomaton
 from recallyard.llm.decontamination import decontaminate
+from recallyard.llm.window_filter import WindowFilter
+from recallyard.llm.words import WHITE_SPACE, Texts, Words
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose, rows_of
 from tests.support import frame, physical_plan
@@ -41,6 +45,38 @@ def test_hits_match_brute_force(spark, min_words, min_coverage, automaton_bytes)
     assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids") == wanted
 
 
+def words_of(texts):
+    return Words.of(Texts.of(pa.array(map(" ".join, texts), pa.string())), WHITE_SPACE)
+
+
+@given(
+    st.lists(st.tuples(st.text("abc", max_size=8), st.integers(1, 5)), max_size=4),
+    st.lists(st.text("abcd", max_size=12), max_size=6),
+)
+def test_a_roomy_filter_suspects_just_the_texts_with_a_window(items, texts):
+    windows = WindowFilter(1 << 16)
+    windows.add(words_of(item for item, _ in items), np.array([n for _, n in items], np.int64))
+    added = {item[start : start + n] for item, n in items for start in range(len(item) - n + 1)}
+    wanted = [any(window in text for window in added) for text in texts]
+    assert windows.suspects(words_of(texts)).tolist() == wanted
+
+
+@pytest.mark.parametrize(("filter_bytes", "set_aside"), [(10**6, 2), (1, 52)])
+def test_only_suspects_pass_through_several_automata(spark, filter_bytes, set_aside):
+    dice = random.Random(2)
+    passages = [prose(dice, 30) for _ in range(6)]
+    texts = [prose(dice, 100) for _ in range(50)] + [passages[0], " and ".join(passages), None]
+    items = frame(spark, ITEMS, list(enumerate(passages)) * 20)
+    columns = "doc_id bigint, text string, Contaminated string, n_hit string, `a.b` int"
+    docs = frame(spark, columns, [(*doc, "own", "own", 7) for doc in numbered(texts)])
+
+    whole = decontaminate(docs, items)
+    divided = decontaminate(docs, items, automaton_bytes=400, filter_bytes=filter_bytes)
+    names = [f"`{name}`" for name in whole.columns]
+    assert rows_of(divided, *names) == rows_of(whole, *names)
+    assert spark.read.parquet(*divided.inputFiles()).count() == set_aside
+
+
 def test_hits_are_cut_out_and_never_span_documents(spark):
     items = frame(spark, ITEMS, [(1, "what is the capital of Peru")])
     docs = [(1, "Quiz: WHAT is  the capital? Lima."), (2, "what is"), (3, "the capital")]
