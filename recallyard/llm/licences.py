@@ -35,8 +35,10 @@ def detect_licences(
     """Add the `licence` that each text states and its cosine as `licence_score`, or nulls.
 
     `templates` are pairs of an identifier and a wording. Of several licences in a text the closest
-    wins, then the first; but any licence overrides a mere reservation of rights. A licence without
-    a template can be taken for a close relative, so add templates for all that you must tell apart.
+    wins, then the first; but any licence overrides a mere reservation of rights. `all_licences`
+    lists every one found, sorted, so that a strict licence cannot hide behind a permissive one.
+    A licence without a template can be taken for a close relative, so add templates for all that
+    you must tell apart.
     """
     index = docs.sparkSession.sparkContext.broadcast(
         _TemplateIndex(default_templates() if templates is None else templates)
@@ -44,7 +46,7 @@ def detect_licences(
     return annotate(
         docs,
         lambda rows: index.value.best_matches(rows["text"], min_cosine),
-        "licence string, licence_score double",
+        "licence string, licence_score double, all_licences array<string>",
     )
 
 
@@ -54,9 +56,10 @@ def scan_licences(
     """Give each of the `files` (`doc_id`, `path`, `text`) the licence that governs it.
 
     Returns only `doc_id`, `path`, `licence`, `licence_score`, `licence_path` (the file that states
-    it) and `inherited`, for each input row. A licence file that matches no template still ends the
-    search upwards, and leaves the licence null. Of several in one folder the closest match wins,
-    then the greatest path. A file without a path neither inherits nor passes anything on.
+    it), `inherited` and `all_licences`, for each input row. A licence file that matches no template
+    still ends the search upwards, and leaves the licence null. Of several in one folder the closest
+    match wins, then the greatest path, and `all_licences` has those of them all. A file without a
+    path neither inherits nor passes anything on.
     """
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     stated = materialize(
@@ -67,7 +70,13 @@ def scan_licences(
         .withColumn("governs", F.try_element_at(steps, F.lit(-1)).rlike(LICENCE_FILE_NAME))
     )
     statement = F.struct("licence_score", F.col("path").alias("licence_path"), "licence")
-    governed = stated.where("governs").groupBy(F.col("folder").alias("ancestor"))
+    governed = (
+        stated.where("governs")
+        .withColumn("each", F.explode_outer("all_licences"))
+        .groupBy(F.col("folder").alias("ancestor"))
+        .agg(F.max(statement).alias("best"), F.sort_array(F.collect_set("each")).alias("every"))
+        .select("ancestor", F.struct("best", "every").alias("above"))
+    )
     ancestors = (
         stated.where("folder IS NOT NULL")
         .select("folder")
@@ -76,22 +85,24 @@ def scan_licences(
         .withColumn("ancestor", F.slice("folder", 1, F.col("depth")))
     )
     nearest = (
-        lookup(ancestors, governed.agg(F.max(statement).alias("above")), ["ancestor"])
+        lookup(ancestors, governed, ["ancestor"])
         .groupBy("folder")
         .agg(F.max_by("above", "depth").alias("above"))
     )
 
     speaks_for_itself = F.col("licence").isNotNull() | F.col("governs").eqNullSafe(True)
+    own = F.struct(statement.alias("best"), F.col("all_licences").alias("every"))
     return (
         lookup(stated, nearest, ["folder"], "left")
-        .withColumn("found", F.when(speaks_for_itself, statement).otherwise(F.col("above")))
+        .withColumn("found", F.when(speaks_for_itself, own).otherwise(F.col("above")))
         .select(
             "doc_id",
             "path",
-            "found.licence",
-            "found.licence_score",
-            "found.licence_path",
+            "found.best.licence",
+            "found.best.licence_score",
+            "found.best.licence_path",
             (~speaks_for_itself & F.col("above").isNotNull()).alias("inherited"),
+            F.coalesce("found.every", F.array()).alias("all_licences"),
         )
     )
 
@@ -121,8 +132,8 @@ class _TemplateIndex:
         self._templates, self._weights = owners[by_term], weights[by_term]
         self._list_starts = np.searchsorted(terms[by_term], np.arange(self._term_count + 1))
 
-    def best_matches(self, texts: pa.Array, min_cosine: float) -> tuple[np.ndarray, pa.Array]:
-        """Each text's licence and cosine."""
+    def best_matches(self, texts: pa.Array, min_cosine: float) -> tuple[np.ndarray, pa.Array, list]:
+        """Each text's licence, its cosine, and all licences that the text states."""
         words = Words.of(Texts.of(texts), NOT_ALPHANUMERIC)
         numbers = words.numbered_by(self._vocabulary)
         pair_terms = self._pair_terms(words, numbers)
@@ -140,7 +151,10 @@ class _TemplateIndex:
         best = ranked[changes(rows[ranked])]
         licences, scores = np.full(len(texts), None), np.full(len(texts), np.nan)
         licences[rows[best]], scores[rows[best]] = self._licences[closest[best]], cosines[best]
-        return licences, pa.array(scores, from_pandas=True)
+        stated = [set() for _ in range(len(texts))]
+        for row, licence in zip(rows[close].tolist(), self._licences[closest[close]]):
+            stated[row].add(licence)
+        return licences, pa.array(scores, from_pandas=True), list(map(sorted, stated))
 
     def _pair_terms(self, words: Words, numbers: np.ndarray) -> np.ndarray:
         """The term of the pair that begins with each word, or -1."""

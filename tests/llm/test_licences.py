@@ -63,3 +63,20 @@ def test_files_inherit_from_the_nearest_licence_file(spark):
     files = frame(spark, "doc_id bigint, path string, text string", [(1, *c[:2]) for c in cases])
     found = rows_of(scan_licences(files), "path", "licence", "licence_path", "inherited")
     assert found == ordered((path, *outcome) for path, _, *outcome in cases)
+
+
+def test_every_licence_of_a_text_or_a_folder_is_listed(spark):
+    both = ["GPL-3.0", "MIT"]
+    cases = [
+        ("a/mixed.c", f"{MIT} {prose(random.Random(14), 30)} {GPL} one two three four {MIT}", both),
+        ("a/plain.c", "code", []),
+        ("b/LICENSE-GPL", GPL, ["GPL-3.0"]),
+        ("b/LICENSE-MIT", MIT, ["MIT"]),
+        ("b/dual.c", None, both),
+        ("b/own.c", MIT, ["MIT"]),
+        ("b/closed/LICENSE", "Ask us first.", []),
+        ("b/closed/s.c", "code", []),
+    ]
+    files = frame(spark, "doc_id bigint, path string, text string", [(1, *c[:2]) for c in cases])
+    found = rows_of(scan_licences(files), "path", "all_licences")
+    assert found == ordered((path, licences) for path, _, licences in cases)
