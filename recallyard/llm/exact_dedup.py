@@ -69,12 +69,14 @@ def _place_in_order() -> Column:
 def _sampled_splitters(rows: DataFrame) -> list[str]:
     """The lowest place of each slice, one slice per shuffle partition.
 
-    They become constants of the plan, so a task that is run again cuts at the same places.
+    They become constants of the plan, so a task that is run again cuts at the same places. An id
+    gives one sample however many rows have it, and rows without an id are drawn by their text.
     """
     slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(slices * _SAMPLES_PER_SLICE, _MAX_SAMPLES)
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(rows.count() // wanted + 1)) == 0
-    sample = rows.where(drawn & F.col("doc_id").isNotNull()).select("place").distinct()
+    lot = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("content")))
+    drawn = rows.where(F.pmod(lot, F.lit(rows.count() // wanted + 1)) == 0)
+    sample = drawn.groupBy(lot.alias("lot")).agg(F.min("place").alias("place"))
     places = sorted(row.place for row in sample.collect()) or [""]
     return sorted({"", *(places[index * len(places) // slices] for index in range(1, slices))})
 

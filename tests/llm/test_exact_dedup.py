@@ -37,3 +37,10 @@ def test_texts_can_be_normalised_in_another_way(spark):
     docs = documents(spark, [(1, " a"), (2, "a "), (3, "A")])
     found = exact_duplicates(docs, normalised=F.trim("text"))
     assert rows_of(found, "doc_id", "keep_id") == [(1, 1), (2, 1), (3, 3)]
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_many_texts_under_one_id_or_none_are_grouped(spark, doc_id):
+    docs = documents(spark, [(doc_id, f"text {number % 100}") for number in range(200)])
+    found = rows_of(exact_duplicates(docs), "keep_id", "group_size", "kept")
+    assert found == [(doc_id, 2, True)] * 200
