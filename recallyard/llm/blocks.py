@@ -112,9 +112,12 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 
 
 class Blocks:
-    """Documents, dealt evenly into blocks by their ids."""
+    """Documents, dealt evenly into blocks by their ids and texts.
 
-    def __init__(self, docs: DataFrame, sizing: Sizing):
+    With `whole_ids`, rows that share an id also share a block, whatever their texts.
+    """
+
+    def __init__(self, docs: DataFrame, sizing: Sizing, whole_ids: bool = False):
         ship_library(docs.sparkSession)
         docs = docs.withColumns(
             {"doc_id": F.col("doc_id").cast("bigint"), "text": F.col("text").cast("string")}
@@ -128,8 +131,8 @@ class Blocks:
         self.count = self._radix**self._hops
 
         self._schema = docs.schema
-        spread = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
-        block = F.pmod(spread, F.lit(self.count)).cast("int").alias("block")
+        text = F.when(F.col("doc_id").isNull(), F.col("text")) if whole_ids else F.col("text")
+        block = F.pmod(F.xxhash64("doc_id", text), F.lit(self.count)).cast("int").alias("block")
         self._grouped = by_block(docs.select(block, F.struct("*").alias("row")), self.count)
 
     def channel(self, **columns: pa.DataType) -> Channel:

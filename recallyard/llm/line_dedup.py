@@ -43,7 +43,7 @@ def drop_repeated_lines(
     """
     if min_documents < 2:
         raise ValueError("A line is repeated only if it is in two documents or more")
-    blocks = Blocks(docs, sizing)
+    blocks = Blocks(docs, sizing, whole_ids=True)
     sightings = blocks.channel(hash=pa.uint64(), twice=pa.bool_())
     suspicions = blocks.channel(hash=pa.uint64())
 
