@@ -114,16 +114,17 @@ def _load_changes(
     in_feed = feed_state.selectExpr(*_ORDER, "last_modified_date AS fed_at")
     contenders = materialize(
         latest.join(recovered, "reject_id", "left_semi")
-        .join(in_feed, _ORDER, "left")
+        .join(in_feed.join(recovered, _ORDER, "left_semi"), _ORDER, "left")
         .where("fed_at IS NULL OR fed_at <= last_modified_date")
     )
     starts = contenders.selectExpr(*_ORDER, "string(repair_start_date) AS repair_start_date")
     repair_jobs.register_orders(warehouse, run, starts)
 
-    in_fact = warehouse.read(REPAIR_FACT).selectExpr("repair_order_key", "true AS in_fact")
+    orders = materialize(repair_jobs.with_order_keys(warehouse, contenders))
+    stored = repair_jobs.stored_fact_rows(warehouse, orders)
+    in_fact = stored.selectExpr("repair_order_key", "true AS in_fact")
     winners = materialize(
-        repair_jobs.with_order_keys(warehouse, contenders)
-        .join(in_fact, "repair_order_key", "left")
+        orders.join(in_fact, "repair_order_key", "left")
         .where("in_fact IS NULL OR NOT fed_at <=> last_modified_date")
         .distinct()
     )

@@ -66,6 +66,14 @@ def _places_of(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     return places.join(orders.select("repair_order_key"), "repair_order_key", "left_semi")
 
 
+def stored_fact_rows(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    """The fact rows of these orders, reading only the months in which they have lain."""
+    fact = warehouse.table(REPAIR_FACT)
+    imported = warehouse.table(ORDER_PLACES).is_empty
+    rows = fact.read() if imported else fact.read_alongside(_places_of(warehouse, orders))
+    return rows.join(orders.select("repair_order_key"), "repair_order_key", "left_semi")
+
+
 @in_turn
 def store_fact_rows(
     warehouse: Warehouse,

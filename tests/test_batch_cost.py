@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from recallyard import schemas
-from recallyard.jobs import cycles, enrolments, reporting
+from recallyard.jobs import cycles, enrolments, repairs, reporting
 from recallyard.jobs.runs import Run
 from recallyard.streaming import loads, monitors
 from tests import stock
@@ -20,6 +20,8 @@ ORDERS = [
     change(f"R{month}", f"2024-{month:02}-05", "OPEN", repair_start_date=f"2024-{month:02}-05")
     for month in range(1, 13)
 ]
+ORDER_START = ["repair_order_key", "repair_start_date"]
+PAIR = "campaign_key bigint, vehicle_golden_key bigint"
 
 
 @contextmanager
@@ -63,6 +65,16 @@ def test_one_moved_order_touches_its_two_months_and_its_registry_bucket(warehous
     assert [start.month for (start,) in starts] == [1, 2, 4, 5, *range(5, 13)]
 
 
+def test_an_order_is_looked_up_in_its_own_month(spark, warehouse):
+    land(stock.with_lookups(warehouse), schemas.REPAIR_FEED, "1.csv", *ORDERS)
+    scheduled(warehouse)
+    key, start = values(warehouse.read(schemas.REPAIR_FACT), *ORDER_START)[2]
+    orders = frame(spark, "repair_order_key bigint", [(key,), (key + 99,)])
+    with only_partitions_of(warehouse, schemas.REPAIR_FACT, {"repair_start_date": start}):
+        stored = repairs.stored_fact_rows(warehouse, orders)
+        assert values(stored, *ORDER_START) == [(key, day("2024-03-05"))]
+
+
 def test_one_change_touches_only_the_alerts_of_its_order(warehouse):
     land(warehouse, schemas.REPAIR_FEED, "1.csv", *ORDERS)
     monitors.watch_stalled_orders(warehouse).awaitTermination()
@@ -102,6 +114,42 @@ def test_a_sync_that_changes_nothing_writes_nothing(with_facts):
     assert with_facts.read(schemas.ENROLMENT_FACT).inputFiles() == files
 
 
+@pytest.fixture
+def a_campaign_a_month(warehouse):
+    """In each of four months, a new campaign enrols and repairs the same vehicle."""
+    days = {key: day(f"2024-{key:02}-05") for key in range(1, 5)}
+    enrolled = [(key, key, 101, None, on) for key, on in days.items()]
+    repaired = [(key, key, 10, 101, on, None, "COMPLETED", True) for key, on in days.items()]
+    store(warehouse, schemas.ENROLMENT_FACT, *enrolled)
+    store(warehouse, schemas.REPAIR_FACT, *repaired)
+    return warehouse
+
+
+def blank_data_pages(path):
+    """Leave only the footer of a Parquet file readable. The damage is made up for the test."""
+    content = path.read_bytes()
+    footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+    path.write_bytes(content[:4] + bytes(footer - 4) + content[footer:])
+    path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+
+
+def test_a_sync_of_one_pair_reads_no_rows_of_other_campaigns(spark, a_campaign_a_month):
+    root = Path(a_campaign_a_month.root.removeprefix("file:"))
+    others = [path for path in root.rglob("*.parquet") if "2024-03" not in path.parent.name]
+    assert len(others) == 6
+    for path in others:
+        blank_data_pages(path)
+    pairs = frame(spark, PAIR, [(3, 101)])
+    assert enrolments.sync_completions(a_campaign_a_month, Run(NOW), pairs).loaded == 1
+
+
+@pytest.mark.parametrize("pairs", [[], [(3, 999)]])
+def test_a_sync_without_completions_opens_no_enrolments(spark, a_campaign_a_month, pairs):
+    touched = frame(spark, PAIR, pairs)
+    with only_partitions_of(a_campaign_a_month, schemas.ENROLMENT_FACT):
+        assert enrolments.sync_completions(a_campaign_a_month, Run(NOW), touched).loaded == 0
+
+
 def test_filters_on_the_lineage_reach_the_one_scan_of_each_fact(spark, with_facts):
     report = reporting.lineage_report(with_facts)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
