@@ -45,7 +45,8 @@ def decontaminate(
     Adds `n_words`, `n_hit` (words in hits), `longest_match` (words, 0 without a hit), `item_ids`
     (distinct, sorted as strings), `hit_spans` (word numbers, the end excluded), `clean_text` (the
     text with the hits cut out) and `contaminated`. An item without words matches nothing, and one
-    without an id hits but is not listed.
+    without an id hits but is not listed. Below `min_words`, `longest_match` counts only the words
+    that the hit needs.
 
     A task holds one automaton of about `automaton_bytes` of items, or a filter of at most
     `filter_bytes`. Neither size changes the result.
@@ -76,7 +77,8 @@ class _Benchmark:
     def search(self, docs: DataFrame) -> DataFrame:
         """Stream documents through the automaton of each share."""
         for share in range(self.shares):
-            index = docs.sparkSession.sparkContext.broadcast(_ItemIndex(*self._share(share)))
+            index = _ItemIndex(*self._share(share), self._min_words)
+            index = docs.sparkSession.sparkContext.broadcast(index)
             docs = materialize(docs.drop("clean_text")) if share else docs
             docs = annotate(docs, partial(_scan, index, share > 0), _ADDED)
         return docs.withColumn("contaminated", F.col("n_hit") > 0)
@@ -119,7 +121,8 @@ class _Findings:
 class _ItemIndex:
     """The automaton of some items, with a mark on the state of each of their shortest hits."""
 
-    def __init__(self, item_ids: list[str | None], words: Words, shortest_hits: np.ndarray):
+    def __init__(self, item_ids: list, words: Words, shortest_hits: np.ndarray, min_words: int):
+        self._min_words = min_words
         tokens, self._vocabulary = words.numbered()
         self._pairs = np.unique(words.pairs(tokens)[1])
         sequences = [each.tolist() for each in np.split(tokens, words.offsets[1:-1])]
@@ -153,7 +156,9 @@ class _ItemIndex:
                 while (state := self._nearest_mark[state]) != ROOT:
                     for needed, items in self._marks[state].items():
                         if needed <= length:
-                            found.longest = max(found.longest, length)
+                            # A short match may owe its length to an item that it does not hit.
+                            certain = length if length >= self._min_words else needed
+                            found.longest = max(found.longest, certain)
                             found.spans.append((after - needed, after))
                             if (state, needed) not in credited:
                                 credited.add((state, needed))

@@ -92,3 +92,9 @@ def test_hits_are_cut_out_and_never_span_documents(spark):
 def test_an_empty_benchmark_hits_nothing(spark):
     found = decontaminate(documents(spark, [(1, "some words")]), frame(spark, ITEMS, []))
     assert rows_of(found, "n_words", "contaminated", "clean_text") == [(2, False, "some words")]
+
+
+def test_a_short_hit_is_not_lengthened_by_an_item_that_is_not_hit(spark):
+    items = frame(spark, ITEMS, [(1, "c d"), (2, "a b c d e f")])
+    found = decontaminate(documents(spark, [(1, "a b c d x")]), items)
+    assert rows_of(found, "item_ids", "longest_match") == [(["1"], 2)]
