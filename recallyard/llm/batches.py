@@ -66,6 +66,7 @@ def annotate(
     compute: Callable[[pa.RecordBatch], Sequence],
     added_ddl: str,
     text: str | None = "text",
+    piece_bytes: int = _PIECE_BYTES,
 ) -> DataFrame:
     """Add the columns that `compute` returns for each piece of the rows, without a shuffle.
 
@@ -78,18 +79,18 @@ def annotate(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch.rename_columns(names)):
+            for piece in pieces(batch.rename_columns(names), piece_bytes):
                 yield widening.apply(piece, compute(piece))
 
     # mapInArrow looks columns up by name, which fails for names that repeat or hold a dot.
     return rows.toDF(*[f"c{index}" for index in range(len(names))]).mapInArrow(run, widening.schema)
 
 
-def pieces(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Halve rows until each piece is at most two megabytes or a single row."""
-    if rows.num_rows > 1 and rows.nbytes > _PIECE_BYTES:
-        yield from pieces(rows.slice(0, rows.num_rows // 2))
-        yield from pieces(rows.slice(rows.num_rows // 2))
+def pieces(rows: pa.RecordBatch, size: int = _PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Halve rows until each piece is at most `size` bytes or a single row."""
+    if rows.num_rows > 1 and rows.nbytes > size:
+        yield from pieces(rows.slice(0, rows.num_rows // 2), size)
+        yield from pieces(rows.slice(rows.num_rows // 2), size)
     elif rows.num_rows:
         yield rows
 

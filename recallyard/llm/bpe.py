@@ -1,24 +1,23 @@
 """Byte-level BPE encoding and decoding of whole tables. `vocabulary` says how it is done."""
 
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 
 from recallyard.llm.batches import annotate
+from recallyard.llm.splitting import SPLIT_PATTERN, split_texts
 from recallyard.llm.vocabulary import load_vocabulary
 from recallyard.llm.words import binary_array, offsets_of
 
-# The usual split of byte-level vocabularies: contractions, words, numbers, symbols, white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 MAX_RANK_FILE_BYTES = 64 << 20
 
 _PACKED_ID = np.dtype("<u4")
 
+# Texts that are encoded together share the work on every word that they have in common.
+_BYTES_AT_ONCE = 8 << 20
+
 
 def encode_texts(
     docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN, packed: bool = False
@@ -32,17 +31,16 @@ def encode_texts(
     ranks = _read_rank_file(rank_file)
 
     def encode(rows: pa.RecordBatch) -> tuple:
-        split = regex.compile(pattern).findall
-        pieces = [split(text or "", concurrent=False) for text in rows["text"].to_pylist()]
-        ids, counts = load_vocabulary(ranks).encode(list(chain.from_iterable(pieces)))
-        offsets = offsets_of(counts)[offsets_of([len(each) for each in pieces])]
+        pieces, pieces_per_text = split_texts(rows["text"], pattern)
+        ids, counts = load_vocabulary(ranks).encode(pieces)
+        offsets = offsets_of(counts)[offsets_of(pieces_per_text)]
         sizes = np.diff(offsets)
         if packed:
             return binary_array(ids.astype(_PACKED_ID), sizes * _PACKED_ID.itemsize), sizes
         return pa.ListArray.from_arrays(offsets, ids), sizes
 
     kind = "binary" if packed else "array<int>"
-    return annotate(docs, encode, f"token_ids {kind}, n_tokens bigint")
+    return annotate(docs, encode, f"token_ids {kind}, n_tokens bigint", piece_bytes=_BYTES_AT_ONCE)
 
 
 def decode_tokens(encoded: DataFrame, rank_file: str) -> DataFrame:

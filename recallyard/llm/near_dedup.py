@@ -61,10 +61,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that `near_duplicates` keeps, with all their columns, and repeated rows once."""
     kept = _judged(docs, similarity, tile_bytes, sizing).where("kept")
-    kept = kept.selectExpr("struct(doc_id, text_hash) AS identity")
-    rows = docs.selectExpr(
-        f"struct(bigint(doc_id) AS doc_id, {_TEXT_HASH}) AS identity", "struct(*) AS row"
-    )
+    # A plain key lets the join and the window share one shuffle of the texts.
+    identity = "concat_ws(':', text_hash, bigint(doc_id)) AS identity"
+    kept = kept.selectExpr(identity)
+    rows = docs.selectExpr("doc_id", _TEXT_HASH, "struct(*) AS row").selectExpr(identity, "row")
     first = F.row_number().over(Window.partitionBy("identity").orderBy("identity")) == 1
     staying = rows.join(kept, "identity", "left_semi")
     return staying.withColumn("first", first).where("first").select("row.*")
@@ -75,9 +75,9 @@ def _judged(docs: DataFrame, similarity: Similarity, tile_bytes: int, sizing: Si
     indexed = materialize(_indexed(texts, similarity, sizing))
     sets = materialize(
         indexed.where("node IS NOT NULL")
-        .groupBy("node")
+        .groupBy("node", "n_shingles")
         .agg(F.min("doc_id").alias("first_id"), F.first(F.struct("lists", "text")).alias("one"))
-        .select("node", "first_id", "one.*")
+        .select("node", "n_shingles", "first_id", "one.*")
         .withColumn("weight", F.octet_length("text") + _TEXT_OVERHEAD_BYTES)
     )
     stars = _Tiles(sets, similarity, tile_bytes).stars()
@@ -203,6 +203,7 @@ class _Tiles:
         A hub's members form *teams*: one for each component that fills a lot, and one for the
         rest. A set meets the lots of each team that holds another component, if that team is of
         its own, divided hub or on one of its lists. So a large component never meets itself.
+        A list counts only if the team's sets on it are near enough in size to reach the threshold.
         """
         sizes = members.groupBy("hub", "component").agg(F.sum("weight").alias("weight"))
         large = F.when(F.col("weight") > self._tile_bytes, F.col("component"))
@@ -214,8 +215,16 @@ class _Tiles:
         sole = F.expr("if(min(component) = max(component), min(component), NULL) AS sole")
         divided = self._lots(sizes, "hub").where("lots > 1").select("hub")
         at_home = members.groupBy("hub", rival).agg(sole).join(divided, "hub")
-        entries = self._entries.select("node", "list").join(members, "node")
-        abroad = lookup(entries, entries.groupBy("list", rival).agg(sole), ["list"])
+        listed = self._sets.select("node", "n_shingles", "lists").join(members, "node")
+        entries = listed.withColumn("list", F.explode("lists")).drop("lists")
+        size, threshold = F.col("n_shingles"), self._similarity.threshold
+        span = (F.min(size).alias("least"), F.max(size).alias("most"))
+        abroad = (
+            lookup(entries, entries.groupBy("list", rival).agg(sole, *span), ["list"])
+            .where(F.floor(F.col("least") * threshold) <= size)
+            .where(F.floor(size * threshold) <= F.col("most"))
+            .drop("n_shingles", "least", "most")
+        )
         own_lot = "struct(team, pmod(xxhash64(node), lots) AS lot)"
         return (
             lookup(members, at_home, ["hub"])

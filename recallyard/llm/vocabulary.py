@@ -45,7 +45,7 @@ class Vocabulary:
         self._token_ids = np.array(list(ranks.values()))
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
 
-    def encode(self, pieces: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, pieces: Sequence[str] | pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces in a row, and how many each has. No token spans two pieces."""
         distinct = pa.array(pieces, pa.large_binary()).dictionary_encode()
         marks, offsets = self._reduce(distinct.dictionary)
@@ -125,21 +125,37 @@ class Vocabulary:
 
     def _merge_in_step(self, data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Each pass makes the lowest merge of every window; of equal ones, the leftmost."""
-        pairs, merged_ids = self._merges
-        marks = np.full(len(data), -1, np.int32)
-        places, windows = ranges(starts, lengths), np.repeat(starts, lengths)
-        marks[places] = self._byte_ids[np.frombuffer(data, np.uint8)[places]]
-        while len(places):
-            ids, opens = marks[places].astype(np.int64), np.flatnonzero(changes(windows))
-            merged = merged_ids[pairs.get_indexer(ids << 32 | np.roll(ids, -1))]
-            merged[opens - 1] = _NO_MERGE
-            at = np.minimum.reduceat(merged << 32 | np.arange(len(ids)), opens) & 0xFFFFFFFF
-            can_merge = merged[at] != _NO_MERGE
-            at, going_on = at[can_merge], np.repeat(can_merge, np.diff(opens, append=len(ids)))
-            marks[places[at]], marks[places[at + 1]], going_on[at + 1] = merged[at], -1, False
-            places, windows = places[going_on], windows[going_on]
+        marks = self._byte_ids[np.frombuffer(data, np.uint8)].astype(np.int32)
+        ids = places = np.empty((lengths.max(initial=0), 0), np.int32)
+        merged = ids[1:]
+        # A column is a window. It joins in when the longer ones are down to its size.
+        for size in range(len(ids), 1, -1):
+            joining = (np.arange(size)[:, None] + starts[lengths == size]).astype(np.int32)
+            single = marks[joining]
+            places, ids = np.hstack([places, joining]), np.hstack([ids, single])
+            merged = np.hstack([merged, self._merged(single[:-1], single[1:])])
+
+            going_on = np.flatnonzero(merged.min(axis=0) != _NO_MERGE)
+            places, ids, merged = (each.take(going_on, axis=1) for each in (places, ids, merged))
+            at, columns = merged.argmin(axis=0), np.arange(len(going_on))
+            marks[places[at, columns]] = ids[at, columns] = merged[at, columns]
+            marks[places[at + 1, columns]] = -1
+
+            stays = np.arange(size - 1)[:, None] <= at
+            places, ids = (np.where(stays, each[:-1], each[1:]) for each in (places, ids))
+            merged = np.where(stays[1:], merged[:-1], merged[1:])
+            for left in (at - 1, at):
+                which = np.flatnonzero((left >= 0) & (left < size - 2))
+                left = left[which]
+                merged[left, which] = self._merged(ids[left, which], ids[left + 1, which])
         return marks
 
+    def _merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The id that each two ids merge into, or `_NO_MERGE`."""
+        pairs, merged_ids = self._merges
+        found = pairs.get_indexer((left.astype(np.int64) << 32 | right).ravel())
+        return merged_ids[found].astype(np.int32).reshape(left.shape)
+
     def _merge_singly(self, window: bytes) -> list[int]:
         size, marks = len(window), self._byte_ids[list(window)].tolist()
         end_of, start_of = list(range(1, size + 2)), list(range(-1, size))

@@ -1,14 +1,18 @@
 import random
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from recallyard.llm.bpe import decode_tokens, encode_texts
 from recallyard.llm.queries import multilingual_ranks
+from recallyard.llm.splitting import SPLIT_PATTERN, split_texts
 from recallyard.llm.vocabulary import Vocabulary, load_vocabulary
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, ordered, prose, rows_of
@@ -67,3 +71,27 @@ def test_null_ids_decode_to_nothing_and_unknown_ids_are_refused(spark):
 def test_a_vocabulary_must_cover_every_byte():
     with pytest.raises(ValueError, match="every byte"):
         Vocabulary({b"a": 0})
+
+
+TRICKY_TEXTS = st.text("''  strevmldS1.\n\x1c\x85\xa0 é٣語😀", max_size=30)
+
+
+@settings(deadline=None, max_examples=500)
+@given(
+    st.lists(st.none() | TRICKY_TEXTS | st.text(max_size=10), max_size=6),
+    st.sampled_from([SPLIT_PATTERN, r"\S+"]),
+)
+def test_pieces_are_the_matches_of_the_pattern(texts, pattern):
+    pieces, counts = split_texts(pa.array(texts, pa.string()), pattern)
+    wanted = [regex.findall(pattern, text or "") for text in texts]
+    assert pieces.to_pylist() == [piece.encode() for each in wanted for piece in each]
+    assert counts.tolist() == [len(each) for each in wanted]
+
+
+def test_the_usual_split_makes_no_object_per_piece():
+    texts = pa.array([" ab" * 100_000])
+    tracemalloc.start()
+    pieces, _ = split_texts(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(pieces) == 100_000 and peak < 40 * len(pieces)

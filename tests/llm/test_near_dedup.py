@@ -9,6 +9,7 @@ from recallyard.llm.near_dedup import TILE_BYTES, drop_near_duplicates, near_dup
 from recallyard.llm.shingles import Similarity
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, edited, numbered, prose, rows_of
+from tests.support import physical_plan
 
 
 def tangled_corpus():
@@ -51,3 +52,10 @@ def test_one_row_of_each_group_stays(spark):
     docs = [(2, text), (2, text), (5, edited(dice, text, 1)), (None, text), (None, "x"), (7, None)]
     staying = drop_near_duplicates(documents(spark, docs))
     assert rows_of(staying, *staying.columns) == [(2, text), (7, None), (None, "x")]
+
+
+def test_dropping_shuffles_the_texts_and_their_verdicts_once_each(spark, as_if_large):
+    staying = drop_near_duplicates(documents(spark, [(1, "a b"), (2, "a b"), (None, "c")]))
+    assert physical_plan(staying).count("Exchange hashpartitioning(identity") == 2
+    assert "hashpartitioning(cast(identity" not in physical_plan(staying)
+    assert rows_of(staying, "doc_id", "text") == [(1, "a b"), (None, "c")]
