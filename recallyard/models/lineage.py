@@ -47,8 +47,9 @@ def recall_lineage(
     traced = (
         enrolments.selectExpr(*PAIR_KEYS, *shown)
         .join(running, "campaign_key", "left_semi")
-        .join(vehicles, "vehicle_golden_key")
         .join(visits, PAIR_KEYS, "left")
         .fillna(1, ["copies"])
     )
-    return repeat_rows(traced, "copies").join(running, "campaign_key").select(*COLUMNS)
+    # Vehicles and campaigns are described last, so that their texts are not shuffled with each row.
+    described = repeat_rows(traced, "copies").join(vehicles, "vehicle_golden_key")
+    return described.join(running, "campaign_key").select(*COLUMNS)

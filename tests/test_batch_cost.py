@@ -8,6 +8,7 @@ import pytest
 from recallyard import schemas
 from recallyard.jobs import cycles, enrolments, repairs, reporting
 from recallyard.jobs.runs import Run
+from recallyard.operators import merge
 from recallyard.streaming import loads, monitors
 from tests import stock
 from tests.stock import change, enrolment, land, record, store
@@ -157,3 +158,30 @@ def test_filters_on_the_lineage_reach_the_one_scan_of_each_fact(spark, with_fact
     for fact in ("enrolment_fact", "repair_fact"):
         (scan,) = [line for line in plan.splitlines() if f"warehouse/{fact}" in line]
         assert "EqualTo(campaign_key,1)" in scan and "EqualTo(vehicle_golden_key,101)" in scan
+
+
+def test_an_upsert_by_number_finds_the_stored_rows_without_a_shuffle(spark, warehouse, monkeypatch):
+    keys, leaving = [*range(-70, 200), 2**63 - 1], [-65, -64, -1, 0, 63, 64, 127, 2**63 - 1]
+    table, ddl = warehouse.table(schemas.RECALL_CAMPAIGNS), schemas.RECALL_CAMPAIGNS.ddl
+    table.replace(frame(spark, ddl, [(key, "old") for key in keys]))
+    upsert, merged = merge.upsert, []
+
+    def recorded(*arguments):
+        merged.append(upsert(*arguments))
+        return merged[-1]
+
+    monkeypatch.setattr(merge, "upsert", recorded)
+    table.upsert(frame(spark, ddl, [(key, "new") for key in leaving]))
+    wanted = [(key, "new" if key in leaving else "old") for key in keys]
+    assert values(table.read(), "campaign_key", "campaign_id") == wanted
+    assert "hashpartitioning(campaign_key" not in physical_plan(merged[0])
+
+
+def test_deliveries_and_tables_are_stored_compressed(spark, with_facts):
+    landing = with_facts.landing(schemas.REPAIR_FEED)
+    rows = frame(spark, schemas.REPAIR_FEED.ddl, [("R1", "two\nlines", "")] * 1000)
+    landing.write(rows, "batch")
+    assert values(landing.read().drop("landed_file")) == values(rows)
+    root = Path(with_facts.root.removeprefix("file:"))
+    assert 0 < sum(path.stat().st_size for path in root.rglob("part-*.csv*")) < 5000
+    assert {path.suffixes[-2] for path in root.rglob("*.parquet")} == {".zstd"}
