@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -185,3 +186,20 @@ def test_deliveries_and_tables_are_stored_compressed(spark, with_facts):
     root = Path(with_facts.root.removeprefix("file:"))
     assert 0 < sum(path.stat().st_size for path in root.rglob("part-*.csv*")) < 5000
     assert {path.suffixes[-2] for path in root.rglob("*.parquet")} == {".zstd"}
+
+
+def calls_to(monkeypatch, module, name):
+    """Count the calls to a function, which goes on working."""
+    monkeypatch.setattr(module, name, counted := Mock(wraps=getattr(module, name)))
+    return counted
+
+
+def test_a_repair_load_looks_up_the_places_of_its_orders_once(warehouse, monkeypatch):
+    store(stock.with_lookups(warehouse), schemas.ENROLMENT_FACT, enrolment(1, 101))
+    land(warehouse, schemas.REPAIR_FEED, "1.csv", ORDERS[2])
+    scheduled(warehouse)
+    land(warehouse, schemas.REPAIR_FEED, "2.csv", change("R3", "2025-01-01"))
+    lookups = calls_to(monkeypatch, repairs, "_places_of")
+    scheduled(warehouse)
+    assert lookups.call_count == 1
+    assert values(warehouse.read(schemas.ENROLMENT_FACT), "status") == [("COMPLETED",)]
