@@ -1,5 +1,6 @@
 """A small batch neither reads nor rewrites the partitions that it has nothing to do with."""
 
+import json
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import Mock
@@ -203,3 +204,15 @@ def test_a_repair_load_looks_up_the_places_of_its_orders_once(warehouse, monkeyp
     scheduled(warehouse)
     assert lookups.call_count == 1
     assert values(warehouse.read(schemas.ENROLMENT_FACT), "status") == [("COMPLETED",)]
+
+
+def test_the_load_and_the_assignment_check_share_the_latest_changes(warehouse, monkeypatch):
+    store(stock.with_lookups(warehouse), schemas.CAMPAIGN_DEALERS, ("other", "other", "other"))
+    newest = change("R3", "2025-01-01", parts_cost="007.50", qc_pass_flag="maybe")
+    land(warehouse, schemas.REPAIR_FEED, "1.csv", ORDERS[2], newest)
+    reductions = calls_to(monkeypatch, repairs.repairs, "latest_per_key")
+    scheduled(warehouse)
+    assert reductions.call_count == 1
+    ((payload,),) = values(warehouse.read(schemas.DEALER_REJECTS), "raw_row_data")
+    (delivered,) = frame(warehouse.spark, schemas.REPAIR_FEED.ddl, [newest]).collect()
+    assert list(json.loads(payload).items()) == list(delivered.asDict().items())
